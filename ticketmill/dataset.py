@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from ticketmill.session import configure
+from ticketmill.sources.tickets import Scan, StoredTicketService
+from ticketmill.sources.weather import RecordedWeatherArchive
 
 BACKFILL_START = datetime(2025, 10, 1)
 REPORT_CLOCK = datetime(2026, 12, 15)
+BACKFILL = Scan(after=BACKFILL_START, until=REPORT_CLOCK, clock=REPORT_CLOCK)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +41,14 @@ def load_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's weather: one row per day."""
     return load_table(spark, data_dir, "stored_weather")
+
+
+def stored_service(spark: SparkSession, data_dir: str) -> StoredTicketService:
+    """The ticket service as the folder's export of it."""
+    return StoredTicketService(load_table(spark, data_dir, "source_records"))
+
+
+def recorded_archive(spark: SparkSession, data_dir: str) -> RecordedWeatherArchive:
+    """The weather archive as the folder's record of its requests and replies."""
+    requests, replies = (load_table(spark, data_dir, name) for name in ("weather_requests", "weather_replies"))
+    return RecordedWeatherArchive(requests, replies)

@@ -22,6 +22,10 @@ CLEANED_TEXTS = (*TICKET_TEXTS, "_source_file")
 TIE_BREAKERS = {"_raw_source_file": "_source_file", "_raw_key": "unique_key"}
 VERSION_ORDER = ("last_updated_at", "_ingested_at", *TIE_BREAKERS)
 
+# Should one file hold two different versions under one key, their content decides, in this order.
+LIFECYCLE_CONTENT = ("closed_at", "created_at")
+ALL_CONTENT = (*LIFECYCLE_CONTENT, *TICKET_TEXTS)
+
 _CASING = {"agency": F.upper, "borough": F.initcap, "intake_channel": F.initcap, "city": F.initcap}
 
 
@@ -69,9 +73,9 @@ def ranked_versions(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return clean_versions(marked, [*keep, *TIE_BREAKERS])
 
 
-def newest_first() -> list[Column]:
-    """The order of a ticket's versions. It is total, so the winner never depends on input order."""
-    return [F.desc_nulls_last(name) for name in VERSION_ORDER]
+def newest_first(settle_by: Sequence[str] = ()) -> list[Column]:
+    """The order of a ticket's versions: by last update, load, file and raw key, then by ``settle_by``."""
+    return [F.desc_nulls_last(name) for name in (*VERSION_ORDER, *settle_by)]
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -84,9 +88,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def winning_versions(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The newest cleaned version per id. Versions without an id fold into one row, for the gate to find."""
-    return latest_per_key(ranked_versions(bronze, keep), [TICKET_KEY], newest_first()).drop(*TIE_BREAKERS)
+def winning_versions(bronze: DataFrame, keep: Sequence[str] = (), settle_by: Sequence[str] = ()) -> DataFrame:
+    """The newest cleaned version per id. Versions without an id fold into one row, for the gate to find.
+
+    The ``settle_by`` columns are read and shuffled even if the caller does not use them.
+    """
+    return latest_per_key(ranked_versions(bronze, keep), [TICKET_KEY], newest_first(settle_by)).drop(*TIE_BREAKERS)
 
 
 def current_tickets(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -111,5 +118,11 @@ def add_duration_columns(tickets: DataFrame, max_seconds: int = MAX_DURATION_SEC
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
-    """What the silver table should hold for this bronze: one cleaned, measured row per id."""
-    return add_duration_columns(winning_versions(bronze))
+    """What silver should hold for this bronze: one cleaned, measured row per id, whatever the input order."""
+    return add_duration_columns(winning_versions(bronze, settle_by=ALL_CONTENT))
+
+
+def audited_columns(bronze: DataFrame) -> DataFrame:
+    """The id, load time and duration flag of :func:`silver_rows`, found without reading the text columns."""
+    winners = winning_versions(bronze, settle_by=LIFECYCLE_CONTENT)
+    return flag_duration(winners).select(TICKET_KEY, "_ingested_at", "_duration_valid")

@@ -2,4 +2,6 @@ SELECT *
 FROM {versions_with_raw_row}
 QUALIFY row_number() OVER (
     PARTITION BY complaint_id
-    ORDER BY last_updated_at DESC NULLS LAST, _ingested_at DESC, raw._source_file DESC, raw.unique_key DESC) = 1
+    ORDER BY last_updated_at DESC NULLS LAST, _ingested_at DESC, raw._source_file DESC, raw.unique_key DESC,
+             closed_at DESC, created_at DESC, agency DESC, agency_name DESC, complaint_type DESC, description DESC,
+             borough DESC, status DESC, intake_channel DESC, incident_address DESC, city DESC) = 1

@@ -11,10 +11,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.dataset import BACKFILL_START, REPORT_CLOCK, load_bronze, load_table, load_tickets, load_weather
+from ticketmill.dataset import (
+    BACKFILL_START,
+    REPORT_CLOCK,
+    load_bronze,
+    load_table,
+    load_tickets,
+    load_weather,
+    recorded_archive,
+    stored_service,
+)
 from ticketmill.functions.times import instant, parse_time
 from ticketmill.operators import metrics
-from ticketmill.operators.cleaning import add_duration_columns, silver_rows
+from ticketmill.operators.cleaning import add_duration_columns, audited_columns, silver_rows
 from ticketmill.plans import gold
 from ticketmill.plans.bronze import bronze_table, ingest_bronze
 from ticketmill.plans.extract import ExtractOptions, extract
@@ -24,8 +33,7 @@ from ticketmill.plans.weather import WEATHER, WeatherUnavailableError, refresh_w
 from ticketmill.plans.weekly import JobSettings, WeeklyJob
 from ticketmill.quality.gates import QualityGateError, audit_log, gate_and_audit
 from ticketmill.sources.cursor import Cursor
-from ticketmill.sources.landing import ingest_date, landed_records
-from ticketmill.sources.queries import recorded_archive, scratch_landing, stored_service
+from ticketmill.sources.landing import Landing, ingest_date, landed_records
 from ticketmill.sources.restore import restore_files
 from ticketmill.storage.scratch import scratch_folder, unique_name
 from ticketmill.storage.warehouse import Warehouse
@@ -57,7 +65,7 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the ticket service into a landing folder; return the landed records and the saved cursor."""
-    landing = scratch_landing(spark)
+    landing = Landing.scratch(spark)
     summary = extract(stored_service(spark, data_dir), landing, BACKFILL_START, REPORT_CLOCK)
     details = ("created_date", "closed_date", "complaint_type", "resolution_description")
     return landed_records(landing.lines(), ["unique_key", *details]).select(
@@ -67,7 +75,7 @@ def extract_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a backfill midway, restart it, then run the next increment; return what each run landed."""
-    service, landing = stored_service(spark, data_dir), scratch_landing(spark)
+    service, landing = stored_service(spark, data_dir), Landing.scratch(spark)
     landed, earlier_files = [], set()
     for run_no, (clock, stop_at) in enumerate(RESUMED_RUNS, start=1):
         extract(service, landing, BACKFILL_START, clock, stop_at=stop_at)
@@ -81,7 +89,7 @@ def extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_changes_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract by change time since midyear, and mark the records that a creation-time cursor would miss."""
-    landing = scratch_landing(spark)
+    landing = Landing.scratch(spark)
     options = ExtractOptions(cursor_column="modified_at", lookback=timedelta(hours=72))
     Cursor(landing, BACKFILL_START, options.cursor_column).advance(MIDYEAR)
     summary = extract(stored_service(spark, data_dir), landing, BACKFILL_START, REPORT_CLOCK, options)
@@ -96,7 +104,7 @@ def extract_changes_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the older landing files into bronze, restart for the newer ones, and run once more with nothing new."""
-    warehouse, landing = Warehouse.scratch(spark, "bronze"), scratch_landing(spark)
+    warehouse, landing = Warehouse.scratch(spark, "bronze"), Landing.scratch(spark)
     lines = load_table(spark, data_dir, "landing_lines")
     is_older = F.col("file_path") < f"ingest_date={MIDYEAR.date()}"
     for arriving in (lines.where(is_older), lines.where(~is_older)):
@@ -130,7 +138,7 @@ def quality_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     audit_log(warehouse).create()
     for run_at in AUDIT_RUNS:
         with _logging_refusal():
-            gate_and_audit(warehouse, silver_rows(bronze.where(F.col("_ingested_at") <= instant(run_at))), run_at)
+            gate_and_audit(warehouse, audited_columns(bronze.where(F.col("_ingested_at") <= instant(run_at))), run_at)
     return audit_log(warehouse).read()
 
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.cleaning import silver_rows
+from ticketmill.operators.cleaning import audited_columns, silver_rows
 from ticketmill.quality.gates import gate_and_audit
 from ticketmill.schema import TICKET_KEY
 from ticketmill.storage.tables import Table
@@ -27,12 +27,11 @@ def refresh_silver(warehouse: Warehouse, bronze: DataFrame, run_at: datetime) ->
     It still vouches for the published rows, because ``bronze`` names fixed files and the winner of a
     ticket is fully determined.
     """
-    tickets = silver_rows(bronze)
-    rows_after = gate_and_audit(warehouse, tickets, run_at).total_rows
+    rows_after = gate_and_audit(warehouse, audited_columns(bronze), run_at).total_rows
     rows_before = bronze.count()
     log.info("deduplication left %d of %d rows (%d collapsed)", rows_after, rows_before, rows_before - rows_after)
     table = warehouse.table(SILVER)
-    table.upsert(tickets, [TICKET_KEY])
+    table.upsert(silver_rows(bronze), [TICKET_KEY])
     return table
 
 

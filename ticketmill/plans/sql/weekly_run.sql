@@ -1,5 +1,5 @@
 WITH bronze_complaints AS (
-    SELECT *, TIMESTAMP '2026-12-15' AS _ingested_at, chunk_start::VARCHAR AS _source_file FROM {backfill_records}
+    SELECT *, TIMESTAMP '2026-12-15' AS _ingested_at, 'page' AS _source_file FROM {backfill_records}
 ), stored_tickets AS {winning_versions}, stored_weather AS {fetched_weather}, written AS (
     SELECT 1 AS stage, 'bronze_complaints' AS table_name, count(*) AS row_count, count(*) AS tickets
     FROM bronze_complaints

@@ -1,20 +1,24 @@
-"""The weather job: replace the city's daily weather with the newest complete fetch."""
+"""The weather jobs: refresh the city's daily weather, and fetch that of many sites."""
 
 from __future__ import annotations
 
 import logging
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.quality.gates import report_rejects
 from ticketmill.schema import TEMPERATURES
-from ticketmill.sources.weather import CITY_SITE, Site, WeatherArchive, site_days
+from ticketmill.sources.weather import CITY_SITE, Site, WeatherArchive, WebWeatherArchive, failed_requests, site_days
 from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 WEATHER = "weather_daily"
+SITE_WEATHER = "weather_by_site"
+FAILED_REQUESTS = "weather_failed_requests"
 
 
 class WeatherUnavailableError(RuntimeError):
@@ -36,3 +40,15 @@ def refresh_weather(
     table.overwrite(days.where(F.col("request_id") == newest).select("date", *TEMPERATURES))
     log.info("wrote %d days to %s", table.read().count(), table.name)
     return table
+
+
+def fetch_site_weather(warehouse: Warehouse, archive: WebWeatherArchive, requests: DataFrame) -> Table:
+    """Send a table of requests for any sites and ranges, and upsert the days that they obtain.
+
+    One bad request does not stop the others. The failed ones are stored and logged, to be sent again.
+    """
+    replies = archive.answer(requests)
+    report_rejects(failed_requests(requests, replies, archive.retry.attempts), warehouse.table(FAILED_REQUESTS))
+    table = warehouse.table(SITE_WEATHER)
+    table.upsert(site_days(requests, replies, archive.retry.attempts), ["request_id", "date"])
+    return table

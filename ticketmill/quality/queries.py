@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.dataset import REPORT_CLOCK, load_bronze, load_table, load_tickets
-from ticketmill.operators.cleaning import clean_versions, flag_duration, silver_rows
+from ticketmill.dataset import BACKFILL, REPORT_CLOCK, load_bronze, load_table, load_tickets, stored_service
+from ticketmill.operators.cleaning import audited_columns, clean_versions, flag_duration
 from ticketmill.operators.sampling import stratified_sample
 from ticketmill.quality import checks, gates, landed, profiling
 from ticketmill.schema import TICKET_KEY
-from ticketmill.sources.queries import BACKFILL, stored_service
 from ticketmill.storage.warehouse import Warehouse
 
 AUDIT_SAMPLE_SEED = 2026
@@ -32,7 +31,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the silver gate: its figures, and whether bronze would pass."""
-    return checks.with_verdict(checks.quality_report(silver_rows(load_bronze(spark, data_dir))))
+    return checks.with_verdict(checks.quality_report(audited_columns(load_bronze(spark, data_dir))))
 
 
 def load_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from ticketmill.functions.text import is_blank
 from ticketmill.schema import RAW_SCHEMA
 from ticketmill.session import configure
 from ticketmill.storage.files import Folder
+from ticketmill.storage.scratch import scratch_folder
 
 _DATED = "ingest_date="
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -29,6 +30,11 @@ class Landing:
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Landing:
+        """A new, empty landing folder in the session's shared working folder."""
+        return cls(spark, scratch_folder(spark, "landing"))
+
     def land(self, lines: DataFrame, day: date, lines_per_file: int) -> None:
         """Add a single column of JSON lines to the day's folder.
 
@@ -50,8 +56,11 @@ class Landing:
 
     def line_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines as a stream, which delivers each file once per checkpoint."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return _as_lines(self.spark.readStream.options(**_TEXT_OPTIONS, **limit).text(self.folder.child(f"{_DATED}*")))
+        # By default Spark would pass over a new file whose modification time is more than a week old.
+        reader = self.spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return _as_lines(reader.text(self.folder.child(f"{_DATED}*")))
 
     def _days(self) -> list[str]:
         return [name for name in self.folder.entries() if name.startswith(_DATED)]

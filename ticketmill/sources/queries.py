@@ -5,36 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.dataset import BACKFILL_START, REPORT_CLOCK, load_table
+from ticketmill.dataset import BACKFILL, load_table, recorded_archive, stored_service
 from ticketmill.quality.gates import report_rejects
 from ticketmill.sources import weather
 from ticketmill.sources.chunks import run_chunks, with_resume_point
 from ticketmill.sources.landing import Landing, raw_rows
 from ticketmill.sources.progress import chunk_progress, run_summaries
 from ticketmill.sources.restore import restore_files
-from ticketmill.sources.tickets import Scan, StoredTicketService, read_pages
-from ticketmill.storage.scratch import scratch_folder
+from ticketmill.sources.tickets import read_pages
 from ticketmill.storage.warehouse import Warehouse
 
-BACKFILL = Scan(after=BACKFILL_START, until=REPORT_CLOCK, clock=REPORT_CLOCK)
-
-
-def stored_service(spark: SparkSession, data_dir: str) -> StoredTicketService:
-    """The ticket service as the folder's export of it."""
-    return StoredTicketService(load_table(spark, data_dir, "source_records"))
-
-
-def recorded_archive(spark: SparkSession, data_dir: str) -> weather.RecordedWeatherArchive:
-    """The weather archive as the folder's record of its requests and replies."""
-    return weather.RecordedWeatherArchive(
-        load_table(spark, data_dir, "weather_requests"), load_table(spark, data_dir, "weather_replies")
-    )
-
-
-def scratch_landing(spark: SparkSession) -> Landing:
-    """A new, empty landing folder in the session's shared working folder."""
-    return Landing(spark, scratch_folder(spark, "landing"))
-
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each extraction run takes up: at its cursor, or at the start if the cursor is missing or void."""
@@ -71,7 +51,7 @@ def extract_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landing folder and read its gzipped files in one batch, with the all-text schema."""
-    landing = scratch_landing(spark)
+    landing = Landing.scratch(spark)
     restore_files(load_table(spark, data_dir, "landing_lines"), landing)
     return raw_rows(landing.lines())
 

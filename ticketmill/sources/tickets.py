@@ -17,7 +17,9 @@ from ticketmill.sources.chunks import chunk_day, split_into_days
 from ticketmill.sources.retry import DEFAULT_RETRY, OK, RetryPolicy, Send, send_with_retries
 from ticketmill.sources.web import WebClient, url_with_query
 
+# The service's largest page, the seconds that it may take to serve one, and the field it is read by.
 PAGE_SIZE = 50_000
+TICKET_TIMEOUT = 120
 CREATION_FIELD = "created_date"
 
 
@@ -53,7 +55,7 @@ class WebTicketService:
     """An open-data endpoint that takes ``$where``, ``$order``, ``$limit`` and ``$offset``."""
 
     url: str
-    client: WebClient = WebClient(timeout=120)
+    client: WebClient = WebClient(TICKET_TIMEOUT)
 
     def sender(self, scan: Scan) -> Send:
         """Ask for each page by URL and split the JSON array that comes back into its records."""

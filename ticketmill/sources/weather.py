@@ -32,6 +32,9 @@ class Site(NamedTuple):
 # Where the city's own weather is read.
 CITY_SITE = Site(40.7128, -74.006)
 
+# Seconds that the archive may take to answer.
+WEATHER_TIMEOUT = 30
+
 
 class WeatherArchive(Protocol):
     """Anything that supplies a site's weather."""
@@ -59,7 +62,7 @@ class WebWeatherArchive:
 
     url: str
     time_zone: str = "UTC"
-    client: WebClient = WebClient(timeout=30)
+    client: WebClient = WebClient(WEATHER_TIMEOUT)
     retry: RetryPolicy = DEFAULT_RETRY
 
     def answer(self, requests: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ PartitionValue = int | date | None
 
 _RELEASE = "release-"
 _MARKER = "_complete.json"
+_RELEASE_PROPERTY = "ticketmill.release"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -214,12 +215,17 @@ class Table:
 
     def _publish_pending(self) -> None:
         """Point the catalog at the newest complete release, also one that a stopped job left behind."""
+        if not self._complete_releases(after=self._published):
+            return
+        known = self.spark.catalog.tableExists(self.name)
+        self._published = self._release_in_catalog() if known else ""
         pending = self._complete_releases(after=self._published)
         if not pending:
+            self.spark.catalog.refreshTable(self.name)
             return
+
         newest = pending[-1]
         location = self._folder.path if self.partition_by else self._folder.child(newest)
-        known = self.spark.catalog.tableExists(self.name)
         if not known:
             schema = StructType.fromJson(self._marker(newest)["schema"])
             _register(self.spark, self.name, schema, location, self.partition_by)
@@ -227,8 +233,12 @@ class Table:
             self._point_partitions(self._partition_homes(pending))
         elif known:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION ?", args=[location])
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_RELEASE_PROPERTY}' = ?)", args=[newest])
         self._published = newest
 
+    def _release_in_catalog(self) -> str:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_RELEASE_PROPERTY, "")
+
     def _point_partitions(self, homes: Mapping[str, str]) -> None:
         """Move the partitions that the catalog knows one by one, and add all others in one command."""
         known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.dataset import REPORT_CLOCK, load_bronze, load_table, load_tickets, load_weather
-from ticketmill.sources.queries import scratch_landing
+from ticketmill.sources.landing import Landing
 from ticketmill.sources.restore import restore_files
 from ticketmill.storage.shards import SHARD
 from ticketmill.storage.tables import LogTable, Table
@@ -26,7 +26,7 @@ DELIVERIES = 3
 
 def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel trends kept current straight from the landing files, corrected as tickets are revised."""
-    landing = scratch_landing(spark)
+    landing = Landing.scratch(spark)
     file_count = restore_files(load_table(spark, data_dir, "landing_lines"), landing)
     lines = landing.line_stream(files_per_batch=file_count // DELIVERIES + 1)
     trends = versions.maintain_channel_trends(Warehouse.scratch(spark, "stream"), lines)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.lifecycle import is_open
 from ticketmill.functions.times import month_start
 from ticketmill.operators.cleaning import (
+    ALL_CONTENT,
     TIE_BREAKERS,
     add_duration_columns,
     clean_versions,
@@ -48,7 +49,7 @@ def maintain_silver(warehouse: Warehouse, bronze: DataFrame, sharding: Sharding
     silver = warehouse.table(LIVE_SILVER, partition_by=SHARD)
 
     def upsert(arrivals: DataFrame, shards: Collection[int]) -> None:
-        keep_newest(silver, arrivals, shards, newest_first())
+        keep_newest(silver, arrivals, shards, newest_first(ALL_CONTENT))
 
     versions = add_duration_columns(ranked_versions(bronze))
     for_each_sharded_batch(versions, upsert, warehouse.checkpoint(LIVE_SILVER), sharding)
