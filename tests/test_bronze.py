@@ -72,3 +72,10 @@ def test_restoring_never_replaces_a_file_or_leaves_the_folder(landing):
     assert [row.line_text for row in landing.lines().collect()] == ['{"unique_key": 1}', '{"unique_key": 2}']
     with pytest.raises(PythonException, match="leaves the landing folder"):
         land(landing, "../elsewhere.json", 1)
+
+
+def test_an_overlong_file_is_restored_in_parts_that_read_as_one(spark, landing):
+    path = "ingest_date=2026-02-09/long.json"
+    lines = [{"file_path": path, "line_no": number, "line_text": str(number)} for number in range(1, 8)]
+    assert restore_files(table(spark, "landing_lines", lines), landing, lines_per_file=3) == 3
+    assert rows_of(landing.lines()) == [(path, str(number)) for number in range(1, 8)]

@@ -9,13 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import PowerCut, at, failing_once, rows_of, table
+from tests.support import AS_IF_LARGE, PowerCut, at, failing_once, rows_of, settings, table
+from ticketmill.operators import ordering
 from ticketmill.plans.extract import ExtractOptions, ExtractSummary, extract
 from ticketmill.schema import SERVICE_FIELDS
 from ticketmill.sources.cursor import Cursor
 from ticketmill.sources.landing import Landing, landed_records
 from ticketmill.sources.retry import RetryPolicy, ServiceError
-from ticketmill.sources.tickets import Scan, StoredTicketService, read_pages
+from ticketmill.sources.tickets import Pager, Scan, StoredTicketService, read_pages
 
 START, CLOCK = at("2026-01-01"), at("2026-01-05T08:00")
 
@@ -33,14 +34,14 @@ def landed_keys(landing):
 
 @dataclass
 class Unreliable:
-    """Answers the first day's requests with the given statuses, one per attempt, before it recovers."""
+    """Cannot tell how many records it has, and fails the first day with the given statuses, one per attempt."""
 
     service: StoredTicketService
     statuses: list
     asked: list = field(default_factory=list)
 
-    def sender(self, scan):
-        answer = self.service.sender(scan)
+    def pager(self, spark, scan):
+        chunks, answer = self.service.pager(spark, scan)
 
         def send(requests):
             self.asked.append(rows_of(requests, "chunk_start", "page_no"))
@@ -49,7 +50,7 @@ class Unreliable:
             failures = requests.where(fails).withColumn("http_status", status)
             return answer(requests.where(~fails)).unionByName(failures, allowMissingColumns=True)
 
-        return send
+        return Pager(chunks.withColumn("expected_records", F.lit(0)), send)
 
 
 def test_a_busy_day_is_paged_in_growing_waves_until_a_page_is_short_or_empty(spark):
@@ -63,6 +64,16 @@ def test_a_busy_day_is_paged_in_growing_waves_until_a_page_is_short_or_empty(spa
     assert [[page for _, page in wave] for wave in service.asked] == [[0] * 5, [1, 2, 1, 2], [3, 4, 5, 6]]
 
 
+@pytest.mark.parametrize("single_task_rows", [0, 100])
+def test_an_export_is_read_in_one_wave_however_busy_a_day_is(spark, monkeypatch, single_task_rows):
+    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", single_task_rows)
+    service = service_of(spark, *["2026-01-01T12:00:00"] * 20, "2026-01-03T12:00:00")
+    with settings(spark, AS_IF_LARGE):
+        pages = read_pages(spark, service, Scan(START, CLOCK, CLOCK, page_size=2))
+    assert rows_of(pages, "row_id", "row_offset", "page_no") == [*((n, n, n // 2) for n in range(20)), (20, 0, 0)]
+    assert len({Path(file).parent for file in pages.inputFiles()}) == 1
+
+
 @pytest.mark.parametrize("statuses", [[None, 429, 500], [502, 503, 504]])
 def test_only_the_failed_page_is_tried_again_after_growing_waits(spark, statuses):
     service, waits = Unreliable(service_of(spark, "2026-01-01T12:00:00", "2026-01-04T12:00:00"), statuses), []

@@ -73,6 +73,7 @@ def test_rankings_use_the_latest_completed_month_and_skip_small_pairs(spark):
     )
     as_of = at("2026-04-20")
     performance = metrics.agency_performance(rows, as_of)
-    slowest = dashboard.slowest_agencies(performance, as_of, min_closed=2)
+    month = dashboard.latest_completed_month(performance, "month", as_of)
+    slowest = dashboard.slowest_agencies(performance, month, min_closed=2)
     assert rows_of(slowest, "rank_no", "agency", "month") == [(1, "SLOW", FEBRUARY), (2, "QUICK", FEBRUARY)]
-    assert rows_of(dashboard.backlog_by_agency(performance, as_of, 2)) == [("QUICK", 1, 1, 1), ("SLOW", 1, 0, 2)]
+    assert rows_of(dashboard.backlog_by_agency(performance, month, 2)) == [("QUICK", 1, 1, 1), ("SLOW", 1, 0, 2)]

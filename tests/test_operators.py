@@ -122,7 +122,7 @@ def test_the_nearest_site_is_found_at_any_distance(spark, chance, short_enough):
         spark.createDataFrame(sites, f"site int, key int, site_position {degrees}"),
         ["key"],
         "id",
-        [F.asc("site")],
+        [-F.col("site")],
         short_enough,
     )
     distances = (

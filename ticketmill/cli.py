@@ -20,14 +20,13 @@ _QUERY_PACKAGES = ("plans", "sources", "operators", "quality", "reports", "strea
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function in a ``queries`` module that maps ``(spark, data_dir)`` to a DataFrame, by name."""
-    signature = {"spark": "SparkSession", "data_dir": "str", "return": "DataFrame"}
+    """The public functions of every package's ``queries`` module, by name."""
     modules = (import_module(f"ticketmill.{package}.queries") for package in _QUERY_PACKAGES)
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and inspect.get_annotations(function) == signature
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

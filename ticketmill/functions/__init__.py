@@ -1 +1,5 @@
-"""Column expressions, all made of Spark's built-in functions."""
+"""Column expressions, all made of Spark's built-in functions.
+
+A ``str`` argument names a column in SQL. The expressions that nearly every job uses are written as
+SQL, because that takes one call into the JVM where column operators take several each.
+"""

@@ -16,44 +16,48 @@ from ticketmill.functions.times import instant, whole_periods
 # Five years of 365.25 days: the longest resolution time that is believed.
 MAX_DURATION_SECONDS = 157_788_000
 
+_SECONDS = "(unix_seconds(closed_at) - unix_seconds(created_at))"
+
 
 def is_open() -> Column:
     """Whether the ticket has no closing time. Its status is too unreliable to decide this."""
-    return F.col("closed_at").isNull()
+    return F.expr("closed_at IS NULL")
 
 
 def is_closed() -> Column:
     """Whether the ticket has a closing time."""
-    return F.col("closed_at").isNotNull()
+    return F.expr("closed_at IS NOT NULL")
 
 
 def closes_in_order() -> Column:
     """Whether the ticket is open or was closed no earlier than it was created."""
-    return is_open() | (F.col("closed_at") >= F.col("created_at"))
+    return F.expr("closed_at IS NULL OR closed_at >= created_at")
 
 
 def duration_seconds() -> Column:
     """Seconds from creation to closing, both cut to whole seconds; null if either is missing."""
-    return F.unix_seconds("closed_at") - F.unix_seconds("created_at")
+    return F.expr(_SECONDS)
 
 
 def duration_valid(max_seconds: int = MAX_DURATION_SECONDS) -> Column:
     """False for a negative or overlong duration. A ticket without a duration is valid."""
-    return F.coalesce(duration_seconds().between(0, max_seconds), F.lit(True))
+    return F.expr(f"coalesce({_plausible(max_seconds)}, true)")
 
 
 def centihours(max_seconds: int = MAX_DURATION_SECONDS) -> Column:
     """The duration in hundredths of an hour, rounded half up; null if it is missing or invalid."""
-    seconds = duration_seconds()
-    return F.when(seconds.between(0, max_seconds), F.floor((seconds + 18) / 36))
+    return F.expr(f"CASE WHEN {_plausible(max_seconds)} THEN ({_SECONDS} + 18) DIV 36 END")
 
 
 def to_hours(hundredths: Column | str) -> Column:
     """Centihours as hours with two decimals. The half that a median can leave is rounded up."""
-    hundredths = F.col(hundredths) if isinstance(hundredths, str) else hundredths
-    return F.floor(hundredths + 0.5) / 100
+    return F.ceil(hundredths) / 100
 
 
 def age_hours(as_of: datetime) -> Column:
     """Whole hours from creation to ``as_of``, cut toward zero."""
     return whole_periods("created_at", instant(as_of), timedelta(hours=1))
+
+
+def _plausible(max_seconds: int) -> str:
+    return f"{_SECONDS} >= 0 AND {_SECONDS} <= {max_seconds:d}"

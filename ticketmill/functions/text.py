@@ -11,28 +11,30 @@ from pyspark.sql import functions as F
 PLACEHOLDERS = ("", "n/a", "unspecified", "unknown")
 
 
-def tidy(text: Column | str) -> Column:
+def tidy(column: str) -> Column:
     """Strip outer spaces, then turn each run of ASCII white space into one space.
 
-    In this order an outer tab or line break survives as a space. The pattern passes over single
-    spaces, so a value that is already tidy has no match to replace.
+    In this order an outer tab or line break survives as a space. Most values are printable ASCII
+    without a double space, which is quicker to recognize than to rewrite.
     """
-    return F.regexp_replace(F.trim(text), r"\s\s+|[\t-\r]", " ")
+    plain = rf"NOT contains({column}, '  ') AND {column} RLIKE r'\A[ -~]*+\z'"
+    return F.expr(rf"IF({plain}, trim({column}), regexp_replace(trim({column}), r'\s+', ' '))")
 
 
-def is_placeholder(text: Column | str, placeholders: Collection[str] = PLACEHOLDERS) -> Column:
-    """Whether the whole text, in any case, only says that the value is missing."""
-    return F.lower(text).isin(*placeholders)
+def without_placeholder(column: str, placeholders: Collection[str] = PLACEHOLDERS) -> Column:
+    """The text, or null if all of it, in any case, only says that the value is missing."""
+    listed = ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in placeholders)
+    return F.expr(f"IF(lower({column}) IN ({listed or 'NULL'}), NULL, {column})")
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(column: str) -> Column:
     """Whether the text is empty or all ASCII white space."""
-    return ~F.regexp_like(text, F.lit(r"\S"))
+    return F.expr(rf"{column} NOT RLIKE r'\S'")
 
 
-def fold(text: Column | str) -> Column:
+def fold(column: str) -> Column:
     """A comparison form that ignores case, padding and the kind of white space."""
-    return F.lower(F.trim(F.regexp_replace(text, r"[\s\xA0]+", " ")))
+    return F.expr(rf"lower(trim(regexp_replace({column}, r'[\s\xA0]+', ' ')))")
 
 
 def words(text: Column | str) -> Column:
@@ -40,20 +42,19 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def cast_matching(text: Column | str, pattern: str, data_type: str) -> Column:
+def cast_matching(column: str, pattern: str, data_type: str) -> Column:
     """Cast text that matches ``pattern`` in full; anything else, or anything out of range, is null.
 
     A bare cast accepts too much: it reads ``2026`` as a time and ``1d`` as a number.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
+    return F.expr(rf"CASE WHEN {column} RLIKE r'\A(?:{pattern})\z' THEN try_cast({column} AS {data_type}) END")
 
 
-def parse_id(text: Column | str) -> Column:
+def parse_id(column: str) -> Column:
     """The text as a 64-bit integer, outer ASCII white space ignored, else null."""
-    return cast_matching(text, r"\s*[+-]?\d+\s*", "bigint")
+    return cast_matching(column, r"\s*[+-]?\d+\s*", "bigint")
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(column: str) -> Column:
     """A plain decimal number (no exponent, outer spaces ignored) as a double, else null."""
-    return cast_matching(text, r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+) *", "double")
+    return cast_matching(column, r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+) *", "double")

@@ -12,6 +12,7 @@ from ticketmill.functions.text import cast_matching
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DAY + r"T\d\d:\d\d:\d\d(?:\.\d+)?"
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -34,14 +35,14 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment).replace(tzinfo=timezone.utc))
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(column: str) -> Column:
     """A real time written ``yyyy-MM-ddTHH:mm:ss`` with an optional fraction, else null."""
-    return cast_matching(text, _TIME, "timestamp")
+    return cast_matching(column, _TIME, "timestamp")
 
 
-def parse_day(text: Column | str) -> Column:
+def parse_day(column: str) -> Column:
     """A real day written ``yyyy-MM-dd``, else null."""
-    return cast_matching(text, _DAY, "date")
+    return cast_matching(column, _DAY, "date")
 
 
 def month_start(time: Column | str) -> Column:
@@ -51,14 +52,10 @@ def month_start(time: Column | str) -> Column:
 
 def whole_periods(start: Column | str, end: Column | str, period: timedelta) -> Column:
     """How many whole periods lie between two times, cut toward zero."""
-    return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), _micros(period))
+    return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(period // _MICROSECOND))
 
 
-def slot_number(time: Column | str, width: timedelta) -> Column:
+def slot_number(column: str, width: timedelta) -> Column:
     """The number of the fixed-width slot that holds the time, counted from 1970."""
-    micros = F.unix_micros(time)
-    return F.call_function("div", micros - F.pmod(micros, _micros(width)), _micros(width))
-
-
-def _micros(span: timedelta) -> Column:
-    return F.lit(span // timedelta(microseconds=1))
+    micros = width // _MICROSECOND
+    return F.expr(f"(unix_micros({column}) - pmod(unix_micros({column}), {micros})) DIV {micros}")

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.text import fold, words
-from ticketmill.operators.cleaning import latest_per_key
 from ticketmill.operators.joins import lookup
+from ticketmill.operators.ordering import first_per_key
 from ticketmill.schema import TICKET_KEY
 
 
@@ -48,7 +48,7 @@ class BackoffClassifier:
         clues = self._with_clues(tickets).select(TICKET_KEY, F.col(self.label).alias("actual"), "level", "clue")
         evidence = lookup(clues, model, ["level", "clue"], spread_by=TICKET_KEY)
         best_first = [F.isnull("predicted"), F.asc("level"), F.desc("confidence"), F.asc("predicted")]
-        return latest_per_key(evidence, [TICKET_KEY], best_first).drop("level", "clue")
+        return first_per_key(evidence, [TICKET_KEY], best_first).drop("level", "clue")
 
     def _with_clues(self, rows: DataFrame) -> DataFrame:
         folded = rows.withColumns({name: fold(name) for name in self.inputs})

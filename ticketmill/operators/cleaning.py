@@ -1,20 +1,21 @@
 """From raw text versions to one typed row per ticket.
 
-Every step maps a DataFrame to a DataFrame. All but :func:`latest_per_key` are plain projections, so
-they also run on streams.
+Every step maps a DataFrame to a DataFrame. Typing and cleaning are plain projections, so they also run
+on streams; choosing each ticket's newest version takes one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.lifecycle import MAX_DURATION_SECONDS, centihours, duration_valid, is_closed
-from ticketmill.functions.text import PLACEHOLDERS, is_placeholder, parse_id, tidy
+from ticketmill.functions.lifecycle import MAX_DURATION_SECONDS, centihours, duration_valid
+from ticketmill.functions.text import PLACEHOLDERS, parse_id, tidy, without_placeholder
 from ticketmill.functions.times import parse_time
-from ticketmill.schema import SERVICE_FIELD_OF, TICKET_COLUMNS, TICKET_KEY, TICKET_TEXTS, TICKET_TIMES
+from ticketmill.operators.ordering import first_per_key
+from ticketmill.schema import RAW_TICKET_COLUMNS, TICKET_COLUMNS, TICKET_KEY, TICKET_TEXTS, TICKET_TIMES
 
 CLEANED_TEXTS = (*TICKET_TEXTS, "_source_file")
 
@@ -31,7 +32,7 @@ _CASING = {"agency": F.upper, "borough": F.initcap, "intake_channel": F.initcap,
 
 def select_ticket_columns(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 15 ticket columns under their analytic names, still as raw text, followed by ``keep``."""
-    return bronze.select(*(F.col(SERVICE_FIELD_OF.get(name, name)).alias(name) for name in TICKET_COLUMNS), *keep)
+    return bronze.selectExpr(*(f"{raw} AS {name}" for raw, name in zip(RAW_TICKET_COLUMNS, TICKET_COLUMNS)), *keep)
 
 
 def collapse_whitespace(rows: DataFrame, columns: Sequence[str] = CLEANED_TEXTS) -> DataFrame:
@@ -43,7 +44,7 @@ def nullify_placeholders(
     rows: DataFrame, columns: Sequence[str] = CLEANED_TEXTS, placeholders: Collection[str] = PLACEHOLDERS
 ) -> DataFrame:
     """Turn values such as ``N/A`` into real nulls."""
-    return rows.withColumns({name: F.when(~is_placeholder(name, placeholders), F.col(name)) for name in columns})
+    return rows.withColumns({name: without_placeholder(name, placeholders) for name in columns})
 
 
 def normalize_case(rows: DataFrame) -> DataFrame:
@@ -58,19 +59,27 @@ def parse_key_and_times(rows: DataFrame) -> DataFrame:
 
 def reconcile_status(rows: DataFrame) -> DataFrame:
     """Call every ticket with a closing time ``Closed``, and one with neither time nor status ``Open``."""
-    return rows.withColumn("status", F.coalesce(F.when(is_closed(), "Closed"), "status", F.lit("Open")))
+    return rows.withColumn("status", F.expr("IF(closed_at IS NULL, coalesce(status, 'Open'), 'Closed')"))
+
+
+def clean_text(typed: DataFrame) -> DataFrame:
+    """All text cleaning, for versions whose times are already typed."""
+    return reconcile_status(normalize_case(nullify_placeholders(collapse_whitespace(typed))))
+
+
+def typed_versions(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every raw version with a numeric id and real times. Its text, and the columns in ``keep``, stay raw."""
+    return parse_key_and_times(select_ticket_columns(bronze, keep))
 
 
 def clean_versions(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean and type every raw version, dropping none. Raw columns in ``keep`` pass through untouched."""
-    typed = parse_key_and_times(select_ticket_columns(bronze, keep))
-    return reconcile_status(normalize_case(nullify_placeholders(collapse_whitespace(typed))))
+    return clean_text(typed_versions(bronze, keep))
 
 
-def ranked_versions(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def ranked_versions(bronze: DataFrame) -> DataFrame:
     """:func:`clean_versions` plus the raw tie-breakers that :func:`newest_first` sorts by."""
-    marked = bronze.withColumns({name: F.col(raw) for name, raw in TIE_BREAKERS.items()})
-    return clean_versions(marked, [*keep, *TIE_BREAKERS])
+    return clean_text(_typed_with_tie_breakers(bronze))
 
 
 def newest_first(settle_by: Sequence[str] = ()) -> list[Column]:
@@ -78,27 +87,24 @@ def newest_first(settle_by: Sequence[str] = ()) -> list[Column]:
     return [F.desc_nulls_last(name) for name in (*VERSION_ORDER, *settle_by)]
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first whole row of each key in the given order. All null keys count as one.
+def newest_versions(
+    bronze: DataFrame, per: Sequence[str] = (TICKET_KEY,), keep: Sequence[str] = (), settle_by: Sequence[str] = ()
+) -> DataFrame:
+    """The first of :func:`ranked_versions` in each group. Text is cleaned afterwards, so only for the winners.
 
-    Spark plans this as a top-1 on both sides of the shuffle, so each input task sends at most one
-    row per key and a ticket with millions of copies cannot swamp a reducer.
+    The ``settle_by`` columns are read and shuffled even if the caller does not use them.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return clean_text(first_per_key(_typed_with_tie_breakers(bronze, keep), per, newest_first(settle_by)))
 
 
 def winning_versions(bronze: DataFrame, keep: Sequence[str] = (), settle_by: Sequence[str] = ()) -> DataFrame:
-    """The newest cleaned version per id. Versions without an id fold into one row, for the gate to find.
-
-    The ``settle_by`` columns are read and shuffled even if the caller does not use them.
-    """
-    return latest_per_key(ranked_versions(bronze, keep), [TICKET_KEY], newest_first(settle_by)).drop(*TIE_BREAKERS)
+    """The newest cleaned version per id. Versions without an id fold into one row, for the gate to find."""
+    return newest_versions(bronze, keep=keep, settle_by=settle_by).drop(*TIE_BREAKERS)
 
 
 def current_tickets(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The newest cleaned version of every ticket that has an id."""
-    return winning_versions(bronze, keep).where(F.col(TICKET_KEY).isNotNull())
+    return winning_versions(bronze, keep).where(f"{TICKET_KEY} IS NOT NULL")
 
 
 def flag_duration(tickets: DataFrame, max_seconds: int = MAX_DURATION_SECONDS) -> DataFrame:
@@ -124,5 +130,10 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
 
 def audited_columns(bronze: DataFrame) -> DataFrame:
     """The id, load time and duration flag of :func:`silver_rows`, found without reading the text columns."""
-    winners = winning_versions(bronze, settle_by=LIFECYCLE_CONTENT)
+    winners = first_per_key(_typed_with_tie_breakers(bronze), [TICKET_KEY], newest_first(LIFECYCLE_CONTENT))
     return flag_duration(winners).select(TICKET_KEY, "_ingested_at", "_duration_valid")
+
+
+def _typed_with_tie_breakers(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    marked = bronze.selectExpr("*", *(f"{raw} AS {name}" for name, raw in TIE_BREAKERS.items()))
+    return typed_versions(marked, [*keep, *TIE_BREAKERS])

@@ -13,7 +13,7 @@ SALTS = 256
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null matches null. The keys appear once, from ``left``."""
     twins = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 

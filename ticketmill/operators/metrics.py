@@ -19,6 +19,8 @@ from ticketmill.schema import HEATING, TEMPERATURES
 
 PAIR = ("agency", "complaint_type")
 
+_RESOLUTION_TIMES = ("median_response_time_hours", "p90_response_hours")
+
 
 def open_tickets(tickets: DataFrame, as_of: datetime) -> DataFrame:
     """The tickets without a closing time, with their ``open_age_hours``."""
@@ -28,12 +30,7 @@ def open_tickets(tickets: DataFrame, as_of: datetime) -> DataFrame:
 def closed_stats(tickets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, median and p90 hours of the closed tickets per group."""
     counts = histogram(tickets.where(is_closed()), keys, centihours())
-    return quantiles(counts, keys, [90]).select(
-        *keys,
-        F.col("row_count").alias("closed_count"),
-        to_hours("median").alias("median_response_time_hours"),
-        to_hours("p90").alias("p90_response_hours"),
-    )
+    return _in_hours(quantiles(counts, keys, [90]).toDF(*keys, "closed_count", *_RESOLUTION_TIMES))
 
 
 def closed_monthly_stats(tickets: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -61,25 +58,19 @@ def agency_performance(
     by_month = tickets.withColumn("month", month_start("closed_at"))
     stats = quantiles(histogram(by_month, [*keys, "month"], _age_or_duration(as_of)), [*keys, "month"], [90])
 
-    backlog_row = F.col("month").isNull()
-    keyed = F.lit(True) if null_safe else F.size(F.array_compact(F.array(*keys))) == len(keys)
-    group = Window.partitionBy(*keys, keyed | backlog_row)
-    shared = stats.withColumns(
-        {
-            "open_count": F.max(F.when(backlog_row, F.col("row_count"))).over(group),
-            "median_open_age_hours": F.max(F.when(backlog_row, F.col("median"))).over(group),
-            "months": F.count("month").over(group),
-        }
-    )
-    return shared.where(~backlog_row | (F.col("months") == 0)).select(
+    shares_backlog = "true" if null_safe else " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    group = f"OVER (PARTITION BY {', '.join(keys)}, month IS NULL OR {shares_backlog})"
+    shared = stats.selectExpr(
         *keys,
         "month",
-        F.when(~backlog_row, F.col("row_count")).otherwise(0).alias("closed_count"),
-        F.when(~backlog_row, to_hours("median")).alias("median_response_time_hours"),
-        F.when(~backlog_row, to_hours("p90")).alias("p90_response_hours"),
-        F.zeroifnull("open_count").alias("open_count"),
-        "median_open_age_hours",
+        "IF(month IS NULL, 0, row_count) AS closed_count",
+        "IF(month IS NULL, NULL, median) AS median_response_time_hours",
+        "IF(month IS NULL, NULL, p90) AS p90_response_hours",
+        f"max(IF(month IS NULL, row_count, 0)) {group} AS open_count",
+        f"max(IF(month IS NULL, median, NULL)) {group} AS median_open_age_hours",
+        f"count(month) {group} AS months",
     )
+    return _in_hours(shared.where("month IS NOT NULL OR months = 0").drop("months"))
 
 
 def borough_metrics(
@@ -88,20 +79,14 @@ def borough_metrics(
     """Whole-period resolution time and backlog per group. Null keys form groups of their own."""
     by_state = tickets.withColumn("is_open", is_open())
     stats = quantiles(histogram(by_state, [*keys, "is_open"], _age_or_duration(as_of)), [*keys, "is_open"], [90])
-
-    def of_closed(figure: str) -> Column:
-        return F.max(F.when(~F.col("is_open"), F.col(figure)))
-
-    def of_open(figure: str) -> Column:
-        return F.max(F.when(F.col("is_open"), F.col(figure)))
-
-    return stats.groupBy(*keys).agg(
-        F.zeroifnull(of_closed("row_count")).alias("closed_count"),
-        to_hours(of_closed("median")).alias("median_response_time_hours"),
-        to_hours(of_closed("p90")).alias("p90_response_hours"),
-        F.zeroifnull(of_open("row_count")).alias("open_count"),
-        of_open("median").alias("median_open_age_hours"),
+    figures = (
+        "max(IF(is_open, 0, row_count)) AS closed_count",
+        "max(median) FILTER (WHERE NOT is_open) AS median_response_time_hours",
+        "max(p90) FILTER (WHERE NOT is_open) AS p90_response_hours",
+        "max(IF(is_open, row_count, 0)) AS open_count",
+        "max(median) FILTER (WHERE is_open) AS median_open_age_hours",
     )
+    return _in_hours(stats.groupBy(*keys).agg(*map(F.expr, figures)))
 
 
 def channel_trends(tickets: DataFrame) -> DataFrame:
@@ -135,3 +120,7 @@ def weather_daily_volume(tickets: DataFrame, weather: DataFrame, category: str =
 def _age_or_duration(as_of: datetime) -> Column:
     """What a ticket is measured by: its age in hours while open, its centihours once closed."""
     return F.when(is_open(), age_hours(as_of)).otherwise(centihours())
+
+
+def _in_hours(stats: DataFrame) -> DataFrame:
+    return stats.withColumns({name: to_hours(name) for name in _RESOLUTION_TIMES})

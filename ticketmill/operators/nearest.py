@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.geo import EARTH_RADIUS_KM, distance_km, grid_index, position
-from ticketmill.operators.cleaning import latest_per_key
 from ticketmill.operators.joins import lookup
+from ticketmill.operators.ordering import first_per_key
 from ticketmill.storage.scratch import materialize, materialize_measured
 
 # Cells per degree, from one cell for the globe down to cells of about 30 m. Each grid splits a cell
@@ -37,7 +37,7 @@ def nearest_site(
 ) -> DataFrame:
     """Add to each point the columns of the nearest site with the same keys, and ``distance_km``.
 
-    Points have a ``position`` and sites a ``site_position``. Ties go to the first site in the order of
+    Points have a ``position`` and sites a ``site_position``. Ties go to the site with the greatest
     ``preference``, and a point without any site gets nulls. The grid is refined while some shortlist
     has more than ``short_enough`` sites; this only trades time, the result is the same.
     """
@@ -49,11 +49,24 @@ def nearest_site(
         if longest <= short_enough:
             break
 
+    # A shortlist travels as one array. One that stayed long, because its sites lie close together, as several.
+    packs = max(math.ceil(longest / short_enough), 1)
+    site = F.struct(F.struct(*preference).alias("_preference"), *(name for name in sites.columns if name not in keys))
+    pack = F.pmod(F.xxhash64(site), F.lit(packs)).alias("_pack")
+    packed = shortlists.groupBy(*keys, "_cell", pack).agg(F.collect_list(site).alias("_sites"))
     located = points.withColumn("_cell", _cell("position", parent_grid))
-    candidates = lookup(located, shortlists, [*keys, "_cell"], spread_by=point_id).drop("_cell")
-    distance = F.when(F.col("site_position").isNotNull(), distance_km(F.col("position"), F.col("site_position")))
-    measured = candidates.withColumn("distance_km", distance)
-    return latest_per_key(measured, [point_id], [F.asc("distance_km"), *preference])
+    candidates = lookup(located, materialize(packed, "shortlists"), [*keys, "_cell"], spread_by=point_id)
+
+    def appeal(option: Column) -> Column:
+        closeness = -distance_km(F.col("position"), option["site_position"])
+        return F.struct(closeness.alias("closeness"), option.alias("site"))
+
+    best = F.explode(F.array(F.array_max(F.transform("_sites", appeal))))
+    nearest = candidates.select(*points.columns, best.alias("_best"))
+    if packs > 1:
+        nearest = first_per_key(nearest, [point_id], [F.desc("_best")])
+    distance = F.abs("_best.closeness").alias("distance_km")
+    return nearest.select(*points.columns, "_best.site.*", distance).drop("_preference")
 
 
 def _cell(place: str, cells_per_degree: float) -> Column:

@@ -1,4 +1,4 @@
-"""Row numbers and as-of joins within groups that may be too large for one task.
+"""First rows, row numbers and as-of joins within groups that may be too large for one task.
 
 A window partitioned by the group would sort a hot group in a single task. Instead, the rows are cut
 into evenly sized, ordered *slices* by Spark's range partitioner, whatever their groups. Each slice
@@ -12,23 +12,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.operators.joins import null_safe_join
 from ticketmill.storage.scratch import materialize
 
+# A group of up to this many rows is quickly sorted by one task.
+SINGLE_TASK_ROWS = 50_000
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``: each row's place in its group, from 0. ``order`` must tell a group's rows apart."""
-    sliced = _ordered_slices(rows, [*keys, *order])
-    group = F.struct(*keys)
 
-    # Only the last group of a slice can go on in a later slice.
-    sizes = sliced.groupBy("_slice", group.alias("group")).count()
-    tails = sizes.groupBy("_slice").agg(F.max(F.struct("group", "count")).alias("tail"))
-    so_far = F.sum("tail.count").over(Window.partitionBy("tail.group").orderBy("_slice"))
-    tails = tails.withColumn("tail", F.struct("tail.group", so_far.alias("value")))
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first whole row of each key in the given order. All null keys count as one.
+
+    This needs no slices. Spark plans it as a top-1 on both sides of the shuffle, so each input task
+    sends at most one row per key and a ticket with millions of copies cannot swamp a reducer.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, largest_group: int | None = None
+) -> DataFrame:
+    """Add ``name``: each row's place in its group, from 0. ``order`` must tell a group's rows apart.
+
+    A caller that has counted the ``largest_group`` and found it small gets a plain window.
+    """
+    if largest_group is not None and largest_group <= SINGLE_TASK_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint") - 1)
 
-    within = F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order)).cast("bigint") - 1
-    numbered = _with_carry(sliced.withColumn(name, within), tails)
-    return numbered.select(*rows.columns, (F.col(name) + F.zeroifnull(_carried(group))).alias(name))
+    # The serial numbers are consecutive within a slice, so a group's piece of it only needs shifting.
+    in_order = _ordered_slices(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
+    sliced = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()), "slices")
+    pieces = sliced.groupBy("_slice", *keys).agg(F.min("_serial").alias("_first"), F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_size")
+    shifts = materialize(pieces.select("_slice", *keys, (before - F.col("_first")).alias("_shift")), "shifts")
+    numbered = null_safe_join(sliced, shifts, ["_slice", *keys])
+    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:
@@ -40,32 +58,22 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: s
     events = rows.withColumn("_is_row", F.lit(True)).unionByName(
         history.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
     )
-    sliced = _ordered_slices(events, [*keys, time, "_is_row", row_id, "match"])
+    sliced = materialize(_ordered_slices(events, [*keys, time, "_is_row", row_id, "match"]), "slices")
     group = F.struct(*keys)
 
-    tail = F.max(F.struct(group.alias("group"), F.col("match").alias("value")))
-    tails = sliced.groupBy("_slice").agg(tail.alias("tail"))
+    # Only the last group of a slice can go on in a later one. With one row per slice, this window is
+    # bounded by the number of shuffle partitions.
+    tails = sliced.groupBy("_slice").agg(F.max(F.struct(group.alias("group"), "match")).alias("tail"))
+    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carries = tails.select("_slice", F.max("tail").over(earlier_slices).alias("_carry"))
 
     earlier = Window.partitionBy("_slice", *keys).orderBy(time, "_is_row")
     best = F.max("match").over(earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = _with_carry(sliced.withColumn("match", best).where("_is_row"), tails)
-    return matched.select(*rows.columns, F.greatest("match", _carried(group)).alias("match"))
+    matched = sliced.withColumn("match", best).where("_is_row").join(F.broadcast(carries), "_slice")
+    carried = F.when(F.col("_carry.group") == group, F.col("_carry.match"))
+    return matched.select(*rows.columns, F.greatest("match", carried).alias("match"))
 
 
 def _ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, rising with the order. It is stored because the cuts come from a random sample."""
-    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "slices")
-
-
-def _with_carry(sliced: DataFrame, tails: DataFrame) -> DataFrame:
-    """Add ``_carry``, the greatest (group, value) tail of the earlier slices.
-
-    ``tails`` has one row per shuffle partition at most, which bounds the window and the broadcast.
-    """
-    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carries = tails.select("_slice", F.max("tail").over(before).alias("_carry"))
-    return sliced.join(F.broadcast(carries), "_slice", "left")
-
-
-def _carried(group: Column) -> Column:
-    return F.when(F.col("_carry.group") == group, F.col("_carry.value"))
+    """Add ``_slice``, rising with the order. The cuts come from a random sample, so the result must be stored."""
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())

@@ -16,22 +16,20 @@ from pyspark.sql import functions as F
 
 def histogram(rows: DataFrame, keys: Sequence[Column | str], value: Column) -> DataFrame:
     """The keys, each ``value`` that occurs with them (null too), and its number of rows as ``weight``."""
-    return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
+    return rows.withColumn("value", value).groupBy(*keys, "value").agg(F.expr("count(*) AS weight"))
 
 
 def merge_histograms(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add histograms up to a coarser grain."""
-    return counts.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+    return counts.groupBy(*keys, "value").agg(F.expr("sum(weight) AS weight"))
 
 
 def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add how many of the group's non-null values lie ``below`` and ``up_to`` each value, and ``in_all``."""
+    """Add how many non-null values the group has ``up_to`` and including each value, and ``in_all``."""
     ascending = Window.partitionBy(*keys).orderBy("value")
-    values = F.sum(F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0))
-    frame_ends = {"below": -1, "up_to": Window.currentRow, "in_all": Window.unboundedFollowing}
-    return counts.withColumns(
-        {name: values.over(ascending.rangeBetween(Window.unboundedPreceding, end)) for name, end in frame_ends.items()}
-    )
+    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.expr("sum(IF(value IS NULL, 0, weight))")
+    return counts.withColumns({"up_to": values.over(ascending), "in_all": values.over(whole_group)})
 
 
 def quantiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int] = ()) -> DataFrame:
@@ -40,17 +38,9 @@ def quantiles(counts: DataFrame, keys: Sequence[str], percents: Sequence[int] =
     ``row_count`` counts all rows. Over the n non-null values, ``median`` is the mean of the two middle
     ones and ``p<percent>`` the one at ascending rank ceil(n * percent / 100); they are null if n is 0.
     """
-    up_to, in_all = F.col("up_to"), F.col("in_all")
-
-    def least_value(where: Column) -> Column:
-        return F.min(F.when(where, F.col("value")))
-
-    return (
-        with_ranks(counts, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("weight").alias("row_count"),
-            ((least_value(up_to * 2 >= in_all) + least_value(up_to * 2 > in_all)) / 2).alias("median"),
-            *(least_value(up_to * 100 >= in_all * percent).alias(f"p{percent}") for percent in percents),
-        )
+    figures = (
+        "sum(weight) AS row_count",
+        "(min(value) FILTER (WHERE up_to * 2 >= in_all) + min(value) FILTER (WHERE up_to * 2 > in_all)) / 2 AS median",
+        *(f"min(value) FILTER (WHERE up_to * 100 >= in_all * {percent:d}) AS p{percent}" for percent in percents),
     )
+    return with_ranks(counts, keys).groupBy(*keys).agg(*map(F.expr, figures))

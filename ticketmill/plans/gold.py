@@ -29,7 +29,7 @@ class GoldTable:
         An upsert keeps rows whose key no longer occurs, such as the null-month row of a pair that has
         since closed a ticket. With ``drop_stale`` they go.
         """
-        table = warehouse.table(self.name)
+        table, rows = warehouse.table(self.name), self.description.annotate(rows)
         if drop_stale:
             table.overwrite(rows)
         else:

@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.operators.cleaning import TIE_BREAKERS, latest_per_key, newest_first, ranked_versions
+from ticketmill.operators.cleaning import TIE_BREAKERS, newest_first, newest_versions
 from ticketmill.operators.joins import keys_match
 from ticketmill.operators.metrics import PAIR, agency_performance
 from ticketmill.plans.gold import AGENCY_PERFORMANCE
 from ticketmill.schema import TICKET_KEY, TICKET_TIMES
-from ticketmill.storage.scratch import materialize
-from ticketmill.storage.shards import SHARD, Sharding, keep_newest
-from ticketmill.storage.tables import Table, partitions_of
+from ticketmill.storage.scratch import materialize, materialize_measured
+from ticketmill.storage.shards import SHARD, Sharding
+from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 
 TICKET_STATE = "agency_ticket_state"
@@ -32,28 +32,34 @@ def apply_increment(
     redone keep the open ages of the run that last wrote them.
     """
     state, gold = warehouse.table(TICKET_STATE, partition_by=SHARD), warehouse.table(AGENCY_PERFORMANCE.name)
-    versions = ranked_versions(increment).select(*_STATE_COLUMNS).dropna(subset=TICKET_KEY)
-    arrivals = materialize(sharding.assign(latest_per_key(versions, [TICKET_KEY], newest_first())), "arrivals")
-    shards = partitions_of(arrivals, SHARD)
+    versions = sharding.assign(newest_versions(increment).select(*_STATE_COLUMNS).dropna(subset=TICKET_KEY))
+    arrivals, measured = materialize_measured(versions, "arrivals", shards=F.collect_set(SHARD))
+    shards = measured["shards"]
 
     if state.exists():
-        changes = materialize(_changes(state.read_partitions(shards), arrivals), "changes")
+        stored = state.read_partitions(shards)
+        changes = materialize(_changes(stored, arrivals), "changes")
         pairs = materialize(changes.select(*PAIR).distinct(), "pairs")
         entering = changes.where("is_arrival").drop("is_arrival")
-        staying = keys_match(state.read(), pairs, "left_semi").join(entering, TICKET_KEY, "left_anti")
-        gold.replace_groups(pairs, agency_performance(staying.unionByName(entering), as_of))
+        affected = _with_versions(keys_match(state.read(), pairs, "left_semi"), entering)
+        gold.replace_groups(pairs, agency_performance(affected, as_of))
+        current = _with_versions(stored, entering)
     else:
-        gold.overwrite(agency_performance(arrivals, as_of))
+        gold.overwrite(AGENCY_PERFORMANCE.description.annotate(agency_performance(arrivals, as_of)))
+        current = arrivals
     gold.describe(AGENCY_PERFORMANCE.description)
-    keep_newest(state, arrivals, shards, newest_first())
+    state.overwrite_partitions(shards, current)
     return gold
 
 
+def _with_versions(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    return stored.join(newer, TICKET_KEY, "left_anti").unionByName(newer)
+
+
 def _changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arrivals that beat the stored version, and the stored versions that they displace."""
-    contenders = stored.withColumn("is_arrival", F.lit(False)).unionByName(
-        arrivals.withColumn("is_arrival", F.lit(True))
-    )
+    challenged = stored.join(arrivals, TICKET_KEY, "left_semi").withColumn("is_arrival", F.lit(False))
+    contenders = challenged.unionByName(arrivals.withColumn("is_arrival", F.lit(True)))
     # Either side has one row per ticket at most. On a tie the stored one stays.
     best_first = Window.partitionBy(TICKET_KEY).orderBy(*newest_first(), "is_arrival")
     return contenders.withColumn("changed", F.first("is_arrival").over(best_first)).where("changed").drop("changed")

@@ -31,7 +31,7 @@ def refresh_silver(warehouse: Warehouse, bronze: DataFrame, run_at: datetime) ->
     rows_before = bronze.count()
     log.info("deduplication left %d of %d rows (%d collapsed)", rows_after, rows_before, rows_before - rows_after)
     table = warehouse.table(SILVER)
-    table.upsert(silver_rows(bronze), [TICKET_KEY])
+    table.upsert(silver_rows(bronze), [TICKET_KEY], keys_checked=True)
     return table
 
 

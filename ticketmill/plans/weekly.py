@@ -31,16 +31,16 @@ log = logging.getLogger(__name__)
 
 STAGES = ("setup", "extract", "bronze", "silver", "gold")
 
-# How many tickets a row of each table stands for, in the order in which the tables are written.
-_TICKETS_PER_ROW = {
-    BRONZE: "1",
-    AUDIT_LOG: "total_rows",
-    SILVER: "1",
-    AGENCY_PERFORMANCE.name: "closed_count",
-    BOROUGH_METRICS.name: "closed_count + open_count",
-    WEATHER: None,
-    WEATHER_DATE.name: "complaint_count",
-    CHANNEL_TRENDS.name: "complaint_count",
+# How many tickets each table accounts for, in the order in which the tables are written.
+_TICKETS_IN = {
+    BRONZE: "count(*)",
+    AUDIT_LOG: "max_by(total_rows, (run_at, total_rows))",
+    SILVER: "count(*)",
+    AGENCY_PERFORMANCE.name: "zeroifnull(sum(closed_count))",
+    BOROUGH_METRICS.name: "zeroifnull(sum(closed_count + open_count))",
+    WEATHER: "NULL",
+    WEATHER_DATE.name: "zeroifnull(sum(complaint_count))",
+    CHANNEL_TRENDS.name: "zeroifnull(sum(complaint_count))",
 }
 
 
@@ -110,11 +110,10 @@ class WeeklyJob:
         warehouse = self._warehouse()
         logs = {BRONZE: bronze_table(warehouse), AUDIT_LOG: audit_log(warehouse)}
         counts = [self.spark.range(0).selectExpr("'' AS table_name", "id AS row_count", "id AS tickets")]
-        for name, per_row in _TICKETS_PER_ROW.items():
+        for name, tickets in _TICKETS_IN.items():
             table = logs.get(name) or warehouse.table(name)
             if table.exists():
-                tickets = F.zeroifnull(F.sum(F.expr(per_row))) if per_row else F.lit(None)
-                counts.append(table.read().select(F.lit(name), F.count("*"), tickets))
+                counts.append(table.read().selectExpr(f"'{name}'", "count(*)", tickets))
         return reduce(DataFrame.union, counts)
 
     def _warehouse(self) -> Warehouse:

@@ -12,7 +12,6 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from ticketmill.functions.times import instant
 from ticketmill.operators.cleaning import flag_duration
 from ticketmill.quality.checks import quality_report, with_verdict
-from ticketmill.storage.scratch import materialize
 from ticketmill.storage.tables import LogTable, Table
 from ticketmill.storage.warehouse import Warehouse
 
@@ -44,13 +43,13 @@ def gate_and_audit(warehouse: Warehouse, tickets: DataFrame, run_at: datetime) -
 
     Raises :class:`QualityGateError`, before any table is touched, on null or repeated ids.
     """
-    report = materialize(with_verdict(quality_report(tickets)), "quality_report")
-    figures = report.first()
+    report = with_verdict(quality_report(tickets)).withColumn("run_at", instant(run_at)).toArrow()
+    figures = Row(**report.to_pylist()[0])
     if not figures.passed:
         raise QualityGateError(
             f"{figures.duplicate_count} of {figures.total_rows} rows have a null or repeated complaint_id"
         )
-    audit_log(warehouse).append(report.withColumn("run_at", instant(run_at)))
+    audit_log(warehouse).append(warehouse.spark.createDataFrame(report))
     log.info("%d of %d tickets have an implausible duration", figures.bounds_violation_count, figures.total_rows)
     return figures
 

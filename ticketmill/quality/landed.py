@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from ticketmill.functions.json_text import json_type, parse_record, parse_variant
 from ticketmill.functions.text import is_blank, parse_id
 from ticketmill.functions.times import parse_time
-from ticketmill.operators.cleaning import latest_per_key
+from ticketmill.operators.ordering import first_per_key
 from ticketmill.quality.gates import report_rejects
 from ticketmill.schema import RAW_SCHEMA, SERVICE_FIELDS
 from ticketmill.sources.landing import in_dated_folder, landed_records
@@ -104,7 +104,7 @@ def source_drift(records: DataFrame, lines: DataFrame) -> DataFrame:
 
     def last_closing(versions: DataFrame, side: str, *order: str) -> DataFrame:
         closings = versions.select(_ticket_key(), parse_time("closed_date").alias(f"{side}_closed_at"), *order)
-        last = latest_per_key(closings.dropna(subset="ticket_key"), ["ticket_key"], [F.desc(name) for name in order])
+        last = first_per_key(closings.dropna(subset="ticket_key"), ["ticket_key"], [F.desc(name) for name in order])
         return last.drop(*order).withColumn(f"in_{side}", F.lit(True))
 
     source = last_closing(records, "source", "row_id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.lifecycle import MAX_DURATION_SECONDS, duration_seconds, is_closed
-from ticketmill.functions.text import fold, is_placeholder, tidy
+from ticketmill.functions.text import fold, tidy, without_placeholder
 from ticketmill.functions.times import month_start
 from ticketmill.operators.cleaning import clean_versions, collapse_whitespace, nullify_placeholders
 from ticketmill.schema import SERVICE_FIELDS
@@ -37,7 +37,7 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = SERVICE_FIELDS) -> D
 
     return values.groupBy("column_name").agg(
         rows_where(F.col("value").isNull()).alias("null_count"),
-        rows_where(is_placeholder("tidied")).alias("placeholder_count"),
+        rows_where(F.isnotnull("value") & without_placeholder("tidied").isNull()).alias("placeholder_count"),
         rows_where(F.col("tidied") != F.col("value")).alias("untidy_count"),
         F.count("value").alias("distinct_count"),
         F.max(F.length("value")).alias("max_length"),

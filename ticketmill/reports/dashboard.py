@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.times import instant, month_start
@@ -16,17 +16,20 @@ MIN_CLOSED = 10
 MISSING_BOROUGH = "Unspecified/Missing"
 
 
-def well_used_pairs(performance: DataFrame, as_of: datetime, min_closed: int = MIN_CLOSED) -> DataFrame:
-    """The agency table's rows for the newest month before that of ``as_of``, if they closed enough tickets."""
-    completed = F.when(F.col("month") < month_start(instant(as_of)), F.col("month"))
-    latest = performance.agg(F.max(completed)).scalar()
-    return performance.where((F.col("month") == latest) & (F.col("closed_count") >= min_closed))
+def latest_completed_month(rows: DataFrame, time: str, as_of: datetime) -> Column:
+    """The newest month of ``time`` before that of ``as_of``, as a scalar subquery over gold rows or tickets."""
+    return rows.where(F.col(time) < month_start(instant(as_of))).agg(month_start(F.max(time))).scalar()
 
 
-def slowest_agencies(performance: DataFrame, as_of: datetime, min_closed: int = MIN_CLOSED) -> DataFrame:
-    """Agency and type pairs ranked by median resolution time in the latest completed month."""
+def well_used_pairs(performance: DataFrame, month: Column, min_closed: int = MIN_CLOSED) -> DataFrame:
+    """The agency table's rows for one month, if they closed enough tickets."""
+    return performance.where((F.col("month") == month) & (F.col("closed_count") >= min_closed))
+
+
+def slowest_agencies(performance: DataFrame, month: Column, min_closed: int = MIN_CLOSED) -> DataFrame:
+    """Agency and type pairs ranked by their median resolution time in one month."""
     slowest_first = Window.orderBy(F.desc_nulls_last("median_response_time_hours"), *map(F.asc_nulls_last, PAIR))
-    return well_used_pairs(performance, as_of, min_closed).select(
+    return well_used_pairs(performance, month, min_closed).select(
         F.row_number().over(slowest_first).alias("rank_no"),
         *PAIR,
         "month",
@@ -35,11 +38,11 @@ def slowest_agencies(performance: DataFrame, as_of: datetime, min_closed: int =
     )
 
 
-def backlog_by_agency(performance: DataFrame, as_of: datetime, min_closed: int = MIN_CLOSED) -> DataFrame:
+def backlog_by_agency(performance: DataFrame, month: Column, min_closed: int = MIN_CLOSED) -> DataFrame:
     """Agencies ranked by the open tickets of their well-used types. Taking one month counts each backlog once."""
     largest_first = Window.orderBy(F.desc("open_count"), F.asc_nulls_last("agency"))
     return (
-        well_used_pairs(performance, as_of, min_closed)
+        well_used_pairs(performance, month, min_closed)
         .groupBy("agency")
         .agg(F.count("*").alias("pair_count"), F.sum("open_count").alias("open_count"))
         .withColumn("rank_no", F.row_number().over(largest_first))

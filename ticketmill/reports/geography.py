@@ -44,14 +44,11 @@ def recover_locations(bronze: DataFrame) -> DataFrame:
     """Each ticket's position, and its community board split into number and borough."""
     pieces = F.split(F.trim("community_board"), " ", 2)
     locations = located_tickets(bronze).select(
-        TICKET_KEY,
-        "position.*",
-        "origin",
-        F.nullifzero(cast_matching(pieces[0], r"\d\d?", "int")).alias("board_no"),
-        F.get(pieces, 1).alias("board_borough"),
+        TICKET_KEY, "position.*", "origin", pieces[0].alias("board_no"), F.get(pieces, 1).alias("board_borough")
     )
     cleaned = nullify_placeholders(collapse_whitespace(locations, ["board_borough"]), ["board_borough"])
-    return cleaned.withColumn("board_borough", F.initcap("board_borough"))
+    board_no = F.nullifzero(cast_matching("board_no", r"\d\d?", "int"))
+    return cleaned.withColumns({"board_no": board_no, "board_borough": F.initcap("board_borough")})
 
 
 def grid_cell_metrics(bronze: DataFrame, cells_per_degree: int = 200) -> DataFrame:
@@ -111,7 +108,7 @@ def nearest_site_temperatures(bronze: DataFrame, site_days: DataFrame) -> DataFr
         .select("date", "site_position", "newest.*")
     )
     tickets = category_tickets(located_tickets(bronze)).select(TICKET_KEY, "date", "position").dropna(subset="position")
-    nearest = nearest_site(tickets, readings, ["date"], TICKET_KEY, [F.desc("requested_at"), F.desc("request_id")])
+    nearest = nearest_site(tickets, readings, ["date"], TICKET_KEY, [F.col("requested_at"), F.col("request_id")])
     return nearest.select(TICKET_KEY, "date", "request_id", "distance_km", mean)
 
 

@@ -1,7 +1,7 @@
 """Reports on how heating complaints follow the cold.
 
 The weather table has one row per calendar day. That bounds it, and everything derived from it alone,
-well enough to be broadcast or sorted in one window.
+well enough to be sorted in one window. Spark broadcasts it once it has seen its size.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def by_temperature_band(tickets: DataFrame, weather: DataFrame, band_degrees: in
     """Days, complaints per day and median resolution hours in each band of mean temperature."""
     band = (F.floor(F.col(MEAN) / band_degrees) * band_degrees).cast("int").alias("band_from")
     days = weather.dropna(subset=MEAN).select("date", band)
-    banded = category_tickets(tickets).join(F.broadcast(days), "date")
+    banded = category_tickets(tickets).join(days, "date")
     demand = quantiles(histogram(banded, ["band_from"], centihours()), ["band_from"])
     complaints = F.zeroifnull("row_count")
     return (
@@ -88,7 +88,7 @@ def cold_spells(tickets: DataFrame, weather: DataFrame, min_days: int = 3) -> Da
     outlasts_spell = is_open() | (F.col("closed_at").cast("date") > F.col("last_date"))
     demand = (
         category_tickets(tickets)
-        .join(F.broadcast(days), "date")
+        .join(days, "date")
         .groupBy("date")
         .agg(F.count("*").alias("filed"), F.count_if(outlasts_spell).alias("unresolved"))
     )

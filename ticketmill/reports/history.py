@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.times import instant
-from ticketmill.operators.cleaning import VERSION_ORDER, latest_per_key, newest_first, ranked_versions
+from ticketmill.operators.cleaning import VERSION_ORDER, newest_versions, ranked_versions
 from ticketmill.operators.metrics import closed_monthly_stats
 from ticketmill.schema import TICKET_KEY, TICKET_TEXTS, TICKET_TIMES
 
@@ -35,9 +35,7 @@ def version_history(bronze: DataFrame) -> DataFrame:
     Every load's versions of a ticket are first cut down to one, so a ticket's window has at most one
     row per load. A late older version loses to the running winner and starts no period.
     """
-    versions = ranked_versions(bronze).where(F.col(TICKET_KEY).isNotNull())
-    per_load = latest_per_key(versions, [TICKET_KEY, "_ingested_at"], newest_first())
-
+    per_load = newest_versions(bronze, per=[TICKET_KEY, "_ingested_at"]).where(F.col(TICKET_KEY).isNotNull())
     by_load = Window.partitionBy(TICKET_KEY).orderBy("_ingested_at")
     contender = F.struct("last_updated_at", "_ingested_at", F.struct(*_TRACKED).alias("state"))
     return (

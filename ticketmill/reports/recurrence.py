@@ -62,8 +62,12 @@ def incident_clusters(bronze: DataFrame, gap: timedelta = timedelta(hours=24)) -
     place = ["complaint_type", "place_kind", "place"]
     mentions = tickets.select("*", F.posexplode("places").alias("place_kind", "place")).drop("places")
 
-    leader = F.min("min_id").over(Window.partitionBy(*place, "burst_no")).alias("leader")
-    leaders = materialize(burst_slots(single_spans(mentions, place), place, gap).select(*place, "slot", leader), "slots")
+    # Most bursts are a single ticket and tie nothing together.
+    burst = Window.partitionBy(*place, "burst_no")
+    slots = burst_slots(single_spans(mentions, place), place, gap).select(
+        *place, "slot", F.min("min_id").over(burst).alias("leader"), F.sum("ticket_count").over(burst).alias("size")
+    )
+    leaders = materialize(slots.where("size > 1").drop("size"), "slots")
     led = lookup(mentions.withColumn("slot", slot_number("created_at", gap)), leaders, [*place, "slot"], TICKET_KEY)
     ties = materialize(
         led.groupBy(TICKET_KEY).agg(F.least(F.min("leader"), TICKET_KEY).alias("node"), F.max("leader").alias("other")),

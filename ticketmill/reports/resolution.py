@@ -40,29 +40,27 @@ def rolling_trend(tickets: DataFrame, months: int = 3) -> DataFrame:
     A month's histogram is lent to every figure that it is part of, so the rolling median is a true
     median of tickets and the tickets are read once.
     """
-    uses = [("own", 0), ("previous", 1), *(("rolling", later) for later in range(months))]
-    lent = F.array(*(F.struct(F.lit(figure).alias("figure"), F.lit(later).alias("later")) for figure, later in uses))
+    keys = ["agency", "month", "rolling"]
+    # Step -1 stands for the month's own median, and the others for the rolling ones so many months later.
     counts = (
         timed_histogram(tickets, ["agency", month_start("closed_at").alias("month")])
-        .select("*", F.inline(lent))
-        .withColumn("month", F.add_months("month", "later").cast("timestamp"))
+        .withColumn("step", F.explode(F.sequence(F.lit(-1), F.lit(months - 1))))
+        .withColumn("rolling", F.col("step") >= 0)
+        .withColumn("month", F.expr("month + make_ym_interval(0, greatest(step, 0))"))
     )
-    keys = ["agency", "month", "figure"]
-
-    def of(figure: str, column: str) -> Column:
-        return F.max(F.when(F.col("figure") == figure, F.col(column)))
-
-    return (
+    medians = (
         quantiles(merge_histograms(counts, keys), keys)
         .groupBy("agency", "month")
         .agg(
-            of("own", "row_count").alias("timed_count"),
-            to_hours(of("own", "median")).alias("median_hours"),
-            to_hours(of("previous", "median")).alias("previous_median_hours"),
-            to_hours(of("rolling", "median")).alias("rolling_median_hours"),
+            F.expr("max(row_count) FILTER (WHERE NOT rolling)").alias("timed_count"),
+            to_hours(F.expr("max(median) FILTER (WHERE NOT rolling)")).alias("median_hours"),
+            to_hours(F.expr("max(median) FILTER (WHERE rolling)")).alias("rolling_median_hours"),
         )
         .dropna(subset="timed_count")
     )
+    month_before = Window.partitionBy("agency").orderBy(F.expr("year(month) * 12 + month(month)")).rangeBetween(-1, -1)
+    previous = F.max("median_hours").over(month_before).alias("previous_median_hours")
+    return medians.select("agency", "month", "timed_count", "median_hours", previous, "rolling_median_hours")
 
 
 def borough_equity(tickets: DataFrame) -> DataFrame:
@@ -73,6 +71,8 @@ def borough_equity(tickets: DataFrame) -> DataFrame:
     """
     ranked = with_ranks(timed_histogram(tickets, ["complaint_type", "borough"]), ["complaint_type"])
     weight = F.col("weight")
+    equal = F.sum(weight).over(Window.partitionBy("complaint_type", "value"))
+    ranked = ranked.withColumn("below", F.col("up_to") - equal)
     boroughs = ranked.groupBy("borough").agg(
         F.sum(weight).alias("timed_count"),
         F.sum(F.when(F.col("below") * 2 >= F.col("in_all"), weight).otherwise(0)).alias("slower_count"),

@@ -51,6 +51,9 @@ SERVICE_FIELD_OF = {
     "intake_channel": "open_data_channel_type",
 }
 
+# The bronze columns that a ticket is made from.
+RAW_TICKET_COLUMNS = tuple(SERVICE_FIELD_OF.get(name, name) for name in TICKET_COLUMNS)
+
 # The complaint type for lost heat or hot water, spelled as the service spells it.
 HEATING = "HEAT/HOT WATER"
 

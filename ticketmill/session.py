@@ -6,26 +6,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Results depend on these, so they override whatever the session was started with.
 REQUIRED_SETTINGS = {
     # Source times carry no zone. In UTC they are read as written and every day has 24 hours.
     "spark.sql.session.timeZone": "UTC",
     # A name repeated within one JSON object keeps its last value instead of spoiling the object.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # The default INT96 encoding has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The default INT96 encoding has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site costs several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One weekly run generates more classes than the default 100, and a stream needs them again each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings to a session, and the preferred ones where it has made no choice of its own."""
+    unchosen = {name: value for name, value in _preferred_settings(spark).items() if spark.conf.get(name, None) is None}
+    for name, value in (unchosen | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
@@ -36,3 +40,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+def _preferred_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # The JVM never compiles a longer method, and cleaning ten columns in one stage generates one.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # Split a hot join partition even if the next step then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # By default a batch of landing files is listed by one task per file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(spark.sparkContext.defaultParallelism, 8)),
+    }

@@ -19,6 +19,9 @@ from ticketmill.session import configure
 from ticketmill.storage.files import Folder
 from ticketmill.storage.scratch import scratch_folder
 
+# A restored file that is too long for one reader goes on in files named <path><CONTINUED><number>.gz.
+CONTINUED = ".continued-"
+
 _DATED = "ingest_date="
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -98,7 +101,5 @@ def landed_records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def _as_lines(files: DataFrame) -> DataFrame:
     # Spark reports paths in URL form, in which a plus sign stands for itself.
-    path = F.regexp_extract("_metadata.file_path", f".*/({_DATED}.*)", 1)
-    return files.select(
-        F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file_path"), F.col("value").alias("line_text")
-    )
+    path = f"substring_index(substring_index(_metadata.file_path, '/{_DATED}', -1), '{CONTINUED}', 1)"
+    return files.selectExpr(f"'{_DATED}' || url_decode(replace({path}, '+', '%2B')) AS file_path", "value AS line_text")

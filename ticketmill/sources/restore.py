@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -15,19 +16,26 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 
-from ticketmill.sources.landing import Landing
+from ticketmill.sources.landing import CONTINUED, Landing
+from ticketmill.sources.tickets import PAGE_SIZE
 from ticketmill.workers import ship_module
 
 
-def restore_files(lines: DataFrame, landing: Landing) -> int:
+def restore_files(lines: DataFrame, landing: Landing, lines_per_file: int = PAGE_SIZE) -> int:
     """Write rows of ``file_path``, ``line_no`` and ``line_text`` back as files; return how many were added.
 
     Spark's writers choose their own file names, so the executors write these files themselves, each
     streaming its lines in order. A file that is already there is left alone, which makes a repeated
     task or call harmless.
+
+    One task has to write, and later read, a whole gzipped file. Lines beyond ``lines_per_file`` therefore
+    go to continuation files, which the landing folder reports under the original path.
     """
     ship_module(__name__)
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    part = f"(line_no - 1) DIV {lines_per_file:d}"
+    path = f"IF({part} > 0, concat(file_path, '{CONTINUED}', {part}, '.gz'), file_path) AS file_path"
+    parts = lines.selectExpr(path, "line_no", "line_text")
+    ordered = parts.repartition("file_path").sortWithinPartitions("file_path", "line_no")
     writer = partial(_write_files, root=landing.folder.path)
     return ordered.select("file_path", "line_text").mapInArrow(writer, "file_path string").count()
 
@@ -56,7 +64,7 @@ def _write_file(files: FileSystem, path: str, pieces: Iterable[bytes]) -> None:
     folder = posixpath.dirname(path)
     files.create_dir(folder)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression="gzip" if path.endswith(".gz") else None) as stream:
+    with files.open_output_stream(draft) as stream:
         for piece in pieces:
-            stream.write(piece)
+            stream.write(gzip.compress(piece, compresslevel=1) if path.endswith(".gz") else piece)
     files.move(draft, path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +39,23 @@ class Scan:
         return days.select("chunk_start", "chunk_end")
 
 
+class Pager(NamedTuple):
+    """A service's side of one scan.
+
+    ``chunks`` has each chunk's bounds and its ``expected_records``, which is only a hint and may be 0.
+    ``send`` answers requests (the bounds and a ``page_no``) with one row per record: its ``position``
+    in the page, the service's ``row_id``, its ``cursor_time`` and the record as one JSON ``line``.
+    """
+
+    chunks: DataFrame
+    send: Send
+
+
 class TicketService(Protocol):
     """Anything that answers page requests."""
 
-    def sender(self, scan: Scan) -> Send:
-        """How the scan's requests (``chunk_start``, ``chunk_end``, ``page_no``) are answered.
-
-        A page comes back as one row per record: its ``position`` in the page, the service's
-        ``row_id``, its ``cursor_time`` (the scanned column) and the record as one JSON ``line``.
-        """
+    def pager(self, spark: SparkSession, scan: Scan) -> Pager:
+        """Get ready to serve the scan."""
 
 
 @dataclass(frozen=True)
@@ -57,7 +65,7 @@ class WebTicketService:
     url: str
     client: WebClient = WebClient(TICKET_TIMEOUT)
 
-    def sender(self, scan: Scan) -> Send:
+    def pager(self, spark: SparkSession, scan: Scan) -> Pager:
         """Ask for each page by URL and split the JSON array that comes back into its records."""
         start, end = (F.date_format(bound, "yyyy-MM-dd'T'HH:mm:ss") for bound in ("chunk_start", "chunk_end"))
         parameters = {
@@ -78,9 +86,10 @@ class WebTicketService:
                 *requests.columns, status.alias("http_status"), F.posexplode_outer("records").alias("position", "line")
             )
             stamp = F.regexp_replace(F.get_json_object("line", f"$['{scan.column}']"), "Z$", "")
-            return records.withColumns({"row_id": F.lit(None).cast("bigint"), "cursor_time": parse_time(stamp)})
+            stamped = records.withColumns({"row_id": F.lit(None).cast("bigint"), "cursor_time": stamp})
+            return stamped.withColumn("cursor_time", parse_time("cursor_time"))
 
-        return send
+        return Pager(scan.chunks(spark).withColumn("expected_records", F.lit(0)), send)
 
 
 @dataclass(frozen=True)
@@ -103,20 +112,32 @@ class StoredTicketService:
             .withColumn("chunk_start", F.greatest(after, chunk_day(time).cast("timestamp")))
         )
 
-    def sender(self, scan: Scan) -> Send:
-        """Put each chunk's records in the service's order once, and answer requests by joining to them."""
+    def pager(self, spark: SparkSession, scan: Scan) -> Pager:
+        """Put each chunk's records in the service's order, and answer requests by joining to them.
+
+        The chunks are counted first (one row per day), so that all pages can be asked for at once.
+        """
         fields = dict.fromkeys((*SERVICE_FIELDS, scan.column))
+        records = self.matching(scan).selectExpr("chunk_start", "row_id", "cursor_time", *fields)
+        sizes = records.groupBy("chunk_start").agg(F.count("*").alias("expected_records")).toArrow()
+        largest = max(sizes["expected_records"].to_pylist(), default=0)
+        chunks = scan.chunks(spark).join(spark.createDataFrame(sizes), "chunk_start", "left").fillna(0)
+
         options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        lines = self.matching(scan).select(
-            "chunk_start", "row_id", "cursor_time", F.to_json(F.struct(*fields), options).alias("line")
-        )
-        pages = number_rows(lines, ["chunk_start"], ["cursor_time", "row_id"], "offset").select(
-            *lines.columns,
-            F.floor(F.col("offset") / scan.page_size).cast("int").alias("page_no"),
-            F.pmod("offset", F.lit(scan.page_size)).cast("int").alias("position"),
-            F.lit(OK).alias("http_status"),
+        pages = (
+            number_rows(records, ["chunk_start"], ["cursor_time", "row_id"], "row_offset", largest)
+            .withColumn("line", F.to_json(F.expr(f"struct({', '.join(fields)})"), options))
+            .selectExpr(
+                "chunk_start",
+                f"int(row_offset DIV {scan.page_size}) AS page_no",
+                f"int(row_offset % {scan.page_size}) AS position",
+                f"{OK} AS http_status",
+                "row_id",
+                "cursor_time",
+                "line",
+            )
         )
-        return lambda requests: pages.join(requests, ["chunk_start", "page_no"])
+        return Pager(chunks, lambda requests: pages.join(requests, ["chunk_start", "page_no"]))
 
 
 def read_pages(
@@ -125,23 +146,22 @@ def read_pages(
     """Page through every chunk of the scan until a page is short or empty.
 
     Returns each record once: ``chunk_start``, ``page_no``, ``row_offset`` (its place in the chunk),
-    ``row_id``, ``cursor_time`` and ``line``. All chunks are read at the same time, in waves. A chunk
-    whose last page was full asks for twice as many pages in the next wave, so even a day with a
-    third of all records is spread over many tasks and takes a logarithmic number of waves.
+    ``row_id``, ``cursor_time`` and ``line``. All chunks are read at the same time, in waves. The first
+    asks for the pages that the service expects. A chunk whose last page was full asks for as many
+    again, so even a day with a third of all records is spread over many tasks and few waves.
     """
-    send = service.sender(scan)
-    unfinished, first_page, waves = scan.chunks(spark), 0, []
+    chunks, send = service.pager(spark, scan)
+    bounds, size, waves = ("chunk_start", "chunk_end"), scan.page_size, []
+    unfinished = chunks.selectExpr(*bounds, "0 AS first_page", f"int(expected_records DIV {size}) AS last_page")
     while not waves or not unfinished.isEmpty():
-        last_page = 2 * first_page
-        requests = unfinished.withColumn("page_no", F.explode(F.sequence(F.lit(first_page), F.lit(last_page))))
+        requests = unfinished.selectExpr(*bounds, "last_page", "explode(sequence(first_page, last_page)) AS page_no")
         replies = send_with_retries(requests, send, retry, must_succeed=True)
-        waves.append(replies.where(F.col("position").isNotNull()))
-        fills_last_page = (F.col("page_no") == last_page) & (F.col("position") == scan.page_size - 1)
-        unfinished, first_page = replies.where(fills_last_page).select("chunk_start", "chunk_end"), last_page + 1
+        waves.append(replies.where("position IS NOT NULL"))
+        filled = replies.where(f"page_no = last_page AND position = {size - 1}")
+        unfinished = filled.selectExpr(*bounds, "last_page + 1 AS first_page", "2 * (last_page + 1) AS last_page")
 
-    row_offset = F.col("page_no").cast("bigint") * scan.page_size + F.col("position")
-    return reduce(DataFrame.union, waves).select(
-        "chunk_start", "page_no", row_offset.alias("row_offset"), "row_id", "cursor_time", "line"
+    return reduce(DataFrame.union, waves).selectExpr(
+        "chunk_start", "page_no", f"bigint(page_no) * {size} + position AS row_offset", "row_id", "cursor_time", "line"
     )
 
 

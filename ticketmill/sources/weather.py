@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.json_text import bind, json_number, parse_variant
 from ticketmill.functions.times import instant, parse_day
-from ticketmill.operators.cleaning import latest_per_key
+from ticketmill.operators.ordering import first_per_key
 from ticketmill.schema import TEMPERATURES
 from ticketmill.sources.retry import DEFAULT_RETRY, OK, RetryPolicy, is_transient, send_with_retries
 from ticketmill.sources.web import WebClient, url_with_query
@@ -137,7 +137,7 @@ def site_days(requests: DataFrame, replies: DataFrame, attempts: int = DEFAULT_R
             "index",
         )
     )
-    return latest_per_key(days, ["request_id", "date"], [F.desc("index")]).drop("index")
+    return first_per_key(days, ["request_id", "date"], [F.desc("index")]).drop("index")
 
 
 def failed_requests(requests: DataFrame, replies: DataFrame, attempts: int = DEFAULT_RETRY.attempts) -> DataFrame:
@@ -148,7 +148,7 @@ def failed_requests(requests: DataFrame, replies: DataFrame, attempts: int = DEF
 def _outcomes(requests: DataFrame, replies: DataFrame, attempts: int) -> DataFrame:
     """Each request with the payload of its deciding reply: the first that did not call for a retry."""
     final = replies.where(F.col("attempt").between(1, attempts) & ~is_transient())
-    decided = latest_per_key(requests.join(final, "request_id", "left"), ["request_id"], [F.asc("attempt")])
+    decided = first_per_key(requests.join(final, "request_id", "left"), ["request_id"], [F.asc("attempt")])
     reason = (
         F.when(F.col("http_status").isNull(), "out_of_tries")
         .when(F.col("http_status") != OK, "refused")
@@ -175,7 +175,7 @@ def _payload(body: str) -> Column:
 
 
 def _day(entry: str) -> Column:
-    return parse_day(F.col(entry).try_cast("string"))
+    return parse_day(f"try_cast({entry} AS string)")
 
 
 def _last_day() -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ticketmill.operators.joins import keys_match
+from ticketmill.operators.joins import fits_broadcast, keys_match
 from ticketmill.storage.files import Folder
+from ticketmill.storage.scratch import materialize
 
 PartitionValue = int | date | None
 
@@ -37,9 +38,14 @@ class Description:
     table: str
     columns: Mapping[str, str]
 
+    def annotate(self, rows: DataFrame) -> DataFrame:
+        """The rows with the descriptions in their schema, so that a table made from them starts out described."""
+        fields = (StructField(f.name, f.dataType, metadata={"comment": self.columns[f.name]}) for f in rows.schema)
+        return rows.to(StructType(list(fields)))
+
 
 def _register(spark: SparkSession, name: str, schema: StructType, location: str, partition_by: str | None) -> None:
-    columns = StructType([StructField(field.name, field.dataType) for field in schema]).toNullable().toDDL()
+    columns = schema.toNullable().toDDL()
     layout = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION ?", args=[location])
 
@@ -54,6 +60,18 @@ def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     return rows.hint("rebalance", partition_by) if partition_by else rows
 
 
+def _survivors(stored: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The stored rows whose key is not among the ``replaced`` ones.
+
+    A load with too many keys to broadcast is usually a rebuild, which few stored rows survive. Their
+    keys are then found first, so that the other columns of the whole table need not be shuffled.
+    """
+    if fits_broadcast(replaced):
+        return keys_match(stored, replaced, "left_anti")
+    surviving_keys = materialize(keys_match(stored.select(*replaced.columns), replaced, "left_anti"), "survivors")
+    return keys_match(stored, surviving_keys, "left_semi")
+
+
 def partitions_of(rows: DataFrame, column: str) -> set[PartitionValue]:
     """The partitions that the rows fall into."""
     return {row[0] for row in rows.select(column).distinct().collect()}
@@ -143,16 +161,18 @@ class Table:
         """Replace the given partitions by ``rows``, which must all fall into them."""
         self._complete(self._stage(rows), rows.schema, map(self._partition_name, values), batch_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], keys_checked: bool = False) -> None:
         """Replace the stored rows that share a key with ``rows`` and insert the rest.
 
         Null matches null, and rows that only the table has stay. Creates the table if it is absent.
+        Rows that repeat a key are rejected, unless the caller has ruled that out and says ``keys_checked``.
         """
         release = self._stage(rows)
         incoming = self.spark.read.schema(rows.schema).parquet(self._folder.child(release))
-        repeated = incoming.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1").first()
-        if repeated:
-            raise RepeatedKeyError(f"upsert into {self.name} repeats a key: {repeated.asDict()}")
+        if not keys_checked:
+            repeated = incoming.groupBy(*keys).agg(F.expr("count(*) AS _copies")).where("_copies > 1").first()
+            if repeated:
+                raise RepeatedKeyError(f"upsert into {self.name} repeats a key: {repeated.asDict()}")
         self._complete(release, rows.schema, self._carry_over(release, incoming, incoming.select(*keys)))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -162,10 +182,14 @@ class Table:
         self._complete(release, rows.schema, self._carry_over(release, incoming, groups))
 
     def describe(self, description: Description) -> None:
-        """Store the table's and its columns' descriptions in the catalog."""
-        self.spark.sql(f"COMMENT ON TABLE {self.name} IS ?", args=[description.table])
+        """Put back into the catalog whichever of the descriptions is missing or has been changed."""
+        fields = self.read().schema.fields
+        if self.spark.catalog.getTable(self.name).description != description.table:
+            self.spark.sql(f"COMMENT ON TABLE {self.name} IS ?", args=[description.table])
+        stored = {field.name: field.metadata.get("comment") for field in fields}
         for column, meaning in description.columns.items():
-            self.spark.sql(f"ALTER TABLE {self.name} ALTER COLUMN `{column}` COMMENT ?", args=[meaning])
+            if stored[column] != meaning:
+                self.spark.sql(f"ALTER TABLE {self.name} ALTER COLUMN `{column}` COMMENT ?", args=[meaning])
 
     def superseded_folders(self) -> list[str]:
         """Release folders that no longer hold a current row, for a retention job to expire."""
@@ -201,7 +225,7 @@ class Table:
                 incoming.select(self.partition_by).union(losing_rows.select(self.partition_by)), self.partition_by
             )
             stored = self.read_partitions(touched)
-        self._write(release, keys_match(stored, replaced, "left_anti").select(*incoming.columns))
+        self._write(release, _survivors(stored, replaced).selectExpr(*incoming.columns))
         return [self._partition_name(value) for value in touched]
 
     def _complete(
@@ -215,7 +239,7 @@ class Table:
 
     def _publish_pending(self) -> None:
         """Point the catalog at the newest complete release, also one that a stopped job left behind."""
-        if not self._complete_releases(after=self._published):
+        if not any(map(self._is_complete, reversed(self._releases(after=self._published)))):
             return
         known = self.spark.catalog.tableExists(self.name)
         self._published = self._release_in_catalog() if known else ""
@@ -245,7 +269,8 @@ class Table:
         additions, arguments = [], {}
         for number, (name, release) in enumerate(homes.items()):
             spec, location = f"PARTITION (`{self.partition_by}` = :value{number})", f"LOCATION :folder{number}"
-            bound = {f"value{number}": name.partition("=")[2], f"folder{number}": self._folder.child(f"{release}/{name}")}
+            folder = self._folder.child(f"{release}/{name}")
+            bound = {f"value{number}": name.partition("=")[2], f"folder{number}": folder}
             if name in known:
                 self.spark.sql(f"ALTER TABLE {self.name} {spec} SET {location}", args=bound)
             else:
@@ -264,11 +289,14 @@ class Table:
     def _partition_name(self, value: PartitionValue) -> str:
         return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
 
-    def _releases(self) -> list[str]:
-        return [name for name in self._folder.entries() if name.startswith(_RELEASE)]
+    def _releases(self, after: str = "") -> list[str]:
+        return [name for name in self._folder.entries() if name.startswith(_RELEASE) and name > after]
 
     def _complete_releases(self, after: str = "") -> list[str]:
-        return [name for name in self._releases() if name > after and self._folder.exists(f"{name}/{_MARKER}")]
+        return list(filter(self._is_complete, self._releases(after)))
+
+    def _is_complete(self, release: str) -> bool:
+        return self._folder.exists(f"{release}/{_MARKER}")
 
     def _marker(self, release: str) -> dict:
         return self._folder.read_json(f"{release}/{_MARKER}")

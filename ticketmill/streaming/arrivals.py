@@ -28,9 +28,7 @@ END_MONTH = "end_month"
 _MATTER = ("incident_address", "complaint_type")
 
 
-def count_intake(
-    warehouse: Warehouse, tickets: DataFrame, length: str = "24 hours", every: str = "6 hours"
-) -> Table:
+def count_intake(warehouse: Warehouse, tickets: DataFrame, length: str = "24 hours", every: str = "6 hours") -> Table:
     """Keep each borough's number of tickets and of heating tickets in sliding windows of creation time.
 
     The state has one row per window and borough, so it grows with the calendar and not with the
@@ -86,8 +84,7 @@ def raise_freezing_alerts(
     patience: timedelta = timedelta(hours=24),
 ) -> LogTable:
     """Log an alert for each heating ticket that was filed on a freezing day and outlasted ``patience``."""
-    # One row per calendar day at most, however many tickets there are.
-    freezing_days = F.broadcast(weather.where(F.col("temperature_2m_min") < 0))
+    freezing_days = weather.where(F.col("temperature_2m_min") < 0)
     overdue = F.coalesce("closed_at", instant(as_of)) > F.col("created_at") + F.lit(patience)
     alerts = (
         category_tickets(tickets)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.dataset import REPORT_CLOCK, load_bronze, load_table, load_tickets, load_weather
+from ticketmill.schema import RAW_TICKET_COLUMNS, TICKET_KEY
 from ticketmill.sources.landing import Landing
 from ticketmill.sources.restore import restore_files
 from ticketmill.storage.shards import SHARD
@@ -37,38 +38,46 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver maintained from the bronze stream, in which a late older version never replaces a newer one."""
-    return _replayed(load_bronze(spark, data_dir), versions.maintain_silver).drop(*versions.BOOKKEEPING_COLUMNS)
+    return _replayed(_raw_versions(spark, data_dir), versions.maintain_silver).drop(*versions.BOOKKEEPING_COLUMNS)
 
 
 def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every real change of a ticket, once, without the repeats of at-least-once extraction."""
-    return _replayed(load_bronze(spark, data_dir), versions.log_changes).drop(SHARD)
+    return _replayed(_raw_versions(spark, data_dir), versions.log_changes).drop(SHARD)
 
 
 def stream_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open backlog per agency and type, as tickets open, close, reopen and change hands."""
-    return _replayed(load_bronze(spark, data_dir), versions.maintain_open_backlog)
+    return _replayed(_raw_versions(spark, data_dir), versions.maintain_open_backlog)
 
 
 def stream_closure_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket first seen open, with the load that shows it closed within 30 days if there is one."""
-    return _replayed(load_bronze(spark, data_dir), closures.match_closures).drop(SHARD)
+    return _replayed(_raw_versions(spark, data_dir), closures.match_closures).drop(SHARD)
 
 
 def stream_intake_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's intake over 24-hour windows that start every six hours."""
-    return _replayed(load_tickets(spark, data_dir), arrivals.count_intake)
+    return _replayed(_filings(spark, data_dir, "borough"), arrivals.count_intake)
 
 
 def stream_address_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of tickets about one address and complaint type, so that one crew is sent per burst."""
-    return _replayed(load_tickets(spark, data_dir), arrivals.track_sessions).drop(arrivals.END_MONTH)
+    return _replayed(_filings(spark, data_dir, "incident_address"), arrivals.track_sessions).drop(arrivals.END_MONTH)
 
 
 def stream_freezing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each heating ticket that was filed on a freezing day and not resolved within a day."""
     job = partial(arrivals.raise_freezing_alerts, weather=load_weather(spark, data_dir), as_of=REPORT_CLOCK)
-    return _replayed(load_tickets(spark, data_dir), job)
+    return _replayed(_filings(spark, data_dir, "closed_at", "borough", "incident_address"), job)
+
+
+def _raw_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_bronze(spark, data_dir).selectExpr(*RAW_TICKET_COLUMNS)
+
+
+def _filings(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    return load_tickets(spark, data_dir).select(TICKET_KEY, "created_at", "complaint_type", "_ingested_at", *details)
 
 
 def _replayed(table: DataFrame, job: Callable[[Warehouse, DataFrame], Table | LogTable]) -> DataFrame:
