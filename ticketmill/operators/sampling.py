@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.operators.joins import null_safe_join
+from ticketmill.storage.scratch import materialize
 
 _BUCKET_BITS = 14
 
@@ -34,5 +35,6 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
     )
 
     place = F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_lot", row_id))
-    contenders = null_safe_join(hashed, buckets, [*strata, "_bucket"]).withColumn("_place", place)
-    return contenders.where("_place <= _wanted").select(*rows.columns, "sample_weight")
+    # Stored, the buckets have a known size. If it is small, they are broadcast and only contenders are shuffled.
+    contenders = null_safe_join(hashed, materialize(buckets, "buckets"), [*strata, "_bucket"])
+    return contenders.withColumn("_place", place).where("_place <= _wanted").select(*rows.columns, "sample_weight")

@@ -1,14 +1,17 @@
-"""The gold tables: their keys, their descriptions, and how they are published."""
+"""The gold tables: their keys, their descriptions, and how they are published and checked."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ticketmill.operators.metrics import PAIR, volume_on_days
 from ticketmill.storage.tables import Description, Table
 from ticketmill.storage.warehouse import Warehouse
 
@@ -127,3 +130,33 @@ def data_dictionary(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
             entry = (name, field.name, number, about_table, field.metadata.get("comment"))
             entries.append(dict(zip(_DICTIONARY_SCHEMA.names, entry)))
     return warehouse.spark.createDataFrame(pa.Table.from_pylist(entries, _DICTIONARY_SCHEMA))
+
+
+def reconcile_gold(warehouse: Warehouse, tickets: DataFrame) -> DataFrame:
+    """Balance every count in the stored gold tables against a plain count of the tickets.
+
+    A figure that is not ``balanced`` points to a table that missed a run or keeps stale rows.
+    """
+    agency, borough, channel, weather = (
+        warehouse.table(table.name).read()
+        for table in (AGENCY_PERFORMANCE, BOROUGH_METRICS, CHANNEL_TRENDS, WEATHER_DATE)
+    )
+    once_per_pair = agency.groupBy(*PAIR).agg(F.max("open_count").alias("open_count"))
+    counted = tickets.agg(F.struct(F.count("*").alias("filed"), F.count("closed_at").alias("closed"))).scalar()
+    filed, closed = counted["filed"], counted["closed"]
+    heating = volume_on_days(weather.select("date"), tickets).agg(F.zeroifnull(F.sum("complaint_count"))).scalar()
+    figures = (
+        (AGENCY_PERFORMANCE, agency, "closed_count", closed),
+        (AGENCY_PERFORMANCE, once_per_pair, "open_count", filed - closed),
+        (BOROUGH_METRICS, borough, "closed_count", closed),
+        (BOROUGH_METRICS, borough, "open_count", filed - closed),
+        (CHANNEL_TRENDS, channel, "complaint_count", filed),
+        (WEATHER_DATE, weather, "complaint_count", heating),
+    )
+    balances = (
+        rows.selectExpr(
+            f"'{table.name}' AS table_name", f"'{figure}' AS figure", f"zeroifnull(sum({figure})) AS published_total"
+        ).withColumn("ticket_total", expected)
+        for table, rows, figure, expected in figures
+    )
+    return reduce(DataFrame.union, balances).withColumn("balanced", F.expr("published_total = ticket_total"))

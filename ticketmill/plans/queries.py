@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.dataset import (
+    BACKFILL,
     BACKFILL_START,
     REPORT_CLOCK,
     load_bronze,
@@ -28,8 +29,9 @@ from ticketmill.plans import gold
 from ticketmill.plans.bronze import bronze_table, ingest_bronze
 from ticketmill.plans.extract import ExtractOptions, extract
 from ticketmill.plans.incremental import apply_increment
+from ticketmill.plans.repair import repair_gaps
 from ticketmill.plans.silver import SILVER, publish_by_month, refresh_silver
-from ticketmill.plans.weather import WEATHER, WeatherUnavailableError, refresh_weather
+from ticketmill.plans.weather import WEATHER, WeatherUnavailableError, refresh_weather, weather_changes
 from ticketmill.plans.weekly import JobSettings, WeeklyJob
 from ticketmill.quality.gates import QualityGateError, audit_log, gate_and_audit
 from ticketmill.sources.cursor import Cursor
@@ -102,6 +104,16 @@ def extract_changes_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the tickets that the landing folder lacks, reading only their days again; return what was added."""
+    service, landing = stored_service(spark, data_dir), Landing.scratch(spark)
+    restore_files(load_table(spark, data_dir, "landing_lines"), landing)
+    earlier_files = set(landing.files())
+    repair_gaps(service, landing, BACKFILL, expected=service.matching(BACKFILL))
+    added = landed_records(landing.lines(sorted(set(landing.files()) - earlier_files)), ["unique_key", "created_date"])
+    return added.select("unique_key", parse_time("created_date").alias("created_at"))
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the older landing files into bronze, restart for the newer ones, and run once more with nothing new."""
     warehouse, landing = Warehouse.scratch(spark, "bronze"), Landing.scratch(spark)
@@ -184,6 +196,11 @@ def weather_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed_weather(Warehouse.scratch(spark, "weather"), data_dir)
 
 
+def weather_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a copy of the stored weather, and list the days that this added, dropped or revised."""
+    return weather_changes(load_weather(spark, data_dir), weather_refresh(spark, data_dir))
+
+
 def gold_weather_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the weather, then publish each of its days with its number of heating complaints."""
     warehouse = Warehouse.scratch(spark, "gold")
@@ -211,19 +228,31 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four gold tables, rewrite each once, and read their descriptions from the catalog."""
-    warehouse, tickets = Warehouse.scratch(spark, "gold"), load_tickets(spark, data_dir)
-    contents = (
-        (gold.AGENCY_PERFORMANCE, metrics.agency_performance(tickets, REPORT_CLOCK)),
-        (gold.BOROUGH_METRICS, metrics.borough_metrics(tickets, REPORT_CLOCK)),
-        (gold.CHANNEL_TRENDS, metrics.channel_trends(tickets)),
-        (gold.WEATHER_DATE, metrics.weather_daily_volume(tickets, load_weather(spark, data_dir))),
-    )
+    warehouse, contents = Warehouse.scratch(spark, "gold"), _gold_contents(spark, data_dir)
     for table, rows in contents:
         published = table.publish(warehouse, rows).read()
         table.publish(warehouse, published, drop_stale=True)
     return gold.data_dictionary(warehouse, [table.name for table, _ in contents])
 
 
+def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four gold tables, and balance their counts against the ticket table."""
+    warehouse = Warehouse.scratch(spark, "gold")
+    for table, rows in _gold_contents(spark, data_dir):
+        table.publish(warehouse, rows)
+    return gold.reconcile_gold(warehouse, load_tickets(spark, data_dir))
+
+
+def _gold_contents(spark: SparkSession, data_dir: str) -> list[tuple[gold.GoldTable, DataFrame]]:
+    tickets = load_tickets(spark, data_dir)
+    return [
+        (gold.AGENCY_PERFORMANCE, metrics.agency_performance(tickets, REPORT_CLOCK)),
+        (gold.BOROUGH_METRICS, metrics.borough_metrics(tickets, REPORT_CLOCK)),
+        (gold.CHANNEL_TRENDS, metrics.channel_trends(tickets)),
+        (gold.WEATHER_DATE, metrics.weather_daily_volume(tickets, load_weather(spark, data_dir))),
+    ]
+
+
 def _refreshed_weather(warehouse: Warehouse, data_dir: str) -> DataFrame:
     weather = warehouse.table(WEATHER)
     weather.overwrite(load_weather(warehouse.spark, data_dir))

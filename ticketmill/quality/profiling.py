@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.lifecycle import MAX_DURATION_SECONDS, duration_seconds, is_closed
 from ticketmill.functions.text import fold, tidy, without_placeholder
 from ticketmill.functions.times import month_start
 from ticketmill.operators.cleaning import clean_versions, collapse_whitespace, nullify_placeholders
-from ticketmill.schema import SERVICE_FIELDS
+from ticketmill.schema import SERVICE_FIELDS, TICKET_KEY, TICKET_TEXTS, TICKET_TIMES
 
 CATEGORY_COLUMNS = ("agency", "complaint_type", "borough", "intake_channel", "city")
 
+# Cleaning always fills in the status, so it is never missing.
+NULLABLE_COLUMNS = tuple(name for name in (TICKET_KEY, *TICKET_TIMES, *TICKET_TEXTS) if name != "status")
+
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``count`` of every ``value`` of every text column, from one scan."""
@@ -44,6 +47,29 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = SERVICE_FIELDS) -> D
     )
 
 
+def load_drift(versions: DataFrame, earlier_loads: int = 8, sigmas: float = 4, min_rise: float = 0.01) -> DataFrame:
+    """Per load and cleaned column: the missing values, and whether their share has ``drifted`` up.
+
+    Cleaning turns what it cannot read into null, so a renamed field or a new time format fails no
+    job. It shows here instead, as a rise over the ``earlier_loads`` that is both too large for chance
+    (a two-proportion test) and large enough to matter.
+    """
+    missing = (F.expr(f"count(*) - count({name}) AS {name}") for name in NULLABLE_COLUMNS)
+    loads = versions.groupBy("_ingested_at").agg(F.count("*").alias("row_count"), *missing)
+    counts = loads.unpivot(["_ingested_at", "row_count"], list(NULLABLE_COLUMNS), "column_name", "missing_count")
+
+    earlier = Window.partitionBy("column_name").orderBy("_ingested_at").rowsBetween(-earlier_loads, -1)
+    rows_now, missing_now = F.col("row_count"), F.col("missing_count")
+    rows_before, missing_before = F.sum(rows_now).over(earlier), F.sum(missing_now).over(earlier)
+    pooled = (missing_now + missing_before) / (rows_now + rows_before)
+    chance = sigmas * F.sqrt(pooled * (1 - pooled) * (1 / rows_now + 1 / rows_before))
+    usual = missing_before / rows_before
+    drifted = F.coalesce(missing_now / rows_now - usual > F.greatest(F.lit(min_rise), chance), F.lit(False))
+    return counts.select(
+        "_ingested_at", "column_name", rows_now, missing_now, usual.alias("usual_share"), drifted.alias("drifted")
+    )
+
+
 def spelling_variants(tickets: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Categories stored under several spellings that differ only in case or white space."""
     spellings = value_counts(tickets, columns).dropna(subset="value")

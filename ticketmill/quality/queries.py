@@ -83,6 +83,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(load_bronze(spark, data_dir))
 
 
+def load_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load's missing values per cleaned column, flagging a sudden rise such as a format change causes."""
+    return profiling.load_drift(clean_versions(load_bronze(spark, data_dir)))
+
+
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category spellings that survive cleaning and split one gold group into several."""
     return profiling.spelling_variants(load_tickets(spark, data_dir))

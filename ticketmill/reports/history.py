@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.times import instant
-from ticketmill.operators.cleaning import VERSION_ORDER, newest_versions, ranked_versions
-from ticketmill.operators.metrics import closed_monthly_stats
+from ticketmill.operators.cleaning import clean_versions, current_tickets, newest_versions
+from ticketmill.operators.metrics import closed_monthly_stats, closed_stats
 from ticketmill.schema import TICKET_KEY, TICKET_TEXTS, TICKET_TIMES
 
 _TRACKED = ("agency", "complaint_type", "status", "closed_at")
@@ -75,30 +76,38 @@ def lifecycle_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def handoff_cost(bronze: DataFrame) -> DataFrame:
+    """Per closing agency, the count and median hours of tickets that were only ever its own and of the others."""
+    agencies = clean_versions(bronze).select(TICKET_KEY, "agency").dropna().distinct()
+    handed_over = agencies.groupBy(TICKET_KEY).count().where("count > 1")
+    route = F.when(F.col("count").isNull(), "direct").otherwise("handed")
+    tickets = current_tickets(bronze).join(handed_over, TICKET_KEY, "left").withColumn("route", route)
+    stats = closed_stats(tickets, ["agency", "route"])
+    return _side_by_side(stats, ["agency"], "route", ("direct", "handed"), "{}_count", "{}_median_hours")
+
+
 def metric_restatement(bronze: DataFrame, published_at: datetime) -> DataFrame:
     """Each agency's monthly closings and median as known just before ``published_at``, and as known now.
 
-    Both winners of a ticket are picked in one aggregation, so bronze is read and shuffled once.
+    An early version contends in both views, so bronze is read once.
     """
-    cutoff = instant(published_at)
-    lifecycle, rank = F.struct("agency", "created_at", "closed_at"), F.struct(*VERSION_ORDER)
-    views = (
-        ranked_versions(bronze)
-        .where(F.col(TICKET_KEY).isNotNull())
-        .groupBy(TICKET_KEY)
-        .agg(
-            F.max_by(lifecycle, F.when(F.col("_ingested_at") < cutoff, rank)).alias("then"),
-            F.max_by(lifecycle, rank).alias("now"),
-        )
-        .unpivot([], ["then", "now"], "view", "ticket")
-        .select("view", "ticket.*")
-    )
-    stats = closed_monthly_stats(views.where(F.col("closed_at") < cutoff), ["view", "agency"])
+    cutoff, views = instant(published_at), ("then", "now")
+    contends_in = F.when(F.col("_ingested_at") < cutoff, F.lit(list(views))).otherwise(F.lit(["now"]))
+    winners = newest_versions(bronze.withColumn("view", F.explode(contends_in)), [TICKET_KEY, "view"], keep=["view"])
+    published = winners.where(F.col(TICKET_KEY).isNotNull() & (F.col("closed_at") < cutoff))
+    stats = closed_monthly_stats(published, ["view", "agency"])
+    return _side_by_side(stats, ["agency", "month"], "view", views, "closed_{}", "median_hours_{}")
+
+
+def _side_by_side(
+    stats: DataFrame, keys: Sequence[str], column: str, sides: Sequence[str], count_name: str, median_name: str
+) -> DataFrame:
+    """One row per group, with the closed count and the median of each side under the given name patterns."""
 
-    def of(view: str, figure: str) -> Column:
-        return F.max(F.when(F.col("view") == view, F.col(figure)))
+    def of(side: str, figure: str) -> Column:
+        return F.max(F.when(F.col(column) == side, F.col(figure)))
 
-    return stats.groupBy("agency", "month").agg(
-        *(F.zeroifnull(of(view, "closed_count")).alias(f"closed_{view}") for view in ("then", "now")),
-        *(of(view, "median_response_time_hours").alias(f"median_hours_{view}") for view in ("then", "now")),
+    return stats.groupBy(*keys).agg(
+        *(F.zeroifnull(of(side, "closed_count")).alias(count_name.format(side)) for side in sides),
+        *(of(side, "median_response_time_hours").alias(median_name.format(side)) for side in sides),
     )

@@ -90,6 +90,16 @@ def backlog_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.backlog_age_bands(load_tickets(spark, data_dir), REPORT_CLOCK)
 
 
+def backlog_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each agency needs for its backlog at the pace of the last four weeks."""
+    return workload.backlog_clearance(load_tickets(spark, data_dir), REPORT_CLOCK)
+
+
+def intake_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in the week each channel's tickets come in, for planning shifts."""
+    return workload.intake_by_hour_of_week(load_tickets(spark, data_dir))
+
+
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a complaint type surges far above its level of the last four weeks."""
     return workload.volume_spikes(load_tickets(spark, data_dir))
@@ -166,6 +176,11 @@ def lifecycle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.lifecycle_transitions(history.version_history(load_bronze(spark, data_dir)))
 
 
+def agency_handoff_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer the tickets take that reach their agency by way of another."""
+    return history.handoff_cost(load_bronze(spark, data_dir))
+
+
 def metric_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and revised tickets have changed the monthly figures that were published at midyear."""
     return history.metric_restatement(load_bronze(spark, data_dir), MIDYEAR_PUBLICATION)

@@ -7,7 +7,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.lifecycle import duration_valid
+from ticketmill.functions.lifecycle import duration_valid, is_open
+from ticketmill.functions.times import instant
 from ticketmill.operators.joins import null_safe_join
 from ticketmill.operators.metrics import open_tickets
 from ticketmill.schema import TICKET_KEY
@@ -58,6 +59,39 @@ def backlog_age_bands(tickets: DataFrame, as_of: datetime) -> DataFrame:
     return bands.select("agency", "age_band", "open_count", share.alias("agency_share"), "oldest_id")
 
 
+def backlog_clearance(tickets: DataFrame, as_of: datetime, recent_days: int = 28) -> DataFrame:
+    """How long each agency's backlog would last at the pace of the last ``recent_days``.
+
+    ``days_of_work`` assumes that nothing new comes in. ``days_to_clear`` assumes that tickets keep
+    coming as they did, and is null if the agency is not gaining on them.
+    """
+    clock, since = instant(as_of), instant(as_of - timedelta(days=recent_days))
+    created, closed = F.col("created_at"), F.col("closed_at")
+    flows = (
+        tickets.where((created <= clock) & duration_valid())
+        .groupBy("agency")
+        .agg(
+            F.count_if(is_open() | (closed > clock)).alias("open_count"),
+            F.count_if(created > since).alias("recently_opened"),
+            F.count_if((closed > since) & (closed <= clock)).alias("recently_closed"),
+        )
+    )
+    work, gain = F.col("open_count") * recent_days, F.col("recently_closed") - F.col("recently_opened")
+    to_clear = F.when(work == 0, 0.0).when(gain > 0, work / gain)
+    return flows.withColumns({"days_of_work": F.try_divide(work, "recently_closed"), "days_to_clear": to_clear})
+
+
+def intake_by_hour_of_week(tickets: DataFrame) -> DataFrame:
+    """Each channel's tickets by ``weekday`` (Monday is 1) and ``hour`` of filing, and their share of the channel."""
+    counts = (
+        tickets.where(F.col("created_at").isNotNull())
+        .groupBy("intake_channel", (F.weekday("created_at") + 1).alias("weekday"), F.hour("created_at").alias("hour"))
+        .agg(F.count("*").alias("ticket_count"))
+    )
+    channel_total = F.sum("ticket_count").over(Window.partitionBy("intake_channel"))
+    return counts.withColumn("channel_share", F.col("ticket_count") / channel_total)
+
+
 def volume_spikes(tickets: DataFrame, baseline_days: int = 28, factor: int = 3, min_tickets: int = 3) -> DataFrame:
     """Days on which a type brings more than ``factor`` times its mean over the ``baseline_days`` before.
 

@@ -1,12 +1,13 @@
-"""What extractions fetch, per chunk and per run, worked out from an export of the service."""
+"""What extractions fetch and what comes too late for them, worked out from an export of the service."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.times import parse_time
+from ticketmill.functions.times import month_start, parse_time
 from ticketmill.operators.joins import lookup
+from ticketmill.operators.quantiles import histogram, quantiles
 from ticketmill.sources.chunks import chunk_day, run_chunks, with_resume_point
 from ticketmill.sources.tickets import CREATION_FIELD, PAGE_SIZE, Scan, StoredTicketService
 from ticketmill.storage.scratch import materialize
@@ -64,3 +65,14 @@ def run_summaries(runs: DataFrame, service: StoredTicketService, page_size: int
         .join(totals, "run_id", "left")
         .select("run_id", "resumed_from", *counts, F.greatest("resumed_from", "newest").alias("new_cursor"))
     )
+
+
+def delay_profile(service: StoredTicketService, scan: Scan) -> DataFrame:
+    """Per creation month, the hours (rounded up) that records took to be published.
+
+    A lookback of so many hours is certain to catch that share of the records.
+    """
+    hours = F.expr("ceil(greatest(unix_micros(published_at) - unix_micros(cursor_time), 0) / 3600000000)")
+    counts = histogram(service.matching(scan), [month_start("cursor_time").alias("month")], hours)
+    delays = (f"{figure}_delay_hours" for figure in ("median", "p90", "p99", "max"))
+    return quantiles(counts, ["month"], [90, 99, 100]).toDF("month", "record_count", *delays)

@@ -10,7 +10,7 @@ from ticketmill.quality.gates import report_rejects
 from ticketmill.sources import weather
 from ticketmill.sources.chunks import run_chunks, with_resume_point
 from ticketmill.sources.landing import Landing, raw_rows
-from ticketmill.sources.progress import chunk_progress, run_summaries
+from ticketmill.sources.progress import chunk_progress, delay_profile, run_summaries
 from ticketmill.sources.restore import restore_files
 from ticketmill.sources.tickets import read_pages
 from ticketmill.storage.warehouse import Warehouse
@@ -49,6 +49,11 @@ def extract_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_summaries(load_table(spark, data_dir, "extract_runs"), stored_service(spark, data_dir))
 
 
+def publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their creation each month's records were published, which tells what lookback is needed."""
+    return delay_profile(stored_service(spark, data_dir), BACKFILL)
+
+
 def raw_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landing folder and read its gzipped files in one batch, with the all-text schema."""
     landing = Landing.scratch(spark)

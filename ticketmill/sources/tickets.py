@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple, Protocol
 
@@ -25,18 +25,26 @@ CREATION_FIELD = "created_date"
 
 @dataclass(frozen=True)
 class Scan:
-    """A read, made at ``clock``, of the records whose ``column`` lies after one time and up to another."""
+    """A read, made at ``clock``, of the records whose ``column`` lies after one time and up to another.
+
+    If ``days`` is given, only the chunks of those days are read.
+    """
 
     after: datetime
     until: datetime
     clock: datetime
     column: str = CREATION_FIELD
     page_size: int = PAGE_SIZE
+    days: tuple[date, ...] | None = None
 
     def chunks(self, spark: SparkSession) -> DataFrame:
         """The ``chunk_start`` and ``chunk_end`` of each day chunk."""
         days = split_into_days(spark.range(1, numPartitions=1), instant(self.after), instant(self.until))
-        return days.select("chunk_start", "chunk_end")
+        return self.in_wanted_chunks(days.select("chunk_start", "chunk_end"))
+
+    def in_wanted_chunks(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``chunk_start`` is on one of the scan's ``days``."""
+        return rows if self.days is None else rows.where(F.col("chunk_start").cast("date").isin(list(self.days)))
 
 
 class Pager(NamedTuple):
@@ -106,7 +114,7 @@ class StoredTicketService:
         if scan.column in SERVICE_FIELDS:
             visible = visible.where(F.col("published_at") <= instant(scan.clock))
         time = F.col("cursor_time")
-        return (
+        return scan.in_wanted_chunks(
             visible.withColumn("cursor_time", _cursor_time(scan))
             .where((time > after) & (time <= until))
             .withColumn("chunk_start", F.greatest(after, chunk_day(time).cast("timestamp")))
