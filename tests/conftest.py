@@ -57,6 +57,15 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).draw())
 
 
+@pytest.fixture(scope="session")
+def untied_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward tables, except that no two records of the service were updated at the same time."""
+    tables = AwkwardTables(seed=1).draw()
+    for record in tables["source_records"]:
+        record["resolution_action_updated_date"] = f"2026-03-01T00:00:00.{record['row_id']:03d}"
+    return write_folder(tmp_path_factory.mktemp("untied"), tables)
+
+
 @pytest.fixture(scope="session")
 def bad_key_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("bad_keys"), AwkwardTables(seed=2, bad_keys=True).draw())

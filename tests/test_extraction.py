@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, PowerCut, at, failing_once, rows_of, settings, table
 from ticketmill.operators import ordering
 from ticketmill.plans.extract import ExtractOptions, ExtractSummary, extract
+from ticketmill.plans.repair import repair_gaps
 from ticketmill.schema import SERVICE_FIELDS
 from ticketmill.sources.cursor import Cursor
 from ticketmill.sources.landing import Landing, landed_records
@@ -129,6 +130,18 @@ def test_a_stopped_backfill_resumes_after_its_last_landed_step(spark, landing, m
     assert landed_keys(landing) == ["0", "1"]
 
 
+def test_a_repair_asks_only_for_days_with_gaps_and_lands_only_what_is_missing(spark, landing):
+    on_time = ["2026-01-01T10:00:00", "2026-01-02T10:00:00", "2026-01-04T10:00:00"]
+    extract(service_of(spark, *on_time), landing, START, CLOCK)
+    export, scan = service_of(spark, *on_time, "2026-01-03T00:00:00"), Scan(START, CLOCK, CLOCK)
+    service = Unreliable(export, [])
+    for _ in range(2):
+        repair_gaps(service, landing, scan, expected=export.matching(scan))
+    assert service.asked == [[(at("2026-01-02"), 0)]]
+    assert landed_keys(landing) == ["0", "1", "2", "3"]
+    assert Cursor(landing, START).saved() == at("2026-01-04T10:00")
+
+
 def test_a_cursor_belongs_to_its_start_and_column_and_never_moves_back(landing):
     cursor = Cursor(landing, START)
     cursor.advance(at("2026-01-03T00:00:00.250"))

@@ -5,10 +5,11 @@ from datetime import timedelta
 import pytest
 
 from tests.support import FILED, PowerCut, at, bronze, closed_after, failing_once, rows_of, tickets
-from ticketmill.operators.metrics import agency_performance
+from ticketmill.operators import metrics
 from ticketmill.plans import gold
 from ticketmill.plans.incremental import apply_increment
 from ticketmill.plans.queries import gold_data_dictionary
+from ticketmill.schema import TEMPERATURES
 from ticketmill.storage.shards import Sharding
 from ticketmill.storage.tables import Table
 
@@ -18,7 +19,7 @@ UPDATED = "resolution_action_updated_date"
 
 def test_a_stale_backlog_row_stays_unless_it_is_dropped(spark, warehouse):
     def publish(ticket, drop_stale):
-        rows = agency_performance(tickets(spark, ticket), NOW)
+        rows = metrics.agency_performance(tickets(spark, ticket), NOW)
         return rows_of(gold.AGENCY_PERFORMANCE.publish(warehouse, rows, drop_stale).read(), "month", "open_count")
 
     assert publish({}, drop_stale=False) == [(None, 1)]
@@ -26,6 +27,29 @@ def test_a_stale_backlog_row_stays_unless_it_is_dropped(spark, warehouse):
     assert publish(closed_after(hours=1), drop_stale=True) == [(at("2026-02-01"), 0)]
 
 
+def test_publishing_puts_changed_descriptions_back(spark, warehouse):
+    rows, described = metrics.channel_trends(tickets(spark, {})), gold.CHANNEL_TRENDS.description
+    name = gold.CHANNEL_TRENDS.publish(warehouse, rows).name
+    spark.sql(f"COMMENT ON TABLE {name} IS NULL")
+    spark.sql(f"ALTER TABLE {name} ALTER COLUMN month COMMENT 'scribbled over'")
+    gold.CHANNEL_TRENDS.publish(warehouse, rows)
+    assert spark.catalog.getTable(name).description == described.table
+    assert {column.name: column.description for column in spark.catalog.listColumns(name)} == described.columns
+
+
+def test_reconciliation_finds_the_table_that_keeps_a_stale_row(spark, warehouse):
+    weather = spark.sql("SELECT DATE '2026-02-03', 1d, 0d, 0.5d").toDF("date", *TEMPERATURES)
+    gold.CHANNEL_TRENDS.publish(warehouse, metrics.channel_trends(tickets(spark, {"intake_channel": "Fax"})))
+    current = tickets(spark, {"intake_channel": "Web"}, closed_after(hours=1), closed_after(days=40))
+    gold.AGENCY_PERFORMANCE.publish(warehouse, metrics.agency_performance(current, NOW))
+    gold.BOROUGH_METRICS.publish(warehouse, metrics.borough_metrics(current, NOW))
+    gold.CHANNEL_TRENDS.publish(warehouse, metrics.channel_trends(current))
+    gold.WEATHER_DATE.publish(warehouse, metrics.weather_daily_volume(current, weather))
+    balances = rows_of(gold.reconcile_gold(warehouse, current))
+    assert len(balances) == 6
+    assert [row for row in balances if not row[-1]] == [("gold_channel_trends", "complaint_count", 4, 3, False)]
+
+
 def test_the_catalog_describes_every_gold_column(spark, small_data):
     tables = (gold.AGENCY_PERFORMANCE, gold.BOROUGH_METRICS, gold.CHANNEL_TRENDS, gold.WEATHER_DATE)
     expected = [

@@ -46,7 +46,9 @@ def test_pace_factors_are_the_same_on_the_cluster(spark, awkward_data):
 
 def test_predicted_hours_beat_the_training_median(spark, medium_data):
     scored = queries.resolution_time_model(spark, medium_data)
-    sql = "SELECT complaint_id, centihours / 100 AS actual_hours FROM {measured_tickets} WHERE created_at >= '2026-09-01'"
+    sql = """
+        SELECT complaint_id, centihours / 100 AS actual_hours FROM {measured_tickets} WHERE created_at >= '2026-09-01'
+    """
     assert_same_rows(scored.drop("predicted_hours"), run_sql(medium_data, sql))
     usual = single_value(medium_data, "SELECT median(centihours) / 100 FROM {timed_tickets} WHERE month < '2026-09-01'")
     actual, predicted = np.log1p(rows_of(scored.dropna(), "actual_hours", "predicted_hours")).T
@@ -72,7 +74,8 @@ def test_saved_models_score_unseen_values_however_little_they_learned(spark, tmp
     intake.fit_resolution_time(tickets(spark, *training), hours_path)
     intake.fit_slow_risk(tickets(spark, *training), at("2026-12-01"), risk_path)
     new = tickets(spark, {"agency": None, "complaint_type": "Never Seen", "created_at": None})
-    scored = intake.predict_risk(PipelineModel.load(risk_path), intake.predict_hours(PipelineModel.load(hours_path), new))
+    with_hours = intake.predict_hours(PipelineModel.load(hours_path), new)
+    scored = intake.predict_risk(PipelineModel.load(risk_path), with_hours)
     assert rows_of(scored, "predicted_hours", "risk") == [pytest.approx((hours, risk))]
 
 

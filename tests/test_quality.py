@@ -10,6 +10,7 @@ from ticketmill.plans.silver import SILVER, refresh_silver
 from ticketmill.quality import checks
 from ticketmill.quality.gates import QualityGateError, audit_log, publish_passing_loads
 from ticketmill.quality.landed import quarantine_lines, schema_drift
+from ticketmill.quality.profiling import load_drift
 from ticketmill.schema import SERVICE_FIELDS
 
 LATER = at("2026-02-16T08:00")
@@ -71,6 +72,14 @@ def test_bad_lines_go_to_the_quarantine_and_good_ones_to_a_raw_table(spark, ware
     ]
 
 
+def test_a_new_time_format_shows_as_drift_but_one_stray_null_does_not(spark):
+    usual = {"agency": "HQB"}
+    reformatted = usual | {"_ingested_at": LATER, "created_date": "02/03/2026 09:00:00 AM"}
+    versions = clean_versions(bronze(spark, *[usual] * 30, *[reformatted] * 29, reformatted | {"agency": None}))
+    drifted = load_drift(versions).where("drifted").drop("drifted")
+    assert rows_of(drifted) == [(LATER, "created_at", 30, 30, 0.0)]
+
+
 def test_a_repeated_field_counts_once_with_its_last_value(spark):
     drift = schema_drift(lines(spark, '{"city": 1, "city": "Elm", "Photos": [], "gone": null}'))
     assert rows_of(drift, "field_name", "json_type", "line_count", "in_schema") == [

@@ -17,7 +17,8 @@ SENSITIVE_TO_BAD_KEYS = """
 SENSITIVE_TO_EMPTY_TABLES = """
     weekly_run extract_backfill extract_chunk_progress quality_audit_log dedup_reconciliation freshness_by_agency
     raw_column_profile weather_refresh silver_partitioned_publish heating_temperature_correlation resolution_cube
-    hotspot_regions nearest_site_temperature stream_landing_to_gold stream_address_sessions
+    hotspot_regions nearest_site_temperature stream_landing_to_gold stream_address_sessions gold_incremental_refresh
+    extract_gap_repair slowest_agencies incident_clusters
 """.split()
 
 
@@ -31,9 +32,10 @@ def test_on_realistic_tables(spark, medium_data, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_boundary_cases_without_broadcasts(spark, awkward_data, name):
+def test_on_boundary_cases_without_broadcasts(spark, awkward_data, untied_data, name):
+    # The weekly job settles ties by the names of its landing files, which SQL cannot know. See test_weekly.py.
     with settings(spark, AS_IF_LARGE):
-        compare(spark, name, awkward_data)
+        compare(spark, name, untied_data if name == "weekly_run" else awkward_data)
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_BAD_KEYS)

@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import FILED, PowerCut, at, day, failing_once, rows_of, tickets
+from tests.support import AS_IF_LARGE, FILED, PowerCut, at, day, failing_once, rows_of, settings, tickets
 from ticketmill.plans.silver import SILVER_BY_MONTH, publish_by_month
+from ticketmill.storage.catalog import Description
 from ticketmill.storage.files import Folder
 from ticketmill.storage.scratch import materialize, shared_root, unique_name
-from ticketmill.storage.tables import Description, RepeatedKeyError
+from ticketmill.storage.tables import RepeatedKeyError
 from ticketmill.storage.warehouse import Warehouse
 
 KEYS = ["name", "number"]
@@ -45,6 +46,14 @@ def test_an_upsert_replaces_inserts_and_keeps_with_null_matching_null(warehouse,
         ]
 
 
+def test_an_upsert_too_large_to_broadcast_keeps_the_same_rows(spark, warehouse, rows):
+    table = warehouse.table("figures")
+    table.overwrite(rows(("a", None, "old"), (None, 1, "old"), (None, None, "old")))
+    with settings(spark, AS_IF_LARGE):
+        table.upsert(rows(("a", None, "new"), (None, 1, "new"), ("b", 1, "new")), KEYS)
+    assert rows_of(table.read()) == [("a", None, "new"), ("b", 1, "new"), (None, 1, "new"), (None, None, "old")]
+
+
 def test_bad_sources_are_rejected_and_change_nothing(warehouse, rows):
     table = warehouse.table("figures")
     table.overwrite(rows(("a", 1, "old")))

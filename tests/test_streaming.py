@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, bronze, failing_once, rows_of, run_sql, tickets
 from ticketmill.dataset import load_bronze, load_table, load_tickets
+from ticketmill.operators.cleaning import silver_rows
 from ticketmill.sources.restore import restore_files
 from ticketmill.storage.files import Folder
+from ticketmill.storage.logs import LogTable
 from ticketmill.storage.shards import Sharding
-from ticketmill.storage.tables import LogTable
 from ticketmill.streaming import arrivals, closures, versions
 from ticketmill.streaming.runner import replay
 
@@ -87,3 +88,11 @@ def test_a_late_ticket_joins_two_sessions_across_a_month_end(spark, warehouse):
     ]
     assert len(sessions[1]) == 2
     assert sessions[2] == [(times[0], times[0] + timedelta(hours=12), 3)]
+
+
+def test_versions_that_tie_on_all_lineage_are_settled_as_in_the_batch_job(spark, warehouse):
+    texts = enumerate([" b", "a", "N/A", "c"])
+    rows = bronze(spark, *({"unique_key": key, "city": text, "bbl": str(n)} for n, text in texts for key in "12"))
+    for stream in replay(rows, F.expr("(int(bbl) + int(unique_key)) % 2")):
+        silver = versions.maintain_silver(warehouse, stream)
+    assert_same_rows(silver.read().drop(*versions.BOOKKEEPING_COLUMNS), silver_rows(rows))

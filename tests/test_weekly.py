@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import PowerCut, assert_same_rows, at, failing_once, rows_of, run_sql
+from tests.awkward import write_folder
+from tests.support import AS_IF_LARGE, PowerCut, assert_same_rows, at, failing_once, rows_of, run_sql, settings
 from ticketmill import cli
 from ticketmill.dataset import REPORT_CLOCK
 from ticketmill.plans import gold
 from ticketmill.plans.config import job_from_file
 from ticketmill.quality.gates import QualityGateError
+from ticketmill.schema import SERVICE_FIELDS
 from ticketmill.sources.cursor import Cursor
 from ticketmill.storage.scratch import unique_name
 from ticketmill.storage.tables import Table
@@ -59,6 +61,25 @@ def test_a_job_that_keeps_being_stopped_ends_like_one_that_ran_through(spark, sm
     assert gold_rows(in_new_catalog) == gold_rows(job)
 
 
+def test_silver_and_gold_follow_from_the_landed_files_also_when_records_tie(spark, awkward_data, tmp_path):
+    job = job_from_file(spark, config_file(tmp_path, awkward_data), REPORT_CLOCK)
+    with settings(spark, AS_IF_LARGE):
+        job.run()
+
+    def written(name):
+        return spark.table(f"{job.settings.schema}.{name}")
+
+    fields = [name for name in SERVICE_FIELDS if name != "location"]
+    fetched = run_sql(awkward_data, "{backfill_records}").select(fields)
+    assert_same_rows(written("bronze_complaints").select(fields), fetched)
+
+    stages = {"bronze_complaints": written("bronze_complaints"), "stored_tickets": written("silver_complaints")}
+    own_tables = write_folder(tmp_path, {name: rows.toArrow().to_pylist() for name, rows in stages.items()})
+    assert_same_rows(written("silver_complaints"), run_sql(own_tables, "{silver_first_load}"))
+    for table in (gold.AGENCY_PERFORMANCE, gold.BOROUGH_METRICS, gold.CHANNEL_TRENDS):
+        assert_same_rows(written(table.name), run_sql(own_tables, f"{{{table.name}}}"))
+
+
 def test_a_failing_gate_stops_the_later_stages(spark, bad_key_data, tmp_path):
     job = job_from_file(spark, config_file(tmp_path, bad_key_data), REPORT_CLOCK)
     with pytest.raises(QualityGateError):
@@ -77,6 +98,7 @@ def test_the_command_line_runs_single_stages(spark, small_data, tmp_path, capsys
 def test_the_command_line_lists_and_runs_queries(spark, small_data, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.all_queries()) > 100
+    assert "load_bronze" not in cli.all_queries()
     cli.main(["query", "channel_trends", small_data, "--output", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(small_data, "{channel_trends}"))
 

@@ -15,8 +15,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The first character of a JSON value tells its type. Any other begins a number.
-_TYPE_BY_INITIAL = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+# The JSON type behind each variant type. All others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -39,9 +39,9 @@ def parse_variant(text: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    types = F.create_map(*(F.lit(part) for entry in _TYPE_BY_INITIAL.items() for part in entry))
-    initial = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    return F.coalesce(F.try_element_at(types, initial), F.lit("number"))
+    types = F.create_map(*(F.lit(name) for entry in _JSON_TYPES.items() for name in entry))
+    variant_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    return F.coalesce(F.try_element_at(types, variant_type), F.lit("number"))
 
 
 def json_number(value: Column | str) -> Column:

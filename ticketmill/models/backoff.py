@@ -16,6 +16,7 @@ from ticketmill.functions.text import fold, words
 from ticketmill.operators.joins import lookup
 from ticketmill.operators.ordering import first_per_key
 from ticketmill.schema import TICKET_KEY
+from ticketmill.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -44,11 +45,16 @@ class BackoffClassifier:
         )
 
     def predict(self, model: DataFrame, tickets: DataFrame) -> DataFrame:
-        """Each ticket's id, ``actual`` label, ``predicted`` label and ``confidence``; null if the model is empty."""
-        clues = self._with_clues(tickets).select(TICKET_KEY, F.col(self.label).alias("actual"), "level", "clue")
-        evidence = lookup(clues, model, ["level", "clue"], spread_by=TICKET_KEY)
+        """Each ticket's id, ``actual`` label, ``predicted`` label and ``confidence``; null if the model is empty.
+
+        Tickets repeat their inputs a lot, so the clues are weighed once per distinct case.
+        """
+        cases = tickets.select(*self.inputs).distinct().withColumn("case", F.struct(*self.inputs))
+        evidence = lookup(self._with_clues(cases).select("case", "level", "clue"), model, ["level", "clue"], "case")
         best_first = [F.isnull("predicted"), F.asc("level"), F.desc("confidence"), F.asc("predicted")]
-        return first_per_key(evidence, [TICKET_KEY], best_first).drop("level", "clue")
+        verdicts = first_per_key(evidence, ["case"], best_first).select("case.*", "predicted", "confidence")
+        labelled = lookup(tickets, materialize(verdicts, "verdicts"), self.inputs, spread_by=TICKET_KEY)
+        return labelled.select(TICKET_KEY, F.col(self.label).alias("actual"), "predicted", "confidence")
 
     def _with_clues(self, rows: DataFrame) -> DataFrame:
         folded = rows.withColumns({name: fold(name) for name in self.inputs})

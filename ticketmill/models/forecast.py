@@ -23,7 +23,7 @@ def heating_days(tickets: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def forecast_volume(days: DataFrame, season_start: date) -> DataFrame:
-    """Learn from the days before ``season_start`` and give the later ones an ``actual_count`` and a ``predicted_count``.
+    """Learn from the days before ``season_start`` and give the later ones their actual and predicted counts.
 
     Demand is modelled as a curve in the day's degrees of cold, plus the cold of the day before, since
     buildings cool down slowly, plus a weekend effect.

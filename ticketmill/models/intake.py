@@ -2,7 +2,7 @@
 
 Both are ridge-regularized linear models over hashed categories. Hashing needs no vocabulary, so the
 model has a fixed size, null and unseen values are harmless, and scoring is a plain projection.
-Tickets with equal features are trained on as one weighted row.
+Tickets with equal inputs are trained on as one weighted row.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from ticketmill.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
-_TEXTS = ("agency", "complaint_type", "description", "borough", "city", "intake_channel")
-_FEATURES = [f"_{name}" for name in (*_TEXTS, "weekday")]
+_INPUTS = ("agency", "complaint_type", "description", "borough", "city", "intake_channel", "weekday")
+_FEATURES = [f"_{name}" for name in _INPUTS]
 _HASH_BUCKETS = 2**16
 _ITERATIONS = 40
 # The penalty is worth this many tickets' evidence that a coefficient is zero.
@@ -46,8 +46,8 @@ def is_slow(as_of: datetime, limit: timedelta = timedelta(weeks=1)) -> Column:
 
 def fit_resolution_time(tickets: DataFrame, model_path: str) -> PipelineModel:
     """Learn ln(1 + hours) from the tickets that have a valid duration, and save the model."""
-    timed = _with_features(tickets).withColumn("label", F.log1p(actual_hours())).dropna(subset="label")
-    examples = timed.groupBy(*_FEATURES).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    timed = tickets.withColumn("label", F.log1p(actual_hours())).dropna(subset="label")
+    examples = _with_weekday(timed).groupBy(*_INPUTS).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     return _fit(LinearRegression(solver="l-bfgs"), examples, model_path)
 
 
@@ -55,26 +55,33 @@ def predict_hours(model: PipelineModel, tickets: DataFrame) -> DataFrame:
     """Add ``predicted_hours``, which is 0 if the model had nothing to learn from."""
     hours = F.expm1("prediction") if model.stages else F.lit(0.0)
     plausible = F.least(F.greatest(hours, F.lit(0.0)), F.lit(MAX_DURATION_SECONDS / 3600))
-    return model.transform(_with_features(tickets)).select(*tickets.columns, plausible.alias("predicted_hours"))
+    return _scored(model, tickets, plausible.alias("predicted_hours"))
 
 
 def fit_slow_risk(tickets: DataFrame, as_of: datetime, model_path: str) -> PipelineModel:
     """Learn :func:`is_slow` and save the model. Tickets that are still open count instead of being left out."""
-    labelled = _with_features(tickets).withColumn("label", is_slow(as_of).cast("double")).dropna(subset="label")
-    examples = labelled.groupBy(*_FEATURES, "label").agg(F.count("*").alias("weight"))
+    labelled = tickets.withColumn("label", is_slow(as_of).cast("double")).dropna(subset="label")
+    examples = _with_weekday(labelled).groupBy(*_INPUTS, "label").agg(F.count("*").alias("weight"))
     return _fit(LogisticRegression(family="binomial"), examples, model_path)
 
 
 def predict_risk(model: PipelineModel, tickets: DataFrame) -> DataFrame:
     """Add ``risk``, the chance of being slow, which is 0.5 if the model had nothing to learn from."""
     risk = vector_to_array(F.col("probability"))[1] if model.stages else F.lit(0.5)
-    return model.transform(_with_features(tickets)).select(*tickets.columns, risk.alias("risk"))
+    return _scored(model, tickets, risk.alias("risk"))
 
 
-def _with_features(tickets: DataFrame) -> DataFrame:
+def _scored(model: PipelineModel, tickets: DataFrame, score: Column) -> DataFrame:
+    return model.transform(_with_features(_with_weekday(tickets))).select(*tickets.columns, score)
+
+
+def _with_weekday(tickets: DataFrame) -> DataFrame:
+    return tickets.withColumn("weekday", F.weekday("created_at").cast("string"))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
     """A missing value is a category of its own: tickets without a borough, for one, tend to be slow."""
-    values = (*map(fold, _TEXTS), F.weekday("created_at").cast("string"))
-    return tickets.withColumns({name: F.coalesce(value, F.lit("")) for name, value in zip(_FEATURES, values)})
+    return rows.withColumns({feature: F.coalesce(fold(name), F.lit("")) for feature, name in zip(_FEATURES, _INPUTS)})
 
 
 def _fit(learner: Estimator, examples: DataFrame, model_path: str) -> PipelineModel:
@@ -82,12 +89,12 @@ def _fit(learner: Estimator, examples: DataFrame, model_path: str) -> PipelineMo
 
     The saved copy is returned, because a fresh model holds on to its training data and session.
     """
-    examples, measured = materialize_measured(examples, "examples", tickets=F.zeroifnull(F.sum("weight")))
+    examples, measured = materialize_measured(_with_features(examples), "examples", tickets=F.sum("weight"))
     stages = []
     if measured["tickets"]:
         penalty = _PRIOR_TICKETS / measured["tickets"]
         learner.setParams(weightCol="weight", regParam=penalty, standardization=False, maxIter=_ITERATIONS)
         stages = [FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS), learner]
     Pipeline(stages=stages).fit(examples).save(model_path)
-    log.info("learned from %d tickets and saved the model to %s", measured["tickets"], model_path)
+    log.info("learned from %d tickets and saved the model to %s", measured["tickets"] or 0, model_path)
     return PipelineModel.load(model_path)

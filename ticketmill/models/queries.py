@@ -12,7 +12,6 @@ from ticketmill.dataset import REPORT_CLOCK, load_bronze, load_tickets, load_wea
 from ticketmill.functions.times import instant
 from ticketmill.models import backoff, forecast, intake, pace, segments
 from ticketmill.models.evaluation import absolute_error, log_error, report_accuracy, report_error, squared_error
-from ticketmill.operators.metrics import closed_stats
 from ticketmill.schema import TICKET_KEY
 from ticketmill.storage.scratch import materialize, scratch_folder
 from ticketmill.storage.warehouse import Warehouse
@@ -42,10 +41,9 @@ def resolution_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets = load_tickets(spark, data_dir)
     training = tickets.where(F.col("closed_at") < instant(HOLDOUT_START))
     model = intake.fit_resolution_time(training, scratch_folder(spark, "resolution_time_model"))
-    scored = intake.predict_hours(model, _held_out(tickets)).select(
-        TICKET_KEY, intake.actual_hours().alias("actual_hours"), "predicted_hours"
-    )
-    usual = closed_stats(training, []).first().median_response_time_hours
+    predicted = intake.predict_hours(model, _held_out(tickets)).withColumn("actual_hours", intake.actual_hours())
+    scored = materialize(predicted.select(TICKET_KEY, "actual_hours", "predicted_hours"), "predictions")
+    usual = training.agg(F.percentile_approx(intake.actual_hours(), 0.5)).first()[0]
     report_error(scored, "actual_hours", "predicted_hours", usual, log_error)
     return scored
 
@@ -58,7 +56,8 @@ def slow_ticket_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets, is_slow = load_tickets(spark, data_dir), intake.is_slow(REPORT_CLOCK)
     training = tickets.where(F.col("created_at") < instant(HOLDOUT_START - timedelta(weeks=1)))
     model = intake.fit_slow_risk(training, REPORT_CLOCK, scratch_folder(spark, "slow_ticket_model"))
-    scored = intake.predict_risk(model, _held_out(tickets)).select(TICKET_KEY, is_slow.alias("is_slow"), "risk")
+    predicted = intake.predict_risk(model, _held_out(tickets))
+    scored = materialize(predicted.select(TICKET_KEY, is_slow.alias("is_slow"), "risk"), "predictions")
     usual = training.agg(F.avg(is_slow.cast("double"))).first()[0]
     report_error(scored, "is_slow", "risk", usual, squared_error)
     return scored

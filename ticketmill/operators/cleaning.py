@@ -24,8 +24,9 @@ TIE_BREAKERS = {"_raw_source_file": "_source_file", "_raw_key": "unique_key"}
 VERSION_ORDER = ("last_updated_at", "_ingested_at", *TIE_BREAKERS)
 
 # Should one file hold two different versions under one key, their content decides, in this order.
+TEXT_HASH = "_raw_text_hash"
 LIFECYCLE_CONTENT = ("closed_at", "created_at")
-ALL_CONTENT = (*LIFECYCLE_CONTENT, *TICKET_TEXTS)
+ALL_CONTENT = (*LIFECYCLE_CONTENT, TEXT_HASH)
 
 _CASING = {"agency": F.upper, "borough": F.initcap, "intake_channel": F.initcap, "city": F.initcap}
 
@@ -99,7 +100,7 @@ def newest_versions(
 
 def winning_versions(bronze: DataFrame, keep: Sequence[str] = (), settle_by: Sequence[str] = ()) -> DataFrame:
     """The newest cleaned version per id. Versions without an id fold into one row, for the gate to find."""
-    return newest_versions(bronze, keep=keep, settle_by=settle_by).drop(*TIE_BREAKERS)
+    return newest_versions(bronze, keep=keep, settle_by=settle_by).drop(*TIE_BREAKERS, TEXT_HASH)
 
 
 def current_tickets(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -136,4 +137,5 @@ def audited_columns(bronze: DataFrame) -> DataFrame:
 
 def _typed_with_tie_breakers(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     marked = bronze.selectExpr("*", *(f"{raw} AS {name}" for name, raw in TIE_BREAKERS.items()))
-    return typed_versions(marked, [*keep, *TIE_BREAKERS])
+    text_hash = F.expr(f"xxhash64({', '.join(TICKET_TEXTS)})")
+    return typed_versions(marked, [*keep, *TIE_BREAKERS]).withColumn(TEXT_HASH, text_hash)

@@ -16,7 +16,7 @@ from ticketmill.operators.joins import null_safe_join
 from ticketmill.storage.scratch import materialize
 
 # A group of up to this many rows is quickly sorted by one task.
-SINGLE_TASK_ROWS = 50_000
+SINGLE_TASK_ROWS = 10_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -30,13 +30,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, largest_group: int | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, sizes: Sequence[int] | None = None
 ) -> DataFrame:
     """Add ``name``: each row's place in its group, from 0. ``order`` must tell a group's rows apart.
 
-    A caller that has counted the ``largest_group`` and found it small gets a plain window.
+    If the caller knows the groups' ``sizes`` and none exceeds that of a slice, a plain window does.
     """
-    if largest_group is not None and largest_group <= SINGLE_TASK_ROWS:
+    if sizes is not None and max(sizes, default=0) <= max(SINGLE_TASK_ROWS, sum(sizes) / _slice_count(rows)):
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint") - 1)
 
     # The serial numbers are consecutive within a slice, so a group's piece of it only needs shifting.
@@ -69,7 +69,8 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: s
 
     earlier = Window.partitionBy("_slice", *keys).orderBy(time, "_is_row")
     best = F.max("match").over(earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = sliced.withColumn("match", best).where("_is_row").join(F.broadcast(carries), "_slice")
+    one_per_task = sliced.repartitionById(_slice_count(rows), "_slice")
+    matched = one_per_task.withColumn("match", best).where("_is_row").join(F.broadcast(carries), "_slice")
     carried = F.when(F.col("_carry.group") == group, F.col("_carry.match"))
     return matched.select(*rows.columns, F.greatest("match", carried).alias("match"))
 
@@ -77,3 +78,7 @@ def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], time: s
 def _ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, rising with the order. The cuts come from a random sample, so the result must be stored."""
     return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

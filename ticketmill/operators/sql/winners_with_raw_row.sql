@@ -3,6 +3,4 @@ FROM {versions_with_raw_row}
 QUALIFY row_number() OVER (
     PARTITION BY complaint_id
     ORDER BY last_updated_at DESC NULLS LAST, _ingested_at DESC, raw._source_file DESC, raw.unique_key DESC,
-             closed_at DESC, created_at DESC, raw.agency DESC, raw.agency_name DESC, raw.complaint_type DESC,
-             raw.descriptor DESC, raw.borough DESC, raw.status DESC, raw.open_data_channel_type DESC,
-             raw.incident_address DESC, raw.city DESC) = 1
+             closed_at DESC, created_at DESC) = 1

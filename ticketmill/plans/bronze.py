@@ -6,7 +6,7 @@ import logging
 
 from ticketmill.schema import BRONZE_SCHEMA
 from ticketmill.sources.landing import Landing, raw_rows, stamp_lineage
-from ticketmill.storage.tables import LogTable
+from ticketmill.storage.logs import LogTable
 from ticketmill.storage.warehouse import Warehouse
 from ticketmill.streaming.runner import append_stream
 

@@ -19,7 +19,7 @@ from ticketmill.sources.web import WebClient
 _REQUIRED = ("schema", "warehouse_folder", "landing_folder", "start")
 
 _DEFAULTS = {
-    "job": {**dict.fromkeys(_REQUIRED), "drop_stale_gold_rows": False},
+    "job": {**dict.fromkeys(_REQUIRED), "bronze_files_per_batch": None, "drop_stale_gold_rows": False},
     "tickets": {
         "url": None,
         "export_folder": None,
@@ -56,6 +56,7 @@ def job_from_file(spark: SparkSession, path: str, clock: datetime) -> WeeklyJob:
             page_size=tickets["page_size"],
             days_per_commit=tickets["days_per_commit"],
         ),
+        bronze_files_per_batch=job["bronze_files_per_batch"],
         drop_stale_gold_rows=job["drop_stale_gold_rows"],
     )
     if tickets["url"]:

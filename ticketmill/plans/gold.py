@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.operators.metrics import PAIR, volume_on_days
-from ticketmill.storage.tables import Description, Table
+from ticketmill.storage.catalog import Description
+from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -29,7 +29,8 @@ def repair_gaps(
     """
     wanted = expected.select(F.expr(_KEY), chunk_day(F.col("cursor_time")).alias("day")).distinct()
     landed = landed_records(landing.lines(), ["unique_key"]).selectExpr(_KEY).distinct()
-    gaps, found = materialize_measured(wanted.join(landed, "ticket_key", "left_anti"), "gaps", days=F.collect_set("day"))
+    missing = wanted.join(landed, "ticket_key", "left_anti")
+    gaps, found = materialize_measured(missing, "gaps", days=F.collect_set("day"))
     log.info("%d tickets on %d days have never landed", found["row_count"], len(found["days"]))
     if found["days"]:
         fetched = read_pages(landing.spark, service, replace(scan, days=tuple(found["days"])), retry)

@@ -1,3 +1,4 @@
+-- File names are not known here. They only matter if the service holds a ticket twice with one update time.
 WITH bronze_complaints AS (
     SELECT *, TIMESTAMP '2026-12-15' AS _ingested_at, 'page' AS _source_file FROM {backfill_records}
 ), stored_tickets AS {winning_versions}, stored_weather AS {fetched_weather}, written AS (

@@ -45,8 +45,8 @@ def refresh_weather(
 def weather_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The days that a refresh ``added``, ``dropped`` or ``revised``, with their mean temperature on both sides."""
     old, new = F.col("old"), F.col("new")
-    readings = F.struct(*TEMPERATURES)
-    days = before.select("date", readings.alias("old")).join(after.select("date", readings.alias("new")), "date", "full")
+    values = F.struct(*TEMPERATURES)
+    days = before.select("date", values.alias("old")).join(after.select("date", values.alias("new")), "date", "full")
     return days.where(~old.eqNullSafe(new)).select(
         "date",
         F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("revised").alias("change_type"),

@@ -13,7 +13,6 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketmill.operators import metrics
 from ticketmill.plans.bronze import BRONZE, bronze_table, ingest_bronze
@@ -55,6 +54,7 @@ class JobSettings:
     clock: datetime
     site: Site = CITY_SITE
     extraction: ExtractOptions = ExtractOptions()
+    bronze_files_per_batch: int | None = None
     drop_stale_gold_rows: bool = False
 
 
@@ -88,7 +88,7 @@ class WeeklyJob:
 
     def bronze(self) -> None:
         """Append the unseen landing files to the raw table."""
-        ingest_bronze(self._warehouse(), self._landing())
+        ingest_bronze(self._warehouse(), self._landing(), self.settings.bronze_files_per_batch)
 
     def silver(self) -> None:
         """Gate, audit and upsert the tickets."""

@@ -12,7 +12,8 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from ticketmill.functions.times import instant
 from ticketmill.operators.cleaning import flag_duration
 from ticketmill.quality.checks import quality_report, with_verdict
-from ticketmill.storage.tables import LogTable, Table
+from ticketmill.storage.logs import LogTable
+from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -1,5 +1,6 @@
 WITH loads AS (
-    SELECT _ingested_at, count(*) AS row_count, count(*) - count(COLUMNS(* EXCLUDE (status, _ingested_at, _source_file)))
+    SELECT _ingested_at, count(*) AS row_count,
+           count(*) - count(COLUMNS(* EXCLUDE (status, _ingested_at, _source_file)))
     FROM {prepare_versions}
     GROUP BY _ingested_at
 ), compared AS (

@@ -2,7 +2,8 @@ WITH flows AS (
     SELECT agency,
            count(*) FILTER (closed_at IS NULL OR closed_at > TIMESTAMP '2026-12-15') AS open_count,
            count(*) FILTER (created_at > TIMESTAMP '2026-11-17') AS recently_opened,
-           count(*) FILTER (closed_at > TIMESTAMP '2026-11-17' AND closed_at <= TIMESTAMP '2026-12-15') AS recently_closed
+           count(*) FILTER (closed_at > TIMESTAMP '2026-11-17' AND closed_at <= TIMESTAMP '2026-12-15')
+               AS recently_closed
     FROM {tickets_with_durations}
     WHERE created_at <= TIMESTAMP '2026-12-15' AND _duration_valid
     GROUP BY agency

@@ -1,5 +1,6 @@
 WITH cold AS (SELECT date, temperature_2m_mean FROM stored_weather WHERE temperature_2m_mean < 0), days AS (
-    SELECT *, (SELECT min(date) FROM cold WHERE date >= day.date AND date + 1 NOT IN (SELECT date FROM cold)) AS last_date
+    SELECT *,
+           (SELECT min(date) FROM cold WHERE date >= day.date AND date + 1 NOT IN (SELECT date FROM cold)) AS last_date
     FROM cold AS day
 ), demand AS (
     SELECT date, temperature_2m_mean, last_date, count(complaint_id) AS filed,

@@ -19,7 +19,7 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a call site costs several JVM round trips for every column expression.
+    # Recording a call site costs several calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One weekly run generates more classes than the default 100, and a stream needs them again each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

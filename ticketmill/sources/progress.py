@@ -1,4 +1,4 @@
-"""What extractions fetch and what comes too late for them, worked out from an export of the service."""
+"""What extractions fetch, how far they have got, and what comes too late for them."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from ticketmill.functions.times import month_start, parse_time
 from ticketmill.operators.joins import lookup
 from ticketmill.operators.quantiles import histogram, quantiles
 from ticketmill.sources.chunks import chunk_day, run_chunks, with_resume_point
+from ticketmill.sources.landing import ingest_date, landed_records
 from ticketmill.sources.tickets import CREATION_FIELD, PAGE_SIZE, Scan, StoredTicketService
 from ticketmill.storage.scratch import materialize
 
@@ -67,6 +68,20 @@ def run_summaries(runs: DataFrame, service: StoredTicketService, page_size: int
     )
 
 
+def landed_marks(lines: DataFrame) -> DataFrame:
+    """Per landing day, its records and the newest creation time landed up to then.
+
+    A time after the day of landing cannot be true, and as a cursor it would skip real records.
+    """
+    created = parse_time("created_date")
+    believable = F.when(created.cast("date") <= F.col("ingest_date"), created)
+    records = landed_records(lines, ["created_date"]).select(ingest_date(), "created_date")
+    days = records.groupBy("ingest_date").agg(F.count("*").alias("record_count"), F.max(believable).alias("newest"))
+    # One row per day, so a single window partition is enough.
+    so_far = Window.orderBy("ingest_date")
+    return days.select("ingest_date", "record_count", F.max("newest").over(so_far).alias("cursor_after"))
+
+
 def delay_profile(service: StoredTicketService, scan: Scan) -> DataFrame:
     """Per creation month, the hours (rounded up) that records took to be published.
 

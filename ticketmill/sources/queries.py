@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from ticketmill.dataset import BACKFILL, load_table, recorded_archive, stored_service
 from ticketmill.quality.gates import report_rejects
 from ticketmill.sources import weather
-from ticketmill.sources.chunks import run_chunks, with_resume_point
+from ticketmill.sources.chunks import run_chunks
 from ticketmill.sources.landing import Landing, raw_rows
-from ticketmill.sources.progress import chunk_progress, delay_profile, run_summaries
+from ticketmill.sources.progress import chunk_progress, delay_profile, landed_marks, run_summaries
 from ticketmill.sources.restore import restore_files
 from ticketmill.sources.tickets import read_pages
 from ticketmill.storage.warehouse import Warehouse
 
 
-def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each extraction run takes up: at its cursor, or at the start if the cursor is missing or void."""
-    return with_resume_point(load_table(spark, data_dir, "extract_runs")).select("run_id", "resumed_from")
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cursor after each landing day, worked out from the landed lines, by which a lost one can be set again."""
+    return landed_marks(load_table(spark, data_dir, "landing_lines"))
 
 
 def day_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

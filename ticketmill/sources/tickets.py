@@ -127,13 +127,13 @@ class StoredTicketService:
         """
         fields = dict.fromkeys((*SERVICE_FIELDS, scan.column))
         records = self.matching(scan).selectExpr("chunk_start", "row_id", "cursor_time", *fields)
-        sizes = records.groupBy("chunk_start").agg(F.count("*").alias("expected_records")).toArrow()
-        largest = max(sizes["expected_records"].to_pylist(), default=0)
-        chunks = scan.chunks(spark).join(spark.createDataFrame(sizes), "chunk_start", "left").fillna(0)
+        counts = records.groupBy("chunk_start").agg(F.count("*").alias("expected_records")).toArrow()
+        sizes = counts["expected_records"].to_pylist()
+        chunks = scan.chunks(spark).join(spark.createDataFrame(counts), "chunk_start", "left").fillna(0)
 
         options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
         pages = (
-            number_rows(records, ["chunk_start"], ["cursor_time", "row_id"], "row_offset", largest)
+            number_rows(records, ["chunk_start"], ["cursor_time", "row_id"], "row_offset", sizes)
             .withColumn("line", F.to_json(F.expr(f"struct({', '.join(fields)})"), options))
             .selectExpr(
                 "chunk_start",

@@ -20,7 +20,8 @@ class Sharding:
     """Deals runs of ``span`` consecutive ticket numbers out to ``count`` shards in turn.
 
     Tickets are numbered as they are filed and change while they are young, so a load touches only a
-    few shards. Whatever the numbers are, there are never more than ``count`` partitions. A table
+    few shards, provided that ``span`` times ``count`` covers the numbers in use: raise ``span`` beyond a
+    billion tickets. Whatever the numbers are, there are never more than ``count`` partitions. A table
     must keep the sharding that it was first written with.
     """
 

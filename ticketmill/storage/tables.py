@@ -1,4 +1,4 @@
-"""Catalog tables in plain Parquet: append-only logs, and tables that are replaced or upserted.
+"""Catalog tables in plain Parquet that are replaced or upserted.
 
 Parquet has no ``MERGE``, and overwriting a table in place loses it if the job stops halfway. So a
 change is written to a new *release* folder, a marker file declares it complete, and only then is
@@ -7,116 +7,27 @@ the catalog pointed at it. Nothing is ever deleted. A table takes one writer at
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from ticketmill.operators.joins import fits_broadcast, keys_match
+from ticketmill.storage import catalog
 from ticketmill.storage.files import Folder
+from ticketmill.storage.partitions import PartitionValue, clustered, in_partitions, partition_name, partitions_of
 from ticketmill.storage.scratch import materialize
 
-PartitionValue = int | date | None
-
 _RELEASE = "release-"
 _MARKER = "_complete.json"
 _RELEASE_PROPERTY = "ticketmill.release"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class RepeatedKeyError(ValueError):
     """The rows of an upsert repeat a key, so it is unclear which of them should be stored."""
 
 
-@dataclass(frozen=True)
-class Description:
-    """What a table and each of its columns mean."""
-
-    table: str
-    columns: Mapping[str, str]
-
-    def annotate(self, rows: DataFrame) -> DataFrame:
-        """The rows with the descriptions in their schema, so that a table made from them starts out described."""
-        fields = (StructField(f.name, f.dataType, metadata={"comment": self.columns[f.name]}) for f in rows.schema)
-        return rows.to(StructType(list(fields)))
-
-
-def _register(spark: SparkSession, name: str, schema: StructType, location: str, partition_by: str | None) -> None:
-    columns = schema.toNullable().toDDL()
-    layout = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION ?", args=[location])
-
-
-def _in_partitions(rows: DataFrame, column: str, values: Collection[PartitionValue]) -> DataFrame:
-    wanted = F.col(column).isin([value for value in values if value is not None])
-    return rows.where(wanted | F.col(column).isNull() if None in values else wanted)
-
-
-def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Gather each partition's rows into few files. Unlike ``repartition``, this splits a hot partition."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
-
-
-def _survivors(stored: DataFrame, replaced: DataFrame) -> DataFrame:
-    """The stored rows whose key is not among the ``replaced`` ones.
-
-    A load with too many keys to broadcast is usually a rebuild, which few stored rows survive. Their
-    keys are then found first, so that the other columns of the whole table need not be shuffled.
-    """
-    if fits_broadcast(replaced):
-        return keys_match(stored, replaced, "left_anti")
-    surviving_keys = materialize(keys_match(stored.select(*replaced.columns), replaced, "left_anti"), "survivors")
-    return keys_match(stored, surviving_keys, "left_semi")
-
-
-def partitions_of(rows: DataFrame, column: str) -> set[PartitionValue]:
-    """The partitions that the rows fall into."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
-
-
-class LogTable:
-    """A table with a declared schema that only ever grows."""
-
-    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType, partition_by: str | None = None):
-        self.spark = spark
-        self.name = name
-        self.schema = schema
-        self.partition_by = partition_by
-        self._folder = Folder(spark, path)
-
-    def create(self) -> None:
-        """Create the table if it is absent, adopting the files that an earlier session left."""
-        if not self.spark.catalog.tableExists(self.name):
-            self._folder.create()
-            _register(self.spark, self.name, self.schema, self._folder.path, self.partition_by)
-            if self.partition_by:
-                self.spark.catalog.recoverPartitions(self.name)
-
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return self._folder.exists()
-
-    def read(self) -> DataFrame:
-        """The rows appended so far."""
-        if self.exists():
-            self.create()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
-        """The rows of the given partitions, without opening the others."""
-        return _in_partitions(self.read(), self.partition_by, values)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table on first use."""
-        self.create()
-        arranged = _clustered(rows.select(*self.spark.table(self.name).columns), self.partition_by)
-        arranged.write.insertInto(self.name)
-
-
 class Table:
     """A table whose rows can be replaced, as a whole or by key.
 
@@ -143,7 +54,7 @@ class Table:
 
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows of the given partitions, without opening the others."""
-        return _in_partitions(self.read(), self.partition_by, values)
+        return in_partitions(self.read(), self.partition_by, values)
 
     def last_batch(self) -> int | None:
         """The ``batch_id`` given with the newest release, by which a stream spots a replayed batch."""
@@ -151,15 +62,15 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace every row, creating the table if it is absent."""
-        release = self._stage(rows)
-        emptied = self._partition_homes(self._complete_releases()) if self.partition_by else ()
-        self._complete(release, rows.schema, emptied)
+        release, _ = self._stage(rows)
+        self._complete(release, rows.schema, self._partition_homes())
 
     def overwrite_partitions(
         self, values: Collection[PartitionValue], rows: DataFrame, batch_id: int | None = None
     ) -> None:
-        """Replace the given partitions by ``rows``, which must all fall into them."""
-        self._complete(self._stage(rows), rows.schema, map(self._partition_name, values), batch_id)
+        """Replace the given partitions by ``rows``, which must fall into them or into new ones."""
+        release, _ = self._stage(rows)
+        self._complete(release, rows.schema, (partition_name(self.partition_by, value) for value in values), batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keys_checked: bool = False) -> None:
         """Replace the stored rows that share a key with ``rows`` and insert the rest.
@@ -167,8 +78,7 @@ class Table:
         Null matches null, and rows that only the table has stay. Creates the table if it is absent.
         Rows that repeat a key are rejected, unless the caller has ruled that out and says ``keys_checked``.
         """
-        release = self._stage(rows)
-        incoming = self.spark.read.schema(rows.schema).parquet(self._folder.child(release))
+        release, incoming = self._stage(rows)
         if not keys_checked:
             repeated = incoming.groupBy(*keys).agg(F.expr("count(*) AS _copies")).where("_copies > 1").first()
             if repeated:
@@ -177,38 +87,32 @@ class Table:
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match a row of ``groups`` on all its columns, and add ``rows``."""
-        release = self._stage(rows)
-        incoming = self.spark.read.schema(rows.schema).parquet(self._folder.child(release))
+        release, incoming = self._stage(rows)
         self._complete(release, rows.schema, self._carry_over(release, incoming, groups))
 
-    def describe(self, description: Description) -> None:
-        """Put back into the catalog whichever of the descriptions is missing or has been changed."""
-        fields = self.read().schema.fields
-        if self.spark.catalog.getTable(self.name).description != description.table:
-            self.spark.sql(f"COMMENT ON TABLE {self.name} IS ?", args=[description.table])
-        stored = {field.name: field.metadata.get("comment") for field in fields}
-        for column, meaning in description.columns.items():
-            if stored[column] != meaning:
-                self.spark.sql(f"ALTER TABLE {self.name} ALTER COLUMN `{column}` COMMENT ?", args=[meaning])
+    def describe(self, description: catalog.Description) -> None:
+        """Make sure that the catalog holds the table's and its columns' descriptions."""
+        self._publish_pending()
+        catalog.describe(self.spark, self.name, description)
 
     def superseded_folders(self) -> list[str]:
         """Release folders that no longer hold a current row, for a retention job to expire."""
         self._publish_pending()
-        in_use = set(self._partition_homes(self._complete_releases()).values()) if self.partition_by else set()
+        in_use = set(self._partition_homes().values())
         old = (release for release in self._releases() if release < self._published and release not in in_use)
         return [self._folder.child(release) for release in old]
 
-    def _stage(self, rows: DataFrame) -> str:
-        """Write rows to a release folder of their own, numbered past any that a stopped job left."""
-        newest = max((int(release.removeprefix(_RELEASE)) for release in self._releases()), default=0)
-        release = f"{_RELEASE}{newest + 1:09d}"
+    def _stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Write rows to a new release folder, numbered past any that a stopped job left, and read them back."""
         if self.exists() and dict(self.spark.table(self.name).dtypes) != dict(rows.dtypes):
             raise ValueError(f"the columns {rows.dtypes} do not match those of {self.name}")
+        newest = max((int(release.removeprefix(_RELEASE)) for release in self._releases()), default=0)
+        release = f"{_RELEASE}{newest + 1:09d}"
         self._write(release, rows)
-        return release
+        return release, self.spark.read.schema(rows.schema).parquet(self._folder.child(release))
 
     def _write(self, release: str, rows: DataFrame) -> None:
-        writer = _clustered(rows, self.partition_by).write
+        writer = clustered(rows, self.partition_by).write
         writer.parquet(self._folder.child(release), mode="append", partitionBy=self.partition_by)
 
     def _carry_over(self, release: str, incoming: DataFrame, replaced: DataFrame) -> list[str]:
@@ -216,17 +120,12 @@ class Table:
         if not self.exists():
             return []
         stored, touched = self.read(), set()
-        if self.partition_by:
-            if self.partition_by in replaced.columns:
-                losing_rows = replaced
-            else:
-                losing_rows = keys_match(stored, replaced, "left_semi")
-            touched = partitions_of(
-                incoming.select(self.partition_by).union(losing_rows.select(self.partition_by)), self.partition_by
-            )
-            stored = self.read_partitions(touched)
+        if column := self.partition_by:
+            leaving = replaced if column in replaced.columns else keys_match(stored, replaced, "left_semi")
+            touched = partitions_of(incoming.select(column).union(leaving.select(column)), column)
+            stored = in_partitions(stored, column, touched)
         self._write(release, _survivors(stored, replaced).selectExpr(*incoming.columns))
-        return [self._partition_name(value) for value in touched]
+        return [partition_name(column, value) for value in touched]
 
     def _complete(
         self, release: str, schema: StructType, partitions: Iterable[str], batch_id: int | None = None
@@ -239,64 +138,54 @@ class Table:
 
     def _publish_pending(self) -> None:
         """Point the catalog at the newest complete release, also one that a stopped job left behind."""
-        if not any(map(self._is_complete, reversed(self._releases(after=self._published)))):
-            return
-        known = self.spark.catalog.tableExists(self.name)
-        self._published = self._release_in_catalog() if known else ""
-        pending = self._complete_releases(after=self._published)
-        if not pending:
-            self.spark.catalog.refreshTable(self.name)
+        newest = next(filter(self._is_complete, reversed(self._releases(after=self._published))), None)
+        if newest is None:
             return
-
-        newest = pending[-1]
-        location = self._folder.path if self.partition_by else self._folder.child(newest)
-        if not known:
-            schema = StructType.fromJson(self._marker(newest)["schema"])
-            _register(self.spark, self.name, schema, location, self.partition_by)
-        if self.partition_by:
-            self._point_partitions(self._partition_homes(pending))
-        elif known:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION ?", args=[location])
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_RELEASE_PROPERTY}' = ?)", args=[newest])
+        spark, name = self.spark, self.name
+        known = spark.catalog.tableExists(name)
+        shown = catalog.get_property(spark, name, _RELEASE_PROPERTY) if known else None
+        if shown == newest:
+            spark.catalog.refreshTable(name)
+        else:
+            location = self._folder.path if self.partition_by else self._folder.child(newest)
+            if not known:
+                schema = StructType.fromJson(self._marker(newest)["schema"])
+                catalog.register(spark, name, schema, location, self.partition_by)
+            if self.partition_by:
+                homes = self._partition_homes(after=shown or "")
+                folders = {partition: self._folder.child(f"{home}/{partition}") for partition, home in homes.items()}
+                catalog.move_partitions(spark, name, folders)
+            elif known:
+                catalog.move_table(spark, name, location)
+            catalog.set_property(spark, name, _RELEASE_PROPERTY, newest)
         self._published = newest
 
-    def _release_in_catalog(self) -> str:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_RELEASE_PROPERTY, "")
-
-    def _point_partitions(self, homes: Mapping[str, str]) -> None:
-        """Move the partitions that the catalog knows one by one, and add all others in one command."""
-        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        additions, arguments = [], {}
-        for number, (name, release) in enumerate(homes.items()):
-            spec, location = f"PARTITION (`{self.partition_by}` = :value{number})", f"LOCATION :folder{number}"
-            folder = self._folder.child(f"{release}/{name}")
-            bound = {f"value{number}": name.partition("=")[2], f"folder{number}": folder}
-            if name in known:
-                self.spark.sql(f"ALTER TABLE {self.name} {spec} SET {location}", args=bound)
-            else:
-                additions.append(f"{spec} {location}")
-                arguments |= bound
-        if additions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(additions)}", args=arguments)
-
-    def _partition_homes(self, releases: Sequence[str]) -> dict[str, str]:
-        """For each partition folder name, the newest of the releases that has it."""
-        prefix = f"{self.partition_by}="
+    def _partition_homes(self, after: str = "") -> dict[str, str]:
+        """For each partition that a complete release since ``after`` has, the newest such release."""
+        if not self.partition_by:
+            return {}
+        prefix, releases = f"{self.partition_by}=", filter(self._is_complete, self._releases(after))
         return {
             name: release for release in releases for name in self._folder.entries(release) if name.startswith(prefix)
         }
 
-    def _partition_name(self, value: PartitionValue) -> str:
-        return f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
-
     def _releases(self, after: str = "") -> list[str]:
         return [name for name in self._folder.entries() if name.startswith(_RELEASE) and name > after]
 
-    def _complete_releases(self, after: str = "") -> list[str]:
-        return list(filter(self._is_complete, self._releases(after)))
-
     def _is_complete(self, release: str) -> bool:
         return self._folder.exists(f"{release}/{_MARKER}")
 
     def _marker(self, release: str) -> dict:
         return self._folder.read_json(f"{release}/{_MARKER}")
+
+
+def _survivors(stored: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The stored rows whose key is not among the ``replaced`` ones.
+
+    A load with too many keys to broadcast is usually a rebuild, which few stored rows survive. Their
+    keys are then found first, so that the other columns of the whole table need not be shuffled.
+    """
+    if fits_broadcast(replaced):
+        return keys_match(stored, replaced, "left_anti")
+    surviving_keys = materialize(keys_match(stored.select(*replaced.columns), replaced, "left_anti"), "survivors")
+    return keys_match(stored, surviving_keys, "left_semi")

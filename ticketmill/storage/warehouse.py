@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from ticketmill.session import configure
 from ticketmill.storage.files import Folder
+from ticketmill.storage.logs import LogTable
 from ticketmill.storage.scratch import shared_root, unique_name
-from ticketmill.storage.tables import LogTable, Table
+from ticketmill.storage.tables import Table
 
 
 class Warehouse:

@@ -15,7 +15,9 @@ from ticketmill.functions.times import instant
 from ticketmill.operators.bursts import merge_spans, single_spans
 from ticketmill.operators.metrics import category_tickets
 from ticketmill.schema import HEATING, TICKET_KEY
-from ticketmill.storage.tables import LogTable, Table, partitions_of
+from ticketmill.storage.logs import LogTable
+from ticketmill.storage.partitions import partitions_of
+from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 from ticketmill.streaming.runner import append_stream, for_each_batch
 
@@ -102,7 +104,7 @@ def raise_freezing_alerts(
 def _months_in_reach(sessions: DataFrame, spans: DataFrame, gap: timedelta) -> set[date]:
     """The end months of all stored sessions that could lie within ``gap`` of a new ticket.
 
-    Both sides are reduced to one row per month, so the driver only compares calendars.
+    Both sides are reduced to one row per month, so only two calendars are collected and compared.
     """
     reach_back = _month(F.col("first_at") - F.lit(gap))
     around = F.sequence(reach_back, _month(F.col("first_at")), F.make_ym_interval(months=F.lit(1)))

@@ -22,7 +22,7 @@ CLOSURE_MATCHES = "closure_matches"
 def match_closures(
     warehouse: Warehouse, bronze: DataFrame, within: timedelta = timedelta(days=30), sharding: Sharding = Sharding()
 ) -> Table:
-    """Keep, per ticket, the load that first showed it open and the first later one ``within`` reach that shows it closed.
+    """Keep, per ticket, the load that first showed it open and the next one ``within`` reach that shows it closed.
 
     A load that arrives late can move the first open sighting back, and with it the match. So all
     sightings are logged, and the matches of a batch's shards are worked out again from the log.

@@ -1,7 +1,8 @@
 """The streams, fed with a data folder's tables.
 
 Each table arrives in several deliveries, whose loads are out of order. The stream is stopped after
-every delivery and resumed from its checkpoint, and its final table is returned.
+every delivery and resumed from its checkpoint, and its final table is returned. Landing files
+arrive as they are, and are read in as many batches.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from ticketmill.dataset import REPORT_CLOCK, load_bronze, load_table, load_ticke
 from ticketmill.schema import RAW_TICKET_COLUMNS, TICKET_KEY
 from ticketmill.sources.landing import Landing
 from ticketmill.sources.restore import restore_files
+from ticketmill.storage.logs import LogTable
 from ticketmill.storage.shards import SHARD
-from ticketmill.storage.tables import LogTable, Table
+from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 from ticketmill.streaming import arrivals, closures, versions
 from ticketmill.streaming.runner import replay

@@ -11,8 +11,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 
 from ticketmill.storage.files import Folder
+from ticketmill.storage.logs import LogTable
 from ticketmill.storage.scratch import scratch_folder
-from ticketmill.storage.tables import LogTable
 
 
 def append_stream(rows: DataFrame, table: LogTable, checkpoint: str) -> None:

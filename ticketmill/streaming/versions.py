@@ -18,6 +18,7 @@ from ticketmill.functions.lifecycle import is_open
 from ticketmill.functions.times import month_start
 from ticketmill.operators.cleaning import (
     ALL_CONTENT,
+    TEXT_HASH,
     TIE_BREAKERS,
     add_duration_columns,
     clean_versions,
@@ -28,8 +29,9 @@ from ticketmill.operators.joins import keys_match
 from ticketmill.operators.metrics import PAIR
 from ticketmill.schema import TICKET_KEY, TICKET_TIMES
 from ticketmill.sources.landing import raw_rows, stamp_lineage
+from ticketmill.storage.logs import LogTable
 from ticketmill.storage.shards import SHARD, Sharding, keep_newest
-from ticketmill.storage.tables import LogTable, Table
+from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 from ticketmill.streaming.runner import for_each_batch
 
@@ -41,7 +43,7 @@ LIVE_CHANNEL_TRENDS = "gold_channel_trends_live"
 OPEN_BACKLOG = "open_backlog"
 TICKET_CHANGES = "ticket_changes"
 
-BOOKKEEPING_COLUMNS = (*TIE_BREAKERS, SHARD)
+BOOKKEEPING_COLUMNS = (*TIE_BREAKERS, TEXT_HASH, SHARD)
 
 
 def maintain_silver(warehouse: Warehouse, bronze: DataFrame, sharding: Sharding = Sharding()) -> Table:
@@ -65,7 +67,7 @@ def maintain_channel_trends(warehouse: Warehouse, lines: DataFrame, sharding: Sh
     silver = warehouse.table(LANDED_SILVER, partition_by=SHARD)
     per_shard = warehouse.table(f"{LIVE_CHANNEL_TRENDS}_by_shard", partition_by=SHARD)
     trends = warehouse.table(LIVE_CHANNEL_TRENDS)
-    order = [F.desc_nulls_last(name) for name in ("last_updated_at", "_raw_source_file", "created_at", "intake_channel")]
+    order = list(map(F.desc_nulls_last, ("last_updated_at", "_raw_source_file", "created_at", "intake_channel")))
 
     def refresh(arrivals: DataFrame, shards: Collection[int]) -> None:
         keep_newest(silver, arrivals, shards, order)
