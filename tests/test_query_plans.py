@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import settings
 from ticketmill.cli import all_queries
+from ticketmill.operators.sizing import on_all_cores
 from ticketmill.session import configure
 
 
@@ -56,6 +57,10 @@ def test_the_complaint_type_filter_reaches_the_scan(plan_of):
     assert "EqualTo(complaint_type,HEAT/HOT WATER)" in plan_of("weather_daily_volume")
 
 
+def test_the_time_range_of_an_extraction_reaches_the_scan(plan_of):
+    assert "GreaterThanOrEqual(created_date,2025-10-01)" in plan_of("extract_chunk_progress")
+
+
 def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.codegen.hugeMethodLimit", "12345")
@@ -63,3 +68,10 @@ def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     configure(session)
     assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "12345"
     assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_only_a_table_with_too_few_splits_is_dealt_out(spark):
+    # Spark reckons eight bytes for each row of a range.
+    tiny, lopsided, huge = (on_all_cores(spark.range(size // 8, numPartitions=1)) for size in (2**10, 2**20, 2**40))
+    dealt_to = min(spark.sparkContext.defaultParallelism, 4)
+    assert [table.rdd.getNumPartitions() for table in (tiny, lopsided, huge)] == [1, dealt_to, 1]

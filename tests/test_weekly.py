@@ -1,5 +1,7 @@
 """The weekly job from its configuration to the gold tables."""
 
+import logging
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -80,6 +82,31 @@ def test_silver_and_gold_follow_from_the_landed_files_also_when_records_tie(spar
         assert_same_rows(written(table.name), run_sql(own_tables, f"{{{table.name}}}"))
 
 
+def test_incremental_silver_reads_only_new_loads_and_ends_like_a_rebuild(spark, awkward_data, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "ticketmill.streaming")
+    job = job_from_file(spark, config_file(tmp_path, awkward_data), REPORT_CLOCK)
+    for clock in (at("2026-06-01"), REPORT_CLOCK):
+        incremental = replace(job.settings, clock=clock, incremental_silver=True, drop_stale_gold_rows=True)
+        replace(job, settings=incremental).run()
+    folded_in = [int(count) for count in re.findall(r"(\d+) versions", caplog.text)]
+    gold_so_far = gold_rows(job)
+
+    job.run(["silver", "gold"])
+    silver, live = (spark.table(f"{job.settings.schema}.silver_complaints{suffix}") for suffix in ("", "_live"))
+    assert_same_rows(live.select(silver.columns), silver)
+    assert gold_rows(job) == gold_so_far
+    counts = dict(rows_of(job.table_counts(), "table_name", "tickets"))
+    assert len(folded_in) == 2 and sum(folded_in) == counts["bronze_complaints"]
+    assert counts["quality_checks"] == counts["silver_complaints_live"] == counts["silver_complaints"]
+
+
+def test_incremental_silver_starts_out_empty_if_nothing_has_landed(spark, empty_data, tmp_path):
+    job = job_from_file(spark, config_file(tmp_path, empty_data), REPORT_CLOCK)
+    replace(job, settings=replace(job.settings, incremental_silver=True)).run(["setup", "bronze", "silver"])
+    expected = [("bronze_complaints", 0, 0), ("quality_checks", 1, 0), ("silver_complaints_live", 0, 0)]
+    assert rows_of(job.table_counts()) == expected
+
+
 def test_a_failing_gate_stops_the_later_stages(spark, bad_key_data, tmp_path):
     job = job_from_file(spark, config_file(tmp_path, bad_key_data), REPORT_CLOCK)
     with pytest.raises(QualityGateError):

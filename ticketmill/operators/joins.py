@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.operators.sizing import fits_broadcast
+
 SALTS = 256
 
 
@@ -34,9 +36,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = null_safe_join(salted.select(*keys, "_salt").distinct(), table, keys)
     return null_safe_join(salted, copies, [*keys, "_salt"], "left").drop("_salt")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, known from its files, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -15,11 +15,18 @@ from ticketmill.plans.weekly import JobSettings, WeeklyJob
 from ticketmill.sources.tickets import CREATION_FIELD, PAGE_SIZE, TICKET_TIMEOUT, WebTicketService
 from ticketmill.sources.weather import CITY_SITE, WEATHER_TIMEOUT, Site, WebWeatherArchive
 from ticketmill.sources.web import WebClient
+from ticketmill.storage.shards import Sharding
 
 _REQUIRED = ("schema", "warehouse_folder", "landing_folder", "start")
 
 _DEFAULTS = {
-    "job": {**dict.fromkeys(_REQUIRED), "bronze_files_per_batch": None, "drop_stale_gold_rows": False},
+    "job": {
+        **dict.fromkeys(_REQUIRED),
+        "bronze_files_per_batch": None,
+        "incremental_silver": False,
+        "shard_span": Sharding.span,
+        "drop_stale_gold_rows": False,
+    },
     "tickets": {
         "url": None,
         "export_folder": None,
@@ -57,6 +64,8 @@ def job_from_file(spark: SparkSession, path: str, clock: datetime) -> WeeklyJob:
             days_per_commit=tickets["days_per_commit"],
         ),
         bronze_files_per_batch=job["bronze_files_per_batch"],
+        incremental_silver=job["incremental_silver"],
+        sharding=Sharding(span=job["shard_span"]),
         drop_stale_gold_rows=job["drop_stale_gold_rows"],
     )
     if tickets["url"]:

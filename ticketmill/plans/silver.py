@@ -1,4 +1,4 @@
-"""The silver job: rebuild the tickets from all of bronze, check them and upsert them."""
+"""The silver jobs: turn bronze into one checked row per ticket, from scratch or from the new loads alone."""
 
 from __future__ import annotations
 
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from ticketmill.operators.cleaning import audited_columns, silver_rows
 from ticketmill.quality.gates import gate_and_audit
 from ticketmill.schema import TICKET_KEY
+from ticketmill.storage.logs import LogTable
+from ticketmill.storage.shards import Sharding
 from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
+from ticketmill.streaming.versions import maintain_silver
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,17 @@ def refresh_silver(warehouse: Warehouse, bronze: DataFrame, run_at: datetime) ->
     return table
 
 
+def advance_silver(warehouse: Warehouse, bronze: LogTable, run_at: datetime, sharding: Sharding = Sharding()) -> Table:
+    """Fold the bronze files that are new since the last call into the live silver table, and audit it.
+
+    This gives the rows of :func:`refresh_silver` at the cost of the new loads and the shards they touch.
+    A version without an id is reported and skipped: it could never be passed over if it stopped the job.
+    """
+    table = maintain_silver(warehouse, bronze.read_stream(), sharding)
+    gate_and_audit(warehouse, table.read(), run_at)
+    return table
+
+
 def publish_by_month(warehouse: Warehouse, tickets: DataFrame) -> Table:
     """Upsert a load into a table with one folder per creation month, rewriting only the months it touches.
 

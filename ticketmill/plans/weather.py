@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ticketmill.quality.gates import report_rejects
 from ticketmill.schema import TEMPERATURES
 from ticketmill.sources.weather import CITY_SITE, Site, WeatherArchive, WebWeatherArchive, failed_requests, site_days
+from ticketmill.storage.scratch import materialize_measured
 from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 
@@ -32,9 +33,9 @@ def refresh_weather(
 
     The archive revises its readings and the window is small, so all of it is replaced each time.
     """
-    days = site_days(*archive.exchanges(warehouse.spark, site, start, clock))
-    newest = days.agg(F.max_by("request_id", F.struct("requested_at", "request_id"))).first()[0]
-    if newest is None:
+    obtained = site_days(*archive.exchanges(warehouse.spark, site, start, clock))
+    days, seen = materialize_measured(obtained, "days", newest=F.expr("max_by(request_id, (requested_at, request_id))"))
+    if (newest := seen["newest"]) is None:
         raise WeatherUnavailableError(f"no usable weather reply for {site} from {start} on")
     table = warehouse.table(WEATHER)
     table.overwrite(days.where(F.col("request_id") == newest).select("date", *TEMPERATURES))

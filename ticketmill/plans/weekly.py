@@ -18,13 +18,16 @@ from ticketmill.operators import metrics
 from ticketmill.plans.bronze import BRONZE, bronze_table, ingest_bronze
 from ticketmill.plans.extract import ExtractOptions, extract
 from ticketmill.plans.gold import AGENCY_PERFORMANCE, BOROUGH_METRICS, CHANNEL_TRENDS, WEATHER_DATE
-from ticketmill.plans.silver import SILVER, refresh_silver
+from ticketmill.plans.silver import SILVER, advance_silver, refresh_silver
 from ticketmill.plans.weather import WEATHER, refresh_weather
 from ticketmill.quality.gates import AUDIT_LOG, audit_log
 from ticketmill.sources.landing import Landing
 from ticketmill.sources.tickets import TicketService
 from ticketmill.sources.weather import CITY_SITE, Site, WeatherArchive
+from ticketmill.storage.shards import Sharding
+from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
+from ticketmill.streaming.versions import LIVE_SILVER, live_silver
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,7 @@ _TICKETS_IN = {
     BRONZE: "count(*)",
     AUDIT_LOG: "max_by(total_rows, (run_at, total_rows))",
     SILVER: "count(*)",
+    LIVE_SILVER: "count(*)",
     AGENCY_PERFORMANCE.name: "zeroifnull(sum(closed_count))",
     BOROUGH_METRICS.name: "zeroifnull(sum(closed_count + open_count))",
     WEATHER: "NULL",
@@ -45,7 +49,10 @@ _TICKETS_IN = {
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Where the job keeps its data and which period it covers. ``clock`` is the run's idea of now."""
+    """Where the job keeps its data and which period it covers. ``clock`` is the run's idea of now.
+
+    With ``incremental_silver``, the tickets are kept in a sharded table that only new loads are folded into.
+    """
 
     schema: str
     warehouse_folder: str
@@ -55,6 +62,8 @@ class JobSettings:
     site: Site = CITY_SITE
     extraction: ExtractOptions = ExtractOptions()
     bronze_files_per_batch: int | None = None
+    incremental_silver: bool = False
+    sharding: Sharding = Sharding()
     drop_stale_gold_rows: bool = False
 
 
@@ -92,13 +101,16 @@ class WeeklyJob:
 
     def silver(self) -> None:
         """Gate, audit and upsert the tickets."""
-        warehouse = self._warehouse()
-        refresh_silver(warehouse, bronze_table(warehouse).read(), self.settings.clock)
+        warehouse, settings = self._warehouse(), self.settings
+        if settings.incremental_silver:
+            advance_silver(warehouse, bronze_table(warehouse), settings.clock, settings.sharding)
+        else:
+            refresh_silver(warehouse, bronze_table(warehouse).read(), settings.clock)
 
     def gold(self) -> None:
         """Refresh the weather, and upsert and describe the four gold tables."""
         warehouse, settings = self._warehouse(), self.settings
-        tickets, drop_stale = warehouse.table(SILVER).read(), settings.drop_stale_gold_rows
+        tickets, drop_stale = self._silver(warehouse).read(), settings.drop_stale_gold_rows
         AGENCY_PERFORMANCE.publish(warehouse, metrics.agency_performance(tickets, settings.clock), drop_stale)
         BOROUGH_METRICS.publish(warehouse, metrics.borough_metrics(tickets, settings.clock), drop_stale)
         weather = refresh_weather(warehouse, self.weather_archive, settings.start.date(), settings.clock, settings.site)
@@ -108,14 +120,17 @@ class WeeklyJob:
     def table_counts(self) -> DataFrame:
         """For each table written so far, its ``row_count`` and the ``tickets`` that its rows account for."""
         warehouse = self._warehouse()
-        logs = {BRONZE: bronze_table(warehouse), AUDIT_LOG: audit_log(warehouse)}
+        openers = {BRONZE: bronze_table, AUDIT_LOG: audit_log, LIVE_SILVER: live_silver}
         counts = [self.spark.range(0).selectExpr("'' AS table_name", "id AS row_count", "id AS tickets")]
         for name, tickets in _TICKETS_IN.items():
-            table = logs.get(name) or warehouse.table(name)
+            table = openers[name](warehouse) if name in openers else warehouse.table(name)
             if table.exists():
                 counts.append(table.read().selectExpr(f"'{name}'", "count(*)", tickets))
         return reduce(DataFrame.union, counts)
 
+    def _silver(self, warehouse: Warehouse) -> Table:
+        return live_silver(warehouse) if self.settings.incremental_silver else warehouse.table(SILVER)
+
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.settings.schema, self.settings.warehouse_folder)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.dataset import BACKFILL, REPORT_CLOCK, load_bronze, load_table, load_tickets, stored_service
 from ticketmill.operators.cleaning import audited_columns, clean_versions, flag_duration
 from ticketmill.operators.sampling import stratified_sample
+from ticketmill.operators.sizing import on_all_cores
 from ticketmill.quality import checks, gates, landed, profiling
 from ticketmill.schema import TICKET_KEY
 from ticketmill.storage.warehouse import Warehouse
@@ -64,7 +65,7 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and value types in the landed JSON, and which of them bronze would lose."""
-    return landed.schema_drift(load_table(spark, data_dir, "landing_lines"))
+    return landed.schema_drift(on_all_cores(load_table(spark, data_dir, "landing_lines")))
 
 
 def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions.times import instant, parse_time
@@ -22,12 +22,15 @@ PAGE_SIZE = 50_000
 TICKET_TIMEOUT = 120
 CREATION_FIELD = "created_date"
 
+# The requests for this many pages take about 10 MB.
+_BROADCAST_PAGES = 200_000
+
 
 @dataclass(frozen=True)
 class Scan:
     """A read, made at ``clock``, of the records whose ``column`` lies after one time and up to another.
 
-    If ``days`` is given, only the chunks of those days are read.
+    Times are UTC without a zone. If ``days`` is given, only the chunks of those days are read.
     """
 
     after: datetime
@@ -109,16 +112,18 @@ class StoredTicketService:
     def matching(self, scan: Scan) -> DataFrame:
         """The records that the scan fetches, with their ``cursor_time`` and ``chunk_start``."""
         after, until = (instant(bound.replace(microsecond=0)) for bound in (scan.after, scan.until))
-        visible = self.records
-        # A record can be published long after its creation, whereas a change time shows that it is there.
         if scan.column in SERVICE_FIELDS:
-            visible = visible.where(F.col("published_at") <= instant(scan.clock))
+            # The service's own fields are text. Comparing them as such first lets Parquet skip row groups.
+            in_reach = F.col(scan.column).between(str(scan.after.date()), str(scan.until.date() + timedelta(days=1)))
+            visible = self.records.where(in_reach & (F.col("published_at") <= instant(scan.clock)))
+            timed = visible.withColumn("cursor_time", parse_time(scan.column))
+        else:
+            # A record can be published long after its creation, whereas a change time shows that it is there.
+            timed = self.records.withColumn("cursor_time", F.col(scan.column))
         time = F.col("cursor_time")
-        return scan.in_wanted_chunks(
-            visible.withColumn("cursor_time", _cursor_time(scan))
-            .where((time > after) & (time <= until))
-            .withColumn("chunk_start", F.greatest(after, chunk_day(time).cast("timestamp")))
-        )
+        chunk_start = F.greatest(after, chunk_day(time).cast("timestamp"))
+        in_range = timed.where((time > after) & (time <= until))
+        return scan.in_wanted_chunks(in_range.withColumn("chunk_start", chunk_start))
 
     def pager(self, spark: SparkSession, scan: Scan) -> Pager:
         """Put each chunk's records in the service's order, and answer requests by joining to them.
@@ -145,7 +150,8 @@ class StoredTicketService:
                 "line",
             )
         )
-        return Pager(chunks, lambda requests: pages.join(requests, ["chunk_start", "page_no"]))
+        strategy = "broadcast" if sum(sizes) // scan.page_size <= _BROADCAST_PAGES else "shuffle_hash"
+        return Pager(chunks, lambda requests: pages.join(requests.hint(strategy), ["chunk_start", "page_no"]))
 
 
 def read_pages(
@@ -171,8 +177,3 @@ def read_pages(
     return reduce(DataFrame.union, waves).selectExpr(
         "chunk_start", "page_no", f"bigint(page_no) * {size} + position AS row_offset", "row_id", "cursor_time", "line"
     )
-
-
-def _cursor_time(scan: Scan) -> Column:
-    """The service's own fields are text, while the export's bookkeeping columns are typed."""
-    return parse_time(scan.column) if scan.column in SERVICE_FIELDS else F.col(scan.column)

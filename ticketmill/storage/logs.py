@@ -45,6 +45,11 @@ class LogTable:
         """The rows of the given partitions, without opening the others."""
         return in_partitions(self.read(), self.partition_by, values)
 
+    def read_stream(self) -> DataFrame:
+        """The rows as a stream, which delivers each of them once per checkpoint."""
+        self.create()
+        return self.spark.readStream.table(self.name)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table on first use."""
         self.create()

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketmill.operators.joins import fits_broadcast, keys_match
+from ticketmill.operators.joins import keys_match
+from ticketmill.operators.sizing import fits_broadcast
 from ticketmill.storage import catalog
 from ticketmill.storage.files import Folder
 from ticketmill.storage.partitions import PartitionValue, clustered, in_partitions, partition_name, partitions_of
@@ -23,6 +24,9 @@ _RELEASE = "release-"
 _MARKER = "_complete.json"
 _RELEASE_PROPERTY = "ticketmill.release"
 
+# With no more partitions than this, every task can write a sizeable file to each, which saves a shuffle.
+_FEW_PARTITIONS = 8
+
 
 class RepeatedKeyError(ValueError):
     """The rows of an upsert repeat a key, so it is unclear which of them should be stored."""
@@ -60,16 +64,21 @@ class Table:
         """The ``batch_id`` given with the newest release, by which a stream spots a replayed batch."""
         return self._marker(self._published)["batch_id"] if self.exists() else None
 
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows if it is absent."""
+        if not self.exists():
+            self.overwrite(self.spark.createDataFrame([], schema))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace every row, creating the table if it is absent."""
-        release, _ = self._stage(rows)
+        release = self._stage(rows)
         self._complete(release, rows.schema, self._partition_homes())
 
     def overwrite_partitions(
         self, values: Collection[PartitionValue], rows: DataFrame, batch_id: int | None = None
     ) -> None:
         """Replace the given partitions by ``rows``, which must fall into them or into new ones."""
-        release, _ = self._stage(rows)
+        release = self._stage(rows, gather=not 0 < len(values) <= _FEW_PARTITIONS)
         self._complete(release, rows.schema, (partition_name(self.partition_by, value) for value in values), batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keys_checked: bool = False) -> None:
@@ -78,7 +87,8 @@ class Table:
         Null matches null, and rows that only the table has stay. Creates the table if it is absent.
         Rows that repeat a key are rejected, unless the caller has ruled that out and says ``keys_checked``.
         """
-        release, incoming = self._stage(rows)
+        release = self._stage(rows)
+        incoming = self._staged(release, rows.schema)
         if not keys_checked:
             repeated = incoming.groupBy(*keys).agg(F.expr("count(*) AS _copies")).where("_copies > 1").first()
             if repeated:
@@ -87,7 +97,8 @@ class Table:
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match a row of ``groups`` on all its columns, and add ``rows``."""
-        release, incoming = self._stage(rows)
+        release = self._stage(rows)
+        incoming = self._staged(release, rows.schema)
         self._complete(release, rows.schema, self._carry_over(release, incoming, groups))
 
     def describe(self, description: catalog.Description) -> None:
@@ -102,17 +113,20 @@ class Table:
         old = (release for release in self._releases() if release < self._published and release not in in_use)
         return [self._folder.child(release) for release in old]
 
-    def _stage(self, rows: DataFrame) -> tuple[str, DataFrame]:
-        """Write rows to a new release folder, numbered past any that a stopped job left, and read them back."""
+    def _stage(self, rows: DataFrame, gather: bool = True) -> str:
+        """Write rows to a new release folder, numbered past any that a stopped job left."""
         if self.exists() and dict(self.spark.table(self.name).dtypes) != dict(rows.dtypes):
             raise ValueError(f"the columns {rows.dtypes} do not match those of {self.name}")
         newest = max((int(release.removeprefix(_RELEASE)) for release in self._releases()), default=0)
         release = f"{_RELEASE}{newest + 1:09d}"
-        self._write(release, rows)
-        return release, self.spark.read.schema(rows.schema).parquet(self._folder.child(release))
+        self._write(release, rows, gather)
+        return release
+
+    def _staged(self, release: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._folder.child(release))
 
-    def _write(self, release: str, rows: DataFrame) -> None:
-        writer = clustered(rows, self.partition_by).write
+    def _write(self, release: str, rows: DataFrame, gather: bool = True) -> None:
+        writer = (clustered(rows, self.partition_by) if gather else rows).write
         writer.parquet(self._folder.child(release), mode="append", partitionBy=self.partition_by)
 
     def _carry_over(self, release: str, incoming: DataFrame, replaced: DataFrame) -> list[str]:
@@ -124,7 +138,8 @@ class Table:
             leaving = replaced if column in replaced.columns else keys_match(stored, replaced, "left_semi")
             touched = partitions_of(incoming.select(column).union(leaving.select(column)), column)
             stored = in_partitions(stored, column, touched)
-        self._write(release, _survivors(stored, replaced).selectExpr(*incoming.columns))
+        survivors = _survivors(stored, replaced).selectExpr(*incoming.columns)
+        self._write(release, survivors, gather=len(touched) > _FEW_PARTITIONS)
         return [partition_name(column, value) for value in touched]
 
     def _complete(

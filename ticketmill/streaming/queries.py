@@ -32,10 +32,7 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing.scratch(spark)
     file_count = restore_files(load_table(spark, data_dir, "landing_lines"), landing)
     lines = landing.line_stream(files_per_batch=file_count // DELIVERIES + 1)
-    trends = versions.maintain_channel_trends(Warehouse.scratch(spark, "stream"), lines)
-    if not trends.exists():
-        return spark.createDataFrame([], "intake_channel string, month timestamp, complaint_count bigint")
-    return trends.read()
+    return versions.maintain_channel_trends(Warehouse.scratch(spark, "stream"), lines).read()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

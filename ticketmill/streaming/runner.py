@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 
+from ticketmill.operators.sizing import on_all_cores
 from ticketmill.storage.files import Folder
 from ticketmill.storage.logs import LogTable
 from ticketmill.storage.scratch import scratch_folder
@@ -47,7 +48,7 @@ def replay(table: DataFrame, delivery: Column) -> Iterator[DataFrame]:
     """
     spark = table.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.child("waiting"))
+    on_all_cores(table).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.child("waiting"))
     names = (name.removeprefix("delivery=") for name in folder.entries("waiting") if name.startswith("delivery="))
     numbers = sorted(map(int, names))
     if not numbers:

@@ -26,7 +26,7 @@ from ticketmill.operators.cleaning import (
     ranked_versions,
 )
 from ticketmill.operators.joins import keys_match
-from ticketmill.operators.metrics import PAIR
+from ticketmill.operators.metrics import PAIR, channel_trends
 from ticketmill.schema import TICKET_KEY, TICKET_TIMES
 from ticketmill.sources.landing import raw_rows, stamp_lineage
 from ticketmill.storage.logs import LogTable
@@ -46,15 +46,21 @@ TICKET_CHANGES = "ticket_changes"
 BOOKKEEPING_COLUMNS = (*TIE_BREAKERS, TEXT_HASH, SHARD)
 
 
+def live_silver(warehouse: Warehouse) -> Table:
+    """The table of each ticket's newest version: the silver columns and :data:`BOOKKEEPING_COLUMNS`."""
+    return warehouse.table(LIVE_SILVER, partition_by=SHARD)
+
+
 def maintain_silver(warehouse: Warehouse, bronze: DataFrame, sharding: Sharding = Sharding()) -> Table:
-    """Keep each ticket's newest version from a bronze stream, with :data:`BOOKKEEPING_COLUMNS` added."""
-    silver = warehouse.table(LIVE_SILVER, partition_by=SHARD)
+    """Keep the live silver table current from a bronze stream."""
+    silver = live_silver(warehouse)
 
     def upsert(arrivals: DataFrame, shards: Collection[int]) -> None:
         keep_newest(silver, arrivals, shards, newest_first(ALL_CONTENT))
 
     versions = add_duration_columns(ranked_versions(bronze))
     for_each_sharded_batch(versions, upsert, warehouse.checkpoint(LIVE_SILVER), sharding)
+    silver.create(sharding.assign(versions).schema)
     return silver
 
 
@@ -78,6 +84,7 @@ def maintain_channel_trends(warehouse: Warehouse, lines: DataFrame, sharding: Sh
 
     versions = add_duration_columns(ranked_versions(stamp_lineage(raw_rows(lines))))
     for_each_sharded_batch(versions, refresh, warehouse.checkpoint(LIVE_CHANNEL_TRENDS), sharding)
+    trends.create(channel_trends(versions).schema)
     return trends
 
 
