@@ -68,7 +68,8 @@ def test_files_of_a_batch_that_never_committed_are_not_read(spark, warehouse, la
 
 def test_restoring_never_replaces_a_file_or_leaves_the_folder(landing):
     path = "ingest_date=2026-02-09/a.json.gz"
-    assert [land(landing, path, 2, 1), land(landing, path, 3)] == [1, 0]
+    # A retried task finds its files already there, and must still count them.
+    assert [land(landing, path, 2, 1), land(landing, path, 3)] == [1, 1]
     assert [row.line_text for row in landing.lines().collect()] == ['{"unique_key": 1}', '{"unique_key": 2}']
     with pytest.raises(PythonException, match="leaves the landing folder"):
         land(landing, "../elsewhere.json", 1)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +78,10 @@ def extract_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a backfill midway, restart it, then run the next increment; return what each run landed."""
     service, landing = stored_service(spark, data_dir), Landing.scratch(spark)
-    landed, earlier_files = [], set()
+    landed = []
     for run_no, (clock, stop_at) in enumerate(RESUMED_RUNS, start=1):
-        extract(service, landing, BACKFILL_START, clock, stop_at=stop_at)
-        files = set(landing.files())
-        landed.append(landing.lines(sorted(files - earlier_files)).withColumn("run_no", F.lit(run_no)))
-        earlier_files = files
+        run = partial(extract, service, landing, BACKFILL_START, clock, stop_at=stop_at)
+        landed.append(_lines_landed_by(run, landing, clock.date()).withColumn("run_no", F.lit(run_no)))
     return landed_records(reduce(DataFrame.union, landed), ["unique_key", "created_date"]).select(
         "run_no", "unique_key", ingest_date(), parse_time("created_date").alias("created_at")
     )
@@ -108,9 +106,8 @@ def extract_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the tickets that the landing folder lacks, reading only their days again; return what was added."""
     service, landing = stored_service(spark, data_dir), Landing.scratch(spark)
     restore_files(load_table(spark, data_dir, "landing_lines"), landing)
-    earlier_files = set(landing.files())
-    repair_gaps(service, landing, BACKFILL, expected=service.matching(BACKFILL))
-    added = landed_records(landing.lines(sorted(set(landing.files()) - earlier_files)), ["unique_key", "created_date"])
+    repair = partial(repair_gaps, service, landing, BACKFILL, expected=service.matching(BACKFILL))
+    added = landed_records(_lines_landed_by(repair, landing, REPORT_CLOCK.date()), ["unique_key", "created_date"])
     return added.select("unique_key", parse_time("created_date").alias("created_at"))
 
 
@@ -243,6 +240,12 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.reconcile_gold(warehouse, load_tickets(spark, data_dir))
 
 
+def _lines_landed_by(job: Callable[[], object], landing: Landing, day: date) -> DataFrame:
+    earlier_files = set(landing.files(day))
+    job()
+    return landing.lines([name for name in landing.files(day) if name not in earlier_files])
+
+
 def _gold_contents(spark: SparkSession, data_dir: str) -> list[tuple[gold.GoldTable, DataFrame]]:
     tickets = load_tickets(spark, data_dir)
     return [

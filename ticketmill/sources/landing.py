@@ -47,10 +47,11 @@ class Landing:
         writer = lines.write.mode("append").option("maxRecordsPerFile", lines_per_file)
         writer.text(self.folder.child(f"{_DATED}{day}"), compression="gzip")
 
-    def files(self) -> list[str]:
-        """The paths of the landed files, below the landing folder."""
-        names = ((day, name) for day in self._days() for name in self.folder.entries(day))
-        return [f"{day}/{name}" for day, name in names if not name.startswith(("_", "."))]
+    def files(self, day: date | None = None) -> list[str]:
+        """The paths, below the landing folder, of the files that landed on ``day`` or on any day."""
+        folders = [f"{_DATED}{day}"] if day else self._days()
+        names = ((folder, name) for folder in folders for name in self.folder.entries(folder))
+        return [f"{folder}/{name}" for folder, name in names if not name.startswith(("_", "."))]
 
     def lines(self, files: Sequence[str] | None = None) -> DataFrame:
         """The lines of the given files, or of all that have landed so far."""

@@ -22,7 +22,7 @@ from ticketmill.workers import ship_module
 
 
 def restore_files(lines: DataFrame, landing: Landing, lines_per_file: int = PAGE_SIZE) -> int:
-    """Write rows of ``file_path``, ``line_no`` and ``line_text`` back as files; return how many were added.
+    """Write rows of ``file_path``, ``line_no`` and ``line_text`` back as files; return how many they make up.
 
     Spark's writers choose their own file names, so the executors write these files themselves, each
     streaming its lines in order. A file that is already there is left alone, which makes a repeated
@@ -47,7 +47,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Re
             raise ValueError(f"the archived path {path!r} leaves the landing folder")
         if files.get_file_info(f"{base}/{path}").type == FileType.NotFound:
             _write_file(files, f"{base}/{path}", map(itemgetter(1), pieces))
-            yield pa.record_batch({"file_path": [path]})
+        yield pa.record_batch({"file_path": [path]})
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
