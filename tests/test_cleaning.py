@@ -26,6 +26,12 @@ def test_only_whole_placeholders_become_null(spark):
     assert cleaned(spark, "descriptor", "description", values) == [None] * 6 + ["unknown smell"]
 
 
+def test_the_placeholders_are_a_parameter(spark):
+    rows = tickets(spark, {"city": "Don't \\ know"}, {"city": "N/A"})
+    assert values_of(cleaning.nullify_placeholders(rows, ["city"], ["don't \\ know"]), "city") == [None, "N/A"]
+    assert values_of(cleaning.nullify_placeholders(rows, ["city"], []), "city") == ["Don't \\ know", "N/A"]
+
+
 def test_casing_differs_by_column(spark):
     text = "o'nell-on-SEA éast"
     fields = dict.fromkeys(["agency", "borough", "city", "open_data_channel_type", "complaint_type"], text)

@@ -24,7 +24,8 @@ def tidy(column: str) -> Column:
 def without_placeholder(column: str, placeholders: Collection[str] = PLACEHOLDERS) -> Column:
     """The text, or null if all of it, in any case, only says that the value is missing."""
     listed = ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in placeholders)
-    return F.expr(f"IF(lower({column}) IN ({listed or 'NULL'}), NULL, {column})")
+    short = f"length({column}) <= {max(map(len, placeholders), default=0)}"
+    return F.expr(f"IF({short} AND lower({column}) IN ({listed or 'NULL'}), NULL, {column})")
 
 
 def is_blank(column: str) -> Column:
