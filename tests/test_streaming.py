@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, bronze, failing_once, rows_of, run_sql, tickets
+from tests.support import assert_same_rows, at, bronze, failing_once, rows_of, run_sql, settings, tickets
 from ticketmill.dataset import load_bronze, load_table, load_tickets
 from ticketmill.operators.cleaning import silver_rows
 from ticketmill.sources.restore import restore_files
@@ -96,3 +96,12 @@ def test_versions_that_tie_on_all_lineage_are_settled_as_in_the_batch_job(spark,
     for stream in replay(rows, F.expr("(int(bbl) + int(unique_key)) % 2")):
         silver = versions.maintain_silver(warehouse, stream)
     assert_same_rows(silver.read().drop(*versions.BOOKKEEPING_COLUMNS), silver_rows(rows))
+
+
+def test_the_window_state_stays_in_a_few_stores_whatever_the_session_shuffles_into(spark, warehouse):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        windows = arrivals.count_intake(warehouse, next(replay(tickets(spark, {}), F.lit(0))))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stores = Folder(spark, warehouse.checkpoint(arrivals.INTAKE_WINDOWS)).entries("state/0")
+    assert sum(map(str.isdigit, stores)) == 8
+    assert rows_of(windows.read(), "ticket_count") == [(1,)] * 4

@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import at, day, rows_of, table
+from ticketmill.plans.extract import ExtractOptions, extract
 from ticketmill.plans.weather import (
     FAILED_REQUESTS,
     WEATHER,
@@ -95,6 +96,18 @@ def test_a_broken_page_is_never_taken_for_the_last_one(spark, body):
         read_pages(spark, service, Scan(START, CLOCK, CLOCK), ONE_RETRY)
 
 
+def test_a_cursor_on_the_change_time_asks_for_it_and_fails_loudly_without_it(landing):
+    def changes_on_request(url, _timeout):
+        selected = dict(parse_qsl(urlsplit(url).query)).get("$select") == "*,:updated_at"
+        return 200, json.dumps([{":updated_at": "2026-01-01T19:00:00.500Z"} if selected else {}])
+
+    service = WebTicketService("https://tickets.invalid/", client(changes_on_request))
+    summary = extract(service, landing, START, CLOCK, ExtractOptions(cursor_column=":updated_at"))
+    assert summary.new_cursor == at("2026-01-01T19:00:00.500")
+    with pytest.raises(ServiceError, match="no record has a readable :changed_at"):
+        extract(service, landing, START, CLOCK, ExtractOptions(cursor_column=":changed_at"))
+
+
 def test_many_sites_are_fetched_up_to_the_day_of_the_request_and_failures_reported(spark, warehouse):
     span = {"requested_at": CLOCK, "longitude": 0.0, "start_date": day("2025-12-30"), "end_date": day("2026-01-09")}
     requests = table(spark, "weather_requests", [span | {"request_id": n, "latitude": n} for n in range(4)])

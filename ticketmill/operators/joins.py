@@ -24,6 +24,16 @@ def keys_match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return null_safe_join(rows, keys, keys.columns, how)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a change to ``keys`` may affect, and the others, which can be copied without a shuffle.
+
+    If there are too many keys to broadcast, telling the two apart saves nothing and all rows count as affected.
+    """
+    if not fits_broadcast(keys):
+        return rows, rows.where(F.lit(False))
+    return keys_match(rows, F.broadcast(keys), "left_semi"), keys_match(rows, F.broadcast(keys), "left_anti")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``rows`` to a stored lookup table, however many of the rows share one key.
 

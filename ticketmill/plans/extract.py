@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.times import as_utc, from_micros
 from ticketmill.sources.cursor import Cursor
 from ticketmill.sources.landing import Landing
-from ticketmill.sources.retry import DEFAULT_RETRY, RetryPolicy
+from ticketmill.sources.retry import DEFAULT_RETRY, RetryPolicy, ServiceError
 from ticketmill.sources.tickets import CREATION_FIELD, PAGE_SIZE, Scan, TicketService, read_pages
 
 log = logging.getLogger(__name__)
@@ -69,6 +69,8 @@ def extract(
     for step_after, step_until in _steps(after, until, options.days_per_commit):
         scan = Scan(step_after, step_until, clock, options.cursor_column, options.page_size)
         landed = _land(service, landing, scan, options.retry)
+        if landed["records"] and landed["newest"] is None:
+            raise ServiceError(f"no record has a readable {options.cursor_column}, so the cursor cannot move")
         if landed["records"]:
             cursor.advance(from_micros(landed["newest"]))
         records, pages = records + landed["records"], pages + landed["pages"]

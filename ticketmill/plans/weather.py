@@ -33,7 +33,7 @@ def refresh_weather(
 
     The archive revises its readings and the window is small, so all of it is replaced each time.
     """
-    obtained = site_days(*archive.exchanges(warehouse.spark, site, start, clock))
+    obtained = archive.days(warehouse.spark, site, start, clock)
     days, seen = materialize_measured(obtained, "days", newest=F.expr("max_by(request_id, (requested_at, request_id))"))
     if (newest := seen["newest"]) is None:
         raise WeatherUnavailableError(f"no usable weather reply for {site} from {start} on")

@@ -86,6 +86,9 @@ class WebTicketService:
             "$limit": F.lit(scan.page_size),
             "$offset": F.col("page_no").cast("bigint") * scan.page_size,
         }
+        if scan.column not in SERVICE_FIELDS:
+            # Bookkeeping columns, such as the change time, are sent only on request.
+            parameters["$select"] = F.lit(f"*,{scan.column}")
 
         def send(requests: DataFrame) -> DataFrame:
             replies = self.client.fetch(requests, url_with_query(self.url, parameters))

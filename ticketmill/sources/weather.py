@@ -39,8 +39,8 @@ WEATHER_TIMEOUT = 30
 class WeatherArchive(Protocol):
     """Anything that supplies a site's weather."""
 
-    def exchanges(self, spark: SparkSession, site: Site, start: date, clock: datetime) -> tuple[DataFrame, DataFrame]:
-        """Requests for the site's days from ``start`` on, and the replies to them."""
+    def days(self, spark: SparkSession, site: Site, start: date, clock: datetime) -> DataFrame:
+        """The :func:`site_days` of one or more requests for the site's days from ``start`` on."""
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,10 @@ class RecordedWeatherArchive:
     requests: DataFrame
     replies: DataFrame
 
-    def exchanges(self, spark: SparkSession, site: Site, start: date, clock: datetime) -> tuple[DataFrame, DataFrame]:
-        """The recorded requests for exactly this site and start, whenever they were made."""
+    def days(self, spark: SparkSession, site: Site, start: date, clock: datetime) -> DataFrame:
+        """The days of the recorded requests for exactly this site and start, whenever they were made."""
         same_site = (F.col("latitude") == site.latitude) & (F.col("longitude") == site.longitude)
-        return self.requests.where(same_site & (F.col("start_date") == start)), self.replies
+        return site_days(self.requests.where(same_site & (F.col("start_date") == start)), self.replies)
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,8 @@ class WebWeatherArchive:
         replies = send_with_retries(requests, lambda pending: self.client.fetch(pending, url), self.retry)
         return replies.select("request_id", "attempt", "http_status", "body")
 
-    def exchanges(self, spark: SparkSession, site: Site, start: date, clock: datetime) -> tuple[DataFrame, DataFrame]:
-        """One new request for the days from ``start`` to the clock's."""
+    def days(self, spark: SparkSession, site: Site, start: date, clock: datetime) -> DataFrame:
+        """The days of one new request, which reaches from ``start`` to the clock's day."""
         request = spark.range(1, numPartitions=1).select(
             F.col("id").alias("request_id"),
             instant(clock).alias("requested_at"),
@@ -87,7 +87,7 @@ class WebWeatherArchive:
             F.lit(start).alias("start_date"),
             F.lit(clock.date()).alias("end_date"),
         )
-        return request, self.answer(request)
+        return site_days(request, self.answer(request), self.retry.attempts)
 
 
 def payload_rows(replies: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.operators.joins import split_by_keys
 from ticketmill.operators.ordering import first_per_key
 from ticketmill.schema import TICKET_KEY
 from ticketmill.storage.tables import Table
@@ -39,5 +40,7 @@ def keep_newest(table: Table, arrivals: DataFrame, shards: Collection[int], orde
 
     A late older version loses and a replayed one changes nothing, so neither order nor batching matters.
     """
-    contenders = arrivals.unionByName(table.read_partitions(shards)) if table.exists() else arrivals
-    table.overwrite_partitions(shards, first_per_key(contenders, [TICKET_KEY], order))
+    stored = table.read_partitions(shards) if table.exists() else arrivals.where(F.lit(False))
+    challenged, others = split_by_keys(stored, arrivals.select(TICKET_KEY))
+    winners = first_per_key(arrivals.unionByName(challenged), [TICKET_KEY], order)
+    table.overwrite_partitions(shards, winners.unionByName(others))

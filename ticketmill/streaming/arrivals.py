@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from ticketmill.functions.lifecycle import is_open
 from ticketmill.functions.times import instant
 from ticketmill.operators.bursts import merge_spans, single_spans
+from ticketmill.operators.joins import split_by_keys
 from ticketmill.operators.metrics import category_tickets
 from ticketmill.schema import HEATING, TICKET_KEY
 from ticketmill.storage.logs import LogTable
 from ticketmill.storage.partitions import partitions_of
 from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
-from ticketmill.streaming.runner import append_stream, for_each_batch
+from ticketmill.streaming.runner import append_stream, for_each_batch, upsert_totals
 
 INTAKE_WINDOWS = "intake_windows"
 ADDRESS_SESSIONS = "address_sessions"
@@ -33,8 +34,7 @@ _MATTER = ("incident_address", "complaint_type")
 def count_intake(warehouse: Warehouse, tickets: DataFrame, length: str = "24 hours", every: str = "6 hours") -> Table:
     """Keep each borough's number of tickets and of heating tickets in sliding windows of creation time.
 
-    The state has one row per window and borough, so it grows with the calendar and not with the
-    tickets. Each batch emits the new totals of the windows that it changed, which can be upserted twice.
+    The state has one row per window and borough, so it grows with the calendar and not with the tickets.
     """
     table = warehouse.table(INTAKE_WINDOWS)
     totals = (
@@ -48,11 +48,7 @@ def count_intake(warehouse: Warehouse, tickets: DataFrame, length: str = "24 hou
             "heating_count",
         )
     )
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed, ["window_start", "borough"])
-
-    for_each_batch(totals, upsert, warehouse.checkpoint(INTAKE_WINDOWS), output_mode="update")
+    upsert_totals(totals, table, ["window_start", "borough"], warehouse.checkpoint(INTAKE_WINDOWS))
     return table
 
 
@@ -67,12 +63,13 @@ def track_sessions(warehouse: Warehouse, tickets: DataFrame, gap: timedelta = ti
     def merge(spans: DataFrame, batch_id: int) -> None:
         if table.last_batch() == batch_id:
             return
-        months = set()
+        months, stored = set(), spans.where(F.lit(False))
         if table.exists():
             months = _months_in_reach(table.read(), spans, gap)
-            spans = spans.unionByName(table.read_partitions(months).drop(END_MONTH))
-        sessions = merge_spans(spans, _MATTER, gap).withColumn(END_MONTH, _month(F.col("last_at")))
-        table.overwrite_partitions(months, sessions, batch_id)
+            stored = table.read_partitions(months).drop(END_MONTH)
+        affected, others = split_by_keys(stored, spans.select(*_MATTER))
+        sessions = merge_spans(spans.unionByName(affected), _MATTER, gap).unionByName(others)
+        table.overwrite_partitions(months, sessions.withColumn(END_MONTH, _month(F.col("last_at"))), batch_id)
 
     for_each_batch(single_spans(tickets, _MATTER), merge, warehouse.checkpoint(ADDRESS_SESSIONS))
     return table

@@ -6,26 +6,44 @@ next call carry on from there, whether the last one finished or died.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from ticketmill.operators.sizing import on_all_cores
 from ticketmill.storage.files import Folder
 from ticketmill.storage.logs import LogTable
 from ticketmill.storage.scratch import scratch_folder
+from ticketmill.storage.tables import Table
+
+_STATE_STORES = 8
 
 
 def append_stream(rows: DataFrame, table: LogTable, checkpoint: str) -> None:
     """Append a stream to a table. The file sink's commit log makes each row appear exactly once."""
     table.create()
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.toTable(table.name, format="parquet").awaitTermination()
+    _until_caught_up(rows, checkpoint).toTable(table.name, format="parquet").awaitTermination()
+
 
+def upsert_totals(totals: DataFrame, table: Table, keys: Sequence[str], checkpoint: str) -> None:
+    """Keep a table current from a streaming aggregate with few groups.
+
+    Each batch emits the new totals of the groups that it changed, so upserting it twice is harmless.
+    """
+    writer = _until_caught_up(totals, checkpoint).outputMode("update")
+    # A stream opens one state store per shuffle partition of the session that it starts in.
+    conf, setting = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(setting)
+    conf.set(setting, min(int(usual), _STATE_STORES))
+    try:
+        query = writer.foreachBatch(lambda changed, _batch_id: table.upsert(changed, keys, keys_checked=True)).start()
+    finally:
+        conf.set(setting, usual)
+    query.awaitTermination()
 
-def for_each_batch(
-    rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
-) -> None:
+
+def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Call ``apply`` with each micro-batch and its id. After a stop, it may get the last batch again."""
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
@@ -35,8 +53,7 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.outputMode(output_mode).foreachBatch(apply_cached).start().awaitTermination()
+    _until_caught_up(rows, checkpoint).foreachBatch(apply_cached).start().awaitTermination()
 
 
 def replay(table: DataFrame, delivery: Column) -> Iterator[DataFrame]:
@@ -59,3 +76,7 @@ def replay(table: DataFrame, delivery: Column) -> Iterator[DataFrame]:
     for number in numbers or [0]:
         folder.move(f"waiting/delivery={number}", f"arrived/{number}")
         yield stream
+
+
+def _until_caught_up(rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
