@@ -41,7 +41,7 @@ def nearest_site(
     ``preference``, and a point without any site gets nulls. The grid is refined while some shortlist
     has more than ``short_enough`` sites; this only trades time, the result is the same.
     """
-    points = materialize(points, "points")
+    points, sites = materialize(points, "points"), materialize(sites, "sites")
     shortlists, parent_grid = sites.withColumn("_cell", _cell("site_position", _GRIDS[0])), _GRIDS[0]
     for grid in _GRIDS:
         shortlists, longest = _refine(points, shortlists, keys, parent_grid, grid)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from ticketmill.functions.text import cast_matching, parse_decimal
 from ticketmill.operators.cleaning import collapse_whitespace, current_tickets, nullify_placeholders
 from ticketmill.operators.components import connected_components
 from ticketmill.operators.joins import lookup
-from ticketmill.operators.metrics import category_tickets
+from ticketmill.operators.metrics import borough_metrics, category_tickets
 from ticketmill.operators.nearest import nearest_site
 from ticketmill.operators.quantiles import histogram, merge_histograms, quantiles
+from ticketmill.reports.heating import MEAN
 from ticketmill.schema import TICKET_KEY
+from ticketmill.sources.weather import CITY_SITE, Site
 from ticketmill.storage.scratch import materialize, materialize_measured
 
 CELL = ("cell_y", "cell_x")
@@ -42,13 +46,13 @@ def located_tickets(bronze: DataFrame) -> DataFrame:
 
 def recover_locations(bronze: DataFrame) -> DataFrame:
     """Each ticket's position, and its community board split into number and borough."""
-    pieces = F.split(F.trim("community_board"), " ", 2)
-    locations = located_tickets(bronze).select(
-        TICKET_KEY, "position.*", "origin", pieces[0].alias("board_no"), F.get(pieces, 1).alias("board_borough")
-    )
-    cleaned = nullify_placeholders(collapse_whitespace(locations, ["board_borough"]), ["board_borough"])
-    board_no = F.nullifzero(cast_matching("board_no", r"\d\d?", "int"))
-    return cleaned.withColumns({"board_no": board_no, "board_borough": F.initcap("board_borough")})
+    return _with_board(located_tickets(bronze)).select(TICKET_KEY, "position.*", "origin", "board_no", "board_borough")
+
+
+def board_metrics(bronze: DataFrame, as_of: datetime) -> DataFrame:
+    """Resolution time and backlog per community board, which shows differences that a borough's median hides."""
+    tickets = _with_board(current_tickets(bronze, keep=["community_board"]))
+    return borough_metrics(tickets, as_of, keys=["board_borough", "board_no"])
 
 
 def grid_cell_metrics(bronze: DataFrame, cells_per_degree: int = 200) -> DataFrame:
@@ -95,21 +99,45 @@ def hotspot_regions(bronze: DataFrame, cells_per_degree: int = 500) -> DataFrame
 
 
 def nearest_site_temperatures(bronze: DataFrame, site_days: DataFrame) -> DataFrame:
-    """For each located heating ticket, the mean temperature of its day at the nearest site with a reading.
+    """For each located heating ticket, the mean temperature of its day at the nearest site with a reading."""
+    tickets = category_tickets(located_tickets(bronze)).select(TICKET_KEY, "date", "position").dropna(subset="position")
+    nearest = _with_nearest_reading(tickets, TICKET_KEY, site_days)
+    return nearest.select(TICKET_KEY, "date", "request_id", "distance_km", MEAN)
+
 
-    A site's day is often requested many times. Only its newest reading can win, so the others are
-    dropped before any distance is measured.
+def fill_weather_gaps(
+    weather: DataFrame, site_days: DataFrame, first_day: date, last_day: date, site: Site = CITY_SITE
+) -> DataFrame:
+    """A site's mean temperature on every day of a window, so that no day's tickets drop out of a comparison.
+
+    A day without a stored mean takes the nearest reading, whose ``request_id`` and ``distance_km`` it shows.
     """
-    mean = "temperature_2m_mean"
+    every_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("date")
+    calendar = weather.sparkSession.range(1, numPartitions=1).select(every_day)
+    days = calendar.join(weather.select("date", MEAN), "date", "left")
+    here = position(F.lit(site.latitude), F.lit(site.longitude)).alias("position")
+    filled = _with_nearest_reading(days.where(F.isnull(MEAN)).select("date", here), "date", site_days)
+    borrowed = filled.select("date", MEAN, "request_id", "distance_km")
+    return days.dropna(subset=MEAN).unionByName(borrowed, allowMissingColumns=True)
+
+
+def _with_board(tickets: DataFrame) -> DataFrame:
+    pieces = F.split(F.trim("community_board"), " ", 2)
+    split = tickets.withColumns({"board_no": pieces[0], "board_borough": F.get(pieces, 1)})
+    cleaned = nullify_placeholders(collapse_whitespace(split, ["board_borough"]), ["board_borough"])
+    board_no = F.nullifzero(cast_matching("board_no", r"\d\d?", "int"))
+    return cleaned.withColumns({"board_no": board_no, "board_borough": F.initcap("board_borough")})
+
+
+def _with_nearest_reading(points: DataFrame, point_id: str, site_days: DataFrame) -> DataFrame:
+    """A site's day is often requested many times. Only its newest reading can win, so the others go first."""
     readings = (
-        site_days.dropna(subset=mean)
+        site_days.dropna(subset=MEAN)
         .groupBy("date", position(F.col("latitude"), F.col("longitude")).alias("site_position"))
-        .agg(F.max(F.struct("requested_at", "request_id", mean)).alias("newest"))
+        .agg(F.max(F.struct("requested_at", "request_id", MEAN)).alias("newest"))
         .select("date", "site_position", "newest.*")
     )
-    tickets = category_tickets(located_tickets(bronze)).select(TICKET_KEY, "date", "position").dropna(subset="position")
-    nearest = nearest_site(tickets, readings, ["date"], TICKET_KEY, [F.col("requested_at"), F.col("request_id")])
-    return nearest.select(TICKET_KEY, "date", "request_id", "distance_km", mean)
+    return nearest_site(points, readings, ["date"], point_id, [F.col("requested_at"), F.col("request_id")])
 
 
 def _in_cells(bronze: DataFrame, cells_per_degree: int) -> DataFrame:

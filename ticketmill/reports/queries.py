@@ -16,6 +16,7 @@ from ticketmill.sources.weather import site_days
 from ticketmill.storage.warehouse import Warehouse
 
 MIDYEAR_PUBLICATION = datetime(2026, 6, 1)
+COMPLETED_DAYS = (BACKFILL_START.date(), REPORT_CLOCK.date() - timedelta(days=1))
 
 
 def slowest_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,7 @@ def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's inflow, outflow and backlog on every completed day since the backfill start."""
-    yesterday = REPORT_CLOCK.date() - timedelta(days=1)
-    return workload.daily_backlog(load_tickets(spark, data_dir), BACKFILL_START.date(), yesterday)
+    return workload.daily_backlog(load_tickets(spark, data_dir), *COMPLETED_DAYS)
 
 
 def backlog_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +145,11 @@ def location_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.recover_locations(load_bronze(spark, data_dir))
 
 
+def community_board_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution times and the open backlog per community board, to compare the districts within a borough."""
+    return geography.board_metrics(load_bronze(spark, data_dir), REPORT_CLOCK)
+
+
 def grid_cell_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, backlog, median hours and the leading complaint type on a grid of about 500 m."""
     return geography.grid_cell_metrics(load_bronze(spark, data_dir))
@@ -157,8 +162,12 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_site_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each heating ticket's temperature, from the nearest weather site with a reading for its day."""
-    days = site_days(load_table(spark, data_dir, "weather_requests"), load_table(spark, data_dir, "weather_replies"))
-    return geography.nearest_site_temperatures(load_bronze(spark, data_dir), days)
+    return geography.nearest_site_temperatures(load_bronze(spark, data_dir), _site_days(spark, data_dir))
+
+
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city's mean temperature on every completed day, missing ones taken from the nearest site's reading."""
+    return geography.fill_weather_gaps(load_weather(spark, data_dir), _site_days(spark, data_dir), *COMPLETED_DAYS)
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +212,7 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that flood the raw feed, found in a fixed amount of memory."""
     return sketches.frequent_values(clean_versions(load_bronze(spark, data_dir)), "incident_address")
+
+
+def _site_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_days(load_table(spark, data_dir, "weather_requests"), load_table(spark, data_dir, "weather_replies"))
