@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, run_sql
+from tests.support import AS_IF_LARGE, rows_of, run_sql, settings
 from ticketmill.quality.queries import stratified_audit_sample
 from ticketmill.reports import queries
 from ticketmill.reports.sketches import frequent_values
@@ -57,11 +57,18 @@ def test_frequent_addresses_are_all_found_and_no_rare_one(spark, data_dir):
 def test_frequent_values_stand_out_among_far_more_values_than_the_sketch_holds(spark):
     value = "CASE WHEN id < 1001 THEN 'frequent' WHEN id < 1500 THEN 'rare' ELSE string(id) END"
     rows = spark.range(500_000).select(F.expr(value).alias("value")).repartition(4)
-    ((found, estimate, total),) = rows_of(frequent_values(rows, "value"))
+    with settings(spark, AS_IF_LARGE):
+        ((found, estimate, total),) = rows_of(frequent_values(rows, "value"))
     assert (found, total) == ("frequent", 500_000)
     assert abs(estimate - 1001) <= 250
 
 
+def test_no_rows_give_no_estimates(spark, empty_data):
+    estimates = (queries.approx_frequent_addresses, queries.approx_distinct_addresses)
+    for query in (*estimates, queries.approx_resolution_percentiles):
+        assert rows_of(query(spark, empty_data)) == []
+
+
 def test_the_audit_sample_has_one_percent_of_every_agency(spark, data_dir):
     sql = "SELECT complaint_id, agency, complaint_type, created_at, closed_at FROM stored_tickets"
     stored = set(rows_of(run_sql(data_dir, sql)))

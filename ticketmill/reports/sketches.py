@@ -18,6 +18,8 @@ from ticketmill.functions.times import month_start
 _KLL_SIZE = 2000
 # 2**14 HyperLogLog registers take 16 kB and have a standard error of 0.8 %.
 _HLL_BITS = 14
+# So many tasks share the merging of all the input tasks' sketches, and one then merges their results.
+_MERGERS = 512
 
 
 def resolution_summaries(tickets: DataFrame) -> DataFrame:
@@ -64,9 +66,16 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.002) -> DataF
     ``share``. Cutting the estimates at three quarters of it therefore meets both limits for certain.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    summary = rows.dropna(subset=column).agg(
-        F.count("*").alias("total_rows"),
-        F.call_function("approx_top_k", F.col(column), F.lit(reported), F.lit(tracked)).alias("top"),
+    merged_in_part = (
+        rows.dropna(subset=column)
+        .withColumn("_merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("_merger")
+        .agg(F.count("*").alias("row_count"), F.expr(f"approx_top_k_accumulate({column}, {tracked}) AS sketch"))
+    )
+    # Spark cannot combine no sketches at all, which an aggregate without a key would ask of an empty partition.
+    summary = merged_in_part.groupBy(F.lit(True)).agg(
+        F.sum("row_count").alias("total_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"),
     )
     estimates = summary.select(F.inline("top").alias(column, "row_estimate"), "total_rows")
     return estimates.where(F.col("row_estimate") >= F.col("total_rows") * share * 0.75)
