@@ -1,52 +1,49 @@
 """Connected components by randomized contraction.
 
 In each pass every node adopts the label of the neighbour (or itself) with the least hash, and the
-edges are rewritten between the labels. That removes a constant share of the nodes whatever the shape
-of the graph, so even a long chain takes a logarithmic number of passes, each on a smaller table
-(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). Once the remaining
-edges are counted and found few, one task finishes them.
+edges are rewritten between the labels, until no edge is left. That removes a constant share of the nodes
+whatever the shape of the graph, so even a long chain takes a logarithmic number of passes, each on a
+smaller table (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.operators.joins import lookup
 from ticketmill.storage.scratch import materialize, materialize_measured
-from ticketmill.workers import ship_module
 
-# At most 16 MB of edges are handed to a single task.
-SINGLE_TASK_EDGES = 1_000_000
+# The first passes prefer the least node instead. Callers mostly tie nodes to the least one nearby, and
+# such stars then collapse at once.
+_ORDERED_PASSES = 2
 
 
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label a graph whose ``edges`` have the bigint columns ``node`` and ``other``.
 
     Returns ``node`` and ``component``, the least node connected to it, for every node that has an
     edge to another node.
     """
+    labels = component_labels(edges)
+    least = materialize(labels.groupBy("label").agg(F.min("node").alias("component")), "components")
+    return materialize(lookup(labels, least, ["label"], spread_by="node").select("node", "component"), "components")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Like :func:`connected_components`, but with ``label``, which may be any one node of the component."""
     passes = []
     edges, edge_count = _stored_edges(edges)
-    while edge_count > single_task_edges:
-        labels = materialize(_least_neighbours(edges, seed=len(passes)), "labels")
+    while edge_count:
+        labels = materialize(_least_neighbours(edges, turn=len(passes)), "labels")
         passes.append(labels)
-        one_end = materialize(_relabel(edges, "node", labels, spread_by="other").distinct(), "edges")
+        one_end = _relabel(edges, "node", labels, spread_by="other")
         edges, edge_count = _stored_edges(_relabel(one_end, "other", labels, spread_by="node"))
 
-    ship_module(__name__)
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_small_graph, "node bigint, label bigint"), "labels")
-    if not passes:
-        return labels.withColumnRenamed("label", "component")
-
+    labels = passes.pop() if passes else edges.toDF("node", "label")
     for finer in reversed(passes):
         labels = materialize(_relabel(finer, "label", labels, spread_by="node"), "labels")
-    least = materialize(labels.groupBy("label").agg(F.min("node").alias("component")), "components")
-    return materialize(lookup(labels, least, ["label"], spread_by="node").select("node", "component"), "components")
+    return labels
 
 
 def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -58,32 +55,18 @@ def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["row_count"]
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("label"))
+def _least_neighbours(edges: DataFrame, turn: int) -> DataFrame:
+    def priority(end: str) -> Column:
+        rank = F.col(end) if turn < _ORDERED_PASSES else F.xxhash64(F.lit(turn), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("label"))
 
     offers = edges.select(
         F.explode(F.array("node", "other")).alias("node"), F.least(priority("node"), priority("other")).alias("offer")
     )
-    return offers.groupBy("node").agg(F.min_by("offer.label", "offer.hash").alias("label"))
+    return offers.groupBy("node").agg(F.min_by("offer.label", "offer.rank").alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     found = lookup(rows, labels.toDF(column, "_new"), [column], spread_by)
     return found.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label every node with its component's least node, by hooking roots and flattening the trees."""
-    ends = [np.stack([batch["node"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
-    left, right = indices.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "label": nodes[root]})
