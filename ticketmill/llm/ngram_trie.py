@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 from pyarrow import fs
@@ -53,7 +54,7 @@ class NgramTrie:
     @classmethod
     def open(cls, path: str) -> NgramTrie:
         """Map the file if its folder is mounted. A remote store cannot be mapped, so there the file is read."""
-        files, name = fs.FileSystem.from_uri(path)
+        files, name = _locate(path)
         files = fs.LocalFileSystem(use_mmap=True) if isinstance(files, fs.LocalFileSystem) else files
         with files.open_input_file(name) as file:
             return cls(np.frombuffer(file.read_buffer(), np.uint64))
@@ -130,8 +131,13 @@ def encode_trie(levels: Sequence[Level], unknown: float) -> np.ndarray:
 
 def write_trie(path: str, encoded: np.ndarray) -> None:
     """The file appears whole or not at all, and a task that runs twice writes the same bytes."""
-    files, name = fs.FileSystem.from_uri(path)
+    files, name = _locate(path)
     draft = f"{name}.draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None) as file:
         file.write(encoded.data)
     files.move(draft, name)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path in Hadoop's spelling."""
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
