@@ -68,8 +68,8 @@ def annotate(
     """
     numbered = {f"_{place}": name for place, name in enumerate(docs.columns)}
     keyed = docs.select("*", F.col("text").cast("string"), *keys.values()).toDF(*numbered, "text", *keys)
-    own = [F.col(number).alias(name) for number, name in numbered.items() if name.lower() not in outputs]
-    return keyed.join(findings, list(keys), how).select(*own, *named(outputs))
+    own = {number: name for number, name in numbered.items() if name.lower() not in outputs}
+    return keyed.join(findings, list(keys), how).select(*own, *named(outputs)).toDF(*own.values(), *outputs)
 
 
 def with_offsets(rows: DataFrame, group: str, order: list[str], weight: Column) -> DataFrame:
