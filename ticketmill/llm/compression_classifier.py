@@ -1,8 +1,8 @@
 """A quality classifier from two zstandard dictionaries, one built from good text and one from bad.
 
 A text compresses better with the dictionary of the class that it resembles. Its *margin* is the difference
-of the two compressed sizes divided by their sum, and a logistic curve turns that into a probability. Texts
-are compressed in small pieces, because a long text soon serves as its own dictionary.
+of the two compressed sizes per byte of text, and a rising curve turns that into a probability. Texts are
+compressed in small pieces, because a long text soon serves as its own dictionary.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.arrays import let, positions
+from ticketmill.llm.arrays import positions
 from ticketmill.llm.corpus import store, whole_text
 
 _PIECE_BYTES = 1024
 _LEVEL = 3
 _FOLDS = 4
-_NEWTON_STEPS = 50
+# A few bytes say little, so every text is taken to have this many more with the usual margin.
+_PRIOR_BYTES = 64
+# The share of a score that follows the margin itself, which ranks the texts on a flat stretch of the curve.
+_RANKING_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -40,25 +43,55 @@ class Dictionaries:
         size = min(size, sum(map(len, good)) or size, sum(map(len, bad)) or size)
         return cls(_dictionary(good, size), _dictionary(bad, size))
 
-    def margins(self, texts: Iterable[bytes]) -> np.ndarray:
-        """For each text a number between -1 and 1, positive if the good dictionary does better, and 0 if it is empty."""
+    def savings(self, texts: Iterable[bytes]) -> np.ndarray:
+        """A row per text: the bytes that the good dictionary saves over the bad one, and the text's length."""
         good, bad = _compressor(self.good), _compressor(self.bad)
 
-        def margin(text: bytes) -> float:
-            pieces = _pieces(text)
-            with_good, with_bad = (sum(map(len, map(each.compress, pieces))) for each in (good, bad))
-            return (with_bad - with_good) / max(with_bad + with_good, 1)
+        def saving(text: bytes) -> tuple[int, int]:
+            return sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text)), len(text)
 
-        return np.fromiter(map(margin, texts), float)
+        return np.fromiter(map(saving, texts), (float, 2))
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """A rising, piecewise linear curve from margins to probabilities."""
+
+    margins: tuple[float, ...]
+    probabilities: tuple[float, ...]
+
+    @classmethod
+    def fit(cls, margins: np.ndarray, is_good: np.ndarray) -> Calibration:
+        """Isotonic regression by pooling adjacent violators, with targets softened so that it is never certain.
+
+        A logistic curve fits badly, because each kind of bad text has a margin of its own.
+        """
+        if not len(margins):
+            return cls((0.0,), (0.5,))
+        targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
+        distinct, places, counts = np.unique(margins, return_inverse=True, return_counts=True)
+        pools = []
+        for high, count, mean in zip(distinct, counts, np.bincount(places, targets) / counts):
+            low = high
+            while pools and pools[-1][-1] >= mean:
+                low, _, earlier_count, earlier_mean = pools.pop()
+                count, mean = count + earlier_count, mean + (earlier_mean - mean) * earlier_count / (count + earlier_count)
+            pools.append((low, high, count, mean))
+        return cls(*zip(*((margin, mean) for low, high, _, mean in pools for margin in (low, high))))
+
+    def __call__(self, margins: np.ndarray) -> np.ndarray:
+        """The probability of being good at each margin."""
+        fitted = np.interp(margins, self.margins, self.probabilities)
+        return fitted + _RANKING_SHARE * ((1 + np.tanh(margins)) / 2 - fitted)
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries and the logistic curve that calibrates their margin."""
+    """Two dictionaries, the margin of a usual text, and the curve that calibrates margins."""
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    usual_margin: float
+    calibration: Calibration
 
     @classmethod
     def fit(
@@ -75,54 +108,38 @@ class CompressionClassifier:
         ``pieces_per_text`` KiB spread evenly over the text. The curve is fitted to cross-validated margins,
         since a text compresses unduly well with a dictionary that it helped to build.
 
-        Null ids, other labels and ids with both labels are left out, and of an id's several texts the least
-        is used. With no examples every score is 0.5; with one class, every text is put in that class.
+        Null ids, other labels and ids with both labels are left out, and of an id's several texts one is used.
+        With no examples every score is 0.5; with one class, every text is put in that class.
         """
         sample = _sample(docs, labels, sample_size, pieces_per_text).toArrow().sort_by("rank")
         texts = np.array(sample["excerpt"].to_pylist(), object)
         is_good = np.array(sample["is_good"].to_pylist(), bool)
 
         folds = np.array([zlib.crc32(text) % _FOLDS for text in texts], int)
-        margins = np.zeros(len(texts))
+        savings = np.zeros((len(texts), 2))
         for held_out in (folds == fold for fold in range(_FOLDS)):
             others = Dictionaries.train(texts[~held_out], is_good[~held_out], dictionary_bytes)
-            margins[held_out] = others.margins(texts[held_out])
-        return cls(Dictionaries.train(texts, is_good, dictionary_bytes), *calibrate(margins, is_good))
+            savings[held_out] = others.savings(texts[held_out])
+        saved, length = savings.sum(axis=0)
+        usual = saved / max(length, 1)
+        calibration = Calibration.fit(_margins(savings, usual), is_good)
+        return cls(Dictionaries.train(texts, is_good, dictionary_bytes), usual, calibration)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with ``score``, the probability that its whole text is good. Nothing is shuffled.
 
-        Only the text counts, so repeated rows score alike. A null or empty text has the margin 0. An input
-        column named ``score`` is replaced, and an empty table gives no rows.
+        Only the text counts, so repeated rows score alike. A null or empty text has the usual margin. An
+        input column named ``score`` is replaced, and an empty table gives no rows.
         """
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                margins = self.dictionaries.margins(text.as_py() for text in texts)
-                yield pa.array(_logistic(self.slope * margins + self.intercept))
+                savings = self.dictionaries.savings(text.as_py() for text in texts)
+                yield pa.array(self.calibration(_margins(savings, self.usual_margin)))
 
-        return docs.withColumn("score", probability(whole_text().cast("binary")))
-
-
-def calibrate(margins: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt scaling, whose softened targets keep both finite when the classes do not overlap."""
-    good, bad = int(is_good.sum()), int((~is_good).sum())
-    weights = np.array([0.0, np.log((good + 1) / (bad + 1))])
-    if not good or not bad:
-        return 0.0, float(weights[1])
-    targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs = np.column_stack([margins, np.ones(len(margins))])
-
-    def loss(trial: np.ndarray) -> float:
-        return float(np.sum(np.logaddexp(0, inputs @ trial) - targets * (inputs @ trial)))
-
-    for _ in range(_NEWTON_STEPS):
-        predicted = _logistic(inputs @ weights)
-        curvature = inputs.T @ (inputs * (predicted * (1 - predicted))[:, None]) + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - predicted))
-        weights = min((weights + step * share for share in (1, 1 / 2, 1 / 8, 1 / 64, 0)), key=loss)
-    return float(weights[0]), float(weights[1])
+        # Unmarked, a filter on the score would be pushed below this column and compress every text twice.
+        return docs.withColumn("score", probability.asNondeterministic()(whole_text().cast("binary")))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, sample_size: int, pieces_per_text: int) -> DataFrame:
@@ -133,13 +150,18 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_size: int, pieces_per_tex
     ranked = present.select("doc_id", F.xxhash64("doc_id").alias("rank"), (F.col("mean") == 1).alias("is_good"))
     chosen = store(ranked.orderBy("rank").limit(sample_size), "sampled_labels")
 
-    def excerpt(text: Column) -> Column:
-        stride = F.greatest(F.lit(_PIECE_BYTES), (F.length(text) / pieces_per_text).cast("int"))
-        pieces = F.transform(positions(F.lit(pieces_per_text)), lambda at: F.substring(text, at * stride + 1, _PIECE_BYTES))
-        return F.aggregate(pieces, F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    def with_piece(excerpt: Column, number: Column) -> Column:
+        stride = F.greatest(F.lit(_PIECE_BYTES), (F.length("text") / pieces_per_text).cast("int"))
+        return F.concat(excerpt, F.substring("text", number * stride + 1, _PIECE_BYTES))
 
+    excerpt = F.aggregate(positions(F.lit(pieces_per_text)), F.lit(b""), with_piece)
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("rank", "is_good").agg(F.min(let(F.col("text"), excerpt)).alias("excerpt"))
+    return texts.groupBy("rank", "is_good").agg(F.min(excerpt).alias("excerpt"))
+
+
+def _margins(savings: np.ndarray, usual: float) -> np.ndarray:
+    saved, length = savings.T
+    return (saved + usual * _PRIOR_BYTES) / (length + _PRIOR_BYTES)
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -158,7 +180,3 @@ def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     loaded = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(_LEVEL, loaded, write_content_size=False, write_dict_id=False)
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
