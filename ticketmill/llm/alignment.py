@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 Match = tuple[int, int]
@@ -62,26 +64,43 @@ def best_chains(matches: Sequence[Match], gain: int) -> Iterator[list[Match]]:
 
 
 def align_chain(
-    text: Sequence[int], source: Sequence[int], chain: Sequence[Match], edit_cost: float, max_drop: float
+    text: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Match],
+    edit_cost: float,
+    max_drop: float,
+    head_start: float = math.inf,
 ) -> Iterator[Alignment]:
-    """Align the texts outwards from the chain's first match, and anew from each match that this does not reach."""
+    """Align the texts outwards from the chain's first match, and anew from each match that this does not reach.
+
+    If both are stretches of one document, ``head_start`` says how many words earlier the source begins. A word
+    is then aligned only with earlier ones, and not with itself.
+    """
     end = 0
-    for position, source_position in chain:
-        if position >= end:
-            back, source_back, edits = _extend(text, source, position - 1, source_position - 1, -1, edit_cost, max_drop)
-            ahead, source_ahead, more = _extend(text, source, position, source_position, 1, edit_cost, max_drop)
-            end, source_end = position + ahead, source_position + source_ahead
-            yield Alignment(position - back, end, source_position - source_back, source_end, edits + more)
+    for at, source_at in chain:
+        if at >= end:
+            extend = partial(_extend, text, source, edit_cost, max_drop, head_start + at - source_at)
+            back, source_back, edits = extend(at - 1, source_at - 1, -1)
+            ahead, source_ahead, more_edits = extend(at, source_at, 1)
+            end = at + ahead
+            yield Alignment(at - back, end, source_at - source_back, source_at + source_ahead, edits + more_edits)
 
 
 def _extend(
-    text: Sequence[int], source: Sequence[int], at: int, source_at: int, step: int, edit_cost: float, max_drop: float
+    text: Sequence[int],
+    source: Sequence[int],
+    edit_cost: float,
+    max_drop: float,
+    lag: float,
+    at: int,
+    source_at: int,
+    step: int,
 ) -> tuple[int, int, int]:
     """The words of each text, and the edits, in the best alignment that sets out from a pair of places.
 
     An alignment scores the mean of its two lengths less ``edit_cost`` per edit. For each number of edits, the
     farthest point on every diagonal is kept, until it falls ``max_drop`` below the best score so far
-    (the greedy X-drop extension of Zhang, Schwartz, Wagner and Miller, 2000).
+    (the greedy X-drop extension of Zhang, Schwartz, Wagner and Miller, 2000). The source never gains ``lag``.
     """
     room, source_room = (len(text) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
     best_score, best = 0.0, (0, 0, 0)
@@ -98,7 +117,7 @@ def _extend(
             if score > best_score:
                 best_score, best = score, (length, length + shift, edits)
             for next_shift, next_length in ((shift, length + 1), (shift - 1, length + 1), (shift + 1, length)):
-                if following.get(next_shift, -1) < next_length:
+                if following.get(next_shift, -1) < next_length and step * next_shift < lag:
                     following[next_shift] = next_length
         front, edits = following, edits + 1
     return best

@@ -10,6 +10,7 @@ and one whose seeds all have their first occurrences in documents that hold too
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -126,6 +127,7 @@ def _chain(pairs: DataFrame, fuzziness: Fuzziness) -> DataFrame:
 
 def _align(chains: DataFrame, coded: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     edit_cost = 1 / (1 - fuzziness.min_identity)
+    max_drop = edit_cost * fuzziness.max_edit_run
 
     def stretch(places: Column) -> Column:
         first = F.greatest(F.array_min(places) - fuzziness.max_gap, F.lit(0))
@@ -133,30 +135,30 @@ def _align(chains: DataFrame, coded: DataFrame, fuzziness: Fuzziness) -> DataFra
         codes = F.substring("codes", first * _CODE.itemsize + 1, length * _CODE.itemsize)
         return F.struct(first.alias("first"), codes.alias("codes"))
 
+    def passages(matches: np.ndarray, own: dict, other: dict, same_text: bool) -> Iterator[np.ndarray]:
+        text, source = (np.frombuffer(side["codes"], _CODE).tolist() for side in (own, other))
+        first, source_first = own["first"], other["first"]
+        chain, head_start = (matches - (first, source_first)).tolist(), first - source_first if same_text else math.inf
+        for found in align_chain(text, source, chain, edit_cost, max_drop, head_start):
+            if found.end - found.start >= fuzziness.min_words:
+                yield np.add(found, (first, first, source_first, source_first, 0))
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row, matches in enumerate(_each_list_of_matches(batch["matches"])):
-                sides = [batch[side][row].as_py() for side in ("stretch", "source_stretch")]
-                text, source = (np.frombuffer(side["codes"], _CODE).tolist() for side in sides)
-                first, source_first = (side["first"] for side in sides)
-                chain = (matches - (first, source_first)).tolist()
-                for each in align_chain(text, source, chain, edit_cost, edit_cost * fuzziness.max_edit_run):
-                    if each.end - each.start >= fuzziness.min_words:
-                        found.append((row, *np.add(each, (first, first, source_first, source_first, 0))))
+            sides = (batch[name].to_pylist() for name in ("own", "other", "same_text"))
+            each_chain = enumerate(zip(_each_list_of_matches(batch["matches"]), *sides))
+            found = [(row, *passage) for row, chain in each_chain for passage in passages(*chain)]
             rows, *numbers = np.array(found, np.int32).reshape(-1, 1 + len(Alignment._fields)).T
             yield pa.record_batch([*batch.select(_PAIR).take(rows).columns, *numbers], [*_PAIR, *Alignment._fields])
 
     codes = coded.select(*DOCUMENT, "codes")
     sourced = chains.join(codes.toDF(*_SOURCE, "codes"), _SOURCE).select(
-        *chains.columns, stretch(F.col("matches.source_position")).alias("source_stretch")
+        *chains.columns,
+        stretch(F.col("matches.source_position")).alias("other"),
+        F.expr("doc = source_doc AND text_hash = source_hash").alias("same_text"),
     )
-    both = sourced.join(codes, DOCUMENT).select(*sourced.columns, stretch(F.col("matches.position")).alias("stretch"))
-    aligned = both.mapInArrow(align, ", ".join([_PAIR_FIELDS, *(f"{name} int" for name in Alignment._fields)]))
-
-    # Within one text, an alignment may drift onto the diagonal on which every word matches itself.
-    same_text = (F.col("doc") == F.col("source_doc")) & (F.col("text_hash") == F.col("source_hash"))
-    return aligned.where(~same_text | F.expr("source_start < start AND source_end < end"))
+    both = sourced.join(codes, DOCUMENT).select(*sourced.columns, stretch(F.col("matches.position")).alias("own"))
+    return both.mapInArrow(align, ", ".join([_PAIR_FIELDS, *(f"{name} int" for name in Alignment._fields)]))
 
 
 def _each_list_of_matches(lists: pa.Array) -> list[np.ndarray]:
