@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, bronze, closed_after, rows_of, run_sql, tickets, values_of
-from ticketmill.dataset import load_tickets, load_weather
+from tests.support import assert_same_rows, at, bronze, closed_after, rows_of, run_sql, settings, tickets, values_of
+from ticketmill.dataset import load_bronze, load_tickets, load_weather
 from ticketmill.models import backoff, forecast, intake, pace, queries, segments
 from ticketmill.storage.scratch import materialize
 
@@ -39,9 +39,17 @@ def test_pace_factors_equal_alternating_means_over_single_tickets(spark, request
     assert sum(count for _, count, _ in fitted) == len(rows)
 
 
-def test_pace_factors_are_the_same_on_the_cluster(spark, awkward_data):
-    rows = load_tickets(spark, awkward_data)
-    assert_same_rows(pace.borough_pace_factors(rows, 3, in_memory_cells=0), pace.borough_pace_factors(rows, 3))
+@pytest.mark.parametrize("sweeps", [1, 7, 50])
+def test_every_sweep_counts_where_the_fit_converges_slowly(spark, sweeps):
+    def ticket(borough, kind, y):
+        return {"borough": borough, "complaint_type": kind} | closed_after(hours=y)
+
+    rows = [*[ticket("Moor", "Own", 0), ticket(None, None, 0)] * 49, ticket("Moor", "Both", 3), ticket(None, "Both", 0)]
+    effect = math.log(2) * (1 - (49 / 50) ** sweeps)
+    assert rows_of(pace.borough_pace_factors(tickets(spark, *rows), sweeps)) == [
+        ("Moor", 50, pytest.approx(math.exp(effect), abs=1e-12)),
+        (None, 50, pytest.approx(math.exp(-effect), abs=1e-12)),
+    ]
 
 
 def test_predicted_hours_beat_the_training_median(spark, medium_data):
@@ -146,6 +154,37 @@ def test_address_clusters_are_tight_and_their_distances_exact(spark, warehouse,
     assert dict(rows_of(centres.read(), "cluster_no", "address_count")) == dict(members.cluster_no.value_counts())
 
 
+def test_groups_that_differ_only_in_their_rarest_agencies_are_told_apart(spark, warehouse):
+    agencies = [f"COMMON {number}" for number in range(128)]
+    rows = [
+        {"incident_address": str(address), "agency": agency}
+        for address in range(160)
+        for agency in [*agencies, *[f"RARE {address % 8}"] * 3]
+    ]
+    members = segments.segment_addresses(tickets(spark, *rows), warehouse.table("centres"))
+    assert len(set(rows_of(members, "cluster_no"))) == 8
+    assert max(rows_of(members, "centre_distance")) < (1e-9,)
+
+
+@pytest.mark.parametrize(("data", "partitions"), [(data, n) for data in ("medium_data", "large_data") for n in "38"])
+def test_opposite_outcomes_get_different_topics(spark, request, data, partitions):
+    # Each made-up probe is the only ticket of its agency, so the result shows its topic.
+    probes = {
+        "P1": "A crew came to the spot, put the matter right and left the area tidy.",
+        "P2": "Staff looked around the spot and saw no trace of what was described.",
+        "P3": "Nobody let the visitor in after two tries. A card with a booking code was left at the door.",
+        "P4": "The problem was fixed",
+        "P5": "The problem was not fixed",
+        "P6": "The problem wasn't fixed",
+    }
+    added = [{"unique_key": f"-{name[1]}", "agency": name, "resolution_description": probes[name]} for name in probes]
+    versions = load_bronze(spark, request.getfixturevalue(data)).unionByName(bronze(spark, *added))
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        topic = dict(rows_of(segments.resolution_topics(versions), "agency", "topic_no"))
+    assert len({topic["P1"], topic["P2"], topic["P3"]}) == 3
+    assert topic["P4"] != topic["P5"] == topic["P6"]
+
+
 def test_topics_follow_the_outcome_and_not_the_agency(spark):
     notes = ["The {} mended the fault.", "The {} mended the fault today.", "Nobody let the {} enter.", "N/A", None]
     versions = [

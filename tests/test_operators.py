@@ -94,13 +94,12 @@ def test_bursts_do_not_depend_on_how_tickets_are_batched(spark, chance):
         ]
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 10_000])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, chance, single_task_edges):
+def test_components_of_a_chain_a_star_and_a_cycle(spark, chance):
     nodes = chance.sample(range(-500, 500), 400)
     chain, star, cycle = nodes[:250], nodes[250:390], nodes[390:]
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle[:1])]
     edges.append((900, 900))
-    labels = connected_components(spark.createDataFrame(edges * 2, "node bigint, other bigint"), single_task_edges)
+    labels = connected_components(spark.createDataFrame(edges * 2, "node bigint, other bigint"))
     assert rows_of(labels) == sorted((node, min(part)) for part in (chain, star, cycle) for node in part)
 
 

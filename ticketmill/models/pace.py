@@ -1,66 +1,64 @@
 """Each borough's own slowness, separated from its mix of complaint types.
 
 The model is ln(1 + hours) = type effect + borough effect, fitted by alternating means. These depend
-on the tickets only through the count and sum of each (borough, type) cell, so the tickets are read
-once and the sweeps run on the cells.
+on the tickets only through the count and sum of each (borough, type) cell, so the tickets are read once.
+One sweep over types and boroughs is an affine map of the borough effects. It is built from the cells as a
+sparse matrix and raised to the number of sweeps by repeated squaring: seven joins for fifty sweeps.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.functions.lifecycle import centihours, to_hours
-from ticketmill.operators.joins import lookup
-from ticketmill.storage.scratch import materialize, materialize_measured
+from ticketmill.storage.scratch import materialize
 
-# Up to this many cells, a few megabytes, sweeping them in memory beats two Spark jobs per sweep.
-IN_MEMORY_CELLS = 100_000
 
-
-def borough_pace_factors(tickets: DataFrame, sweeps: int = 50, in_memory_cells: int = IN_MEMORY_CELLS) -> DataFrame:
+def borough_pace_factors(tickets: DataFrame, sweeps: int = 50) -> DataFrame:
     """Per borough: ``timed_count`` and ``pace_factor``, which is above 1 if it is slower than its mix explains."""
-    cells, measured = materialize_measured(
+    if sweeps < 1:
+        raise ValueError("sweeps must be at least 1")
+    # Keys are wrapped in structs, in which null equals null. One more axis stands for the constant 1.
+    axis = F.struct("borough", F.lit(False).alias("is_constant")).alias("axis")
+    cells = materialize(
         tickets.withColumn("y", F.log1p(to_hours(centihours())))
         .dropna(subset="y")
-        .groupBy("borough", "complaint_type")
+        .groupBy(axis, F.struct("complaint_type").alias("kind"))
         .agg(F.count("*").alias("size"), F.sum("y").alias("total")),
         "pace_cells",
     )
-    fit = _fit_in_memory if measured["row_count"] <= in_memory_cells else _fit_on_cluster
-    return fit(cells, sweeps).select("borough", "timed_count", F.exp("effect").alias("pace_factor"))
+    effects = _power(_one_sweep(cells), sweeps).where("source.is_constant")
+    counts = cells.groupBy(F.col("axis").alias("target")).agg(F.sum("size").alias("timed_count"))
+    return counts.join(effects, "target").select("target.borough", "timed_count", F.exp("weight").alias("pace_factor"))
 
 
-def _fit_on_cluster(cells: DataFrame, sweeps: int) -> DataFrame:
-    def effects_of(factor: str, adjusted: DataFrame) -> DataFrame:
-        effect = F.sum(F.col("total") - F.col("size") * F.col("effect")) / F.sum("size")
-        fitted = adjusted.groupBy(factor).agg(F.sum("size").alias("timed_count"), effect.alias("effect"))
-        return materialize(fitted, "pace_effects")
+def _one_sweep(cells: DataFrame) -> DataFrame:
+    """The matrix, as rows of (target, source, weight), that takes the borough effects to those after one sweep."""
+    of_kind, of_axis, size = Window.partitionBy("kind"), Window.partitionBy("axis"), F.col("size")
+    kind_mean = F.sum("total").over(of_kind) / F.sum(size).over(of_kind)
+    shares = cells.select(
+        "axis",
+        "kind",
+        (size / F.sum(size).over(of_kind)).alias("share_of_kind"),
+        (size / F.sum(size).over(of_axis)).alias("share_of_axis"),
+        (F.col("total") / size - kind_mean).alias("excess"),
+    )
+    constant = F.struct(F.lit(None).cast("string").alias("borough"), F.lit(True).alias("is_constant"))
+    linear = _product(shares.select("axis", "kind", "share_of_axis"), shares.select("kind", "axis", "share_of_kind"))
+    offsets = shares.groupBy("axis", constant).agg(F.expr("sum(share_of_axis * excess)"))
+    unit = cells.sparkSession.range(1, numPartitions=1).select(constant, constant, F.lit(1.0))
+    return materialize(linear.union(offsets).union(unit), "pace_sweep")
 
-    adjusted = cells.withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps):
-        types = effects_of("complaint_type", adjusted)
-        boroughs = effects_of("borough", lookup(cells, types, ["complaint_type"], spread_by="borough"))
-        adjusted = lookup(cells, boroughs, ["borough"], spread_by="complaint_type")
-    return boroughs
 
+def _power(matrix: DataFrame, exponent: int) -> DataFrame:
+    if exponent == 1:
+        return matrix
+    root = _power(matrix, exponent // 2)
+    square = materialize(_product(root, root), "pace_sweeps")
+    return materialize(_product(square, matrix), "pace_sweeps") if exponent % 2 else square
 
-def _fit_in_memory(cells: DataFrame, sweeps: int) -> DataFrame:
-    table = cells.toArrow()
-    boroughs, types = (
-        pc.dictionary_encode(table[name].combine_chunks(), null_encoding="encode")
-        for name in ("borough", "complaint_type")
-    )
-    borough_of, type_of = boroughs.indices.to_numpy(), types.indices.to_numpy()
-    size, total = table["size"].to_numpy(), table["total"].to_numpy()
 
-    borough_size, type_size = np.bincount(borough_of, size), np.bincount(type_of, size)
-    effect = np.zeros(len(borough_size))
-    for _ in range(sweeps):
-        type_effect = np.bincount(type_of, total - size * effect[borough_of]) / type_size
-        effect = np.bincount(borough_of, total - size * type_effect[type_of]) / borough_size
-    fitted = pa.table({"borough": boroughs.dictionary, "timed_count": borough_size.astype(np.int64), "effect": effect})
-    return cells.sparkSession.createDataFrame(fitted)
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    terms = left.toDF("target", "via", "one").join(right.toDF("via", "source", "other"), "via")
+    return terms.groupBy("target", "source").agg(F.expr("sum(one * other)").alias("weight"))
