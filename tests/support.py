@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -94,6 +95,14 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with paths, filters and schemas in full."""
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+        with redirect_stdout(io.StringIO()) as shown:
+            result.select("*").explain()
+    return shown.getvalue()
+
+
 class PowerCut(Exception):
     """Stands for the loss of the process at some point of a job."""
 

@@ -11,7 +11,9 @@ from pyspark.errors import PythonException
 from tests.support import bronze, rows_of, table
 from ticketmill.plans.bronze import BRONZE, bronze_table, ingest_bronze
 from ticketmill.plans.queries import bronze_ingest
+from ticketmill.quality.landed import classify_lines, schema_drift
 from ticketmill.schema import BRONZE_SCHEMA, SERVICE_FIELDS
+from ticketmill.sources.landing import raw_rows
 from ticketmill.sources.queries import raw_json_scan
 from ticketmill.sources.restore import restore_files
 
@@ -48,6 +50,41 @@ def test_streamed_and_batch_rows_equal_a_plain_parse(spark, request, data):
     assert Counter(rows_of(raw_json_scan(spark, data_dir))) == expected
 
 
+def landed(spark, *texts):
+    rows = [{"file_path": f"ingest_date=2026-02-09/{n}", "line_no": 1, "line_text": text} for n, text in enumerate(texts)]
+    return table(spark, "landing_lines", rows)
+
+
+def test_numbers_keep_their_spelling_and_strings_their_content(spark):
+    as_text = {
+        "40.70": "40.70",
+        "1012345678.0": "1012345678.0",
+        "-73.123456789012345678": "-73.123456789012345678",
+        "-0 ": "-0",
+        "1E+400": "1E+400",
+        '{"coordinates": [-74.10, 4e1], "7, ": "8]"}': '{"coordinates":[-74.10,4e1],"7, ":"8]"}',
+        r'"1.50, \" 2.50} \\"': '1.50, " 2.50} \\',
+        "false": "false",
+        '"' + r"\n" * 20_000 + '"': "\n" * 20_000,
+    }
+    rows = raw_rows(landed(spark, *(f'{{"agency": "5,", "location": {value}, "bbl": 1.0}}' for value in as_text)))
+    assert rows_of(rows, "location", "agency", "bbl") == sorted((text, "5,", "1.0") for text in as_text.values())
+
+
+def test_a_line_that_only_begins_with_an_object_is_malformed(spark):
+    record = '{"unique_key":"1"}'
+    lines = landed(spark, f"{record},null] junk", f"{record},{record}] junk", f"{record}]", '{"bbl":01}', "{1:2}")
+    assert rows_of(raw_rows(lines), *SERVICE_FIELDS) == [(None,) * 44] * 5
+    assert rows_of(classify_lines(lines), "reason") == [("malformed",)] * 5
+    assert schema_drift(lines).isEmpty()
+
+
+def test_only_the_exact_suffix_marks_a_continuation(landing):
+    path = "ingest_date=2026-02-09/run.continued-2.json.gz"
+    land(landing, path, 1)
+    assert rows_of(landing.lines(), "file_path") == [(path,)]
+
+
 def test_a_restart_loads_each_file_once_even_one_that_looks_old(warehouse, landing):
     assert ingest_bronze(warehouse, landing) == 0
     land(landing, "ingest_date=2026-02-09/a.json.gz", 1, 2)

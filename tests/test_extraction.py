@@ -2,24 +2,27 @@
 
 import gzip
 import json
+import re
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, PowerCut, at, failing_once, rows_of, settings, table
-from ticketmill.operators import ordering
+from tests.support import AS_IF_LARGE, PowerCut, at, failing_once, plan_of, rows_of, settings, table
 from ticketmill.plans.extract import ExtractOptions, ExtractSummary, extract
 from ticketmill.plans.repair import repair_gaps
 from ticketmill.schema import SERVICE_FIELDS
 from ticketmill.sources.cursor import Cursor
-from ticketmill.sources.landing import Landing, landed_records
+from ticketmill.sources.landing import landed_records
+from ticketmill.sources.paging import Fetched, read_pages
+from ticketmill.sources.progress import run_manifest
 from ticketmill.sources.retry import RetryPolicy, ServiceError
-from ticketmill.sources.tickets import Pager, Scan, StoredTicketService, read_pages
+from ticketmill.sources.tickets import Pager, Scan, StoredTicketService
 
 START, CLOCK = at("2026-01-01"), at("2026-01-05T08:00")
+RUN = "20260105T080000Z"
 
 
 def service_of(spark, *created):
@@ -35,18 +38,19 @@ def landed_keys(landing):
 
 @dataclass
 class Unreliable:
-    """Cannot tell how many records it has, and fails the first day with the given statuses, one per attempt."""
+    """Cannot tell how many records it has, and fails one day with the given statuses, one per attempt."""
 
     service: StoredTicketService
     statuses: list
+    day: datetime = START
     asked: list = field(default_factory=list)
 
     def pager(self, spark, scan):
-        chunks, answer = self.service.pager(spark, scan)
+        chunks, answer, _ = self.service.pager(spark, scan)
 
         def send(requests):
             self.asked.append(rows_of(requests, "chunk_start", "page_no"))
-            fails = (F.col("chunk_start").cast("date") == START.date()) & (F.col("attempt") <= len(self.statuses))
+            fails = (F.col("chunk_start").cast("date") == self.day.date()) & (F.col("attempt") <= len(self.statuses))
             status = F.try_element_at(F.lit(self.statuses).cast("array<int>"), F.col("attempt"))
             failures = requests.where(fails).withColumn("http_status", status)
             return answer(requests.where(~fails)).unionByName(failures, allowMissingColumns=True)
@@ -56,7 +60,7 @@ class Unreliable:
 
 def test_a_busy_day_is_paged_in_growing_waves_until_a_page_is_short_or_empty(spark):
     service = Unreliable(service_of(spark, *["2026-01-01T12:00:00"] * 7, *["2026-01-03T00:00:00"] * 2), [])
-    pages = read_pages(spark, service, Scan(START, CLOCK, CLOCK, page_size=2))
+    pages = read_pages(spark, service, Scan(START, CLOCK, CLOCK, page_size=2)).records
     assert rows_of(pages, "row_id", "chunk_start", "row_offset", "page_no") == [
         *((row, START, row, row // 2) for row in range(7)),
         (7, at("2026-01-02"), 0, 0),
@@ -65,20 +69,22 @@ def test_a_busy_day_is_paged_in_growing_waves_until_a_page_is_short_or_empty(spa
     assert [[page for _, page in wave] for wave in service.asked] == [[0] * 5, [1, 2, 1, 2], [3, 4, 5, 6]]
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 100])
-def test_an_export_is_read_in_one_wave_however_busy_a_day_is(spark, monkeypatch, single_task_rows):
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", single_task_rows)
-    service = service_of(spark, *["2026-01-01T12:00:00"] * 20, "2026-01-03T12:00:00")
+@pytest.mark.parametrize("page_size", [1, 2, 7, 20, 21])
+def test_an_export_is_paged_from_one_wide_scan_however_busy_a_day_is(spark, tmp_path, page_size):
+    service_of(spark, *["2026-01-01T12:00:00"] * 20, "2026-01-03T12:00:00").records.write.parquet(f"{tmp_path}/export")
+    service = StoredTicketService(spark.read.parquet(f"{tmp_path}/export"))
     with settings(spark, AS_IF_LARGE):
-        pages = read_pages(spark, service, Scan(START, CLOCK, CLOCK, page_size=2))
-    assert rows_of(pages, "row_id", "row_offset", "page_no") == [*((n, n, n // 2) for n in range(20)), (20, 0, 0)]
-    assert len({Path(file).parent for file in pages.inputFiles()}) == 1
+        pages = read_pages(spark, service, Scan(START, CLOCK, CLOCK, page_size=page_size)).records
+        expected = [*((n, n, n // page_size) for n in range(20)), (20, 0, 0)]
+        assert rows_of(pages, "row_id", "row_offset", "page_no") == expected
+    assert len(re.findall("ReadSchema: .*resolution_description", plan_of(pages))) == 1
+    assert not any("replies" in file for file in pages.inputFiles())
 
 
 @pytest.mark.parametrize("statuses", [[None, 429, 500], [502, 503, 504]])
 def test_only_the_failed_page_is_tried_again_after_growing_waits(spark, statuses):
     service, waits = Unreliable(service_of(spark, "2026-01-01T12:00:00", "2026-01-04T12:00:00"), statuses), []
-    pages = read_pages(spark, service, Scan(START, CLOCK, CLOCK), RetryPolicy(sleep=waits.append))
+    pages = read_pages(spark, service, Scan(START, CLOCK, CLOCK), RetryPolicy(sleep=waits.append)).records
     assert rows_of(pages, "row_id") == [(0,), (1,)]
     assert waits == [5, 10, 20]
     assert service.asked[1:] == [[(START, 0)]] * 3
@@ -97,7 +103,7 @@ def test_a_failed_run_lands_nothing_and_saves_no_cursor(spark, landing, statuses
 def test_records_land_as_gzipped_json_lines_in_files_of_one_page_at_most(spark, landing):
     created = ["2026-01-01T00:00:00", "soon", "2026-01-05T08:00:01", *["2026-01-02T10:00:00"] * 3, CLOCK.isoformat()]
     summary = extract(service_of(spark, *created), landing, START, CLOCK, ExtractOptions(page_size=2))
-    assert summary == ExtractSummary(START, chunk_count=5, record_count=4, page_count=3, new_cursor=CLOCK)
+    assert summary == ExtractSummary(RUN, START, CLOCK, chunk_count=5, record_count=4, page_count=3, new_cursor=CLOCK)
 
     root = Path(landing.folder.path.removeprefix("file:"))
     files = [gzip.decompress(path.read_bytes()).splitlines() for path in root.glob("ingest_date=2026-01-05/*.gz")]
@@ -122,7 +128,7 @@ def test_runs_of_one_day_keep_each_others_files_and_an_empty_one_changes_nothing
 def test_a_stopped_backfill_resumes_after_its_last_landed_step(spark, landing, monkeypatch):
     service = service_of(spark, "2026-01-01T10:00:00", "2026-01-04T10:00:00")
     options = ExtractOptions(days_per_commit=3)
-    monkeypatch.setattr(Landing, "land", failing_once(Landing.land, on_call=2))
+    monkeypatch.setattr(Fetched, "land", failing_once(Fetched.land, on_call=2))
     with pytest.raises(PowerCut):
         extract(service, landing, START, CLOCK, options)
     assert Cursor(landing, START).saved() == at("2026-01-01T10:00")
@@ -130,6 +136,37 @@ def test_a_stopped_backfill_resumes_after_its_last_landed_step(spark, landing, m
     assert landed_keys(landing) == ["0", "1"]
 
 
+def test_a_refusal_keeps_all_days_before_it_and_none_after(spark, landing):
+    export = service_of(spark, *(f"2026-01-0{day}T10:00:00" for day in (1, 2, 3, 4)))
+    with pytest.raises(ServiceError, match="403"):
+        extract(Unreliable(export, [403], day=at("2026-01-03")), landing, START, CLOCK)
+    assert (landed_keys(landing), Cursor(landing, START).saved()) == (["0", "1"], at("2026-01-02T10:00"))
+
+    extract(export, landing, START, CLOCK)
+    assert landed_keys(landing) == ["0", "1", "2", "3"]
+    assert landing.files() == [f"ingest_date=2026-01-05/run_{RUN}_page_000{page}.json.gz" for page in range(4)]
+
+
+def test_a_long_backfill_saves_its_cursor_in_steps_by_default(spark, landing, monkeypatch):
+    service = service_of(spark, "2026-01-01T10:00:00", "2026-12-01T10:00:00")
+    monkeypatch.setattr(Fetched, "land", failing_once(Fetched.land, on_call=2))
+    with pytest.raises(PowerCut):
+        extract(service, landing, START, at("2026-12-15"))
+    assert Cursor(landing, START).saved() == at("2026-01-01T10:00")
+
+
+def test_the_manifest_numbers_pages_through_the_run(spark, landing):
+    start = at("2026-01-01T06:00")
+    times = [at("2026-01-01T09:00"), at("2026-01-01T10:00"), at("2026-01-02"), at("2026-01-04T07:00")]
+    options = ExtractOptions(page_size=2, days_per_commit=2)
+    extract(service_of(spark, *map(datetime.isoformat, times)), landing, start, CLOCK, options)
+    assert rows_of(run_manifest(landing, CLOCK, start).drop("file_path")) == [
+        (RUN, 0, start, 2, times[0], times[1]),
+        (RUN, 1, start, 1, times[2], times[2]),
+        (RUN, 2, at("2026-01-04"), 1, times[3], times[3]),
+    ]
+
+
 def test_a_repair_asks_only_for_days_with_gaps_and_lands_only_what_is_missing(spark, landing):
     on_time = ["2026-01-01T10:00:00", "2026-01-02T10:00:00", "2026-01-04T10:00:00"]
     extract(service_of(spark, *on_time), landing, START, CLOCK)

@@ -1,11 +1,9 @@
 """The web clients, without a network. All addresses and replies are made up for the tests."""
 
-import io
 import json
-from http.client import IncompleteRead
-from urllib.error import HTTPError, URLError
+from http.client import IncompleteRead, RemoteDisconnected
+from types import SimpleNamespace
 from urllib.parse import parse_qsl, urlsplit
-from urllib.response import addinfourl
 
 import pytest
 from pyspark import TaskContext
@@ -21,8 +19,9 @@ from ticketmill.plans.weather import (
     refresh_weather,
 )
 from ticketmill.sources import web
+from ticketmill.sources.paging import read_pages
 from ticketmill.sources.retry import RetryPolicy, ServiceError
-from ticketmill.sources.tickets import Scan, WebTicketService, read_pages
+from ticketmill.sources.tickets import Scan, WebTicketService
 from ticketmill.sources.weather import Site, WebWeatherArchive, payload_rows, rejected_replies
 from ticketmill.workers import ship_module
 
@@ -48,25 +47,81 @@ def weather_by_latitude(url, _timeout):
     return failures.get(query["latitude"], (200, json.dumps({"daily": daily})))
 
 
+def response(status, body="", location=None):
+    return SimpleNamespace(status=status, read=body.encode, getheader=lambda _name: location)
+
+
+@pytest.fixture
+def wire(monkeypatch):
+    """Stands in for the network: each request takes the next of ``outcomes``, and ``events`` tells what happened."""
+    wire = SimpleNamespace(outcomes=[], events=[])
+
+    class Connection:
+        def __init__(self, host, timeout):
+            wire.events.append(f"connect {host} {timeout}")
+
+        def set_tunnel(self, host):
+            wire.events.append(f"tunnel {host}")
+
+        def request(self, method, path):
+            wire.events.append(f"{method} {path}")
+
+        def getresponse(self):
+            if isinstance(outcome := wire.outcomes.pop(0), Exception):
+                raise outcome
+            return outcome
+
+        def close(self):
+            wire.events.append("close")
+
+    monkeypatch.setattr(web, "HTTPSConnection", Connection)
+    monkeypatch.setattr(web, "getproxies", dict)
+    return wire
+
+
 @pytest.mark.parametrize(
     ("outcome", "expected"),
     [
-        (addinfourl(io.BytesIO("[°]".encode()), {}, "", 200), (200, "[°]")),
-        (HTTPError("", 503, "busy", {}, io.BytesIO()), (503, "busy")),
+        (response(200, "[°]"), (200, "[°]")),
+        (response(503, "busy"), (503, "busy")),
         (TimeoutError(), (None, None)),
-        (URLError(ConnectionResetError()), (None, None)),
+        (ConnectionResetError(), (None, None)),
         (IncompleteRead(b"["), (None, None)),
     ],
 )
-def test_a_get_tells_answers_from_lost_connections(monkeypatch, outcome, expected):
-    def urlopen(_url, timeout):
-        assert timeout == 7
-        if isinstance(outcome, Exception):
-            raise outcome
-        return outcome
+def test_a_get_tells_answers_from_lost_connections(wire, outcome, expected):
+    wire.outcomes = [outcome]
+    assert web.Connections().get("https://tickets.invalid", 7) == expected
+    assert wire.events[:2] == ["connect tickets.invalid 7", "GET /"]
+
+
+def test_a_connection_is_reused_across_redirects_until_the_server_drops_it(wire):
+    wire.outcomes = [response(301, location="/new?a=1"), response(200, "1"), RemoteDisconnected(), response(200, "2")]
+    connections = web.Connections()
+    assert [connections.get(f"https://tickets.invalid/{page}", 7) for page in "ab"] == [(200, "1"), (200, "2")]
+    connect = "connect tickets.invalid 7"
+    assert wire.events == [connect, "GET /a", "GET /new?a=1", "GET /b", "close", connect, "GET /b"]
+
+
+def test_a_proxy_is_tunnelled_through(wire, monkeypatch):
+    monkeypatch.setattr(web, "getproxies", lambda: {"https": "http://proxy.invalid:3128"})
+    wire.outcomes = [response(200)]
+    web.Connections().get("https://tickets.invalid/a", 7)
+    assert wire.events == ["connect proxy.invalid:3128 7", "tunnel tickets.invalid", "GET /a"]
+
+
+def test_a_refusal_costs_one_request_per_connection(spark):
+    sent = spark.sparkContext.accumulator(0)
+    service = WebTicketService("https://tickets.invalid/", client(lambda *_: sent.add(1) or (403, "no"), connections=3))
+    fetched = read_pages(spark, service, Scan(at("2025-01-01"), CLOCK, CLOCK))
+    assert "403" in str(fetched.failure)
+    assert (sent.value, fetched.sizes) == (3, {})
+
 
-    monkeypatch.setattr(web, "urlopen", urlopen)
-    assert web.get_url("https://tickets.invalid/", 7) == expected
+def test_numbers_land_as_the_service_wrote_them(spark):
+    service = WebTicketService("https://tickets.invalid/", client(lambda *_: (200, '[{"a": 40.70, "b": [1e2]}]')))
+    lines = rows_of(read_pages(spark, service, Scan(START, at("2026-01-02"), CLOCK)).records, "line")
+    assert lines == [('{"a":40.70,"b":[1e2]}',)]
 
 
 def test_no_more_tasks_fetch_than_connections_are_allowed(spark):
@@ -76,7 +131,7 @@ def test_no_more_tasks_fetch_than_connections_are_allowed(spark):
 
 def test_pages_are_asked_for_by_day_and_offset_and_keep_unknown_fields(spark):
     service = WebTicketService("https://tickets.invalid/?app=test", client(three_tickets_a_day))
-    pages = read_pages(spark, service, Scan(START, CLOCK, CLOCK, page_size=2))
+    pages = read_pages(spark, service, Scan(START, CLOCK, CLOCK, page_size=2)).records
     fetched = rows_of(pages, "cursor_time", "row_offset", "line")
     assert [row[:2] for row in fetched] == [(end, offset) for end in (at("2026-01-02"), CLOCK) for offset in range(3)]
     assert "\n" not in fetched[2][2]
@@ -93,7 +148,7 @@ def test_pages_are_asked_for_by_day_and_offset_and_keep_unknown_fields(spark):
 def test_a_broken_page_is_never_taken_for_the_last_one(spark, body):
     service = WebTicketService("https://tickets.invalid/", client(lambda *_: (200, body)))
     with pytest.raises(ServiceError, match="after 2 attempts"):
-        read_pages(spark, service, Scan(START, CLOCK, CLOCK), ONE_RETRY)
+        read_pages(spark, service, Scan(START, CLOCK, CLOCK), ONE_RETRY).or_raise()
 
 
 def test_a_cursor_on_the_change_time_asks_for_it_and_fails_loudly_without_it(landing):

@@ -1,40 +1,63 @@
-"""Strict JSON parsing with built-in functions.
+"""Strict and faithful JSON parsing with built-in functions.
 
 Spark's parsers stop after the first value, so they would take ``{"a": 1} junk`` for an object. The
-text is therefore parsed as the first element of ``[<text>,null]``, which only works out if it is
-exactly one value.
+text is therefore parsed as the first element of an array whose second is a token that no input can
+know. That only works out if the text is exactly one value.
+
+Where a number is wanted as text, they also pass it through a double. So numbers are turned into marked
+strings before parsing, and turned back afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON type behind each variant type. All others are numbers.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
+_TOKEN = f"~{secrets.token_hex(8)}~"
+# All that leads up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])'
+_MARKED_NUMBER = f'^{_TOKEN}|"{_TOKEN}([^"]*)"'
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating ``value`` once however often the body mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def parse_record(text: Column | str, schema: StructType) -> Column:
-    """The fields of ``schema`` if the text is exactly one JSON object, else null.
+def parse_record(text: Column | str, fields: Sequence[str]) -> Column:
+    """A struct of the ``fields`` as text if the text is exactly one JSON object, else null.
 
-    A number, boolean or nested value in a string field arrives as compact JSON text.
+    A number, boolean or nested value arrives as compact JSON text, with every number spelt as it was.
     """
-    return _sole_value(F.from_json(_fenced(text), ArrayType(schema), _STANDARD_JSON))
+    schema = ArrayType(StructType([StructField(name, StringType()) for name in fields]))
+    fenced = _fenced(_with_marked_numbers(text), f'{{"{fields[0]}":"{_TOKEN}"}}')
+
+    def sole_record(parsed: Column) -> Column:
+        record = parsed[0]
+        unmarked = F.struct(*(_with_plain_numbers(record[name]).alias(name) for name in fields))
+        return F.when(F.get(parsed, 1)[fields[0]] == _TOKEN, F.when(record.isNotNull(), unmarked))
+
+    return bind(F.from_json(fenced, schema, _STANDARD_JSON), sole_record)
+
+
+def split_array(text: Column | str) -> Column:
+    """The elements of a JSON array, each as compact JSON text with its numbers as they were. Null if it is none."""
+    return F.transform(F.from_json(_with_marked_numbers(text), "array<string>"), _with_plain_numbers)
 
 
 def parse_variant(text: Column | str) -> Column:
     """The text as a variant if it is exactly one JSON value, else null."""
-    return _sole_value(F.try_parse_json(_fenced(text)).cast("array<variant>"))
+    elements = F.try_parse_json(_fenced(text, f'"{_TOKEN}"')).cast("array<variant>")
+    return bind(elements, lambda parsed: F.when(F.get(parsed, 1).cast("string") == _TOKEN, parsed[0]))
 
 
 def json_type(value: Column | str) -> Column:
@@ -49,9 +72,13 @@ def json_number(value: Column | str) -> Column:
     return F.to_json(value).try_cast("double")
 
 
-def _fenced(text: Column | str) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+def _fenced(text: Column | str, fence: str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{fence}]"))
+
+
+def _with_marked_numbers(text: Column | str) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_TOKEN}$2"')
 
 
-def _sole_value(elements: Column) -> Column:
-    return bind(elements, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+def _with_plain_numbers(text: Column) -> Column:
+    return F.when(text.contains(_TOKEN), F.regexp_replace(text, _MARKED_NUMBER, "$1")).otherwise(text)

@@ -33,7 +33,7 @@ _DEFAULTS = {
         "timeout_seconds": TICKET_TIMEOUT,
         "connections": 8,
         "page_size": PAGE_SIZE,
-        "days_per_commit": None,
+        "days_per_commit": ExtractOptions.days_per_commit,
         "cursor_column": CREATION_FIELD,
         "lookback_hours": 0,
     },

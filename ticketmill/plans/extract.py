@@ -7,14 +7,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import Observation
-from pyspark.sql import functions as F
-
-from ticketmill.functions.times import as_utc, from_micros
+from ticketmill.functions.times import as_utc
 from ticketmill.sources.cursor import Cursor
-from ticketmill.sources.landing import Landing
+from ticketmill.sources.landing import Landing, run_id
+from ticketmill.sources.paging import read_pages
 from ticketmill.sources.retry import DEFAULT_RETRY, RetryPolicy, ServiceError
-from ticketmill.sources.tickets import CREATION_FIELD, PAGE_SIZE, Scan, TicketService, read_pages
+from ticketmill.sources.tickets import CREATION_FIELD, PAGE_SIZE, Scan, TicketService
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +22,14 @@ class ExtractOptions:
     """How the service is read.
 
     A cursor on the creation time never sees later closures or late records. To catch them, put it on
-    the change time and let ``lookback`` reread a margin before it. With ``days_per_commit``, a long
-    backfill lands and saves its cursor in steps, so that a failure costs one step and not the run.
+    the change time and let ``lookback`` reread a margin before it. A long backfill lands and saves its
+    cursor in steps of ``days_per_commit``, which bounds what is in flight and what a dead process loses.
     """
 
     cursor_column: str = CREATION_FIELD
     lookback: timedelta = timedelta(0)
     page_size: int = PAGE_SIZE
-    days_per_commit: int | None = None
+    days_per_commit: int = 183
     retry: RetryPolicy = DEFAULT_RETRY
 
 
@@ -39,7 +37,9 @@ class ExtractOptions:
 class ExtractSummary:
     """What one run fetched, and where it left the cursor."""
 
+    run_id: str
     resumed_from: datetime
+    until: datetime
     chunk_count: int
     record_count: int
     page_count: int
@@ -57,7 +57,8 @@ def extract(
     """Land the records after the cursor (or ``start``) up to the clock, or only up to ``stop_at``.
 
     The cursor moves only once the records have landed, and not at all if there were none. A run that
-    dies in between lands them again next time, and silver removes the repeats.
+    dies in between lands them again next time, and silver removes the repeats. If the service fails
+    a request for good, the days before it still land and move the cursor, and :class:`ServiceError` is raised.
     """
     start, clock = as_utc(start), as_utc(clock)
     cursor = Cursor(landing, start, options.cursor_column)
@@ -68,39 +69,25 @@ def extract(
     records = pages = 0
     for step_after, step_until in _steps(after, until, options.days_per_commit):
         scan = Scan(step_after, step_until, clock, options.cursor_column, options.page_size)
-        landed = _land(service, landing, scan, options.retry)
-        if landed["records"] and landed["newest"] is None:
+        fetched = read_pages(landing.spark, service, scan, options.retry)
+        if fetched.sizes and fetched.newest is None:
             raise ServiceError(f"no record has a readable {options.cursor_column}, so the cursor cannot move")
-        if landed["records"]:
-            cursor.advance(from_micros(landed["newest"]))
-        records, pages = records + landed["records"], pages + landed["pages"]
-        log.info("landed %d records up to %s, %d in this run", landed["records"], step_until, records)
+        if fetched.sizes:
+            fetched.land(landing)
+            cursor.advance(fetched.newest)
+        records, pages = records + sum(fetched.sizes.values()), pages + sum(fetched.page_counts())
+        log.info("run %s has landed %d records, up to %s", run_id(clock), records, cursor.position())
+        fetched.or_raise()
 
     chunks = sum(1 for _ in _steps(after, until, days=1))
-    summary = ExtractSummary(resumed_from, chunks, records, pages, cursor.position())
+    summary = ExtractSummary(run_id(clock), resumed_from, until, chunks, records, pages, cursor.position())
     log.info("extraction finished: %s", summary)
     return summary
 
 
-def _land(service: TicketService, landing: Landing, scan: Scan, retry: RetryPolicy) -> dict[str, int]:
-    """Fetch and land one scan; return its number of ``records`` and ``pages`` and its ``newest`` time."""
-    fetched = read_pages(landing.spark, service, scan, retry)
-    if fetched.isEmpty():
-        return {"records": 0, "pages": 0}
-    tally = Observation()
-    observed = fetched.observe(
-        tally,
-        F.count("*").alias("records"),
-        F.count_if(F.col("row_offset") == F.col("page_no").cast("bigint") * scan.page_size).alias("pages"),
-        F.max(F.unix_micros("cursor_time")).alias("newest"),
-    )
-    landing.land(observed.select("line"), scan.clock.date(), scan.page_size)
-    return tally.get
-
-
-def _steps(after: datetime, until: datetime, days: int | None) -> Iterator[tuple[datetime, datetime]]:
-    """The range as consecutive pieces that end on every ``days``-th midnight, or as one piece."""
+def _steps(after: datetime, until: datetime, days: int) -> Iterator[tuple[datetime, datetime]]:
+    """The range as consecutive pieces that end on every ``days``-th midnight."""
     first_midnight = datetime.combine(after.date(), time())
-    offsets = range(days, (until - first_midnight).days + 1, days) if days else ()
+    offsets = range(days, (until - first_midnight).days + 1, days)
     bounds = [after, *(first_midnight + timedelta(days=offset) for offset in offsets), until]
     return (piece for piece in zip(bounds, bounds[1:]) if piece[0] < piece[1])

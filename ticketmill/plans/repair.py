@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ticketmill.sources.chunks import chunk_day
 from ticketmill.sources.landing import Landing, landed_records
+from ticketmill.sources.paging import read_pages
 from ticketmill.sources.retry import DEFAULT_RETRY, RetryPolicy
-from ticketmill.sources.tickets import Scan, TicketService, read_pages
+from ticketmill.sources.tickets import Scan, TicketService
 from ticketmill.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,10 @@ def repair_gaps(
     missing = wanted.join(landed, "ticket_key", "left_anti")
     gaps, found = materialize_measured(missing, "gaps", days=F.collect_set("day"))
     log.info("%d tickets on %d days have never landed", found["row_count"], len(found["days"]))
-    if found["days"]:
-        fetched = read_pages(landing.spark, service, replace(scan, days=tuple(found["days"])), retry)
-        keyed = fetched.selectExpr("line", "json_tuple(line, 'unique_key') AS unique_key").selectExpr("line", _KEY)
-        landing.land(keyed.join(gaps, "ticket_key", "left_semi").select("line"), scan.clock.date(), scan.page_size)
+    if not found["days"]:
+        return
+    fetched = read_pages(landing.spark, service, replace(scan, days=tuple(found["days"])), retry)
+    if fetched.sizes:
+        keyed = fetched.records.selectExpr("*", "json_tuple(line, 'unique_key') AS unique_key").selectExpr("*", _KEY)
+        replace(fetched, records=keyed.join(gaps, "ticket_key", "left_semi")).land(landing)
+    fetched.or_raise()

@@ -5,24 +5,25 @@ The lines come as rows of ``file_path``, ``line_no`` and ``line_text``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ticketmill.functions.json_text import json_type, parse_record, parse_variant
 from ticketmill.functions.text import is_blank, parse_id
 from ticketmill.functions.times import parse_time
 from ticketmill.operators.ordering import first_per_key
 from ticketmill.quality.gates import report_rejects
-from ticketmill.schema import RAW_SCHEMA, SERVICE_FIELDS
+from ticketmill.schema import SERVICE_FIELDS
 from ticketmill.sources.landing import in_dated_folder, landed_records
 from ticketmill.storage.tables import Table
 
 
-def classify_lines(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
+def classify_lines(lines: DataFrame, fields: Sequence[str] = SERVICE_FIELDS) -> DataFrame:
     """The non-blank dated lines with their ``record`` and, if bad, the ``reason``: ``malformed`` or ``bad_key``."""
     parsed = lines.where(in_dated_folder() & ~is_blank("line_text")).select(
-        "*", F.explode(F.array(parse_record("line_text", schema))).alias("record")
+        "*", F.explode(F.array(parse_record("line_text", fields))).alias("record")
     )
     reason = F.when(F.col("record").isNull(), "malformed").when(parse_id("record.unique_key").isNull(), "bad_key")
     return parsed.withColumn("reason", reason)
@@ -34,7 +35,7 @@ def quarantine_lines(lines: DataFrame, accepted: Table, quarantine: Table) -> Da
     Returns each file's tally of blank, malformed, badly keyed and good lines.
     """
     accepted.overwrite(classify_lines(lines).where(F.col("reason").isNull()).select("record.*"))
-    keys_only = classify_lines(lines, StructType([RAW_SCHEMA["unique_key"]]))
+    keys_only = classify_lines(lines, ["unique_key"])
     report_rejects(keys_only.dropna(subset="reason").select("file_path", "line_no", "line_text", "reason"), quarantine)
 
     files = (
@@ -76,26 +77,27 @@ def schema_drift(lines: DataFrame) -> DataFrame:
 
 
 def reconcile_days(expected: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per creation day: the ``expected`` service records, the landed rows and keys, and the keys never landed."""
+    """Per creation day: the ``expected`` service records, the landed rows and keys, and the keys never landed.
+
+    Both sides are counted together per day and key, so each is read once, and a key's window has a row per day.
+    """
 
-    def rows_per_key(records: DataFrame) -> DataFrame:
+    def sightings(records: DataFrame, landed: bool) -> DataFrame:
         day = parse_time("created_date").cast("date").alias("created_day")
-        return records.groupBy(day, _ticket_key()).count()
-
-    wanted = rows_per_key(expected)
-    landed = rows_per_key(landed_records(lines, ["unique_key", "created_date"]))
-    missing = wanted.join(landed, "ticket_key", "left_anti")
-
-    rows, zero = F.col("count"), F.lit(0)
-    has_key = F.col("ticket_key").isNotNull().cast("int")
-    figures = ("expected_count", "landed_count", "landed_keys", "missing_count")
-    tallies = (
-        wanted.select("created_day", rows, zero, zero, zero)
-        .union(landed.select("created_day", zero, rows, has_key, zero))
-        .union(missing.select("created_day", zero, zero, zero, rows))
-        .toDF("created_day", *figures)
+        return records.select(day, _ticket_key(), F.lit(landed).alias("is_landed"))
+
+    both = sightings(expected, False).union(sightings(landed_records(lines, ["unique_key", "created_date"]), True))
+    counts = both.groupBy("created_day", "ticket_key").agg(
+        F.count_if(~F.col("is_landed")).alias("expected"), F.count_if("is_landed").alias("landed")
+    )
+    key_landed = F.col("ticket_key").isNotNull() & (F.col("landed") > 0)
+    marked = counts.withColumn("ever_landed", F.bool_or(key_landed).over(Window.partitionBy("ticket_key")))
+    days = marked.groupBy("created_day").agg(
+        F.sum("expected").alias("expected_count"),
+        F.sum("landed").alias("landed_count"),
+        F.count_if(key_landed).alias("landed_keys"),
+        F.expr("sum(IF(ever_landed, 0, expected))").alias("missing_count"),
     )
-    days = tallies.groupBy("created_day").agg(*(F.sum(name).alias(name) for name in figures))
     return days.withColumn("enough_rows", F.col("landed_count") >= F.col("expected_count"))
 
 

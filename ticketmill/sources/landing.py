@@ -1,20 +1,21 @@
 """The landing folder: gzipped JSON lines under ``ingest_date=<day>``, exactly as they were fetched.
 
+Each page of an extraction run is one file, named ``run_<run id>_page_<number>.json.gz``.
 Its content is handled as *lines*: rows of ``file_path`` (below the landing folder) and ``line_text``.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ticketmill.functions.json_text import parse_record
 from ticketmill.functions.text import is_blank
-from ticketmill.schema import RAW_SCHEMA
+from ticketmill.schema import SERVICE_FIELDS
 from ticketmill.session import configure
 from ticketmill.storage.files import Folder
 from ticketmill.storage.scratch import scratch_folder
@@ -23,6 +24,7 @@ from ticketmill.storage.scratch import scratch_folder
 CONTINUED = ".continued-"
 
 _DATED = "ingest_date="
+_PAGE_FILE = r"/run_(\w+)_page_(\d+)\.json\.gz$"
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -38,21 +40,20 @@ class Landing:
         """A new, empty landing folder in the session's shared working folder."""
         return cls(spark, scratch_folder(spark, "landing"))
 
-    def land(self, lines: DataFrame, day: date, lines_per_file: int) -> None:
-        """Add a single column of JSON lines to the day's folder.
-
-        Spark puts the write's own id into each file name, so runs never replace each other's files.
-        The files are kept small because a gzipped one cannot be split between readers.
-        """
-        writer = lines.write.mode("append").option("maxRecordsPerFile", lines_per_file)
-        writer.text(self.folder.child(f"{_DATED}{day}"), compression="gzip")
-
     def files(self, day: date | None = None) -> list[str]:
         """The paths, below the landing folder, of the files that landed on ``day`` or on any day."""
         folders = [f"{_DATED}{day}"] if day else self._days()
         names = ((folder, name) for folder in folders for name in self.folder.entries(folder))
         return [f"{folder}/{name}" for folder, name in names if not name.startswith(("_", "."))]
 
+    def run_files(self, clock: datetime, first_page: int = 0) -> list[str]:
+        """The files that the run made at ``clock`` has landed, from ``first_page`` on."""
+        return [path for number, path in self._pages(clock).items() if number >= first_page]
+
+    def next_page(self, clock: datetime) -> int:
+        """The number for that run's next file. A run that is repeated with the same clock thus replaces none."""
+        return max(self._pages(clock), default=-1) + 1
+
     def lines(self, files: Sequence[str] | None = None) -> DataFrame:
         """The lines of the given files, or of all that have landed so far."""
         paths = [self.folder.child(name) for name in (self._days() if files is None else files)]
@@ -69,6 +70,26 @@ class Landing:
     def _days(self) -> list[str]:
         return [name for name in self.folder.entries() if name.startswith(_DATED)]
 
+    def _pages(self, clock: datetime) -> dict[int, str]:
+        named = filter(None, (re.search(_PAGE_FILE, path) for path in self.files(clock.date())))
+        return {int(name[2]): name.string for name in named if name[1] == run_id(clock)}
+
+
+def run_id(clock: datetime) -> str:
+    """The id of the extraction run made at ``clock``."""
+    return f"{clock:%Y%m%dT%H%M%SZ}"
+
+
+def page_path(clock: datetime, number: Column) -> Column:
+    """The ``file_path`` of a page of that run."""
+    return F.format_string(f"{_DATED}{clock.date()}/run_{run_id(clock)}_page_%04d.json.gz", number).alias("file_path")
+
+
+def run_and_page() -> list[Column]:
+    """The ``run_id`` and ``page_no`` in a line's file name."""
+    run, page = (F.regexp_extract("file_path", _PAGE_FILE, group) for group in (1, 2))
+    return [run.alias("run_id"), page.try_cast("int").alias("page_no")]
+
 
 def in_dated_folder() -> Column:
     """Whether a line's file lies in one of the dated folders."""
@@ -83,7 +104,7 @@ def ingest_date() -> Column:
 def raw_rows(lines: DataFrame) -> DataFrame:
     """The 44 text fields and ``file_path`` of each non-blank line; all fields null unless it is a JSON object."""
     return lines.where(~is_blank("line_text")).select(
-        F.inline(F.array(parse_record("line_text", RAW_SCHEMA))), "file_path"
+        F.inline(F.array(parse_record("line_text", SERVICE_FIELDS))), "file_path"
     )
 
 
@@ -96,11 +117,12 @@ def stamp_lineage(rows: DataFrame) -> DataFrame:
 
 def landed_records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The dated lines that are JSON objects, with the given ``fields`` as text in place of ``line_text``."""
-    record = parse_record("line_text", StructType([StructField(name, StringType()) for name in fields]))
+    record = parse_record("line_text", fields)
     return lines.where(in_dated_folder()).select("*", F.inline(F.array_compact(F.array(record)))).drop("line_text")
 
 
 def _as_lines(files: DataFrame) -> DataFrame:
     # Spark reports paths in URL form, in which a plus sign stands for itself.
-    path = f"substring_index(substring_index(_metadata.file_path, '/{_DATED}', -1), '{CONTINUED}', 1)"
+    below = f"substring_index(_metadata.file_path, '/{_DATED}', -1)"
+    path = rf"regexp_replace({below}, r'{re.escape(CONTINUED)}[1-9]\d*\.gz\z', '')"
     return files.selectExpr(f"'{_DATED}' || url_decode(replace({path}, '+', '%2B')) AS file_path", "value AS line_text")

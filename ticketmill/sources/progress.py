@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.times import month_start, parse_time
+from ticketmill.functions.times import instant, month_start, parse_time
 from ticketmill.operators.joins import lookup
 from ticketmill.operators.quantiles import histogram, quantiles
 from ticketmill.sources.chunks import chunk_day, run_chunks, with_resume_point
-from ticketmill.sources.landing import ingest_date, landed_records
+from ticketmill.sources.landing import Landing, ingest_date, landed_records, run_and_page
 from ticketmill.sources.tickets import CREATION_FIELD, PAGE_SIZE, Scan, StoredTicketService
 from ticketmill.storage.scratch import materialize
 
@@ -91,3 +93,20 @@ def delay_profile(service: StoredTicketService, scan: Scan) -> DataFrame:
     counts = histogram(service.matching(scan), [month_start("cursor_time").alias("month")], hours)
     delays = (f"{figure}_delay_hours" for figure in ("median", "p90", "p99", "max"))
     return quantiles(counts, ["month"], [90, 99, 100]).toDF("month", "record_count", *delays)
+
+
+def run_manifest(landing: Landing, clock: datetime, resumed_from: datetime) -> DataFrame:
+    """Each file of the run made at ``clock``, with its page, its day chunk and its records' count and time range.
+
+    All figures are read from the files. ``resumed_from`` is where the run's first chunk began.
+    """
+    records = landed_records(landing.lines(landing.run_files(clock)), [CREATION_FIELD])
+    created = parse_time(CREATION_FIELD)
+    files = records.groupBy("file_path").agg(
+        F.count("*").alias("record_count"),
+        F.min(created).alias("first_created_at"),
+        F.max(created).alias("last_created_at"),
+    )
+    day_start = chunk_day(F.col("first_created_at")).cast("timestamp")
+    chunk_start = F.greatest(day_start, instant(resumed_from.replace(microsecond=0))).alias("chunk_start")
+    return files.select("file_path", *run_and_page(), chunk_start, *files.columns[1:])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from ticketmill.quality.gates import report_rejects
 from ticketmill.sources import weather
 from ticketmill.sources.chunks import run_chunks
 from ticketmill.sources.landing import Landing, raw_rows
+from ticketmill.sources.paging import read_pages
 from ticketmill.sources.progress import chunk_progress, delay_profile, landed_marks, run_summaries
 from ticketmill.sources.restore import restore_files
-from ticketmill.sources.tickets import read_pages
 from ticketmill.storage.warehouse import Warehouse
 
 
@@ -29,7 +31,8 @@ def day_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paged_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the backfill window, once, with the chunk, offset and page that it came in."""
-    return read_pages(spark, stored_service(spark, data_dir), BACKFILL).select(
+    fetched = read_pages(spark, stored_service(spark, data_dir), replace(BACKFILL, fields=("unique_key",)))
+    return fetched.or_raise().records.select(
         "row_id",
         F.from_json("line", "unique_key string")["unique_key"].alias("unique_key"),
         F.col("cursor_time").alias("created_at"),

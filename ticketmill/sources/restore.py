@@ -1,4 +1,4 @@
-"""Restoring a landing folder from an archive table of its lines."""
+"""Writing lines to landing files of given names, and restoring a landing folder from an archive table of them."""
 
 from __future__ import annotations
 
@@ -24,20 +24,26 @@ from ticketmill.workers import ship_module
 def restore_files(lines: DataFrame, landing: Landing, lines_per_file: int = PAGE_SIZE) -> int:
     """Write rows of ``file_path``, ``line_no`` and ``line_text`` back as files; return how many they make up.
 
-    Spark's writers choose their own file names, so the executors write these files themselves, each
-    streaming its lines in order. A file that is already there is left alone, which makes a repeated
-    task or call harmless.
-
     One task has to write, and later read, a whole gzipped file. Lines beyond ``lines_per_file`` therefore
     go to continuation files, which the landing folder reports under the original path.
     """
-    ship_module(__name__)
     part = f"(line_no - 1) DIV {lines_per_file:d}"
     path = f"IF({part} > 0, concat(file_path, '{CONTINUED}', {part}, '.gz'), file_path) AS file_path"
     parts = lines.selectExpr(path, "line_no", "line_text")
     ordered = parts.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    return write_files(ordered.select("file_path", "line_text"), landing)
+
+
+def write_files(ordered: DataFrame, landing: Landing) -> int:
+    """Write rows of (path, line), in which each file's lines follow each other; return the number of files.
+
+    Spark's writers choose their own file names, so the executors write these files themselves, each
+    streaming its lines in order. A file that is already there is left alone, which makes a repeated
+    task or call harmless.
+    """
+    ship_module(__name__)
     writer = partial(_write_files, root=landing.folder.path)
-    return ordered.select("file_path", "line_text").mapInArrow(writer, "file_path string").count()
+    return ordered.toDF("file_path", "line_text").mapInArrow(writer, "file_path string").count()
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:

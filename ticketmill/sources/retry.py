@@ -13,6 +13,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,36 +52,54 @@ class RetryPolicy:
 DEFAULT_RETRY = RetryPolicy()
 
 
+class Replies(NamedTuple):
+    """The ``rows`` of all attempts, numbered from 1 in ``attempt``.
+
+    ``failed`` marks the last reply of each request that did not succeed, and ``failure`` says why if there is one.
+    """
+
+    rows: DataFrame
+    failed: Column
+    failure: ServiceError | None
+
+
 def is_transient() -> Column:
     """Whether a reply's ``http_status`` calls for another attempt."""
     return F.col("http_status").isNull() | F.col("http_status").isin(*TRANSIENT_STATUSES)
 
 
 def send_with_retries(
-    requests: DataFrame, send: Send, policy: RetryPolicy = DEFAULT_RETRY, must_succeed: bool = False
-) -> DataFrame:
-    """The replies to every attempt at every request, with the attempts numbered from 1 in ``attempt``.
-
-    With ``must_succeed``, a refusal raises :class:`ServiceError` without any wait, and so does a
-    request that runs out of attempts.
+    requests: DataFrame,
+    send: Send,
+    policy: RetryPolicy = DEFAULT_RETRY,
+    stop_on_refusal: bool = False,
+    store: bool = True,
+) -> Replies:
+    """Send the requests, and those that meet with passing trouble again.
+
+    With ``stop_on_refusal``, one refusal ends all attempts without any wait. Turn ``store`` off only if
+    asking again costs nothing and gives the same replies, as with an exported table.
     """
+    refused = ~is_transient() & (F.col("http_status") != OK)
+    measures = {"transient": F.count_if(is_transient()), "refusal": F.max(F.when(refused, F.col("http_status")))}
     pending, answered = requests, []
     for attempt, wait in enumerate((*policy.waits, None), start=1):
-        replies, seen = materialize_measured(
-            send(pending.withColumn("attempt", F.lit(attempt))),
-            "replies",
-            transient=F.count_if(is_transient()),
-            refusal=F.max(F.when(~is_transient() & (F.col("http_status") != OK), F.col("http_status"))),
-        )
+        replies = send(pending.withColumn("attempt", F.lit(attempt)))
+        if store:
+            replies, seen = materialize_measured(replies, "replies", **measures)
+        else:
+            seen = dict(zip(measures, replies.agg(*measures.values()).first()))
         answered.append(replies)
-        if must_succeed and seen["refusal"] is not None:
-            raise ServiceError(f"the service refused a request with status {seen['refusal']}")
-        if not seen["transient"] or wait is None:
+        if not seen["transient"] or wait is None or (stop_on_refusal and seen["refusal"]):
             break
         log.warning("%d requests failed on attempt %d; trying again in %s s", seen["transient"], attempt, wait)
         policy.sleep(wait)
         pending = replies.where(is_transient()).select(*requests.columns)
 
-    if must_succeed and seen["transient"]:
-        raise ServiceError(f"{seen['transient']} requests still failed after {policy.attempts} attempts")
-    return reduce(DataFrame.union, answered)
+    failure = None
+    if seen["refusal"]:
+        failure = ServiceError(f"the service refused a request with status {seen['refusal']}")
+    elif seen["transient"]:
+        failure = ServiceError(f"{seen['transient']} requests still failed after {policy.attempts} attempts")
+    failed = refused | (is_transient() & (F.col("attempt") == len(answered)))
+    return Replies(reduce(DataFrame.union, answered), failed, failure)

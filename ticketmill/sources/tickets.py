@@ -4,33 +4,35 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketmill.functions.json_text import split_array
 from ticketmill.functions.times import instant, parse_time
+from ticketmill.operators.joins import lookup
 from ticketmill.operators.ordering import number_rows
 from ticketmill.schema import SERVICE_FIELDS
 from ticketmill.sources.chunks import chunk_day, split_into_days
-from ticketmill.sources.retry import DEFAULT_RETRY, OK, RetryPolicy, Send, send_with_retries
+from ticketmill.sources.retry import OK, TRANSIENT_STATUSES, Send
 from ticketmill.sources.web import WebClient, url_with_query
+from ticketmill.storage.scratch import materialize
 
 # The service's largest page, the seconds that it may take to serve one, and the field it is read by.
 PAGE_SIZE = 50_000
 TICKET_TIMEOUT = 120
 CREATION_FIELD = "created_date"
 
-# The requests for this many pages take about 10 MB.
-_BROADCAST_PAGES = 200_000
+_SERVICE_ORDER = ("cursor_time", "row_id")
 
 
 @dataclass(frozen=True)
 class Scan:
     """A read, made at ``clock``, of the records whose ``column`` lies after one time and up to another.
 
-    Times are UTC without a zone. If ``days`` is given, only the chunks of those days are read.
+    Times are UTC without a zone. If ``days`` is given, only the chunks of those days are read, and if
+    ``fields`` is, only those fields and ``column``.
     """
 
     after: datetime
@@ -39,6 +41,7 @@ class Scan:
     column: str = CREATION_FIELD
     page_size: int = PAGE_SIZE
     days: tuple[date, ...] | None = None
+    fields: tuple[str, ...] | None = None
 
     def chunks(self, spark: SparkSession) -> DataFrame:
         """The ``chunk_start`` and ``chunk_end`` of each day chunk."""
@@ -56,10 +59,12 @@ class Pager(NamedTuple):
     ``chunks`` has each chunk's bounds and its ``expected_records``, which is only a hint and may be 0.
     ``send`` answers requests (the bounds and a ``page_no``) with one row per record: its ``position``
     in the page, the service's ``row_id``, its ``cursor_time`` and the record as one JSON ``line``.
+    If it is ``repeatable``, asking again is free and gives the same replies, which therefore are not stored.
     """
 
     chunks: DataFrame
     send: Send
+    repeatable: bool = False
 
 
 class TicketService(Protocol):
@@ -86,14 +91,14 @@ class WebTicketService:
             "$limit": F.lit(scan.page_size),
             "$offset": F.col("page_no").cast("bigint") * scan.page_size,
         }
-        if scan.column not in SERVICE_FIELDS:
-            # Bookkeeping columns, such as the change time, are sent only on request.
-            parameters["$select"] = F.lit(f"*,{scan.column}")
+        # Bookkeeping columns, such as the change time, are sent only on request.
+        if scan.fields or scan.column not in SERVICE_FIELDS:
+            parameters["$select"] = F.lit(",".join(dict.fromkeys((*(scan.fields or "*"), scan.column))))
 
         def send(requests: DataFrame) -> DataFrame:
-            replies = self.client.fetch(requests, url_with_query(self.url, parameters))
+            replies = self.client.fetch(requests, url_with_query(self.url, parameters), (OK, *TRANSIENT_STATUSES))
             answered = F.col("http_status") == OK
-            parsed = replies.withColumn("records", F.when(answered, F.from_json("body", "array<string>")))
+            parsed = replies.withColumn("records", F.when(answered, split_array("body")))
             # A body that was cut off is treated like a lost connection, not like the last page.
             status = F.when(~answered | F.col("records").isNotNull(), F.col("http_status"))
             records = parsed.select(
@@ -129,54 +134,47 @@ class StoredTicketService:
         return scan.in_wanted_chunks(in_range.withColumn("chunk_start", chunk_start))
 
     def pager(self, spark: SparkSession, scan: Scan) -> Pager:
-        """Put each chunk's records in the service's order, and answer requests by joining to them.
+        """Cut each chunk's records into pages, and answer requests by joining to them.
 
-        The chunks are counted first (one row per day), so that all pages can be asked for at once.
+        The chunks are counted first (one row per day), so that all pages can be asked for at once. The
+        records' fields are shuffled just once, by page, and no task sorts more than a page together.
         """
-        fields = dict.fromkeys((*SERVICE_FIELDS, scan.column))
-        records = self.matching(scan).selectExpr("chunk_start", "row_id", "cursor_time", *fields)
+        records = self.matching(scan)
         counts = records.groupBy("chunk_start").agg(F.count("*").alias("expected_records")).toArrow()
-        sizes = counts["expected_records"].to_pylist()
-        chunks = scan.chunks(spark).join(spark.createDataFrame(counts), "chunk_start", "left").fillna(0)
+        chunks = scan.chunks(spark).join(F.broadcast(spark.createDataFrame(counts)), "chunk_start", "left").fillna(0)
+        long_chunks = [row["chunk_start"] for row in counts.to_pylist() if row["expected_records"] > scan.page_size]
 
+        fields = ", ".join(dict.fromkeys((*(scan.fields or SERVICE_FIELDS), scan.column)))
         options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        pages = (
-            number_rows(records, ["chunk_start"], ["cursor_time", "row_id"], "row_offset", sizes)
-            .withColumn("line", F.to_json(F.expr(f"struct({', '.join(fields)})"), options))
-            .selectExpr(
-                "chunk_start",
-                f"int(row_offset DIV {scan.page_size}) AS page_no",
-                f"int(row_offset % {scan.page_size}) AS position",
-                f"{OK} AS http_status",
-                "row_id",
-                "cursor_time",
-                "line",
-            )
+        in_page = Window.partitionBy("chunk_start", "page_no").orderBy(*_SERVICE_ORDER)
+        pages = _with_page_numbers(records, long_chunks, scan.page_size).select(
+            "chunk_start",
+            "page_no",
+            (F.row_number().over(in_page) - 1).alias("position"),
+            F.lit(OK).alias("http_status"),
+            "row_id",
+            "cursor_time",
+            F.to_json(F.expr(f"struct({fields})"), options).alias("line"),
         )
-        strategy = "broadcast" if sum(sizes) // scan.page_size <= _BROADCAST_PAGES else "shuffle_hash"
-        return Pager(chunks, lambda requests: pages.join(requests.hint(strategy), ["chunk_start", "page_no"]))
-
-
-def read_pages(
-    spark: SparkSession, service: TicketService, scan: Scan, retry: RetryPolicy = DEFAULT_RETRY
-) -> DataFrame:
-    """Page through every chunk of the scan until a page is short or empty.
-
-    Returns each record once: ``chunk_start``, ``page_no``, ``row_offset`` (its place in the chunk),
-    ``row_id``, ``cursor_time`` and ``line``. All chunks are read at the same time, in waves. The first
-    asks for the pages that the service expects. A chunk whose last page was full asks for as many
-    again, so even a day with a third of all records is spread over many tasks and few waves.
-    """
-    chunks, send = service.pager(spark, scan)
-    bounds, size, waves = ("chunk_start", "chunk_end"), scan.page_size, []
-    unfinished = chunks.selectExpr(*bounds, "0 AS first_page", f"int(expected_records DIV {size}) AS last_page")
-    while not waves or not unfinished.isEmpty():
-        requests = unfinished.selectExpr(*bounds, "last_page", "explode(sequence(first_page, last_page)) AS page_no")
-        replies = send_with_retries(requests, send, retry, must_succeed=True)
-        waves.append(replies.where("position IS NOT NULL"))
-        filled = replies.where(f"page_no = last_page AND position = {size - 1}")
-        unfinished = filled.selectExpr(*bounds, "last_page + 1 AS first_page", "2 * (last_page + 1) AS last_page")
-
-    return reduce(DataFrame.union, waves).selectExpr(
-        "chunk_start", "page_no", f"bigint(page_no) * {size} + position AS row_offset", "row_id", "cursor_time", "line"
+        return Pager(chunks, lambda requests: pages.join(requests, ["chunk_start", "page_no"]), repeatable=True)
+
+
+def _with_page_numbers(records: DataFrame, long_chunks: list[datetime], page_size: int) -> DataFrame:
+    """Add ``page_no``: the number of page breaks up to a record. These are found from times and ids alone."""
+    if not long_chunks:
+        return records.withColumn("page_no", F.lit(0))
+    keys = records.where(F.col("chunk_start").isin(long_chunks)).select("chunk_start", *_SERVICE_ORDER)
+    numbered = number_rows(keys, ["chunk_start"], _SERVICE_ORDER, "offset")
+    place = F.struct(*_SERVICE_ORDER)
+    firsts = numbered.where(f"offset > 0 AND offset % {page_size} = 0").groupBy("chunk_start")
+    breaks = materialize(firsts.agg(F.sort_array(F.collect_list(place)).alias("breaks")), "page_breaks")
+    broken = lookup(records, breaks, ["chunk_start"], spread_by="row_id")
+    return broken.withColumn("page_no", _count_up_to(F.col("breaks"), place))
+
+
+def _count_up_to(ordered: Column, limit: Column) -> Column:
+    """How many elements of a sorted array do not exceed ``limit``, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(24))])
+    return F.aggregate(
+        steps, F.lit(0), lambda count, step: F.when(F.get(ordered, count + step - 1) <= limit, count + step).otherwise(count)
     )

@@ -75,7 +75,7 @@ class WebWeatherArchive:
         }
         url = url_with_query(self.url, parameters)
         replies = send_with_retries(requests, lambda pending: self.client.fetch(pending, url), self.retry)
-        return replies.select("request_id", "attempt", "http_status", "body")
+        return replies.rows.select("request_id", "attempt", "http_status", "body")
 
     def days(self, spark: SparkSession, site: Site, start: date, clock: datetime) -> DataFrame:
         """The days of one new request, which reaches from ``start`` to the clock's day."""

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from http.client import HTTPException
-from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import urlopen
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
+from urllib.parse import SplitResult, quote, urljoin, urlsplit
+from urllib.request import getproxies, proxy_bypass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,19 +22,49 @@ from ticketmill.workers import ship_module
 Get = Callable[[str, float], tuple[int | None, str | None]]
 
 _THROTTLED = 429
+_MAX_REDIRECTS = 5
 _REPLY_FIELDS = (StructField("http_status", IntegerType()), StructField("body", StringType()))
 
 
-def get_url(url: str, timeout: float) -> tuple[int | None, str | None]:
-    """One GET. An error status is an answer; a timeout or a lost connection is none."""
-    try:
-        with urlopen(url, timeout=timeout) as response:
-            return response.status, response.read().decode(errors="replace")
-    except HTTPError as error:
-        with error:
-            return error.code, error.reason
-    except (OSError, HTTPException):
-        return None, None
+class Connections:
+    """One open connection per host, which saves a TCP and a TLS handshake on every request but the first."""
+
+    def __init__(self) -> None:
+        self._open: dict[tuple[str, str], HTTPConnection] = {}
+
+    def get(self, url: str, timeout: float) -> tuple[int | None, str | None]:
+        """One GET, following redirects. An error status is an answer; a timeout or a lost connection is none."""
+        try:
+            for _ in range(_MAX_REDIRECTS + 1):
+                response = self._request(urlsplit(url), timeout)
+                body = response.read().decode(errors="replace")
+                if response.status // 100 != 3 or not response.getheader("Location"):
+                    break
+                url = urljoin(url, response.getheader("Location"))
+            return response.status, body
+        except (OSError, HTTPException):
+            self.close()
+            return None, None
+
+    def close(self) -> None:
+        """Hang up on every host."""
+        while self._open:
+            self._open.popitem()[1].close()
+
+    def _request(self, url: SplitResult, timeout: float) -> HTTPResponse:
+        host = url.scheme, url.netloc
+        reused = host in self._open
+        if not reused:
+            self._open[host] = _connect(url, timeout)
+        try:
+            self._open[host].request("GET", url._replace(scheme="", netloc="", path=url.path or "/").geturl())
+            return self._open[host].getresponse()
+        except ConnectionError:
+            if not reused:
+                raise
+        # A server may drop an idle connection at any time, which is no failure of the request.
+        self._open.pop(host).close()
+        return self._request(url, timeout)
 
 
 def url_with_query(base: str, parameters: Mapping[str, Column]) -> Column:
@@ -47,32 +77,50 @@ def url_with_query(base: str, parameters: Mapping[str, Column]) -> Column:
 
 @dataclass(frozen=True)
 class WebClient:
-    """Fetches a table of URLs over at most ``connections`` parallel connections.
+    """Fetches a table of URLs over at most ``connections`` parallel connections, each of which stays open.
 
     A connection that is told to slow down pauses for ``throttle_pause`` seconds before its next request.
+    ``get`` replaces the built-in HTTP client.
     """
 
     timeout: float
     connections: int = 8
     throttle_pause: float = 1.0
-    get: Get = get_url
+    get: Get | None = None
 
-    def fetch(self, requests: DataFrame, url: Column) -> DataFrame:
-        """Add the ``http_status`` and ``body`` that each request's ``url`` answers with."""
+    def fetch(self, requests: DataFrame, url: Column, go_on_after: Collection[int] | None = None) -> DataFrame:
+        """Add the ``http_status`` and ``body`` that each request's ``url`` answers with.
+
+        A connection sends its requests in sorted order. If ``go_on_after`` is given, it stops at the first
+        status that is not among them, and leaves its other requests without an answer.
+        """
         ship_module(__name__)
         addressed = requests.withColumn("_url", url).repartition(self.connections)
-        worker = partial(_fetch_each, get=self.get, timeout=self.timeout, throttle_pause=self.throttle_pause)
-        return addressed.mapInArrow(worker, StructType([*addressed.schema.fields, *_REPLY_FIELDS])).drop("_url")
-
-
-def _fetch_each(
-    batches: Iterator[pa.RecordBatch], get: Get, timeout: float, throttle_pause: float
-) -> Iterator[pa.RecordBatch]:
-    """Hand on each reply as it arrives, so that a worker never holds more than one body."""
-    for batch in batches:
-        for index, url in enumerate(batch["_url"].to_pylist()):
-            status, body = get(url, timeout)
-            reply = batch.slice(index, 1).append_column("http_status", pa.array([status], pa.int32()))
-            yield reply.append_column("body", pa.array([body], pa.string()))
-            if status == _THROTTLED:
-                time.sleep(throttle_pause)
+        worker = partial(self._fetch_each, go_on_after=go_on_after)
+        schema = StructType([*addressed.schema.fields, *_REPLY_FIELDS])
+        return addressed.sortWithinPartitions(*requests.columns).mapInArrow(worker, schema).drop("_url")
+
+    def _fetch_each(
+        self, batches: Iterator[pa.RecordBatch], go_on_after: Collection[int] | None
+    ) -> Iterator[pa.RecordBatch]:
+        """Hand on each reply as it arrives, so that a worker never holds more than one body."""
+        stopped = False
+        with closing(Connections()) as connections:
+            get = self.get or connections.get
+            for request in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+                status, body = (None, None) if stopped else get(request["_url"][0].as_py(), self.timeout)
+                reply = request.append_column("http_status", pa.array([status], pa.int32()))
+                yield reply.append_column("body", pa.array([body], pa.string()))
+                stopped |= go_on_after is not None and status not in (None, *go_on_after)
+                if status == _THROTTLED:
+                    time.sleep(self.throttle_pause)
+
+
+def _connect(url: SplitResult, timeout: float) -> HTTPConnection:
+    """A connection to the URL's host, tunnelled through a proxy if the environment names one."""
+    kind = HTTPSConnection if url.scheme == "https" else HTTPConnection
+    proxy = None if proxy_bypass(url.hostname) else getproxies().get(url.scheme)
+    connection = kind(urlsplit(proxy).netloc if proxy else url.netloc, timeout=timeout)
+    if proxy:
+        connection.set_tunnel(url.netloc)
+    return connection
