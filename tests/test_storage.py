@@ -145,3 +145,13 @@ def test_a_cluster_session_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_expiry_deletes_only_what_the_same_run_wrote_and_replaced(warehouse, rows):
+    warehouse.table("things").overwrite(rows(("a", 1, "earlier run")))
+    later_run = reopened(warehouse)
+    for value in ("replaced", "current"):
+        later_run.table("things").overwrite(rows(("a", 1, value)))
+    later_run.expire_superseded()
+    assert warehouse.folder.entries("things") == ["release-000000001", "release-000000003"]
+    assert rows_of(reopened(warehouse).table("things").read()) == [("a", 1, "current")]

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, bronze, failing_once, rows_of, run_sql, settings, tickets
-from ticketmill.dataset import load_bronze, load_table, load_tickets
+from ticketmill.dataset import REPORT_CLOCK, load_bronze, load_table, load_tickets, load_weather
 from ticketmill.operators.cleaning import silver_rows
 from ticketmill.sources.restore import restore_files
 from ticketmill.storage.files import Folder
@@ -98,10 +99,74 @@ def test_versions_that_tie_on_all_lineage_are_settled_as_in_the_batch_job(spark,
     assert_same_rows(silver.read().drop(*versions.BOOKKEEPING_COLUMNS), silver_rows(rows))
 
 
-def test_the_window_state_stays_in_a_few_stores_whatever_the_session_shuffles_into(spark, warehouse):
-    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+def test_the_window_state_has_a_store_per_shuffle_partition(spark, warehouse):
+    with settings(spark, {"spark.sql.shuffle.partitions": "11"}):
         windows = arrivals.count_intake(warehouse, next(replay(tickets(spark, {}), F.lit(0))))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     stores = Folder(spark, warehouse.checkpoint(arrivals.INTAKE_WINDOWS)).entries("state/0")
-    assert sum(map(str.isdigit, stores)) == 8
+    assert sum(map(str.isdigit, stores)) == 11
     assert rows_of(windows.read(), "ticket_count") == [(1,)] * 4
+
+
+def delivered(number, key, loaded_on, **details):
+    return {"bbl": str(number), "unique_key": str(key), "_ingested_at": at(f"2026-02-{loaded_on}"), **details}
+
+
+def files_by_ticket(table):
+    return dict(table.read().select("complaint_id", "_metadata.file_path").collect())
+
+
+def test_losing_versions_rewrite_nothing_and_expiry_keeps_every_current_row(spark, warehouse):
+    rows = [delivered(0, key, 15) for key in (1, 21, 41)]
+    rows += [delivered(1, 1, 10), delivered(1, 21, 15), delivered(2, 1, 10), delivered(2, 41, 20, city="Ford")]
+    folder, files = Path(warehouse.folder.child(versions.LIVE_SILVER).removeprefix("file:")), []
+    for stream in replay(bronze(spark, *rows), F.col("bbl").cast("int")):
+        silver = versions.maintain_silver(warehouse, stream, SMALL_SHARDS)
+        files.append(files_by_ticket(silver))
+    assert files[0] == files[1]
+    assert [key for key in files[2] if files[2][key] != files[1][key]] == [41]
+    assert len(list(folder.iterdir())) == 2
+
+    warehouse.expire_superseded()
+    assert {f"file:{path}" for path in folder.rglob("*.parquet")} == set(files[2].values())
+    assert_same_rows(silver.read().drop(*versions.BOOKKEEPING_COLUMNS), silver_rows(bronze(spark, *rows)))
+
+
+def test_only_the_tickets_of_a_batch_are_matched_again(spark, warehouse, monkeypatch):
+    matched, match = [], closures._matches
+
+    def watched(sightings, within):
+        matched.append({key for (key,) in rows_of(sightings, "complaint_id")})
+        return match(sightings, within)
+
+    monkeypatch.setattr(closures, "_matches", watched)
+    rows = [delivered(0, key, 10) for key in (1, 2, 21, 22)]
+    rows += [delivered(1, 2, 15, closed_date="2026-02-11T00:00:00"), delivered(1, 21, 15)]
+    files = [
+        files_by_ticket(closures.match_closures(warehouse, stream, sharding=SMALL_SHARDS))
+        for stream in replay(bronze(spark, *rows), F.col("bbl").cast("int"))
+    ]
+    assert matched == [{1, 2, 21, 22}, {2, 21}]
+    assert files[0][2] != files[1][2] and files[0][21] == files[1][21]
+
+
+def test_alerts_of_a_batch_that_dies_while_writing_appear_once(spark, warehouse, medium_data, tmp_path):
+    power_cut = tmp_path / "power_cut"
+
+    @F.udf("string")
+    def address_unless_cut(address, complaint_id):
+        if power_cut.exists() and complaint_id % 3 == 0:
+            raise RuntimeError("PowerCut")
+        return address
+
+    def job(stream):
+        shaky = stream.withColumn("incident_address", address_unless_cut("incident_address", "complaint_id"))
+        return arrivals.raise_freezing_alerts(warehouse, shaky, load_weather(spark, medium_data), REPORT_CLOCK)
+
+    deliveries = replay(load_tickets(spark, medium_data).repartition(3, F.expr("complaint_id % 3")), F.expr("complaint_id % 2"))
+    job(next(deliveries))
+    stream = next(deliveries)
+    power_cut.touch()
+    with pytest.raises(StreamingQueryException, match="PowerCut"):
+        job(stream)
+    power_cut.unlink()
+    assert_same_rows(job(stream).read(), run_sql(medium_data, "{stream_freezing_alerts}"))

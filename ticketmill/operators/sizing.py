@@ -4,23 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spark reads at least 4 MB per task, so a table of 1 MB per core leaves three cores in four idle.
-_IDLE_BYTES_PER_CORE = 2**20
-# Less than this is not worth a task of its own.
-_MIN_TASK_BYTES = 2**18
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _stored_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """Deal out a table whose few splits would leave most cores idle during costly work. Others stay as they are."""
-    cores, size = table.sparkSession.sparkContext.defaultParallelism, _stored_bytes(table)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return table.repartition(tasks) if tasks > 1 and size <= cores * _IDLE_BYTES_PER_CORE else table
-
-
-def _stored_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

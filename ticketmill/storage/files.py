@@ -43,6 +43,10 @@ class Folder:
         if not self._files.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"could not rename {self.child(name)} to {new_name}")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that is in it. Only for entries that the caller has made itself."""
+        self._files.delete(self._resolve(name), True)
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._files.open(self._resolve(name))

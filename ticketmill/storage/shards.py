@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.joins import split_by_keys
 from ticketmill.operators.ordering import first_per_key
 from ticketmill.schema import TICKET_KEY
+from ticketmill.storage.scratch import materialize_measured
 from ticketmill.storage.tables import Table
 
 SHARD = "id_shard"
@@ -39,8 +39,23 @@ def keep_newest(table: Table, arrivals: DataFrame, shards: Collection[int], orde
     """Let arriving versions contend with the stored ones in their ``shards``, and store the winners.
 
     A late older version loses and a replayed one changes nothing, so neither order nor batching matters.
+    Only the arriving tickets are ranked, and a shard in which no arrival wins keeps its files.
     """
-    stored = table.read_partitions(shards) if table.exists() else arrivals.where(F.lit(False))
-    challenged, others = split_by_keys(stored, arrivals.select(TICKET_KEY))
-    winners = first_per_key(arrivals.unionByName(challenged), [TICKET_KEY], order)
-    table.overwrite_partitions(shards, winners.unionByName(others))
+    challenged = stored_rows(table, shards, arrivals).join(arrivals.select(TICKET_KEY).distinct(), TICKET_KEY)
+    contenders = arrivals.withColumn("_new", F.lit(True)).unionByName(challenged.withColumn("_new", F.lit(False)))
+    store_changes(table, first_per_key(contenders, [TICKET_KEY], [*order, F.col("_new")]).where("_new").drop("_new"))
+
+
+def store_changes(table: Table, changes: DataFrame) -> None:
+    """Upsert one row per ticket, rewriting only the shards that have one. Without any, nothing is written."""
+    changes, measured = materialize_measured(changes, "changes", shards=F.collect_set(SHARD))
+    if shards := measured["shards"]:
+        unchanged = stored_rows(table, shards, changes).join(changes.select(TICKET_KEY), TICKET_KEY, "left_anti")
+        table.overwrite_partitions(shards, changes.unionByName(unchanged))
+    else:
+        table.create(changes.schema)
+
+
+def stored_rows(table: Table, shards: Collection[int], like: DataFrame) -> DataFrame:
+    """The rows of the given shards, or none with the columns of ``like`` if the table does not exist yet."""
+    return table.read_partitions(shards) if table.exists() else like.where(F.lit(False))

@@ -2,12 +2,12 @@
 
 Parquet has no ``MERGE``, and overwriting a table in place loses it if the job stops halfway. So a
 change is written to a new *release* folder, a marker file declares it complete, and only then is
-the catalog pointed at it. Nothing is ever deleted. A table takes one writer at a time.
+the catalog pointed at it. Superseded files stay until they are expired. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ class Table:
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self._published = ""
+        self._own_releases: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the table has a complete release."""
@@ -61,7 +62,7 @@ class Table:
         return in_partitions(self.read(), self.partition_by, values)
 
     def last_batch(self) -> int | None:
-        """The ``batch_id`` given with the newest release, by which a stream spots a replayed batch."""
+        """The ``batch_id`` that was last given with a change, by which a job spots a step that it has already made."""
         return self._marker(self._published)["batch_id"] if self.exists() else None
 
     def create(self, schema: StructType) -> None:
@@ -81,11 +82,18 @@ class Table:
         release = self._stage(rows, gather=not 0 < len(values) <= _FEW_PARTITIONS)
         self._complete(release, rows.schema, (partition_name(self.partition_by, value) for value in values), batch_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], keys_checked: bool = False) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        keys_checked: bool = False,
+        when_staged: Callable[[], None] = lambda: None,
+    ) -> None:
         """Replace the stored rows that share a key with ``rows`` and insert the rest.
 
         Null matches null, and rows that only the table has stay. Creates the table if it is absent.
         Rows that repeat a key are rejected, unless the caller has ruled that out and says ``keys_checked``.
+        ``when_staged`` is called once the rows have been worked out, before the table changes.
         """
         release = self._stage(rows)
         incoming = self._staged(release, rows.schema)
@@ -93,6 +101,7 @@ class Table:
             repeated = incoming.groupBy(*keys).agg(F.expr("count(*) AS _copies")).where("_copies > 1").first()
             if repeated:
                 raise RepeatedKeyError(f"upsert into {self.name} repeats a key: {repeated.asDict()}")
+        when_staged()
         self._complete(release, rows.schema, self._carry_over(release, incoming, incoming.select(*keys)))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -113,12 +122,30 @@ class Table:
         old = (release for release in self._releases() if release < self._published and release not in in_use)
         return [self._folder.child(release) for release in old]
 
+    def expire_superseded(self) -> None:
+        """Delete the superseded files that were written through this object. Readers of older rows must be done.
+
+        What earlier runs left is never deleted here; :meth:`superseded_folders` names it.
+        """
+        if not self._own_releases:
+            return
+        self._publish_pending()
+        homes = self._partition_homes()
+        for release in sorted(release for release in self._own_releases if release < self._published):
+            if release not in homes.values():
+                self._folder.remove(release)
+                self._own_releases.remove(release)
+            for partition in self._folder.entries(release):
+                if homes.get(partition, release) != release:
+                    self._folder.remove(f"{release}/{partition}")
+
     def _stage(self, rows: DataFrame, gather: bool = True) -> str:
         """Write rows to a new release folder, numbered past any that a stopped job left."""
         if self.exists() and dict(self.spark.table(self.name).dtypes) != dict(rows.dtypes):
             raise ValueError(f"the columns {rows.dtypes} do not match those of {self.name}")
         newest = max((int(release.removeprefix(_RELEASE)) for release in self._releases()), default=0)
         release = f"{_RELEASE}{newest + 1:09d}"
+        self._own_releases.add(release)
         self._write(release, rows, gather)
         return release
 
@@ -146,6 +173,7 @@ class Table:
         self, release: str, schema: StructType, partitions: Iterable[str], batch_id: int | None = None
     ) -> None:
         """Commit a release. A listed partition that got no rows becomes an empty folder."""
+        batch_id = self.last_batch() if batch_id is None else batch_id
         for partition in partitions:
             self._folder.create(f"{release}/{partition}")
         self._folder.write_json(f"{release}/{_MARKER}", {"schema": schema.jsonValue(), "batch_id": batch_id})

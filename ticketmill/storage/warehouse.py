@@ -21,6 +21,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.schema = _plain_name(schema)
         self.folder = Folder(spark, path)
+        self._tables: list[Table] = []
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION ?", args=[self.folder.path])
 
     @classmethod
@@ -31,7 +32,13 @@ class Warehouse:
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table ``name``, whose rows can be replaced. It comes into being on its first write."""
-        return Table(self.spark, self._qualified(name), self.folder.child(name), partition_by)
+        self._tables.append(Table(self.spark, self._qualified(name), self.folder.child(name), partition_by))
+        return self._tables[-1]
+
+    def expire_superseded(self) -> None:
+        """The retention step: delete the files that this run wrote and has since replaced, in all its tables."""
+        for table in self._tables:
+            table.expire_superseded()
 
     def log(self, name: str, schema: StructType, partition_by: str | None = None) -> LogTable:
         """The append-only table ``name``. It comes into being on its first write."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.lifecycle import is_open
 from ticketmill.operators.cleaning import clean_versions
 from ticketmill.schema import TICKET_KEY
-from ticketmill.storage.shards import SHARD, Sharding
+from ticketmill.storage.shards import SHARD, Sharding, store_changes, stored_rows
 from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 from ticketmill.streaming.versions import for_each_sharded_batch
@@ -25,7 +25,8 @@ def match_closures(
     """Keep, per ticket, the load that first showed it open and the next one ``within`` reach that shows it closed.
 
     A load that arrives late can move the first open sighting back, and with it the match. So all
-    sightings are logged, and the matches of a batch's shards are worked out again from the log.
+    sightings are logged, and the matches of a batch's own tickets are worked out again from the log.
+    Only shards in which a match changes are rewritten.
     """
     arriving = clean_versions(bronze).select(
         TICKET_KEY, F.col("_ingested_at").alias("seen_at"), is_open().alias("is_open")
@@ -35,7 +36,10 @@ def match_closures(
 
     def rematch(arrivals: DataFrame, shards: Collection[int]) -> None:
         sightings.append(arrivals.distinct())
-        matches.overwrite_partitions(shards, _matches(sightings.read_partitions(shards), within))
+        tickets = arrivals.select(TICKET_KEY).distinct()
+        redone = _matches(sightings.read_partitions(shards).join(tickets, TICKET_KEY), within)
+        known = stored_rows(matches, shards, redone).join(tickets, TICKET_KEY, "left_semi")
+        store_changes(matches, redone.exceptAll(known.select(*redone.columns)))
 
     for_each_sharded_batch(arriving, rematch, warehouse.checkpoint(CLOSURE_MATCHES), sharding)
     return matches

@@ -1,8 +1,8 @@
 """The streams, fed with a data folder's tables.
 
 Each table arrives in several deliveries, whose loads are out of order. The stream is stopped after
-every delivery and resumed from its checkpoint, and its final table is returned. Landing files
-arrive as they are, and are read in as many batches.
+every delivery, superseded files are expired, and it resumes from its checkpoint. Its final table is
+returned. Landing files arrive as they are, and are read in as many batches.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ticketmill.schema import RAW_TICKET_COLUMNS, TICKET_KEY
 from ticketmill.sources.landing import Landing
 from ticketmill.sources.restore import restore_files
 from ticketmill.storage.logs import LogTable
-from ticketmill.storage.shards import SHARD
+from ticketmill.storage.shards import SHARD, Sharding
 from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
 from ticketmill.streaming import arrivals, closures, versions
@@ -27,32 +27,39 @@ from ticketmill.streaming.runner import replay
 DELIVERIES = 3
 
 
-def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_to_gold(spark: SparkSession, data_dir: str, sharding: Sharding = Sharding()) -> DataFrame:
     """Channel trends kept current straight from the landing files, corrected as tickets are revised."""
     landing = Landing.scratch(spark)
     file_count = restore_files(load_table(spark, data_dir, "landing_lines"), landing)
     lines = landing.line_stream(files_per_batch=file_count // DELIVERIES + 1)
-    return versions.maintain_channel_trends(Warehouse.scratch(spark, "stream"), lines).read()
+    warehouse = Warehouse.scratch(spark, "stream")
+    trends = versions.maintain_channel_trends(warehouse, lines, sharding)
+    warehouse.expire_superseded()
+    return trends.read()
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, sharding: Sharding = Sharding()) -> DataFrame:
     """Silver maintained from the bronze stream, in which a late older version never replaces a newer one."""
-    return _replayed(_raw_versions(spark, data_dir), versions.maintain_silver).drop(*versions.BOOKKEEPING_COLUMNS)
+    job = partial(versions.maintain_silver, sharding=sharding)
+    return _replayed(_raw_versions(spark, data_dir), job).drop(*versions.BOOKKEEPING_COLUMNS)
 
 
-def stream_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replay_dedup(spark: SparkSession, data_dir: str, sharding: Sharding = Sharding()) -> DataFrame:
     """Every real change of a ticket, once, without the repeats of at-least-once extraction."""
-    return _replayed(_raw_versions(spark, data_dir), versions.log_changes).drop(SHARD)
+    job = partial(versions.log_changes, sharding=sharding)
+    return _replayed(_raw_versions(spark, data_dir), job).drop(SHARD)
 
 
-def stream_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_backlog(spark: SparkSession, data_dir: str, sharding: Sharding = Sharding()) -> DataFrame:
     """The open backlog per agency and type, as tickets open, close, reopen and change hands."""
-    return _replayed(_raw_versions(spark, data_dir), versions.maintain_open_backlog)
+    job = partial(versions.maintain_open_backlog, sharding=sharding)
+    return _replayed(_raw_versions(spark, data_dir), job)
 
 
-def stream_closure_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closure_match(spark: SparkSession, data_dir: str, sharding: Sharding = Sharding()) -> DataFrame:
     """Each ticket first seen open, with the load that shows it closed within 30 days if there is one."""
-    return _replayed(_raw_versions(spark, data_dir), closures.match_closures).drop(SHARD)
+    job = partial(closures.match_closures, sharding=sharding)
+    return _replayed(_raw_versions(spark, data_dir), job).drop(SHARD)
 
 
 def stream_intake_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +90,5 @@ def _replayed(table: DataFrame, job: Callable[[Warehouse, DataFrame], Table | Lo
     warehouse = Warehouse.scratch(table.sparkSession, "stream")
     for stream in replay(table, delivery=F.pmod(F.xxhash64("_ingested_at"), F.lit(DELIVERIES))):
         result = job(warehouse, stream)
+        warehouse.expire_superseded()
     return result.read()

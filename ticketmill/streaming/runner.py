@@ -11,14 +11,11 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from ticketmill.operators.sizing import on_all_cores
 from ticketmill.storage.files import Folder
 from ticketmill.storage.logs import LogTable
 from ticketmill.storage.scratch import scratch_folder
 from ticketmill.storage.tables import Table
 
-_STATE_STORES = 8
-
 
 def append_stream(rows: DataFrame, table: LogTable, checkpoint: str) -> None:
     """Append a stream to a table. The file sink's commit log makes each row appear exactly once."""
@@ -32,15 +29,8 @@ def upsert_totals(totals: DataFrame, table: Table, keys: Sequence[str], checkpoi
     Each batch emits the new totals of the groups that it changed, so upserting it twice is harmless.
     """
     writer = _until_caught_up(totals, checkpoint).outputMode("update")
-    # A stream opens one state store per shuffle partition of the session that it starts in.
-    conf, setting = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = conf.get(setting)
-    conf.set(setting, min(int(usual), _STATE_STORES))
-    try:
-        query = writer.foreachBatch(lambda changed, _batch_id: table.upsert(changed, keys, keys_checked=True)).start()
-    finally:
-        conf.set(setting, usual)
-    query.awaitTermination()
+    upserting = writer.foreachBatch(lambda changed, _batch_id: table.upsert(changed, keys, keys_checked=True))
+    upserting.start().awaitTermination()
 
 
 def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -65,7 +55,7 @@ def replay(table: DataFrame, delivery: Column) -> Iterator[DataFrame]:
     """
     spark = table.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    on_all_cores(table).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.child("waiting"))
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.child("waiting"))
     names = (name.removeprefix("delivery=") for name in folder.entries("waiting") if name.startswith("delivery="))
     numbers = sorted(map(int, names))
     if not numbers:

@@ -2,7 +2,7 @@
 
 A version counts however late it comes, so there is no watermark and nothing may be forgotten. What
 is known about each ticket therefore lives in a table sharded by ticket number rather than in executor
-memory, and a batch reads and rewrites only the shards that it touches. Every step derives its result
+memory, and a batch rewrites only the shards in which it changes a ticket. Every step derives its result
 from stored rows instead of adding to a running figure, which makes a replayed batch harmless.
 """
 
