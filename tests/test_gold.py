@@ -37,17 +37,29 @@ def test_publishing_puts_changed_descriptions_back(spark, warehouse):
     assert {column.name: column.description for column in spark.catalog.listColumns(name)} == described.columns
 
 
-def test_reconciliation_finds_the_table_that_keeps_a_stale_row(spark, warehouse):
-    weather = spark.sql("SELECT DATE '2026-02-03', 1d, 0d, 0.5d").toDF("date", *TEMPERATURES)
-    gold.CHANNEL_TRENDS.publish(warehouse, metrics.channel_trends(tickets(spark, {"intake_channel": "Fax"})))
-    current = tickets(spark, {"intake_channel": "Web"}, closed_after(hours=1), closed_after(days=40))
-    gold.AGENCY_PERFORMANCE.publish(warehouse, metrics.agency_performance(current, NOW))
-    gold.BOROUGH_METRICS.publish(warehouse, metrics.borough_metrics(current, NOW))
-    gold.CHANNEL_TRENDS.publish(warehouse, metrics.channel_trends(current))
-    gold.WEATHER_DATE.publish(warehouse, metrics.weather_daily_volume(current, weather))
+def imbalances(warehouse, current, *published):
+    weather = warehouse.spark.sql("SELECT DATE '2026-02-03', 1d, 0d, 0.5d").toDF("date", *TEMPERATURES)
+    for known in published:
+        gold.AGENCY_PERFORMANCE.publish(warehouse, metrics.agency_performance(known, NOW))
+        gold.BOROUGH_METRICS.publish(warehouse, metrics.borough_metrics(known, NOW))
+        gold.CHANNEL_TRENDS.publish(warehouse, metrics.channel_trends(known))
+        gold.WEATHER_DATE.publish(warehouse, metrics.weather_daily_volume(known, weather))
     balances = rows_of(gold.reconcile_gold(warehouse, current))
     assert len(balances) == 6
-    assert [row for row in balances if not row[-1]] == [("gold_channel_trends", "complaint_count", 4, 3, False)]
+    return [row[:-1] for row in balances if not row[-1]]
+
+
+def test_reconciliation_finds_a_stale_backlog_row(spark, warehouse):
+    current = tickets(spark, closed_after(hours=1), {}, {})
+    assert imbalances(warehouse, current, tickets(spark, {}), current) == [
+        ("gold_agency_performance", "closed_count", 1, 1, 1, 0, 0),
+        ("gold_agency_performance", "open_count", 3, 2, 1, 0, 0),
+    ]
+
+
+def test_reconciliation_finds_errors_that_cancel_in_the_total(spark, warehouse):
+    published, current = (tickets(spark, *({"intake_channel": name} for name in names)) for names in ("AABC", "ABBD"))
+    assert imbalances(warehouse, current, published) == [("gold_channel_trends", "complaint_count", 4, 4, 1, 1, 2)]
 
 
 def test_the_catalog_describes_every_gold_column(spark, small_data):

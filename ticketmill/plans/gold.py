@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.metrics import PAIR, volume_on_days
+from ticketmill.functions.times import utc_now
+from ticketmill.operators import metrics
 from ticketmill.storage.catalog import Description
 from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
@@ -134,30 +135,46 @@ def data_dictionary(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 
 
 def reconcile_gold(warehouse: Warehouse, tickets: DataFrame) -> DataFrame:
-    """Balance every count in the stored gold tables against a plain count of the tickets.
+    """Compare every count in the stored gold tables with what the tickets give now, key by key.
 
-    A figure that is not ``balanced`` points to a table that missed a run or keeps stale rows.
+    One row per table and figure, with its sum over the published and over the expected rows. ``stale_rows`` have a
+    key that no longer occurs, ``missing_rows`` were never published, and ``differing_rows`` hold another number
+    or are there twice. A figure is ``balanced`` if there are none of these, so errors cannot cancel out.
     """
-    agency, borough, channel, weather = (
-        warehouse.table(table.name).read()
-        for table in (AGENCY_PERFORMANCE, BOROUGH_METRICS, CHANNEL_TRENDS, WEATHER_DATE)
+    days = warehouse.table(WEATHER_DATE.name).read().select("date")
+    expected = (
+        (AGENCY_PERFORMANCE, metrics.agency_performance(tickets, utc_now())),
+        (BOROUGH_METRICS, metrics.borough_metrics(tickets, utc_now())),
+        (CHANNEL_TRENDS, metrics.channel_trends(tickets)),
+        (WEATHER_DATE, metrics.volume_on_days(days, tickets)),
     )
-    once_per_pair = agency.groupBy(*PAIR).agg(F.max("open_count").alias("open_count"))
-    counted = tickets.agg(F.struct(F.count("*").alias("filed"), F.count("closed_at").alias("closed"))).scalar()
-    filed, closed = counted["filed"], counted["closed"]
-    heating = volume_on_days(weather.select("date"), tickets).agg(F.zeroifnull(F.sum("complaint_count"))).scalar()
-    figures = (
-        (AGENCY_PERFORMANCE, agency, "closed_count", closed),
-        (AGENCY_PERFORMANCE, once_per_pair, "open_count", filed - closed),
-        (BOROUGH_METRICS, borough, "closed_count", closed),
-        (BOROUGH_METRICS, borough, "open_count", filed - closed),
-        (CHANNEL_TRENDS, channel, "complaint_count", filed),
-        (WEATHER_DATE, weather, "complaint_count", heating),
+    return reduce(DataFrame.union, (_compare(table, warehouse.table(table.name).read(), rows) for table, rows in expected))
+
+
+def _compare(table: GoldTable, published: DataFrame, expected: DataFrame) -> DataFrame:
+    figures = [name for name in expected.columns if name.endswith("_count")]
+    sides = (
+        rows.select(*table.keys, F.struct(*figures).alias(side))
+        for side, rows in (("published", published), ("expected", expected))
     )
-    balances = (
-        rows.selectExpr(
-            f"'{table.name}' AS table_name", f"'{figure}' AS figure", f"zeroifnull(sum({figure})) AS published_total"
-        ).withColumn("ticket_total", expected)
-        for table, rows, figure, expected in figures
+    per_key = (
+        DataFrame.unionByName(*sides, allowMissingColumns=True)
+        .groupBy(*table.keys)
+        .agg(F.max("published").alias("published"), F.max("expected").alias("expected"), F.count("*").alias("rows"))
     )
-    return reduce(DataFrame.union, balances).withColumn("balanced", F.expr("published_total = ticket_total"))
+
+    def balance(figure: str) -> Column:
+        shown, due = F.col("published")[figure], F.col("expected")[figure]
+        on_both_sides = F.col("published").isNotNull() & F.col("expected").isNotNull()
+        return F.struct(
+            F.lit(table.name).alias("table_name"),
+            F.lit(figure).alias("figure"),
+            F.zeroifnull(F.sum(shown)).alias("published_total"),
+            F.zeroifnull(F.sum(due)).alias("expected_total"),
+            F.count_if(F.col("expected").isNull()).alias("stale_rows"),
+            F.count_if(F.col("published").isNull()).alias("missing_rows"),
+            F.count_if(on_both_sides & (~shown.eqNullSafe(due) | (F.col("rows") > 2))).alias("differing_rows"),
+        )
+
+    balances = per_key.agg(F.array(*map(balance, figures)).alias("balances")).select(F.inline("balances"))
+    return balances.withColumn("balanced", F.expr("stale_rows + missing_rows + differing_rows = 0"))

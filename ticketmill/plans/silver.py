@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.operators.cleaning import audited_columns, silver_rows
-from ticketmill.quality.gates import gate_and_audit
+from ticketmill.operators.cleaning import silver_rows
+from ticketmill.quality.gates import audited, gate_and_audit, gate_raw_ids
 from ticketmill.schema import TICKET_KEY
 from ticketmill.storage.logs import LogTable
 from ticketmill.storage.shards import Sharding
@@ -26,15 +26,18 @@ SILVER_BY_MONTH = "silver_complaints_by_month"
 def refresh_silver(warehouse: Warehouse, bronze: DataFrame, run_at: datetime) -> Table:
     """Upsert each ticket's newest version into the silver table, after the gate and one audit row.
 
-    The gate reads only ids, times and lineage, which is far cheaper than storing the rows in between.
-    It still vouches for the published rows, because ``bronze`` names fixed files and the winner of a
-    ticket is fully determined.
+    Bronze is deduplicated once: the gate reads only the raw ids, and the audit figures are taken from the
+    rows as they are staged.
     """
-    rows_after = gate_and_audit(warehouse, audited_columns(bronze), run_at).total_rows
-    rows_before = bronze.count()
-    log.info("deduplication left %d of %d rows (%d collapsed)", rows_after, rows_before, rows_before - rows_after)
+    before = gate_raw_ids(bronze)
+    tickets, append_audit_row = audited(warehouse, silver_rows(bronze), run_at)
+
+    def audit() -> None:
+        after = append_audit_row()
+        log.info("deduplication left %d of %d rows (%d collapsed)", after, before, before - after)
+
     table = warehouse.table(SILVER)
-    table.upsert(silver_rows(bronze), [TICKET_KEY], keys_checked=True)
+    table.upsert(tickets, [TICKET_KEY], keys_checked=True, when_staged=audit)
     return table
 
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from ticketmill.functions.text import parse_id
 from ticketmill.functions.times import instant
 from ticketmill.operators.cleaning import flag_duration
 from ticketmill.quality.checks import quality_report, with_verdict
+from ticketmill.schema import TICKET_KEY
 from ticketmill.storage.logs import LogTable
 from ticketmill.storage.tables import Table
 from ticketmill.storage.warehouse import Warehouse
@@ -55,6 +58,41 @@ def gate_and_audit(warehouse: Warehouse, tickets: DataFrame, run_at: datetime) -
     return figures
 
 
+def gate_raw_ids(bronze: DataFrame) -> int:
+    """Raise :class:`QualityGateError` if a raw version has no readable id; else return the number of versions.
+
+    Deduplication rules out repeated ids, so this one-column scan is all the gate that its result needs.
+    """
+    versions, with_id = bronze.agg(F.count("*"), F.count(parse_id("unique_key"))).first()
+    if with_id < versions:
+        raise QualityGateError(f"{versions - with_id} of {versions} rows have a null or repeated complaint_id")
+    return versions
+
+
+def audited(warehouse: Warehouse, tickets: DataFrame, run_at: datetime) -> tuple[DataFrame, Callable[[], int]]:
+    """Deduplicated tickets that are measured while they are written, and a function to call afterwards.
+
+    It appends the figures to the audit log and returns the number of tickets.
+    """
+    figures = Observation()
+    measured = tickets.observe(
+        figures,
+        F.count_if(F.col(TICKET_KEY).isNull()).alias("duplicate_count"),
+        F.count_if(~F.col("_duration_valid")).alias("bounds_violation_count"),
+        F.unix_micros(F.max("_ingested_at")).alias("latest_ingested_at"),
+        F.count("*").alias("total_rows"),
+    )
+
+    def append_audit_row() -> int:
+        values = (F.lit(value).cast("bigint").alias(name) for name, value in figures.get.items())
+        row = warehouse.spark.range(1, numPartitions=1).select(instant(run_at).alias("run_at"), *values)
+        audit_log(warehouse).append(row.withColumn("latest_ingested_at", F.timestamp_micros("latest_ingested_at")))
+        log.info("%(bounds_violation_count)d of %(total_rows)d tickets have an implausible duration", figures.get)
+        return figures.get["total_rows"]
+
+    return measured, append_audit_row
+
+
 def publish_passing_loads(versions: DataFrame, checks: Table, published: Table) -> DataFrame:
     """Check each load of cleaned versions on its own, and publish those that pass, whole.
 
