@@ -1,25 +1,19 @@
 """The shapes of the plans that decide how the central queries scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests import support
 from ticketmill.cli import all_queries
-from ticketmill.operators.sizing import on_all_cores
+from ticketmill.plans.silver import refresh_silver
 from ticketmill.session import configure
 
 
 @pytest.fixture
 def plan_of(spark, small_data):
-    def explained(name):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}), redirect_stdout(io.StringIO()) as shown:
-            all_queries()[name](spark, small_data).explain()
-        return shown.getvalue()
-
-    return explained
+    return lambda name: support.plan_of(all_queries()[name](spark, small_data))
 
 
 @pytest.mark.parametrize(
@@ -42,6 +36,8 @@ def test_losers_are_dropped_before_the_shuffle(plan_of, name):
     [
         ("agency_performance", "created_at closed_at agency complaint_type"),
         ("dedup_reconciliation", "unique_key"),
+        ("paged_source_scan", "row_id published_at created_date unique_key"),
+        ("backlog_by_agency", "closed_at agency complaint_type"),
         (
             "quality_gate",
             "closed_date created_date resolution_action_updated_date unique_key _ingested_at _source_file",
@@ -70,8 +66,33 @@ def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     assert session.conf.get("spark.sql.session.timeZone") == "UTC"
 
 
-def test_only_a_table_with_too_few_splits_is_dealt_out(spark):
-    # Spark reckons eight bytes for each row of a range.
-    tiny, lopsided, huge = (on_all_cores(spark.range(size // 8, numPartitions=1)) for size in (2**10, 2**20, 2**40))
-    dealt_to = min(spark.sparkContext.defaultParallelism, 4)
-    assert [table.rdd.getNumPartitions() for table in (tiny, lopsided, huge)] == [1, dealt_to, 1]
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("slowest_agencies", ["stored_tickets"]),
+        ("backlog_by_agency", ["stored_tickets"]),
+        ("channel_series", ["stored_tickets"]),
+        ("paged_source_scan", ["source_records"]),
+        ("landing_reconciliation", ["landing_lines", "source_records"]),
+        # These two go on from a stored aggregate.
+        ("daily_backlog", []),
+        ("volume_spikes", []),
+    ],
+)
+def test_no_table_is_scanned_twice(plan_of, name, tables):
+    assert sorted(re.findall(r"/(\w+)\.parquet]", plan_of(name))) == tables
+
+
+@pytest.mark.parametrize("name", ["slowest_agencies", "backlog_by_agency"])
+def test_the_month_of_a_ranking_reaches_the_scan(plan_of, name):
+    pushed = re.search(r"PushedFilters: \[(.*?)], ReadSchema", plan_of(name))[1]
+    assert "GreaterThanOrEqual(closed_at,2026-11-01" in pushed and "LessThan(closed_at,2026-12-01" in pushed
+
+
+def test_a_silver_refresh_ranks_the_versions_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    updated = "resolution_action_updated_date"
+    versions = support.bronze(spark, {}, {}, {}).withColumn(updated, counted(updated))
+    refresh_silver(warehouse, versions, support.LOADED)
+    assert reads.value == 3

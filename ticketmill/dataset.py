@@ -9,8 +9,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from ticketmill.session import configure
 from ticketmill.sources.tickets import Scan, StoredTicketService
@@ -22,10 +21,16 @@ BACKFILL = Scan(after=BACKFILL_START, until=REPORT_CLOCK, clock=REPORT_CLOCK)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, taking times without a zone as UTC."""
-    table = configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
-    zoneless = [field.name for field in table.schema if isinstance(field.dataType, TimestampNTZType)]
-    return table.withColumns({column: F.col(column).cast("timestamp") for column in zoneless})
+    """Read ``<data_dir>/<name>.parquet``, taking times without a zone as UTC.
+
+    They are read as such rather than cast, because a cast would keep null tests from reaching the scan.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    schema = configure(spark).read.parquet(path).schema
+    for field in schema:
+        if isinstance(field.dataType, TimestampNTZType):
+            field.dataType = TimestampType()
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

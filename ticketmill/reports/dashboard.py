@@ -1,14 +1,14 @@
-"""The dashboard's datasets. They read gold rows, not tickets, which is why a global ranking is cheap."""
+"""The dashboard's datasets. They rank gold rows, not tickets, which is why a global ranking is cheap."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketmill.functions.times import instant, month_start
-from ticketmill.operators.joins import null_safe_join
+from ticketmill.functions.lifecycle import is_open
+from ticketmill.functions.times import from_micros, instant, month_start
 from ticketmill.operators.metrics import PAIR
 
 # Pairs that closed fewer tickets in the month would let a few outliers top a ranking.
@@ -16,17 +16,35 @@ MIN_CLOSED = 10
 MISSING_BOROUGH = "Unspecified/Missing"
 
 
-def latest_completed_month(rows: DataFrame, time: str, as_of: datetime) -> Column:
-    """The newest month of ``time`` before that of ``as_of``, as a scalar subquery over gold rows or tickets."""
-    return rows.where(F.col(time) < month_start(instant(as_of))).agg(month_start(F.max(time))).scalar()
+def latest_completed_month(rows: DataFrame, time: str, as_of: datetime) -> datetime:
+    """The newest month of ``time`` before that of ``as_of``, in gold rows or tickets; if there is none, an empty one.
 
+    It is looked up on its own, so that the filters which follow are literals that reach the scan.
+    """
+    this_month = month_start(instant(as_of))
+    newest = F.coalesce(F.max(time), this_month - F.lit(timedelta(days=1)))
+    return from_micros(rows.where(F.col(time) < this_month).agg(F.unix_micros(month_start(newest))).first()[0])
 
-def well_used_pairs(performance: DataFrame, month: Column, min_closed: int = MIN_CLOSED) -> DataFrame:
+
+def closed_in(month: datetime) -> Column:
+    """Whether a ticket was closed in the month that begins at ``month``."""
+    following = (month + timedelta(days=31)).replace(day=1)
+    return (F.col("closed_at") >= instant(month)) & (F.col("closed_at") < instant(following))
+
+
+def pair_counts(tickets: DataFrame, month: datetime) -> DataFrame:
+    """The counts of the agency table for one month, without its percentiles. A pair with a null key has no backlog."""
+    counted_as_open = is_open() & F.col("agency").isNotNull() & F.col("complaint_type").isNotNull()
+    pairs = tickets.where(is_open() | closed_in(month)).groupBy(*PAIR, instant(month).alias("month"))
+    return pairs.agg(F.count("closed_at").alias("closed_count"), F.count_if(counted_as_open).alias("open_count"))
+
+
+def well_used_pairs(performance: DataFrame, month: datetime, min_closed: int = MIN_CLOSED) -> DataFrame:
     """The agency table's rows for one month, if they closed enough tickets."""
-    return performance.where((F.col("month") == month) & (F.col("closed_count") >= min_closed))
+    return performance.where((F.col("month") == instant(month)) & (F.col("closed_count") >= min_closed))
 
 
-def slowest_agencies(performance: DataFrame, month: Column, min_closed: int = MIN_CLOSED) -> DataFrame:
+def slowest_agencies(performance: DataFrame, month: datetime, min_closed: int = MIN_CLOSED) -> DataFrame:
     """Agency and type pairs ranked by their median resolution time in one month."""
     slowest_first = Window.orderBy(F.desc_nulls_last("median_response_time_hours"), *map(F.asc_nulls_last, PAIR))
     return well_used_pairs(performance, month, min_closed).select(
@@ -38,7 +56,7 @@ def slowest_agencies(performance: DataFrame, month: Column, min_closed: int = MI
     )
 
 
-def backlog_by_agency(performance: DataFrame, month: Column, min_closed: int = MIN_CLOSED) -> DataFrame:
+def backlog_by_agency(performance: DataFrame, month: datetime, min_closed: int = MIN_CLOSED) -> DataFrame:
     """Agencies ranked by the open tickets of their well-used types. Taking one month counts each backlog once."""
     largest_first = Window.orderBy(F.desc("open_count"), F.asc_nulls_last("agency"))
     return (
@@ -65,11 +83,15 @@ def volume_vs_temperature(weather_volume: DataFrame) -> DataFrame:
 
 
 def channel_series(channel_trends: DataFrame) -> DataFrame:
-    """Every channel in every month, zeros filled in, with its share and its change on the month before."""
-    counts = channel_trends.dropna(subset="month")
-    all_months = counts.agg(F.collect_set("month")).scalar()
-    grid = counts.select("intake_channel").distinct().select(F.explode(all_months).alias("month"), "intake_channel")
-    filled = null_safe_join(grid, counts, ["month", "intake_channel"], "left").fillna({"complaint_count": 0})
+    """Every channel in every month, zeros filled in, with its share and its change on the month before.
+
+    The grid is built from one row per month, so the input is read once.
+    """
+    entries = F.collect_list(F.struct(F.struct("intake_channel"), "complaint_count"))
+    months = channel_trends.where("month IS NOT NULL").groupBy("month").agg(F.map_from_entries(entries).alias("counts"))
+    all_channels = F.array_distinct(F.flatten(F.collect_list(F.map_keys("counts")).over(Window.partitionBy())))
+    grid = months.withColumn("channels", all_channels).withColumn("channel", F.explode("channels"))
+    filled = grid.selectExpr("month", "channel.intake_channel", "zeroifnull(counts[channel]) AS complaint_count")
 
     count = F.col("complaint_count")
     by_month = Window.partitionBy("intake_channel").orderBy("month")

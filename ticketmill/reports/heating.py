@@ -48,8 +48,10 @@ def lagged_correlation(tickets: DataFrame, weather: DataFrame, max_lag: int = 7)
     shifted = weather.dropna(subset=MEAN).select("date", MEAN, lags).withColumn("date", F.date_add("date", "lag_days"))
     pairs = volume_on_days(weather.select("date"), tickets).join(shifted, "date")
     both_vary = (F.min(MEAN) < F.max(MEAN)) & (F.min("complaint_count") < F.max("complaint_count"))
+    # Spark's own corr raises on a constant side, even where its result is not used.
+    pearson = F.try_divide(F.covar_pop("complaint_count", MEAN), F.stddev_pop("complaint_count") * F.stddev_pop(MEAN))
     coefficients = pairs.groupBy("lag_days").agg(
-        F.count("*").alias("day_count"), F.when(both_vary, F.corr("complaint_count", MEAN)).alias("correlation")
+        F.count("*").alias("day_count"), F.when(both_vary, pearson).alias("correlation")
     )
     every_lag = weather.sparkSession.range(1, numPartitions=1).select(lags)
     return every_lag.join(coefficients, "lag_days", "left").fillna({"day_count": 0})

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketmill.functions.text import fold
 from ticketmill.functions.times import instant
 from ticketmill.operators.cleaning import clean_versions, current_tickets, newest_versions
 from ticketmill.operators.metrics import closed_monthly_stats, closed_stats
@@ -78,7 +79,7 @@ def lifecycle_transitions(history: DataFrame) -> DataFrame:
 
 def handoff_cost(bronze: DataFrame) -> DataFrame:
     """Per closing agency, the count and median hours of tickets that were only ever its own and of the others."""
-    agencies = clean_versions(bronze).select(TICKET_KEY, "agency").dropna().distinct()
+    agencies = clean_versions(bronze).select(TICKET_KEY, fold("agency").alias("agency")).dropna().distinct()
     handed_over = agencies.groupBy(TICKET_KEY).count().where("count > 1")
     route = F.when(F.col("count").isNull(), "direct").otherwise("handed")
     tickets = current_tickets(bronze).join(handed_over, TICKET_KEY, "left").withColumn("route", route)

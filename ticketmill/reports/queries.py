@@ -7,8 +7,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.dataset import BACKFILL_START, REPORT_CLOCK, load_bronze, load_table, load_tickets, load_weather
-from ticketmill.functions.lifecycle import is_open
-from ticketmill.functions.times import month_start
 from ticketmill.operators import metrics
 from ticketmill.operators.cleaning import clean_versions, current_tickets
 from ticketmill.reports import dashboard, geography, heating, history, recurrence, resolution, sketches, workload
@@ -23,15 +21,14 @@ def slowest_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-used agency and type pairs, slowest first, in the latest completed month."""
     tickets = load_tickets(spark, data_dir)
     month = dashboard.latest_completed_month(tickets, "closed_at", REPORT_CLOCK)
-    return dashboard.slowest_agencies(metrics.closed_monthly_stats(tickets), month)
+    return dashboard.slowest_agencies(metrics.closed_monthly_stats(tickets.where(dashboard.closed_in(month))), month)
 
 
 def backlog_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agencies ranked by the open tickets of their well-used complaint types."""
     tickets = load_tickets(spark, data_dir)
     month = dashboard.latest_completed_month(tickets, "closed_at", REPORT_CLOCK)
-    relevant = tickets.where(is_open() | (month_start("closed_at") == month))
-    return dashboard.backlog_by_agency(metrics.agency_performance(relevant, REPORT_CLOCK), month)
+    return dashboard.backlog_by_agency(dashboard.pair_counts(tickets, month), month)
 
 
 def borough_weighted_response(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-WITH hands AS (SELECT complaint_id, count(DISTINCT agency) > 1 AS handed FROM {prepare_versions} GROUP BY complaint_id)
+WITH hands AS (
+    SELECT complaint_id, count(DISTINCT lower(trim(regexp_replace(agency, '[\s\v\xA0]+', ' ', 'g'), ' '))) > 1 AS handed
+    FROM {prepare_versions} GROUP BY complaint_id
+)
 SELECT agency,
        count(*) FILTER (NOT handed) AS direct_count, count(*) FILTER (handed) AS handed_count,
        ceil(median(centihours) FILTER (NOT handed)) / 100 AS direct_median_hours,

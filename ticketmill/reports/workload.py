@@ -12,6 +12,7 @@ from ticketmill.functions.times import instant
 from ticketmill.operators.joins import null_safe_join
 from ticketmill.operators.metrics import open_tickets
 from ticketmill.schema import TICKET_KEY
+from ticketmill.storage.scratch import materialize
 
 
 def daily_backlog(tickets: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -30,6 +31,7 @@ def daily_backlog(tickets: DataFrame, first_day: date, last_day: date) -> DataFr
     flows = moves.groupBy("agency", day).agg(
         F.sum(1 - F.col("closes")).alias("opened_count"), F.sum("closes").alias("closed_count")
     )
+    flows = materialize(flows, "daily_flows")
     calendar = flows.select("agency").distinct().withColumn("date", F.explode(F.sequence(eve, F.lit(last_day))))
     backlog = F.sum(F.col("opened_count") - F.col("closed_count")).over(Window.partitionBy("agency").orderBy("date"))
     return (
@@ -97,10 +99,11 @@ def volume_spikes(tickets: DataFrame, baseline_days: int = 28, factor: int = 3,
 
     The table's first days have no full baseline and are never flagged.
     """
-    counts = (
+    counts = materialize(
         tickets.where(F.col("created_at").isNotNull())
         .groupBy("complaint_type", F.col("created_at").cast("date").alias("date"))
-        .agg(F.count("*").alias("ticket_count"))
+        .agg(F.count("*").alias("ticket_count")),
+        "daily_counts",
     )
     days_before = Window.partitionBy("complaint_type").orderBy(F.unix_date("date")).rangeBetween(-baseline_days, -1)
     first_day = counts.agg(F.min("date")).scalar()
