@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, datetime, timedelta
-from functools import partial, reduce
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from ticketmill.dataset import (
 from ticketmill.functions.times import instant, parse_time
 from ticketmill.operators import metrics
 from ticketmill.operators.cleaning import add_duration_columns, audited_columns, silver_rows
-from ticketmill.plans import gold
+from ticketmill.plans import gold, housekeeping
 from ticketmill.plans.bronze import bronze_table, ingest_bronze
 from ticketmill.plans.extract import ExtractOptions, extract
 from ticketmill.plans.incremental import apply_increment
@@ -34,10 +34,11 @@ from ticketmill.plans.silver import SILVER, publish_by_month, refresh_silver
 from ticketmill.plans.weather import WEATHER, WeatherUnavailableError, refresh_weather, weather_changes
 from ticketmill.plans.weekly import JobSettings, WeeklyJob
 from ticketmill.quality.gates import QualityGateError, audit_log, gate_and_audit
+from ticketmill.schema import TICKET_KEY
 from ticketmill.sources.cursor import Cursor
 from ticketmill.sources.landing import Landing, ingest_date, landed_records
 from ticketmill.sources.restore import restore_files
-from ticketmill.storage.scratch import scratch_folder, unique_name
+from ticketmill.storage.scratch import materialize, scratch_folder, unique_name
 from ticketmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,8 @@ AUDIT_RUNS = (datetime(2026, 4, 1), datetime(2026, 8, 1), REPORT_CLOCK)
 MIDYEAR = datetime(2026, 6, 1)
 INCREMENT_START = datetime(2026, 10, 1)
 LAST_LOAD_START = datetime(2026, 11, 16)
+RETENTION_HORIZON = datetime(2026, 9, 1)
+BAD_LOADS = (datetime(2026, 11, 9), datetime(2026, 11, 23))
 
 # The clock of each of three runs, and how far the first gets before it is stopped.
 RESUMED_RUNS = (
@@ -80,8 +83,8 @@ def extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     service, landing = stored_service(spark, data_dir), Landing.scratch(spark)
     landed = []
     for run_no, (clock, stop_at) in enumerate(RESUMED_RUNS, start=1):
-        run = partial(extract, service, landing, BACKFILL_START, clock, stop_at=stop_at)
-        landed.append(_lines_landed_by(run, landing, clock.date()).withColumn("run_no", F.lit(run_no)))
+        extract(service, landing, BACKFILL_START, clock, stop_at=stop_at)
+        landed.append(landing.lines(landing.run_files(clock)).withColumn("run_no", F.lit(run_no)))
     return landed_records(reduce(DataFrame.union, landed), ["unique_key", "created_date"]).select(
         "run_no", "unique_key", ingest_date(), parse_time("created_date").alias("created_at")
     )
@@ -106,8 +109,9 @@ def extract_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the tickets that the landing folder lacks, reading only their days again; return what was added."""
     service, landing = stored_service(spark, data_dir), Landing.scratch(spark)
     restore_files(load_table(spark, data_dir, "landing_lines"), landing)
-    repair = partial(repair_gaps, service, landing, BACKFILL, expected=service.matching(BACKFILL))
-    added = landed_records(_lines_landed_by(repair, landing, REPORT_CLOCK.date()), ["unique_key", "created_date"])
+    first_page = landing.next_page(BACKFILL.clock)
+    repair_gaps(service, landing, BACKFILL, expected=service.matching(BACKFILL))
+    added = landed_records(landing.lines(landing.run_files(BACKFILL.clock, first_page)), ["unique_key", "created_date"])
     return added.select("unique_key", parse_time("created_date").alias("created_at"))
 
 
@@ -123,6 +127,33 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_table(warehouse).read()
 
 
+def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the superseded versions loaded before September and free their space; return both tables' rows."""
+    warehouse = Warehouse.scratch(spark, "bronze")
+    bronze = housekeeping.store_loads(warehouse, load_bronze(spark, data_dir))
+    housekeeping.archive_superseded(warehouse, RETENTION_HORIZON)
+    warehouse.expire_superseded()
+
+    shown = "unique_key closed_date resolution_action_updated_date resolution_description _ingested_at _source_file"
+    tables = {"bronze": bronze, "archive": housekeeping.moved_rows(warehouse, housekeeping.ARCHIVE)}
+    parts = (table.read().select(F.lit(name).alias("stored_in"), *shown.split()) for name, table in tables.items())
+    return reduce(DataFrame.union, parts)
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take two weeks of loads back out of bronze and silver; return what became of each ticket."""
+    warehouse, bronze = Warehouse.scratch(spark, "rollback"), load_bronze(spark, data_dir)
+    housekeeping.store_loads(warehouse, bronze)
+    silver = warehouse.table(SILVER)
+    silver.overwrite(silver_rows(bronze).dropna(subset=TICKET_KEY))
+    before = materialize(silver.read().select(TICKET_KEY, F.col("_ingested_at").alias("first_load")), "tickets")
+    housekeeping.roll_back_loads(warehouse, *BAD_LOADS)
+
+    after, load = silver.read(), F.col("_ingested_at")
+    outcome = F.when(load.isNull(), "deleted").when(load == F.col("first_load"), "kept").otherwise("restored")
+    return before.join(after, TICKET_KEY, "left").select(TICKET_KEY, outcome.alias("outcome"), *after.columns[1:])
+
+
 def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new silver table from bronze. If the gate refuses it, there are no rows."""
     bronze = load_bronze(spark, data_dir)
@@ -233,19 +264,13 @@ def gold_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four gold tables, and balance their counts against the ticket table."""
+    """Publish the four gold tables, and compare their counts with the ticket table, key by key."""
     warehouse = Warehouse.scratch(spark, "gold")
     for table, rows in _gold_contents(spark, data_dir):
         table.publish(warehouse, rows)
     return gold.reconcile_gold(warehouse, load_tickets(spark, data_dir))
 
 
-def _lines_landed_by(job: Callable[[], object], landing: Landing, day: date) -> DataFrame:
-    earlier_files = set(landing.files(day))
-    job()
-    return landing.lines([name for name in landing.files(day) if name not in earlier_files])
-
-
 def _gold_contents(spark: SparkSession, data_dir: str) -> list[tuple[gold.GoldTable, DataFrame]]:
     tickets = load_tickets(spark, data_dir)
     return [
