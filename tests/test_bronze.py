@@ -51,7 +51,7 @@ def test_streamed_and_batch_rows_equal_a_plain_parse(spark, request, data):
 
 
 def landed(spark, *texts):
-    rows = [{"file_path": f"ingest_date=2026-02-09/{n}", "line_no": 1, "line_text": text} for n, text in enumerate(texts)]
+    rows = [{"file_path": "ingest_date=2026-02-09/a.json", "line_text": text} for text in texts]
     return table(spark, "landing_lines", rows)
 
 

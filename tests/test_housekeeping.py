@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import PowerCut, assert_same_rows, at, bronze, failing_once, rows_of
+from tests.support import PowerCut, assert_same_rows, at, bronze, failing_once
 from ticketmill.operators.cleaning import silver_rows
 from ticketmill.plans import housekeeping
 from ticketmill.plans.housekeeping import ARCHIVE, LOAD_MONTH, MOVE, QUARANTINE, Archived, RolledBack

@@ -22,8 +22,8 @@ def report(spark, tmp_path):
     """Run a query over typed ``tickets``, raw ``versions`` and daily mean temperatures from the day of ``FILED`` on."""
 
     def run(query, tickets=(), versions=(), means=(), **tables):
-        usual = {"created_at": FILED, "complaint_type": HEATING, "status": "Open", "_ingested_at": LOADED}
-        raw = {"created_date": FILED.isoformat(), "complaint_type": HEATING, "_ingested_at": LOADED, "_source_file": "f"}
+        common = {"complaint_type": HEATING, "status": "Open", "_ingested_at": LOADED, "_source_file": "page.json.gz"}
+        usual, raw = common | {"created_at": FILED}, common | {"created_date": FILED.isoformat()}
         days = (mean if isinstance(mean, tuple) else (number, mean) for number, mean in enumerate(means))
         tables |= {
             "stored_tickets": [usual | {"complaint_id": number} | each for number, each in enumerate(tickets, 1)],
@@ -67,7 +67,8 @@ def test_correlation_pairs_calendar_days_and_skips_null_means(report):
 
 def test_chronic_addresses_rank_by_days_then_tickets_then_name(report):
     tickets = [*filed_on(0, 1, incident_address="z"), *filed_on(0, 0, 0, incident_address="y"), {}]
-    tickets += [{"incident_address": "a"}, *taking(1, incident_address="B"), {"incident_address": "A", "created_at": None}]
+    tickets += [{"incident_address": "a"}, *taking(1, incident_address="B")]
+    tickets += [{"incident_address": "A", "created_at": None}]
     tickets += [{"borough": "Moor", "incident_address": f"{number:02d}"} for number in range(21)]
     rows = report(queries.chronic_heating_addresses, tickets)
     assert rows[19:] == [
@@ -108,8 +109,8 @@ def test_demand_is_regressed_on_degrees_below_eighteen(report):
 
 
 def test_the_cube_rounds_half_up_and_ranks_exactly(report):
-    tickets = [*taking(*range(1, 11), agency="A", borough="Moor"), closed_after(seconds=18), closed_after(seconds=-1), {}]
-    tickets.append(closed_after(seconds=157_788_001))
+    tickets = [*taking(*range(1, 11), agency="A", borough="Moor"), {}]
+    tickets += [closed_after(seconds=seconds) for seconds in (18, -1, 157_788_001)]
     assert report(queries.resolution_cube, tickets) == [
         ("agency", "A", None, 10, 5.5, 9, 10),
         ("agency", None, None, 1, 0.01, 0.01, 0.01),
@@ -122,8 +123,8 @@ def test_the_cube_rounds_half_up_and_ranks_exactly(report):
 
 
 def test_the_rolling_median_pools_three_calendar_months(report):
-    hours = {"2026-01-01": [1, 2, 3], "2026-02-01": [10], "2026-04-01": [20]}
-    tickets = [{"created_at": at(month) - each * HOUR, "closed_at": at(month)} for month in hours for each in hours[month]]
+    hours = {at("2026-01-01"): [1, 2, 3], FEBRUARY: [10], at("2026-04-01"): [20]}
+    tickets = [{"created_at": month - each * HOUR, "closed_at": month} for month in hours for each in hours[month]]
     assert report(queries.agency_rolling_trend, tickets) == [
         (None, at("2026-01-01"), 3, 2, None, 2),
         (None, FEBRUARY, 1, 10, 2, 2.5),
@@ -256,8 +257,8 @@ def test_the_change_feed_names_differences_and_steps_back(report):
 
 def loads_of_one_ticket(*states):
     return [
-        {"unique_key": "1", "_ingested_at": LOADED + load * DAY, "agency": agency, UPDATED: f"2026-02-0{updated}T00:00:00"}
-        for load, (agency, updated) in enumerate(states)
+        {"unique_key": "1", "_ingested_at": LOADED + load * DAY, "agency": agency, UPDATED: f"2026-02-0{on}T00:00:00"}
+        for load, (agency, on) in enumerate(states)
     ]
 
 

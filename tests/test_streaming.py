@@ -162,7 +162,8 @@ def test_alerts_of_a_batch_that_dies_while_writing_appear_once(spark, warehouse,
         shaky = stream.withColumn("incident_address", address_unless_cut("incident_address", "complaint_id"))
         return arrivals.raise_freezing_alerts(warehouse, shaky, load_weather(spark, medium_data), REPORT_CLOCK)
 
-    deliveries = replay(load_tickets(spark, medium_data).repartition(3, F.expr("complaint_id % 3")), F.expr("complaint_id % 2"))
+    in_three_files = load_tickets(spark, medium_data).repartitionById(3, F.expr("int(complaint_id % 3)"))
+    deliveries = replay(in_three_files, F.expr("complaint_id % 2"))
     job(next(deliveries))
     stream = next(deliveries)
     power_cut.touch()

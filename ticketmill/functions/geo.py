@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketmill.functions.json_text import bind, json_number, parse_variant
+from ticketmill.functions.json_text import json_number, parse_variant
+from ticketmill.functions.lambdas import bind
 
 EARTH_RADIUS_KM = 6371.0
 

@@ -11,12 +11,14 @@ strings before parsing, and turned back afterwards.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from ticketmill.functions.lambdas import bind
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON type behind each variant type. All others are numbers.
@@ -28,11 +30,6 @@ _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.
 _MARKED_NUMBER = f'^{_TOKEN}|"{_TOKEN}([^"]*)"'
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often the body mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def parse_record(text: Column | str, fields: Sequence[str]) -> Column:
     """A struct of the ``fields`` as text if the text is exactly one JSON object, else null.
 

@@ -148,7 +148,8 @@ def reconcile_gold(warehouse: Warehouse, tickets: DataFrame) -> DataFrame:
         (CHANNEL_TRENDS, metrics.channel_trends(tickets)),
         (WEATHER_DATE, metrics.volume_on_days(days, tickets)),
     )
-    return reduce(DataFrame.union, (_compare(table, warehouse.table(table.name).read(), rows) for table, rows in expected))
+    balances = (_compare(table, warehouse.table(table.name).read(), rows) for table, rows in expected)
+    return reduce(DataFrame.union, balances)
 
 
 def _compare(table: GoldTable, published: DataFrame, expected: DataFrame) -> DataFrame:

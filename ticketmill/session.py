@@ -21,6 +21,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site costs several calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark otherwise reports mean block sizes, in which no skew shows.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One weekly run generates more classes than the default 100, and a stream needs them again each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -174,7 +174,8 @@ def _with_page_numbers(records: DataFrame, long_chunks: list[datetime], page_siz
 
 def _count_up_to(ordered: Column, limit: Column) -> Column:
     """How many elements of a sorted array do not exceed ``limit``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(24))])
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(ordered, count + step - 1) <= limit, count + step).otherwise(count)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, count + step - 1) <= limit, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(24))]), F.lit(0), advance)

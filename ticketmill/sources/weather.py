@@ -14,7 +14,8 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.functions.json_text import bind, json_number, parse_variant
+from ticketmill.functions.json_text import json_number, parse_variant
+from ticketmill.functions.lambdas import bind
 from ticketmill.functions.times import instant, parse_day
 from ticketmill.operators.ordering import first_per_key
 from ticketmill.schema import TEMPERATURES
