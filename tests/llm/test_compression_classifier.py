@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import assert_columns_kept, collected, documents, odd_rows, prose, text_of
-from tests.support import plan_of
+from tests.support import plan_of, values_of
 from ticketmill.llm.compression_classifier import Calibration, CompressionClassifier
 
 
@@ -27,7 +27,7 @@ def classifier(spark):
 
 
 def scores(spark, classifier, *texts):
-    return [score for _, score in sorted(collected(classifier.score(documents(spark, enumerate(texts))), "doc_id", "score"))]
+    return values_of(classifier.score(documents(spark, enumerate(texts))), "score", "doc_id")
 
 
 def test_unseen_texts_are_told_apart_by_their_whole_length(spark, classifier):

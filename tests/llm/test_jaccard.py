@@ -67,7 +67,8 @@ def test_every_link_is_counted_once_also_in_a_hot_group(spark, block_texts):
 
 def test_the_threshold_is_inclusive_and_case_does_not_matter(spark):
     rows = [(2 * seed + cut, text_of(prose(seed, 104)[: 104 - 20 * cut])) for seed in range(100) for cut in (0, 1)]
-    rows += [(200, text_of(prose(200, 104))), (201, text_of(prose(200, 83))), (202, "Élan  VITAL"), (203, "élan\nvital")]
+    rows += [(200, text_of(prose(200, 104))), (201, text_of(prose(200, 83)))]
+    rows += [(202, "Élan  VITAL"), (203, "élan\nvital")]
     links = dict(collected(similarity_classes(documents(spark, rows)), "doc_id", "n_links"))
     assert links == dict.fromkeys(range(204), 1) | {200: 0, 201: 0}
 

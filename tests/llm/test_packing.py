@@ -1,4 +1,5 @@
 import random
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -16,7 +17,7 @@ def encoding():
 
 
 def padding(histogram, limits):
-    return sum(count * (min(limit for limit in limits if limit >= length) - length) for length, count in histogram.items())
+    return sum(count * (limits[bisect_left(limits, length)] - length) for length, count in histogram.items())
 
 
 def expected_pieces(rows, encoding, max_length):
@@ -27,7 +28,8 @@ def expected_pieces(rows, encoding, max_length):
 
 
 def pieces(sequences, encoding):
-    return in_order((row.doc_id, row.piece, np.frombuffer(row.tokens, token_dtype(encoding)).tolist()) for row in sequences)
+    kind = token_dtype(encoding)
+    return in_order((row.doc_id, row.piece, np.frombuffer(row.tokens, kind).tolist()) for row in sequences)
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -43,16 +45,18 @@ def test_no_other_limits_need_less_padding(seed):
 
 def test_encoding_word_by_word_gives_the_tokens_of_the_whole_text(spark, encoding):
     draw = random.Random(1)
-    parts = [" ", " ", "  ", "\n", "\t", " ", " ", "\x1f", "\x85", "a", "the", "'s", "é", "語", "12", "?!", "'"]
+    parts = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1f", "\x85", "a", "the", "'s", "é", "語", "12", "?!", "'"]
     rows = [(number, "".join(draw.choices(parts, k=number % 40))) for number in range(1500)]
     sequences = token_sequences(documents(spark, rows), encoding, 16).collect()
     assert pieces(sequences, encoding) == in_order(expected_pieces(rows, encoding, 16))
 
 
 def test_batches_hold_every_token_of_odd_rows_within_the_budget(spark, encoding):
-    rows = [(n, text_of(prose(n, n % 60))) for n in range(200)] + [(n, "a hot copy") for n in range(200, 300)] + odd_rows()
+    rows = [(n, text_of(prose(n, n % 60))) for n in range(200)] + [(n, "a hot copy") for n in range(200, 300)]
+    rows += odd_rows()
+    limited = {"max_length": 128, "buckets": 5, "token_budget": 1000}
     with as_on_a_cluster(spark):
-        packed = pack_batches(documents(spark, rows, clashing=True), max_length=128, buckets=5, token_budget=1000).collect()
+        packed = pack_batches(documents(spark, rows, clashing=True), **limited).collect()
     assert pieces(packed, encoding) == in_order(expected_pieces(rows, encoding, 128))
 
     limits, batches = optimal_limits(Counter(row.n_tokens for row in packed), 5), defaultdict(list)
@@ -64,7 +68,7 @@ def test_batches_hold_every_token_of_odd_rows_within_the_budget(spark, encoding)
     assert all(len(places) * length <= 1000 for (_, length), places in batches.items())
     assert sum(len(places) < 1000 // length for (_, length), places in batches.items()) <= len(limits)
 
-    again = pack_batches(documents(spark, reversed(rows)), max_length=128, buckets=5, token_budget=1000)
+    again = pack_batches(documents(spark, reversed(rows)), **limited)
     assert collected(again, "*") == in_order(packed)
 
 

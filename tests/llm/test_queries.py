@@ -21,7 +21,8 @@ WITH_SQL = [queries.benchmark_contamination, queries.line_frequency_rules, queri
 SCHEMAS = {
     queries.balanced_shards: "size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
     queries.compression_quality: "held_out:boolean,score:double,predicted:int",
-    queries.benchmark_contamination: "n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean",
+    queries.benchmark_contamination: "n_words:bigint,n_hit:bigint,n_items:bigint,"
+    "items_sha256:string,contaminated:boolean",
     queries.line_frequency_rules: "n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,"
     "n_repeat_words:bigint,base_failed:boolean,kept:boolean,removed_lines:bigint",
     queries.language_model_scores: "held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
@@ -61,7 +62,8 @@ def test_shards_are_even_and_carry_the_texts(spark, medium_data):
     sizes = [size for _, size in result.groupBy("shard").agg(F.sum("size")).collect()]
     assert len(sizes) == 24 and max(sizes) - min(sizes) < 20
     texts = collected(load_table(spark, medium_data, "documents"), "doc_id", "text")
-    assert dict(collected(result, "doc_id", "text_crc32")) == {doc_id: zlib.crc32(text.encode()) for doc_id, text in texts}
+    checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in texts}
+    assert dict(collected(result, "doc_id", "text_crc32")) == checksums
 
 
 def test_the_classifier_is_accurate_and_calibrated_on_held_out_labels(spark, large_data):

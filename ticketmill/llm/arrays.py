@@ -8,11 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` worked out once. A lambda would otherwise repeat it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def positions(count: Column) -> Column:
     """The numbers from 0 up to but excluding ``count``; none if that is not positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))

@@ -75,7 +75,8 @@ class Calibration:
             low = high
             while pools and pools[-1][-1] >= mean:
                 low, _, earlier_count, earlier_mean = pools.pop()
-                count, mean = count + earlier_count, mean + (earlier_mean - mean) * earlier_count / (count + earlier_count)
+                count += earlier_count
+                mean += (earlier_mean - mean) * earlier_count / count
             pools.append((low, high, count, mean))
         return cls(*zip(*((margin, mean) for low, high, _, mean in pools for margin in (low, high))))
 

@@ -15,7 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.arrays import let, positions, run_of, sliding
+from ticketmill.functions.lambdas import bind
+from ticketmill.llm.arrays import positions, run_of, sliding
 from ticketmill.llm.corpus import DOCUMENT, annotate, doc_id_of, document_key, keyed_texts, store, whole_text
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -82,10 +83,10 @@ def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> DataFram
     def spelled(words: Column) -> Column:
         return F.transform(_starts(words, window), lambda start: F.concat_ws(" ", *run_of(words, start, window)))
 
-    occurrences = benchmark.select("item_id", F.explode(let(_words(whole_text()), spelled)).alias("words"))
+    occurrences = benchmark.select("item_id", F.explode(bind(_words(whole_text()), spelled)).alias("words"))
     windows = occurrences.groupBy("words").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     split = F.split("words", " ")
-    least = windows.withColumn("gram", F.array_min(let(split, lambda words: _grams(words, gram))))
+    least = windows.withColumn("gram", F.array_min(bind(split, lambda words: _grams(words, gram))))
     return least.select("words", "item_ids", F.size(split).alias("length"), _fingerprint(), _position().alias("lead"))
 
 
@@ -104,7 +105,8 @@ def _candidates(docs: DataFrame, fingerprints: DataFrame, lengths: set[int], gra
     chosen = winnowed.select(*DOCUMENT, "words", F.posexplode_outer("grams").alias("place", "gram"))
     first = (F.coalesce("place", F.lit(0)) == 0).alias("first")
     probed = chosen.select(*DOCUMENT, "words", first, _fingerprint(), _position()).select("*", cell)
-    passed = probed.join(F.broadcast(bloom), "cell", "left").where(F.col("first") | (bits.bitwiseAND(bloom.bits) == bits))
+    may_match = bits.bitwiseAND(F.col("bits")) == bits
+    passed = probed.join(F.broadcast(bloom), "cell", "left").where(F.col("first") | may_match)
 
     reach = max(lengths) - gram
     context_start = F.greatest(F.col("position") - reach, F.lit(0))
@@ -125,7 +127,7 @@ def _winnow(words: Column, lengths: Iterable[int], gram: int) -> Column:
 
     def least(size: int, count: int) -> Column:
         grams = _grams(words, size)
-        return grams if count == 1 else F.array_distinct(let(grams, lambda each: sliding(each, count, F.least)))
+        return grams if count == 1 else F.array_distinct(bind(grams, lambda each: sliding(each, count, F.least)))
 
     return F.concat(*(least(size, count) for size, count in grams_per_window.items()))
 

@@ -29,6 +29,7 @@ from ticketmill.operators.ordering import first_per_key
 _SOURCE = ["source_doc", "source_hash"]
 _PAIR = DOCUMENT + _SOURCE
 _PAIR_FIELDS = f"{DOCUMENT_FIELDS}, source_doc bigint, source_hash bigint"
+_SEEDS = "array<struct<seed: bigint, position: int>>"
 _MATCHES = "array<struct<position: int, source_position: int>>"
 # Alignment compares 16-bit codes of words, so it overlooks one changed word in 65,536.
 _CODE = np.dtype(np.uint16)
@@ -94,7 +95,7 @@ def _encode(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
         codes = binaries(words.hashes.astype(_CODE), words.bounds)
         return batch.select(DOCUMENT).append_column("codes", codes).append_column("seeds", seeds)
 
-    return map_texts(texts, encode, f"{DOCUMENT_FIELDS}, codes binary, seeds array<struct<seed: bigint, position: int>>")
+    return map_texts(texts, encode, f"{DOCUMENT_FIELDS}, codes binary, seeds {_SEEDS}")
 
 
 def _shared_seeds(coded: DataFrame) -> DataFrame:

@@ -85,7 +85,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     """Each row's ``doc`` and ``digest``, and each digest's ``n_links``, ``class_size`` and ``keeper`` of the class."""
     keyed = docs.select(document_key()["doc"].alias("doc"), text_digest().alias("digest"), whole_text().alias("text"))
     signed = store(_sign(keyed, similarity), "signatures")
-    distinct = signed.groupBy("digest", "shingles", "bands").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
+    distinct = signed.groupBy("digest", "shingles", "bands").agg(
+        F.min("doc").alias("doc"), F.count("*").alias("copies")
+    )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     members = store(_bucket_members(nodes, similarity), "bucket_members")

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.arrays import let, positions
+from ticketmill.functions.lambdas import bind
+from ticketmill.llm.arrays import positions
 from ticketmill.llm.corpus import annotate, named, store, text_digest, whole_text
 from ticketmill.operators.ordering import first_per_key
 
@@ -71,7 +72,7 @@ class LineIndex:
 
         untouched = F.col("cut").isNull()
         outputs = {
-            "clean_text": F.when(untouched, F.col("text")).otherwise(let(F.split("text", "\n"), without_cut)),
+            "clean_text": F.when(untouched, F.col("text")).otherwise(bind(F.split("text", "\n"), without_cut)),
             "removed_lines": F.when(untouched, 0).otherwise(F.size("cut")).cast("bigint"),
             "removed_chars": F.coalesce("cut_chars", F.lit(0)),
         }

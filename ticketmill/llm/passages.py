@@ -60,7 +60,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     text = text_of[first]
     begin, stop = word_starts[first], np.minimum(np.append(word_starts, len(data))[after], offsets[text + 1])
     lost = np.append(0, np.cumsum(np.bincount(text, stop - begin, len(texts)))).astype(np.int64)
-    clean = binaries(data[~_covered(begin, stop, len(data))], offsets - lost).cast(pa.string())
+    clean = binaries(data[~_covered(begin, stop, len(data))], offsets - lost).view(pa.string())
 
     columns = [
         pa.array(np.diff(bounds)),

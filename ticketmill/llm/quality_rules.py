@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.arrays import let, sliding, total
+from ticketmill.functions.lambdas import bind
+from ticketmill.llm.arrays import sliding, total
 from ticketmill.llm.lines import WORD, LineIndex
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -53,12 +54,12 @@ def text_counts(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": let(lines, _surplus),
+            "n_dup_lines": bind(lines, _surplus),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in fields.items()))
 
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
+    return bind(F.regexp_extract_all(text, F.lit(WORD), 0), counts)
 
 
 def _normalised(line: Column) -> Column:
@@ -85,5 +86,5 @@ def _repeated_words(words: Column) -> Column:
 
     spelled = sliding(words, _REPEAT_WORDS, lambda *run: F.concat_ws(" ", *run))
     runs = F.sort_array(F.transform(spelled, lambda run, start: F.struct(run.alias("words"), start.alias("start"))))
-    all_differ = let(sliding(words, _REPEAT_WORDS, F.xxhash64), _surplus) == 0
-    return F.when(all_differ, 0).otherwise(let(let(runs, repeated_starts), covered))
+    all_differ = bind(sliding(words, _REPEAT_WORDS, F.xxhash64), _surplus) == 0
+    return F.when(all_differ, 0).otherwise(bind(bind(runs, repeated_starts), covered))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticketmill.dataset import load_table
 from ticketmill.llm.boilerplate import strip_boilerplate
 from ticketmill.llm.compression_classifier import CompressionClassifier
+from ticketmill.llm.corpus import whole_text
 from ticketmill.llm.decontamination import find_contamination
 from ticketmill.llm.fuzzy_dedup import remove_fuzzy_passages
 from ticketmill.llm.jaccard import similarity_classes
@@ -29,7 +30,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select(
         "doc_id",
         "size",
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -58,7 +59,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is kept: long enough, not repetitive, and not depleted by losing its host's common lines."""
+    """Whether each document is long enough, not repetitive, and not depleted by losing its host's common lines."""
     counted = _documents(spark, data_dir).select("doc_id", "source", "text", text_counts(F.col("text")).alias("counts"))
     judged = apply_line_frequency_rules(counted).select("doc_id", "counts.*", "removed_lines", "depleted")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

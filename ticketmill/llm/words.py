@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -79,14 +80,17 @@ class Minimisers:
 def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, chunk_bytes: int = 2**20
 ) -> DataFrame:
-    """Apply ``work`` to chunks of whole rows with about ``chunk_bytes`` of ``text``, which bounds its memory."""
+    """Apply ``work`` to chunks of whole rows with about ``chunk_bytes`` of ``text``, which bounds its memory.
+
+    Bytes that are not valid UTF-8 arrive as replacement characters, which moves no word boundary.
+    """
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in chunk_ranges(batch["text"], chunk_bytes):
                 yield work(batch.slice(start, end - start))
 
-    return rows.mapInArrow(in_chunks, schema)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(in_chunks, schema)
 
 
 def chunk_ranges(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int]]:
