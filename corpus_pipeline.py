@@ -6,6 +6,8 @@ folder and read back, so a lost executor costs a part of one stage at most.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ticketmill.llm.decontamination import drop_contaminated
 from ticketmill.llm.jaccard import drop_near_duplicates
 from ticketmill.llm.packing import pack_batches
 from ticketmill.llm.queries import fit_quality_classifier
+from ticketmill.session import build_session
 
 # All stages but the last return these columns and drop any others. Given no rows, every stage returns none.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -28,8 +31,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def strip_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each source's boilerplate lines and recount ``n_chars``. Every row stays, with a null text as it is."""
-    stripped = strip_boilerplate(docs.select(*COLUMNS))
-    return stripped.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")})[COLUMNS]
+    stripped = strip_boilerplate(docs.select(*COLUMNS)).withColumn("text", F.col("clean_text"))
+    return stripped.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training batches.")
+    parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed sequences")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
