@@ -14,6 +14,7 @@ from tests.llm.support import (
     split,
     text_of,
 )
+from ticketmill.llm import jaccard
 from ticketmill.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 
 
@@ -62,7 +63,23 @@ def test_every_link_is_counted_once_also_in_a_hot_group(spark, block_texts):
     rows = list(enumerate(texts))
     with as_on_a_cluster(spark):
         result = similarity_classes(documents(spark, rows), Similarity(block_texts=block_texts))
-        assert collected(result, "*") == brute_force(rows)
+        expected = brute_force(rows)
+        assert collected(result, "*") == expected
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(block_texts=block_texts))
+    assert collected(kept, "doc_id") == in_order({row[1:2] for row in expected})
+
+
+def test_dropping_a_flood_of_near_copies_takes_linear_work(spark, monkeypatch):
+    sent, verify = [], jaccard._verify
+
+    def watched(tiles, *arguments, **keywords):
+        sent.append(tiles.count())
+        return verify(tiles, *arguments, **keywords)
+
+    monkeypatch.setattr(jaccard, "_verify", watched)
+    rows = [(number, text_of(prose(1, 200), [f"copy{number}"])) for number in range(1000)]
+    assert collected(drop_near_duplicates(documents(spark, rows), Similarity(block_texts=20)), "doc_id") == [(0,)]
+    assert sum(sent) < 3 * len(rows)
 
 
 def test_the_threshold_is_inclusive_and_case_does_not_matter(spark):

@@ -8,6 +8,9 @@
    band that it shares. A tile reports one row per node, with its count of links and one edge of a spanning
    forest, so pairs are never written out, and no partner is capped.
 5. The connected components of those edges are the classes.
+
+If only the classes are wanted, every block is first verified together with its leader. Nodes that this
+connects to the leader are *settled* and need not meet each other, so a flood of near copies takes linear work.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketmill.llm.arrays import positions
@@ -27,6 +30,7 @@ from ticketmill.llm.words import Words, map_texts, mix, run_bounds
 from ticketmill.operators.components import component_labels
 from ticketmill.operators.ordering import first_per_key
 
+_TILE = ("leader", "low", "high")
 _BLOCK_SHINGLES = 1_000_000
 _MATRIX_COLUMNS = 4096
 
@@ -65,50 +69,53 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     A class is what links connect, and is named by its least id, which is null only if all its ids are. Null
     and wordless texts are copies of each other. Other columns are ignored, and an empty table gives no rows.
     """
-    rows, texts = _classify(docs, similarity)
-    return rows.join(texts, "digest").select(
-        doc_id_of("doc").alias("doc_id"), doc_id_of("keeper.doc").alias("class_id"), "class_size", "n_links"
+    rows, nodes, members = _band(docs, similarity)
+    edges = _verify(_tiles(_seats(members), similarity), members, similarity)
+    links = edges.groupBy("node").agg(F.sum("links").alias("links"))
+    texts = store(_classes(nodes, edges).join(links, "node", "left"), "classified_texts")
+    return rows.join(texts.drop("doc"), "digest").select(
+        doc_id_of("doc").alias("doc_id"),
+        doc_id_of("keeper.doc").alias("class_id"),
+        "class_size",
+        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, with all its columns, of each class of :func:`similarity_classes`: that with the least id."""
-    _, texts = _classify(docs, similarity)
-    keepers = texts.where("digest = keeper.digest").select("keeper.*")
+    _, nodes, members = _band(docs, similarity)
+    blocks = _blocks_with_leader(_seats(members), similarity)
+    ties = _verify(blocks, members, similarity, own_pairs_only=False).where("other = leader")
+    seats = _seats(members).join(ties, ["leader", "node"], "left").withColumn("settled", F.col("other").isNotNull())
+    edges = ties.union(_verify(_tiles(seats, similarity), members, similarity))
+
+    keepers = _classes(nodes, edges).where("digest = keeper.digest").select("keeper.*")
     keys = {"doc": document_key()["doc"], "digest": text_digest()}
-    copy = "_" * (1 + max(map(len, docs.columns)))
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy("doc"))
-    return annotate(docs, keepers, keys, {copy: number}, "left_semi").where(F.col(copy) == 1).drop(copy)
+    unused_name = "_" * (1 + max(map(len, docs.columns)))
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("doc"))
+    kept = annotate(docs, keepers, keys, {unused_name: copy}, "left_semi")
+    return kept.where(F.col(unused_name) == 1).drop(unused_name)
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc`` and ``digest``, and each digest's ``n_links``, ``class_size`` and ``keeper`` of the class."""
+def _band(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``doc`` and ``digest``, the nodes, and with their texts the nodes that share a bucket."""
     keyed = docs.select(document_key()["doc"].alias("doc"), text_digest().alias("digest"), whole_text().alias("text"))
     signed = store(_sign(keyed, similarity), "signatures")
-    distinct = signed.groupBy("digest", "shingles", "bands").agg(
-        F.min("doc").alias("doc"), F.count("*").alias("copies")
-    )
+    copies = signed.groupBy("digest", "shingles", "bands")
+    distinct = copies.agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-    members = store(_bucket_members(nodes, similarity), "bucket_members")
     texts = first_per_key(keyed, ["digest"], [F.col("doc")]).select("digest", "text")
-    verified = store(_verify(_tiles(members, texts, similarity), similarity), "verified")
-
-    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = links.join(component_labels(verified.select("node", "other")), "node")
-    linked = nodes.join(labelled, "node", "left").select(
-        "doc",
-        "digest",
-        "copies",
-        F.coalesce("label", "node").alias("label"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    linked = store(linked, "linked")
-    classes = linked.groupBy("label").agg(
-        F.min(F.struct("doc", "digest")).alias("keeper"), F.sum("copies").alias("class_size")
-    )
-    classified = linked.join(store(classes, "classes"), "label").select("digest", "n_links", "class_size", "keeper")
-    return signed.select("doc", "digest"), classified
+    members = store(_bucket_members(nodes, similarity).join(texts, "digest"), "bucket_members")
+    return signed.select("doc", "digest"), nodes, members
+
+
+def _classes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nodes with the ``class_size`` and the ``keeper``, the earliest document, of their class."""
+    labelled = nodes.drop("bands").join(component_labels(edges.select("node", "other")), "node", "left")
+    labelled = store(labelled.withColumn("label", F.coalesce("label", "node")), "labelled_nodes")
+    keeper = F.min(F.struct("doc", "digest")).alias("keeper")
+    classes = labelled.groupBy("label").agg(keeper, F.sum("copies").alias("class_size"))
+    return labelled.join(store(classes, "classes"), "label")
 
 
 def _sign(keyed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,46 +149,72 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return found.join(nodes, "node").select("node", "digest", "copies", "shingles", leaders.alias("leaders"))
 
 
-def _tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member with its text, once for every tile (``leader``, ``low``, ``high``) that it is part of."""
+def _seats(members: DataFrame) -> DataFrame:
+    """One row for each member and leader that it is under."""
     leader = F.explode(F.array_distinct("leaders")).alias("leader")
-    load = F.greatest(F.count("*") / similarity.block_texts, F.sum("shingles") / _BLOCK_SHINGLES)
-    sizes = members.select(leader, "shingles").groupBy("leader").agg(F.count("*").alias("size"), load.alias("load"))
-    cuts = store(sizes.where("size > 1").select("leader", F.least(F.ceil("load"), "size").alias("blocks")), "cuts")
-
-    blocks = F.collect_list(F.struct("leader", F.col("blocks").cast("int").alias("blocks"))).alias("places")
-    places = members.select("digest", leader).join(cuts, "leader").groupBy("digest").agg(blocks)
-    placed = members.join(places, "digest").join(texts, "digest").select("*", F.inline("places"))
-    paired = placed.withColumn("block", F.pmod(F.hash("node"), "blocks")).withColumn(
-        "partner", F.explode(positions(F.col("blocks")))
+    return members.select("node", "shingles", leader, F.lit(False).alias("settled"))
+
+
+def _in_blocks(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each seat a ``block``. A leader's ``open_blocks`` come first, and then its ``settled_blocks``."""
+
+    def blocks(chosen: Column) -> Column:
+        count, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("shingles")))
+        needed = F.ceil(F.greatest(count / similarity.block_texts, shingles / _BLOCK_SHINGLES))
+        return F.least(needed, count).cast("int")
+
+    settled = F.col("settled")
+    cuts = seats.groupBy("leader").agg(
+        F.count("*").alias("size"), blocks(~settled).alias("open_blocks"), blocks(settled).alias("settled_blocks")
     )
+    block = F.expr("IF(settled, open_blocks + pmod(hash(node), settled_blocks), pmod(hash(node), open_blocks))")
+    return seats.join(store(cuts.where("size > 1 AND open_blocks > 0"), "cuts"), "leader").withColumn("block", block)
+
+
+def _tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node once for every tile that it is in. Settled blocks meet only open ones."""
+    partners = positions(F.expr("open_blocks + IF(settled, 0, settled_blocks)"))
+    paired = _in_blocks(seats, similarity).withColumn("partner", F.explode(partners))
     corners = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return paired.select("leader", *corners, "block", "node", "copies", "leaders", "text")
+    return paired.select("leader", *corners, "block", "node")
+
+
+def _blocks_with_leader(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """For a leader with several blocks, one tile per block, in which the leader takes part."""
+    blocks = F.when(F.col("node") == F.col("leader"), positions(F.col("open_blocks"))).otherwise(F.array("block"))
+    spread = _in_blocks(seats, similarity).where("open_blocks > 1").withColumn("block", F.explode(blocks))
+    return spread.selectExpr("leader", "block AS low", "block AS high", "block", "node")
+
 
+def _verify(tiles: DataFrame, members: DataFrame, similarity: Similarity, own_pairs_only: bool = True) -> DataFrame:
+    """Per tile and linked ``node``: the rows that it ``links`` to, and the least ``other`` node connected to it."""
 
-def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node").combine_chunks().to_batches()[0]
-        one, other = _candidate_pairs(tile)
+        one, other = _candidate_pairs(tile, own_pairs_only)
         similar = _jaccard(tile["text"], one, other, similarity.shingle) >= similarity.threshold
         one, other = one[similar], other[similar]
 
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
+        links = np.int64(np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile)))
         roots = nodes[_least_connected(one, other, len(tile))]
-        return pa.table({"node": nodes, "other": roots, "links": links.astype(np.int64)}).filter(links > 0)
+        return pa.table({"leader": tile["leader"], "node": nodes, "other": roots, "links": links}).filter(links > 0)
 
-    return tiles.groupBy("leader", "low", "high").applyInArrow(verify, "node bigint, other bigint, links bigint")
+    filled = tiles.join(members.select("node", "copies", "leaders", "text"), "node")
+    by_tile = filled.groupBy(*_TILE)
+    return store(by_tile.applyInArrow(verify, "leader bigint, node bigint, other bigint, links bigint"), "verified")
 
 
-def _candidate_pairs(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that are this tile's to verify: one of each block, whose first shared bucket has its leader."""
-    leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
+def _candidate_pairs(tile: pa.RecordBatch, own_pairs_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows, one of each block, that share a bucket. The leader of the first such bucket owns a pair."""
+    leader, low, high = (tile[name][0].as_py() for name in _TILE)
     leaders = tile["leaders"].flatten().to_numpy().reshape(len(tile), -1)
     rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     shared = leaders[rows, None] == leaders[None, columns]
-    ours = shared.any(axis=2) & (leaders[rows[:, None], shared.argmax(axis=2)] == leader)
-    row, column = np.nonzero(np.triu(ours, 1) if low == high else ours)
+    chosen = shared.any(axis=2)
+    if own_pairs_only:
+        chosen &= leaders[rows[:, None], shared.argmax(axis=2)] == leader
+    row, column = np.nonzero(np.triu(chosen, 1) if low == high else chosen)
     return rows[row], columns[column]
 
 
