@@ -3,7 +3,8 @@
 Probabilities are smoothed by interpolated absolute discounting. An n-gram lives in the shard of its last
 word; the n-grams of a frequent word are spread over several shards by the word before it, and each of
 those has a copy of the word itself. So one shard knows all that a token needs (see :mod:`ngram_trie`).
-Scoring sends every token with its history to that shard and adds up the answers per document.
+Scoring sends every token with its history to that shard, and the answers back to the chunk of texts that
+asked. Either way a token takes a few bytes, however many shards there are.
 
 Tokens are the words between ASCII white space with A to Z in lower case, and one end per text.
 """
@@ -30,9 +31,9 @@ from ticketmill.llm.corpus import (
     whole_text,
 )
 from ticketmill.llm.ngram_counts import common_words, count_ngrams, count_words, word_columns
-from ticketmill.llm.ngram_parcels import BOUNDARY, Codebook, deal, pack_numbers, text_ngrams, unpack_numbers
+from ticketmill.llm.ngram_parcels import Codebook, deal, pack_numbers, text_ngrams, unpack_numbers
 from ticketmill.llm.ngram_trie import QUANTUM, Level, NgramTrie, encode_trie, write_trie
-from ticketmill.llm.words import map_texts, run_bounds
+from ticketmill.llm.words import map_texts
 from ticketmill.storage.files import Folder
 from ticketmill.storage.scratch import scratch_folder
 
@@ -40,13 +41,15 @@ _MANIFEST = "model.json"
 # A word is spread so that none of its parts exceeds a quarter of a shard's fair share of the tokens.
 _PARTS_PER_SHARE = 4
 _CHUNK_BYTES = 2**22
-_QUESTIONS = pa.schema({"shard": pa.int32(), "askers": pa.binary(), "codes": pa.binary(), "rare": pa.binary()})
-_ANSWERS = {"ends": "bigint", "tokens": "bigint", "known": "bigint", "quanta": "bigint", "log_counts": "double"}
+# What a chunk knows about its texts without asking travels to the end under this shard number.
+_COVER = -1
+_PARCEL = pa.schema({"chunk": pa.int64(), "shard": pa.int32(), "parts": pa.list_(pa.binary())})
+_PARCEL_FIELDS = "chunk bigint, shard int, parts array<binary>"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A folder with one trie file per shard. ``common`` lists frequent words and ``spreads`` their numbers of shards."""
+    """A folder with one trie file per shard. ``common`` lists up to 65,535 frequent words, with ``common_counts``."""
 
     folder: str
     order: int
@@ -54,7 +57,7 @@ class NgramModel:
     train_tokens: int
     distinct_tokens: int
     common: list[int]
-    spreads: list[int]
+    common_counts: list[int]
 
     @classmethod
     def fit(
@@ -87,8 +90,7 @@ class NgramModel:
         longer, measured = store_measured(count_ngrams(texts, codebook, order, min_count, parts), "ngrams")
 
         shards = math.ceil((distinct + measured["row_count"] + 1) / shard_size)
-        spreads = np.minimum(np.ceil(common_counts / max(tokens, 1) * _PARTS_PER_SHARE * shards), shards).astype(int)
-        model = cls(home.path, order, shards, tokens, distinct, codebook.words[1:].tolist(), spreads.tolist())
+        model = cls(home.path, order, shards, tokens, distinct, codebook.words[1:].tolist(), common_counts.tolist())
         home.create()
         model._write_tries(_smooth(words, longer, order, tokens, discount), discount)
         home.write_json(_MANIFEST, asdict(model))
@@ -110,19 +112,23 @@ class NgramModel:
         """
         # Rebalancing splits a shard's questions among as many tasks as their size calls for.
         questions = self._questions(keyed_texts(docs)).hint("rebalance", "shard").sortWithinPartitions("shard")
-        sums = self._answers(questions).groupBy(*DOCUMENT).agg(*(F.sum(name).alias(name) for name in _ANSWERS))
+        schema = f"{DOCUMENT_FIELDS}, tokens bigint, known bigint, quanta bigint, log_counts double"
+        sums = self._answers(questions).groupBy("chunk").applyInArrow(_add_up, schema).dropDuplicates(DOCUMENT)
 
-        # A document was asked about once for each row that repeats it, and each time with one end token.
-        n_tokens = F.expr("tokens DIV ends")
         log_total = math.log10(self.train_tokens + 0.5 * (self.distinct_tokens + 1))
         outputs = {
-            "n_tokens": n_tokens,
-            "n_known": F.expr("known DIV ends"),
-            "score": F.expr("quanta DIV ends") * QUANTUM,
-            "base_score": F.col("log_counts") / F.col("ends") - n_tokens * log_total,
+            "n_tokens": F.col("tokens"),
+            "n_known": F.col("known"),
+            "score": F.col("quanta") * QUANTUM,
+            "base_score": F.col("log_counts") - F.col("tokens") * log_total,
         }
         return annotate(docs, store(sums, "scores"), document_key(), outputs)
 
+    def _spreads(self) -> np.ndarray:
+        """Over how many shards each common word is spread."""
+        shares = np.array(self.common_counts) / max(self.train_tokens, 1)
+        return np.minimum(np.ceil(shares * _PARTS_PER_SHARE * self.shards), self.shards).astype(np.int64)
+
     def _write_tries(self, entries: DataFrame, discount: float) -> None:
         folder, order, spark = self.folder, self.order, entries.sparkSession
         spare = discount * self.distinct_tokens / self.train_tokens if self.train_tokens else 1
@@ -132,7 +138,7 @@ class NgramModel:
             write_trie(_trie_path(folder, shard["shard"][0].as_py()), encode_trie(_levels(shard, order, discount), unknown))
             return shard.select(["shard"]).slice(0, 1)
 
-        spreads = pa.table({"w0": np.array(self.common, np.int64), "spread": np.array(self.spreads, np.int64)})
+        spreads = pa.table({"w0": np.array(self.common, np.int64), "spread": self._spreads()})
         spread = F.coalesce("spread", F.lit(1))
         parts = F.when(F.col("w1") == 0, F.sequence(F.lit(0), spread - 1)).otherwise(F.array(F.col("w1") % spread))
         placed = entries.join(F.broadcast(spark.createDataFrame(spreads).where("spread > 1")), "w0", "left")
@@ -145,41 +151,63 @@ class NgramModel:
         store(by_shard.applyInArrow(write, "shard int"), "written_shards")
 
     def _questions(self, texts: DataFrame) -> DataFrame:
-        """Per chunk of texts and shard: the n-grams to look up, and how many of them each document asks for."""
+        """Per chunk of texts, its cover and a parcel for each shard: which text asks, and about which n-gram."""
         order, shards = self.order, self.shards
-        shared = texts.sparkSession.sparkContext.broadcast((Codebook(self.common), np.array([1, *self.spreads])))
+        tables = Codebook(self.common), np.append(1, self._spreads()), np.log10(np.append(0.5, self.common_counts) + 0.5)
+        shared = texts.sparkSession.sparkContext.broadcast(tables)
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-            codebook, spreads = shared.value
+            codebook, spreads, log_counts = shared.value
             grams, text = text_ngrams(batch["text"], order)
-            keys = np.stack([batch[name].to_numpy() for name in DOCUMENT])
-            rows = []
-            for shard, places in deal((grams[0] % shards + grams[1] % spreads[codebook.codes(grams[0])]) % shards):
-                runs = run_bounds(text[places])
-                askers = np.append(keys[:, text[places[runs[:-1]]]], np.diff(runs))
-                rows.append((shard, pack_numbers(askers), *codebook.pack(grams.take(places, axis=1))))
-            return pa.record_batch(list(zip(*rows)), schema=_QUESTIONS)
-
-        return map_texts(texts, ask, "shard int, askers binary, codes binary, rare binary", _CHUNK_BYTES)
+            code = codebook.codes(grams[0])
+            cover = [*(batch[name].to_numpy() for name in DOCUMENT), np.bincount(text, log_counts[code])]
+            parcels = {_COVER: list(map(pack_numbers, cover))}
+            for shard, places in deal((grams[0] % shards + grams[1] % spreads[code]) % shards):
+                steps = np.diff(text[places], prepend=0).astype(np.int32)
+                parcels[shard] = [pack_numbers(steps), *codebook.pack(grams.take(places, axis=1))]
+            chunk = pa.repeat(batch["serial"][0], len(parcels))
+            return pa.record_batch([chunk, list(parcels), list(parcels.values())], schema=_PARCEL)
+
+        # Sorting makes a task that is run again cut the same chunks, whose answers then still fit together.
+        numbered = texts.sortWithinPartitions(*DOCUMENT).withColumn("serial", F.monotonically_increasing_id())
+        return map_texts(numbered, ask, _PARCEL_FIELDS, _CHUNK_BYTES)
 
     def _answers(self, questions: DataFrame) -> DataFrame:
+        """The parcels with each token's value and, unless its word is common, one more than its count."""
         folder, order = self.folder, self.order
         shared = questions.sparkSession.sparkContext.broadcast(Codebook(self.common))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opened, trie = None, None
             for row in (row for batch in batches for row in zip(*batch.columns)):
-                shard, askers, codes, rare = (value.as_py() for value in row)
-                if shard != opened:
-                    opened, trie = shard, NgramTrie.open(_trie_path(folder, shard))
-                grams = shared.value.unpack(codes, rare, order)
-                quanta, counts = trie.look_up(grams)
-                *keys, sizes = unpack_numbers(askers).reshape(3, -1)
-                terms = grams[0] == BOUNDARY, np.ones_like(counts), counts > 0, quanta, np.log10(counts + 0.5)
-                sums = [np.add.reduceat(term, np.cumsum(sizes) - sizes) for term in terms]
-                yield pa.record_batch([*keys, *sums], [*DOCUMENT, *_ANSWERS])
-
-        return questions.mapInArrow(answer, ", ".join([DOCUMENT_FIELDS, *map(" ".join, _ANSWERS.items())]))
+                chunk, shard, parts = (value.as_py() for value in row)
+                if shard != _COVER:
+                    if shard != opened:
+                        opened, trie = shard, NgramTrie.open(_trie_path(folder, shard))
+                    grams = shared.value.unpack(*parts[1:], order)
+                    quanta, counts = trie.look_up(grams)
+                    rare_counts = (counts + 1) * (shared.value.codes(grams[0]) == 0)
+                    parts = [parts[0], pack_numbers(quanta.astype(np.int16)), pack_numbers(rare_counts)]
+                yield pa.record_batch([[chunk], [shard], [parts]], schema=_PARCEL)
+
+        return questions.mapInArrow(answer, _PARCEL_FIELDS)
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    """The sums of each text of one chunk."""
+    (doc, text_hash, common_logs), *answers = parcels.sort_by("shard")["parts"].to_pylist()
+    text = np.concatenate([np.cumsum(unpack_numbers(steps, np.int32)) for steps, _, _ in answers])
+    quanta = np.concatenate([unpack_numbers(values, np.int16) for _, values, _ in answers])
+    counts = np.concatenate([unpack_numbers(rare_counts) for _, _, rare_counts in answers]) - 1
+
+    log_counts, rare = unpack_numbers(common_logs, np.float64), counts >= 0
+    sums = {
+        "tokens": np.bincount(text),
+        "known": np.bincount(text, counts != 0).astype(np.int64),
+        "quanta": np.bincount(text, quanta).astype(np.int64),
+        "log_counts": log_counts + np.bincount(text[rare], np.log10(counts[rare] + 0.5), len(log_counts)),
+    }
+    return pa.table({"doc": unpack_numbers(doc), "text_hash": unpack_numbers(text_hash), **sums})
 
 
 def _smooth(words: DataFrame, longer: DataFrame, order: int, tokens: int, discount: float) -> DataFrame:
