@@ -80,8 +80,8 @@ class EliasFano:
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each target of 0 or more, the index of the first value not below it, and whether the two are equal."""
         bucket, low = np.minimum(targets >> self._lows.width, self._buckets), targets & (2**self._lows.width - 1)
-        first, end = self._select(0, bucket) - bucket, self._select(0, bucket + 1) - bucket - 1
-        last, equal = end.copy(), np.zeros(len(targets), bool)
+        first, last = self._select(0, bucket) - bucket, self._select(0, bucket + 1) - bucket - 1
+        equal = np.zeros(len(targets), bool)
         open_ = np.flatnonzero(first < last)
         while len(open_):
             middle = (first[open_] + last[open_]) >> 1
@@ -92,6 +92,11 @@ class EliasFano:
             open_ = open_[first[open_] < last[open_]]
         return first, equal
 
+    def index(self, targets: np.ndarray) -> np.ndarray:
+        """The first index of each target, or -1 if the sequence does not have it."""
+        first, equal = self.successor(targets)
+        return np.where(equal, first, -1)
+
     def _select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
         """The places of the high bits equal to ``bit`` that have ``ranks`` such bits before them."""
         before = self._before[bit]

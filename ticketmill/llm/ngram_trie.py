@@ -13,7 +13,7 @@ Lavie, 2012). The log probability of a text is then the plain sum of the values
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -21,6 +21,7 @@ import numpy as np
 from pyarrow import fs
 
 from ticketmill.llm.elias_fano import EliasFano, PackedIntegers, bundle, unbundle
+from ticketmill.llm.words import run_bounds
 
 # Values are rounded to multiples of this, so a token's log10 probability is off by 0.002 at most.
 QUANTUM = 2.0**-8
@@ -61,29 +62,36 @@ class NgramTrie:
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each column of words, the value of its longest match in quanta, and the count of its predicted word."""
-        distinct, places = np.unique(grams, return_inverse=True)
-        numbers, known = self._vocabulary.successor(distinct)
-        counts = np.zeros(len(distinct), np.int64)
-        counts[known] = self._counts.at(numbers[known] + 1) - self._counts.at(numbers[known])
-
-        values = np.full(grams.shape[1], self._unknown)
-        alive = np.flatnonzero(counts[places[0]])
-        nodes = numbers[places[0, alive]]
-        values[alive] = self._values[0].at(nodes) + self._floor
-        for depth, place in enumerate(places[1:], start=1):
-            in_vocabulary = known[place[alive]]
-            alive, nodes = alive[in_vocabulary], nodes[in_vocabulary]
-            nodes, found = self._children(depth, nodes, numbers[place[alive]])
-            alive, nodes = alive[found], nodes[found]
-            values[alive] = self._values[depth].at(nodes) + self._floor
-        return values, counts[places[0]]
-
-    def _children(self, depth: int, nodes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values, counts = np.full(grams.shape[1], self._unknown), np.zeros(grams.shape[1], np.int64)
+        alive, nodes = self._numbers(grams[0])
+        counts[alive] = _once_per_run(nodes, lambda words: self._counts.at(words + 1) - self._counts.at(words))
+        # A shard also numbers words that it holds only as the history of others.
+        is_root = counts[alive] > 0
+        alive, nodes = alive[is_root], nodes[is_root]
+        for depth, level in enumerate(self._values):
+            if depth:
+                found, nodes = self._children(depth, nodes, grams[depth, alive])
+                alive = alive[found]
+            values[alive] = _once_per_run(nodes, level.at) + self._floor
+        return values, counts
+
+    def _numbers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the words that are in the vocabulary, and their numbers there, in the order of those."""
+        order = np.argsort(words)
+        numbers = _once_per_run(words[order], self._vocabulary.index)
+        return order[numbers >= 0], numbers[numbers >= 0]
+
+    def _children(self, depth: int, parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the sorted parents that have their word as a child, and those children, again sorted."""
         pointers, children = self._levels[depth - 1]
-        parents, parent_of = np.unique(nodes, return_inverse=True)
-        base, end = children.at(pointers.at(parents))[parent_of], pointers.at(parents + 1)[parent_of]
-        index, equal = children.successor(base + words + 1)
-        return index - 1, equal & (index <= end)
+        base = _once_per_run(parents, lambda distinct: children.at(pointers.at(distinct)))
+        asking, numbers = self._numbers(words)
+        targets = base[asking] + numbers + 1
+        order = np.argsort(targets)
+        index = _once_per_run(targets[order], children.index)
+        asking, index = asking[order][index >= 0], index[index >= 0]
+        in_range = index <= _once_per_run(parents[asking] + 1, pointers.at)
+        return asking[in_range], index[in_range] - 1
 
 
 def encode_trie(levels: Sequence[Level], unknown: float) -> np.ndarray:
@@ -138,6 +146,12 @@ def write_trie(path: str, encoded: np.ndarray) -> None:
     files.move(draft, name)
 
 
+def _once_per_run(keys: np.ndarray, query: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``query(keys)``, asked once for each run of equal keys. Sorted keys also read the file front to back."""
+    runs = run_bounds(keys)
+    return np.repeat(query(keys[runs[:-1]]), np.diff(runs))
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path in Hadoop's spelling."""
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
