@@ -132,12 +132,13 @@ class CompressionClassifier:
         Only the text counts, so repeated rows score alike. A null or empty text has the usual margin. An
         input column named ``score`` is replaced, and an empty table gives no rows.
         """
+        dictionaries, usual_margin, calibration = self.dictionaries, self.usual_margin, self.calibration
 
         @F.arrow_udf("double")
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                savings = self.dictionaries.savings(text.as_py() for text in texts)
-                yield pa.array(self.calibration(_margins(savings, self.usual_margin)))
+                savings = dictionaries.savings(text.as_py() for text in texts)
+                yield pa.array(calibration(_margins(savings, usual_margin)))
 
         # Unmarked, a filter on the score would be pushed below this column and compress every text twice.
         return docs.withColumn("score", probability.asNondeterministic()(whole_text().cast("binary")))

@@ -152,12 +152,10 @@ class NgramModel:
 
     def _questions(self, texts: DataFrame) -> DataFrame:
         """Per chunk of texts, its cover and a parcel for each shard: which text asks, and about which n-gram."""
-        order, shards = self.order, self.shards
-        tables = Codebook(self.common), np.append(1, self._spreads()), np.log10(np.append(0.5, self.common_counts) + 0.5)
-        shared = texts.sparkSession.sparkContext.broadcast(tables)
+        order, shards, codebook = self.order, self.shards, Codebook(self.common)
+        spreads, log_counts = np.append(1, self._spreads()), np.append(0, np.log10(np.add(self.common_counts, 0.5)))
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-            codebook, spreads, log_counts = shared.value
             grams, text = text_ngrams(batch["text"], order)
             code = codebook.codes(grams[0])
             cover = [*(batch[name].to_numpy() for name in DOCUMENT), np.bincount(text, log_counts[code])]
@@ -174,8 +172,7 @@ class NgramModel:
 
     def _answers(self, questions: DataFrame) -> DataFrame:
         """The parcels with each token's value and, unless its word is common, one more than its count."""
-        folder, order = self.folder, self.order
-        shared = questions.sparkSession.sparkContext.broadcast(Codebook(self.common))
+        folder, order, codebook = self.folder, self.order, Codebook(self.common)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opened, trie = None, None
@@ -184,9 +181,9 @@ class NgramModel:
                 if shard != _COVER:
                     if shard != opened:
                         opened, trie = shard, NgramTrie.open(_trie_path(folder, shard))
-                    grams = shared.value.unpack(*parts[1:], order)
+                    grams = codebook.unpack(*parts[1:], order)
                     quanta, counts = trie.look_up(grams)
-                    rare_counts = (counts + 1) * (shared.value.codes(grams[0]) == 0)
+                    rare_counts = (counts + 1) * (codebook.codes(grams[0]) == 0)
                     parts = [parts[0], pack_numbers(quanta.astype(np.int16)), pack_numbers(rare_counts)]
                 yield pa.record_batch([[chunk], [shard], [parts]], schema=_PARCEL)
 

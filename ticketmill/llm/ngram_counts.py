@@ -58,7 +58,7 @@ def common_words(words: DataFrame, tokens: int) -> tuple[Codebook, np.ndarray]:
 
 def count_ngrams(texts: DataFrame, codebook: Codebook, order: int, min_count: int, parts: int) -> DataFrame:
     """The n-grams of 2 to ``order`` tokens whose ``count`` is ``min_count`` or more, summed in ``parts`` per length."""
-    shared, names = texts.sparkSession.sparkContext.broadcast(codebook), [*word_columns(order), "count"]
+    names = [*word_columns(order), "count"]
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, _ = text_ngrams(batch["text"], order)
@@ -66,7 +66,7 @@ def count_ngrams(texts: DataFrame, codebook: Codebook, order: int, min_count: in
         for length in range(2, order + 1):
             distinct, counts, hashes = tally(grams[:length], np.ones(grams.shape[1], np.int64))
             for part, places in deal((hashes >> 32) * parts >> 32):
-                packed = shared.value.pack(distinct.take(places, axis=1))
+                packed = codebook.pack(distinct.take(places, axis=1))
                 rows.append((length, part, pack_numbers(counts[places]), *packed))
             grams = grams.compress(grams[length - 1] != BOUNDARY, axis=1)
         return pa.record_batch(list(zip(*rows)), schema=_PARCELS)
@@ -74,7 +74,7 @@ def count_ngrams(texts: DataFrame, codebook: Codebook, order: int, min_count: in
     def add_up(parcels: pa.Table) -> pa.Table:
         length = parcels["length"][0].as_py()
         packed = zip(parcels["codes"].to_pylist(), parcels["rare"].to_pylist())
-        grams = np.hstack([shared.value.unpack(codes, rare, length) for codes, rare in packed])
+        grams = np.hstack([codebook.unpack(codes, rare, length) for codes, rare in packed])
         grams, counts, _ = tally(grams, np.concatenate(list(map(unpack_numbers, parcels["counts"].to_pylist()))))
         kept = counts >= min_count
         return pa.table([*np.pad(grams[:, kept], [(0, order - length), (0, 0)]), counts[kept]], names)
