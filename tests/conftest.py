@@ -1,9 +1,14 @@
 from __future__ import annotations
 
 import os
+import pickle
+import subprocess
+import sys
 from collections.abc import Iterator
 
 import pytest
+from pyspark import SparkContext
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import SparkSession
 
 from tests.awkward import AwkwardTables, write_folder
@@ -11,6 +16,15 @@ from ticketmill.session import build_session
 from ticketmill.sources.landing import Landing
 from ticketmill.storage.warehouse import Warehouse
 
+LOAD_WITHOUT_THE_PACKAGE = """
+import pickle, sys
+from pyspark.core import broadcast
+broadcast._from_id = int
+sys.modules["ticketmill"] = None
+for payload in pickle.load(sys.stdin.buffer):
+    pickle.loads(payload)
+"""
+
 
 def data_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
@@ -34,6 +48,26 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def executors_need_no_copy_of_the_package() -> Iterator[None]:
+    """All that the tests send to Python workers is loaded once more by a process that cannot import the package."""
+    payloads, dumps, broadcast = set(), CloudPickleSerializer.dumps, SparkContext.broadcast
+
+    def recorded_dumps(serializer, value):
+        payloads.add(payload := dumps(serializer, value))
+        return payload
+
+    def recorded_broadcast(context, value):
+        payloads.add(pickle.dumps(value))
+        return broadcast(context, value)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", recorded_dumps)
+        patch.setattr(SparkContext, "broadcast", recorded_broadcast)
+        yield
+    subprocess.run([sys.executable, "-c", LOAD_WITHOUT_THE_PACKAGE], input=pickle.dumps(payloads), check=True)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark, "test")

@@ -96,24 +96,29 @@ class WebClient:
         """
         ship_module(__name__)
         addressed = requests.withColumn("_url", url).repartition(self.connections)
-        worker = partial(self._fetch_each, go_on_after=go_on_after)
+        worker = partial(_fetch_each, self.get, self.timeout, self.throttle_pause, go_on_after)
         schema = StructType([*addressed.schema.fields, *_REPLY_FIELDS])
         return addressed.sortWithinPartitions(*requests.columns).mapInArrow(worker, schema).drop("_url")
 
-    def _fetch_each(
-        self, batches: Iterator[pa.RecordBatch], go_on_after: Collection[int] | None
-    ) -> Iterator[pa.RecordBatch]:
-        """Hand on each reply as it arrives, so that a worker never holds more than one body."""
-        stopped = False
-        with closing(Connections()) as connections:
-            get = self.get or connections.get
-            for request in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-                status, body = (None, None) if stopped else get(request["_url"][0].as_py(), self.timeout)
-                reply = request.append_column("http_status", pa.array([status], pa.int32()))
-                yield reply.append_column("body", pa.array([body], pa.string()))
-                stopped |= go_on_after is not None and status not in (None, *go_on_after)
-                if status == _THROTTLED:
-                    time.sleep(self.throttle_pause)
+
+def _fetch_each(
+    get: Get | None,
+    timeout: float,
+    throttle_pause: float,
+    go_on_after: Collection[int] | None,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Hand on each reply as it arrives, so that a worker never holds more than one body."""
+    stopped = False
+    with closing(Connections()) as connections:
+        get = get or connections.get
+        for request in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            status, body = (None, None) if stopped else get(request["_url"][0].as_py(), timeout)
+            reply = request.append_column("http_status", pa.array([status], pa.int32()))
+            yield reply.append_column("body", pa.array([body], pa.string()))
+            stopped |= go_on_after is not None and status not in (None, *go_on_after)
+            if status == _THROTTLED:
+                time.sleep(throttle_pause)
 
 
 def _connect(url: SplitResult, timeout: float) -> HTTPConnection:
