@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import split
-from ticketmill.llm.words import Words, chunk_ranges
+from ticketmill.llm.words import Words, chunk_ranges, rising_order
 
 texts = st.lists(st.text("ab\x00é \n\t", max_size=60), min_size=1, max_size=6)
 examples = settings(deadline=None, database=None, derandomize=True)
@@ -43,3 +43,10 @@ def test_every_window_chooses_its_leftmost_least_gram(texts, length, window):
 def test_chunks_cover_all_rows_and_stay_small():
     column = pa.array(["x" * 40, None, "x" * 40, "x" * 500, "", "x" * 40, "x" * 90])
     assert list(chunk_ranges(column, 100)) == [(0, 3), (3, 5), (5, 6), (6, 7)]
+
+
+@examples
+@given(st.lists(st.integers(0, 9)), st.sampled_from([0, 2**40, 2**64 - 10]))
+def test_the_rising_order_is_a_stable_argsort_even_if_only_low_bits_differ(values, base):
+    values = np.array([base + value for value in values], np.uint64)
+    assert rising_order(values).tolist() == np.argsort(values, kind="stable").tolist()

@@ -9,6 +9,7 @@ import numpy as np
 
 # For each byte, the places of its set bits in rising order.
 _SET_BITS = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little"), 1, "stable")
+_EVERY_BYTE = np.uint64(0x0101010101010101)
 
 
 def bundle(*parts: np.ndarray) -> np.ndarray:
@@ -35,13 +36,13 @@ class PackedIntegers:
         words = np.zeros(len(values) * width // 64 + 2, np.uint64)
         word, shift = _word_and_shift(np.arange(len(values)) * width)
         np.add.at(words, word, values << shift)
-        np.add.at(words, word + 1, values >> 1 >> (63 - shift))
+        np.add.at(words, word + 1, values >> (64 - shift))
         return np.append(np.uint64(width), words)
 
     def at(self, indices: np.ndarray) -> np.ndarray:
         """The values at the indices."""
         word, shift = _word_and_shift(indices * self.width)
-        bits = self._words[word] >> shift | self._words[word + 1] << 1 << (63 - shift)
+        bits = self._words.take(word) >> shift | self._words[1:].take(word) << (64 - shift)
         return (bits & (2**self.width - 1)).view(np.int64)
 
 
@@ -80,16 +81,19 @@ class EliasFano:
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each target of 0 or more, the index of the first value not below it, and whether the two are equal."""
         bucket, low = np.minimum(targets >> self._lows.width, self._buckets), targets & (2**self._lows.width - 1)
-        first, last = self._select(0, bucket) - bucket, self._select(0, bucket + 1) - bucket - 1
-        equal = np.zeros(len(targets), bool)
-        open_ = np.flatnonzero(first < last)
-        while len(open_):
-            middle = (first[open_] + last[open_]) >> 1
-            excess = self._lows.at(middle) - low[open_]
-            equal[open_[excess == 0]] = True
-            first[open_] = np.where(excess < 0, middle + 1, first[open_])
-            last[open_] = np.where(excess < 0, last[open_], middle)
-            open_ = open_[first[open_] < last[open_]]
+        first, size = self._bucket(bucket)
+
+        # All binary searches run together. With the largest buckets in front, those still open form a prefix.
+        steps = np.frexp(size)[1].astype(np.uint8)
+        order = np.argsort(~steps, kind="stable")
+        found, end, low = first.take(order), (first + size).take(order), low.take(order)
+        for step in reversed(range(steps.max(initial=0))):
+            count = np.count_nonzero(steps > step)
+            probe = np.minimum(found[:count] + 2**step, end[:count])
+            found[:count] += (probe - found[:count]) * (self._lows.at(probe - 1) < low[:count])
+
+        equal = np.empty(len(targets), bool)
+        first[order], equal[order] = found, (found < end) & (self._lows.at(found) == low)
         return first, equal
 
     def index(self, targets: np.ndarray) -> np.ndarray:
@@ -97,18 +101,30 @@ class EliasFano:
         first, equal = self.successor(targets)
         return np.where(equal, first, -1)
 
+    def _bucket(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index at which each bucket begins, and its size. That is mostly a run of 1s within one word."""
+        opening = self._select(0, buckets)
+        word, shift = _word_and_shift(opening + 1)
+        following = self._highs.take(word) >> shift
+        size = np.bitwise_count(following & ~(following + 1)).astype(np.int64)
+        goes_on = np.flatnonzero(shift.view(np.int64) + size == 64)
+        size[goes_on] = self._select(0, buckets[goes_on] + 1) - opening[goes_on] - 1
+        return opening - buckets, size
+
     def _select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
-        """The places of the high bits equal to ``bit`` that have ``ranks`` such bits before them."""
+        """The places of the high bits equal to ``bit`` that have ``ranks`` such bits before them.
+
+        Within a word, all eight running counts of its bytes are compared with the rank at once (Vigna, 2008).
+        """
         before = self._before[bit]
         index = np.searchsorted(before, ranks.astype(np.uint32), side="right") - 1
-        word = self._highs[index] if bit else ~self._highs[index]
-        rank, skipped = (ranks - before[index]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
-        for half in (32, 16, 8):
-            below = np.bitwise_count(word >> skipped & (2**half - 1))
-            beyond = rank >= below
-            rank -= below * beyond
-            skipped += np.uint8(half) * beyond
-        return 64 * index + skipped + _SET_BITS[(word >> skipped).astype(np.uint8), rank]
+        word = self._highs.take(index) if bit else ~self._highs.take(index)
+        rank = (ranks - before.take(index)).view(np.uint64)
+        running = np.bitwise_count(word.view(np.uint8)).view(np.uint64) * _EVERY_BYTE
+        passed = ((rank | 0x80) * _EVERY_BYTE - running) >> 7 & _EVERY_BYTE
+        skipped = passed * _EVERY_BYTE >> 56 << 3
+        entry = (word >> skipped & 0xFF) << 3 | (rank - (running << 8 >> skipped & 0xFF))
+        return 64 * index + skipped.view(np.int64) + _SET_BITS.take(entry.view(np.int64))
 
 
 def _word_and_shift(bit_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

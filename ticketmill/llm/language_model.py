@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,18 @@ from ticketmill.llm.corpus import (
     whole_text,
 )
 from ticketmill.llm.ngram_counts import common_words, count_ngrams, count_words, word_columns
-from ticketmill.llm.ngram_parcels import Codebook, deal, pack_numbers, text_ngrams, unpack_numbers
+from ticketmill.llm.ngram_parcels import (
+    Codebook,
+    deal,
+    ngrams,
+    pack_ngrams,
+    pack_numbers,
+    text_tokens,
+    unpack_ngrams,
+    unpack_numbers,
+)
 from ticketmill.llm.ngram_trie import QUANTUM, Level, NgramTrie, encode_trie, write_trie
-from ticketmill.llm.words import map_texts
+from ticketmill.llm.words import map_texts, rising_order
 from ticketmill.storage.files import Folder
 from ticketmill.storage.scratch import scratch_folder
 
@@ -134,35 +145,40 @@ class NgramModel:
         spare = discount * self.distinct_tokens / self.train_tokens if self.train_tokens else 1
         unknown = spare / (self.distinct_tokens + 1)
 
-        def write(shard: pa.Table) -> pa.Table:
-            write_trie(_trie_path(folder, shard["shard"][0].as_py()), encode_trie(_levels(shard, order, discount), unknown))
-            return shard.select(["shard"]).slice(0, 1)
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(batches)
+            encoded = encode_trie(_levels(rows, order, discount), unknown)
+            write_trie(_trie_path(folder, rows["shard"][0].as_py()), encoded)
+            yield from rows.select(["shard"]).slice(0, 1).to_batches()
 
         spreads = pa.table({"w0": np.array(self.common, np.int64), "spread": self._spreads()})
         spread = F.coalesce("spread", F.lit(1))
         parts = F.when(F.col("w1") == 0, F.sequence(F.lit(0), spread - 1)).otherwise(F.array(F.col("w1") % spread))
         placed = entries.join(F.broadcast(spark.createDataFrame(spreads).where("spread > 1")), "w0", "left")
-        shard = ((F.col("w0") % self.shards + F.col("part")) % self.shards).cast("int")
+        shard = ((F.col("w0") + F.col("part")) % self.shards).cast("int")
         routed = placed.withColumn("part", F.explode(parts)).select(*entries.columns, shard.alias("shard"))
 
         # A row without words makes sure that even a shard without n-grams gets its file.
         blanks = spark.range(self.shards).select(*(F.lit(0) for _ in entries.columns), F.col("id").cast("int"))
-        by_shard = routed.union(blanks).repartitionById(self.shards, "shard").groupBy("shard")
-        store(by_shard.applyInArrow(write, "shard int"), "written_shards")
+        one_per_task = routed.union(blanks).repartitionById(self.shards, "shard")
+        store(one_per_task.mapInArrow(write, "shard int"), "written_shards")
 
     def _questions(self, texts: DataFrame) -> DataFrame:
         """Per chunk of texts, its cover and a parcel for each shard: which text asks, and about which n-gram."""
         order, shards, codebook = self.order, self.shards, Codebook(self.common)
-        spreads, log_counts = np.append(1, self._spreads()), np.append(0, np.log10(np.add(self.common_counts, 0.5)))
+        spreads = np.append(1, self._spreads())
+        log_counts = np.append(0, np.log10(np.add(self.common_counts, 0.5)))
 
         def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-            grams, text = text_ngrams(batch["text"], order)
-            code = codebook.codes(grams[0])
-            cover = [*(batch[name].to_numpy() for name in DOCUMENT), np.bincount(text, log_counts[code])]
-            parcels = {_COVER: list(map(pack_numbers, cover))}
-            for shard, places in deal((grams[0] % shards + grams[1] % spreads[code]) % shards):
-                steps = np.diff(text[places], prepend=0).astype(np.int32)
-                parcels[shard] = [pack_numbers(steps), *codebook.pack(grams.take(places, axis=1))]
+            tokens, text = text_tokens(batch["text"])
+            grams, codes = ngrams(tokens, order), ngrams(codebook.codes(tokens), order)
+            cover = [*(batch[name].to_numpy() for name in DOCUMENT), np.bincount(text, log_counts.take(codes[0]))]
+            parcels = {_COVER: [column.tobytes() for column in cover]}
+            addresses = (grams[0] + grams[1] % spreads.take(codes[0])) % shards
+            by_shard = rising_order(addresses)
+            for shard, its in deal(addresses.take(by_shard)):
+                askers = np.diff(text.take(by_shard[its]), prepend=0)
+                parcels[shard] = [pack_numbers(askers), *pack_ngrams(grams, codes, by_shard[its])]
             chunk = pa.repeat(batch["serial"][0], len(parcels))
             return pa.record_batch([chunk, list(parcels), list(parcels.values())], schema=_PARCEL)
 
@@ -171,40 +187,44 @@ class NgramModel:
         return map_texts(numbered, ask, _PARCEL_FIELDS, _CHUNK_BYTES)
 
     def _answers(self, questions: DataFrame) -> DataFrame:
-        """The parcels with each token's value and, unless its word is common, one more than its count."""
-        folder, order, codebook = self.folder, self.order, Codebook(self.common)
+        folder, order, common = self.folder, self.order, Codebook(self.common).words
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            opened, trie = None, None
-            for row in (row for batch in batches for row in zip(*batch.columns)):
-                chunk, shard, parts = (value.as_py() for value in row)
+            parcels = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+            for shard, its_parcels in groupby(parcels, itemgetter("shard")):
                 if shard != _COVER:
-                    if shard != opened:
-                        opened, trie = shard, NgramTrie.open(_trie_path(folder, shard))
-                    grams = codebook.unpack(*parts[1:], order)
-                    quanta, counts = trie.look_up(grams)
-                    rare_counts = (counts + 1) * (codebook.codes(grams[0]) == 0)
-                    parts = [parts[0], pack_numbers(quanta.astype(np.int16)), pack_numbers(rare_counts)]
-                yield pa.record_batch([[chunk], [shard], [parts]], schema=_PARCEL)
+                    its_parcels = _answer(its_parcels, NgramTrie.open(_trie_path(folder, shard)), common, order)
+                yield from (pa.RecordBatch.from_pylist([parcel], _PARCEL) for parcel in its_parcels)
 
         return questions.mapInArrow(answer, _PARCEL_FIELDS)
 
 
+def _answer(parcels: Iterator[dict], trie: NgramTrie, common: np.ndarray, order: int) -> Iterator[dict]:
+    """The parcels with each token's value and, unless its word is common, one more than its count."""
+    common_numbers = trie.numbers(common)
+    for parcel in parcels:
+        askers, codes, rare = parcel["parts"]
+        grams, is_rare = unpack_ngrams(codes, common_numbers, trie.numbers(np.frombuffer(rare, np.int64)), order)
+        quanta, counts = trie.longest_matches(grams), np.zeros_like(grams[0])
+        counts[is_rare] = trie.counts(grams[0, is_rare]) + 1
+        yield parcel | {"parts": [askers, pack_numbers(quanta), pack_numbers(counts)]}
+
+
 def _add_up(parcels: pa.Table) -> pa.Table:
     """The sums of each text of one chunk."""
     (doc, text_hash, common_logs), *answers = parcels.sort_by("shard")["parts"].to_pylist()
-    text = np.concatenate([np.cumsum(unpack_numbers(steps, np.int32)) for steps, _, _ in answers])
-    quanta = np.concatenate([unpack_numbers(values, np.int16) for _, values, _ in answers])
+    text = np.concatenate([np.cumsum(unpack_numbers(steps)) for steps, _, _ in answers])
+    quanta = np.concatenate([unpack_numbers(values) for _, values, _ in answers])
     counts = np.concatenate([unpack_numbers(rare_counts) for _, _, rare_counts in answers]) - 1
 
-    log_counts, rare = unpack_numbers(common_logs, np.float64), counts >= 0
+    log_counts, rare = np.frombuffer(common_logs), counts >= 0
     sums = {
         "tokens": np.bincount(text),
         "known": np.bincount(text, counts != 0).astype(np.int64),
         "quanta": np.bincount(text, quanta).astype(np.int64),
         "log_counts": log_counts + np.bincount(text[rare], np.log10(counts[rare] + 0.5), len(log_counts)),
     }
-    return pa.table({"doc": unpack_numbers(doc), "text_hash": unpack_numbers(text_hash), **sums})
+    return pa.table({"doc": np.frombuffer(doc, np.int64), "text_hash": np.frombuffer(text_hash, np.int64), **sums})
 
 
 def _smooth(words: DataFrame, longer: DataFrame, order: int, tokens: int, discount: float) -> DataFrame:
@@ -232,9 +252,10 @@ def _levels(entries: pa.Table, order: int, discount: float) -> list[Level]:
     count, total, backoff = (entries[name].to_numpy() for name in ("count", "total", "backoff"))
     lengths, levels = (words != 0).sum(axis=0), []
     for length in range(1, order + 1):
-        gram, context = (lengths == length) & (count > 0), (lengths == length) & (count == 0)
+        gram, context = (np.flatnonzero((lengths == length) & kind) for kind in (count > 0, count == 0))
         own = (count[gram] - discount) / total[gram]
-        levels.append(Level(words[:length, gram], count[gram], own, backoff[gram], words[:length, context], backoff[context]))
+        grams, contexts = (words[:length].take(places, axis=1) for places in (gram, context))
+        levels.append(Level(grams, count[gram], own, backoff[gram], contexts, backoff[context]))
     return levels
 
 

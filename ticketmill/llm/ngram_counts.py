@@ -16,9 +16,12 @@ from ticketmill.llm.ngram_parcels import (
     SHORT_CODES,
     Codebook,
     deal,
+    ngrams,
+    pack_ngrams,
     pack_numbers,
     tally,
-    text_ngrams,
+    text_tokens,
+    unpack_ngrams,
     unpack_numbers,
 )
 from ticketmill.llm.words import map_texts
@@ -40,7 +43,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """Each token ``w0`` with its ``count``."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, _ = text_ngrams(batch["text"], 1)
+        tokens, _ = text_tokens(batch["text"])
         return pa.record_batch(list(np.unique_counts(tokens)), ["w0", "count"])
 
     per_chunk = map_texts(texts, count, "w0 bigint, count bigint", _CHUNK_BYTES)
@@ -61,23 +64,23 @@ def count_ngrams(texts: DataFrame, codebook: Codebook, order: int, min_count: in
     names = [*word_columns(order), "count"]
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams, _ = text_ngrams(batch["text"], order)
-        rows = []
+        tokens, _ = text_tokens(batch["text"])
+        grams, codes, rows = ngrams(tokens, order), ngrams(codebook.codes(tokens), order), []
         for length in range(2, order + 1):
-            distinct, counts, hashes = tally(grams[:length], np.ones(grams.shape[1], np.int64))
-            for part, places in deal((hashes >> 32) * parts >> 32):
-                packed = codebook.pack(distinct.take(places, axis=1))
-                rows.append((length, part, pack_numbers(counts[places]), *packed))
-            grams = grams.compress(grams[length - 1] != BOUNDARY, axis=1)
+            places, counts, hashes = tally(grams[:length])
+            for part, its in deal((hashes >> 32) * parts >> 32):
+                rows.append((length, part, pack_numbers(counts[its]), *pack_ngrams(grams, codes[:length], places[its])))
         return pa.record_batch(list(zip(*rows)), schema=_PARCELS)
 
     def add_up(parcels: pa.Table) -> pa.Table:
         length = parcels["length"][0].as_py()
-        packed = zip(parcels["codes"].to_pylist(), parcels["rare"].to_pylist())
-        grams = np.hstack([codebook.unpack(codes, rare, length) for codes, rare in packed])
-        grams, counts, _ = tally(grams, np.concatenate(list(map(unpack_numbers, parcels["counts"].to_pylist()))))
-        kept = counts >= min_count
-        return pa.table([*np.pad(grams[:, kept], [(0, order - length), (0, 0)]), counts[kept]], names)
+        codes, rare, counts = (parcels[name].to_pylist() for name in ("codes", "rare", "counts"))
+        rare = (np.frombuffer(words, np.int64) for words in rare)
+        grams = np.hstack([unpack_ngrams(coded, codebook.words, full, length)[0] for coded, full in zip(codes, rare)])
+        places, counts, _ = tally(grams, np.concatenate(list(map(unpack_numbers, counts))))
+        grams, counts = grams.take(places[counts >= min_count], axis=1), counts[counts >= min_count]
+        within_one_text = (grams[1:-1] != BOUNDARY).all(axis=0)
+        return pa.table([*np.pad(grams, [(0, order - length), (0, 0)]), counts], names).filter(within_one_text)
 
     parcels = map_texts(texts, send, "length int, part int, counts binary, codes binary, rare binary", _CHUNK_BYTES)
     return parcels.groupBy("length", "part").applyInArrow(add_up, ", ".join(f"{name} bigint" for name in names))

@@ -1,4 +1,7 @@
-"""The n-grams of texts, packed many to a row for a shuffle. A row per token would cost many times the corpus."""
+"""The n-grams of texts, packed many to a row for a shuffle. A row per token would cost many times the corpus.
+
+N-grams are the columns of a matrix whose first row holds their last tokens.
+"""
 
 from __future__ import annotations
 
@@ -9,57 +12,64 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 
-from ticketmill.llm.words import Words, mix, run_bounds
+from ticketmill.llm.words import Words, mix, rising_order, run_bounds
 
 # Tokens are positive 63-bit hashes. This one ends a text, and also stands before its first word.
 BOUNDARY = 1
 SHORT_CODES = 2**16 - 1
 _SLOTS = 2**20
+# Byte planes have skewed frequencies but few repeats, so little effort goes into finding those.
+_ENTROPY_CODING = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_match": 7, "write_content_size": True}
 
 
-def text_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A column per token, holding it and the ``order - 1`` tokens before it, and the text that each is from."""
+def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts one after the other, and the text that each is from."""
     words = Words.of(pc.ascii_lower(texts))
     tokens = np.insert((words.hashes >> 1).view(np.int64), words.bounds[1:], BOUNDARY)
-    firsts = words.bounds[:-1] + np.arange(len(texts))
-    grams = np.empty((order, len(tokens)), np.int64)
-    grams[0] = tokens
-    for age in range(1, order):
-        grams[age, 1:] = grams[age - 1, :-1]
-        grams[age, firsts] = BOUNDARY
-    return grams, np.repeat(np.arange(len(texts)), np.diff(words.bounds) + 1)
+    return tokens, np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.bounds) + 1)
+
+
+def ngrams(tokens: np.ndarray, length: int) -> np.ndarray:
+    """The n-gram that ends in each token. The last token, a boundary, also stands before the first.
+
+    Some reach across a boundary into the text before. A model keeps none of those, so they never match.
+    """
+    return sliding_window_view(np.append(tokens[-1:].repeat(length - 1), tokens), len(tokens))[::-1]
 
 
-def tally(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct columns, the sum of the counts of each, and their hashes, in the order of the hashes."""
-    hashes = np.zeros(grams.shape[1], np.uint64)
-    for words in grams:
-        hashes = mix(hashes + words.astype(np.uint64))
-    order = np.argsort(hashes)
-    firsts = run_bounds(hashes[order])[:-1]
-    return grams.take(order[firsts], axis=1), np.add.reduceat(counts[order], firsts), hashes[order[firsts]]
+def tally(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A place of each distinct n-gram, the sum of its counts (by default 1 each), and its hash, in hash order."""
+    # The tokens are hashes already, so a weighted sum mixes them well enough.
+    weights = mix(np.arange(1, len(grams) + 1, dtype=np.uint64)) | 1
+    hashes = sum(tokens.view(np.uint64) * weight for tokens, weight in zip(grams, weights))
+    order = rising_order(hashes)
+    hashes = hashes.take(order)
+    runs = run_bounds(hashes)
+    totals = np.diff(runs if counts is None else np.append(0, np.cumsum(counts.take(order))).take(runs))
+    return order.take(runs[:-1]), totals, hashes.take(runs[:-1])
 
 
-def deal(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each address that occurs, with its places in rising order."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    for start, end in pairwise(run_bounds(addresses[order])):
-        yield int(addresses[order[start]]), order[start:end]
+def deal(addresses: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each of the sorted addresses, with the places that have it."""
+    return ((int(addresses[start]), slice(start, end)) for start, end in pairwise(run_bounds(addresses)))
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, so that bytes which hardly vary cost next to nothing."""
-    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + stream.flush()
+    """Compress integers in the narrowest type that holds them, byte plane by byte plane."""
+    width = np.min_scalar_type(min(int(numbers.min()), ~int(numbers.max()))).itemsize
+    parameters = zstandard.ZstdCompressionParameters(**_ENTROPY_CODING)
+    stream = zstandard.ZstdCompressor(compression_params=parameters).compressobj(width * len(numbers))
+    planes = ((numbers >> 8 * plane).astype(np.uint8) for plane in range(width))
+    blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([bytes([width]), *blocks, stream.flush()])
 
 
-def unpack_numbers(packed: bytes, kind: type = np.int64) -> np.ndarray:
+def unpack_numbers(packed: bytes) -> np.ndarray:
     """The integers that :func:`pack_numbers` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.stack(planes, axis=1).view(f"<i{packed[0]}").ravel().astype(np.int64)
 
 
 class Codebook:
@@ -73,16 +83,20 @@ class Codebook:
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """Each word's index in ``self.words``. Of two common words that share a slot, only the earlier has a code."""
-        codes = self._slots[words & (_SLOTS - 1)]
-        return codes * (self.words[codes] == words)
-
-    def pack(self, grams: np.ndarray) -> tuple[bytes, bytes]:
-        """The codes of all words, and the words without a code."""
-        codes = self.codes(grams)
-        return pack_numbers(codes.ravel()), grams[codes == 0].tobytes()
-
-    def unpack(self, codes: bytes, rare: bytes, order: int) -> np.ndarray:
-        """The n-grams that :meth:`pack` was given."""
-        grams = self.words[unpack_numbers(codes, np.uint16)]
-        grams[grams == 0] = np.frombuffer(rare, np.int64)
-        return grams.reshape(order, -1)
+        codes = self._slots.take(words & (_SLOTS - 1))
+        return codes * (self.words.take(codes) == words)
+
+
+def pack_ngrams(grams: np.ndarray, codes: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes]:
+    """The codes of the n-grams at the given places, row by row, and their words that have no code."""
+    chosen = [row.take(places) for row in codes]
+    rare = (words.take(places[row == 0]).tobytes() for words, row in zip(grams, chosen))
+    return pack_numbers(np.concatenate(chosen).view(np.int16)), b"".join(rare)
+
+
+def unpack_ngrams(codes: bytes, common: np.ndarray, rare: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams, with ``common[code]`` or the next of ``rare`` for each word, and which end in a rare word."""
+    numbers = unpack_numbers(codes) & SHORT_CODES
+    words, is_rare = common.take(numbers), numbers == 0
+    words[np.flatnonzero(is_rare)] = rare
+    return words.reshape(length, -1), is_rare.reshape(length, -1)[0]

@@ -21,7 +21,7 @@ import numpy as np
 from pyarrow import fs
 
 from ticketmill.llm.elias_fano import EliasFano, PackedIntegers, bundle, unbundle
-from ticketmill.llm.words import run_bounds
+from ticketmill.llm.words import rising_order, run_bounds
 
 # Values are rounded to multiples of this, so a token's log10 probability is off by 0.002 at most.
 QUANTUM = 2.0**-8
@@ -60,38 +60,43 @@ class NgramTrie:
         with files.open_input_file(name) as file:
             return cls(np.frombuffer(file.read_buffer(), np.uint64))
 
-    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each column of words, the value of its longest match in quanta, and the count of its predicted word."""
-        values, counts = np.full(grams.shape[1], self._unknown), np.zeros(grams.shape[1], np.int64)
-        alive, nodes = self._numbers(grams[0])
-        counts[alive] = _once_per_run(nodes, lambda words: self._counts.at(words + 1) - self._counts.at(words))
-        # A shard also numbers words that it holds only as the history of others.
-        is_root = counts[alive] > 0
-        alive, nodes = alive[is_root], nodes[is_root]
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word in this shard, or -1."""
+        return _in_rising_order(words, self._vocabulary.index)
+
+    def counts(self, numbers: np.ndarray) -> np.ndarray:
+        """How often each word was seen. It is 0 for -1, and for a word that is here only as the history of others."""
+        running = self._counts.at
+        return _in_rising_order(numbers + 1, lambda after: running(after) - running(np.maximum(after - 1, 0)))
+
+    def longest_matches(self, grams: np.ndarray) -> np.ndarray:
+        """For each column of word numbers, the value in quanta of its longest match."""
+        values = np.full(grams.shape[1], self._unknown)
+        alive = np.flatnonzero(grams[0] >= 0)
+        alive = alive.take(rising_order(grams[0].take(alive)))
+        nodes = grams[0].take(alive)
         for depth, level in enumerate(self._values):
             if depth:
-                found, nodes = self._children(depth, nodes, grams[depth, alive])
-                alive = alive[found]
-            values[alive] = _once_per_run(nodes, level.at) + self._floor
-        return values, counts
-
-    def _numbers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the words that are in the vocabulary, and their numbers there, in the order of those."""
-        order = np.argsort(words)
-        numbers = _once_per_run(words[order], self._vocabulary.index)
-        return order[numbers >= 0], numbers[numbers >= 0]
+                found, nodes = self._children(depth, nodes, grams[depth].take(alive))
+                alive = alive.take(found)
+            values[alive] = level.at(nodes) + self._floor
+        return values
 
     def _children(self, depth: int, parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the sorted parents that have their word as a child, and those children, again sorted."""
         pointers, children = self._levels[depth - 1]
-        base = _once_per_run(parents, lambda distinct: children.at(pointers.at(distinct)))
-        asking, numbers = self._numbers(words)
-        targets = base[asking] + numbers + 1
-        order = np.argsort(targets)
-        index = _once_per_run(targets[order], children.index)
-        asking, index = asking[order][index >= 0], index[index >= 0]
-        in_range = index <= _once_per_run(parents[asking] + 1, pointers.at)
-        return asking[in_range], index[in_range] - 1
+        runs = run_bounds(parents)
+        begin, end = (pointers.at(parents.take(runs[:-1]) + side) for side in (0, 1))
+        base = np.full(len(begin), -1)
+        base[begin < end] = children.at(begin[begin < end])
+        base, end = np.repeat(base, np.diff(runs)), np.repeat(end, np.diff(runs))
+
+        asking = np.flatnonzero((base >= 0) & (words >= 0))
+        targets = (base + words + 1).take(asking)
+        order = rising_order(targets)
+        asking, index = asking.take(order), _once_per_run(targets.take(order), children.index)
+        found = np.flatnonzero((index > 0) & (index <= end.take(asking)))
+        return asking.take(found), index.take(found) - 1
 
 
 def encode_trie(levels: Sequence[Level], unknown: float) -> np.ndarray:
@@ -99,10 +104,13 @@ def encode_trie(levels: Sequence[Level], unknown: float) -> np.ndarray:
     vocabulary, _ = np.unique_counts(np.concatenate([level.words[-1] for level in levels]))
     size, keys = len(vocabulary), []
 
+    def key_of(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return parents * size + _in_rising_order(words, vocabulary.searchsorted)
+
     def nodes_of(words: np.ndarray) -> np.ndarray:
-        nodes = np.searchsorted(vocabulary, words[0])
+        nodes = _in_rising_order(words[0], vocabulary.searchsorted)
         for level_keys, older in zip(keys, words[1:]):
-            nodes = np.searchsorted(level_keys, nodes * size + np.searchsorted(vocabulary, older))
+            nodes = _in_rising_order(key_of(nodes, older), level_keys.searchsorted)
         return nodes
 
     def log_backoff(level: Level, count: int) -> np.ndarray:
@@ -116,8 +124,8 @@ def encode_trie(levels: Sequence[Level], unknown: float) -> np.ndarray:
     values, pointers, children = [np.log10(probability) + charge], [], []
 
     for level in levels[1:]:
-        unsorted = nodes_of(level.words[:-1]) * size + np.searchsorted(vocabulary, level.words[-1])
-        order = np.argsort(unsorted)
+        unsorted = key_of(nodes_of(level.words[:-1]), level.words[-1])
+        order = rising_order(unsorted)
         keys.append(unsorted[order])
         parent, word = np.divmod(keys[-1], size)
         pointers.append(EliasFano.encode(np.searchsorted(parent, np.arange(len(probability) + 1))))
@@ -131,7 +139,8 @@ def encode_trie(levels: Sequence[Level], unknown: float) -> np.ndarray:
 
     quanta = [np.rint(level / QUANTUM).astype(np.int64) for level in values]
     floor = min(int(level.min(initial=0)) for level in quanta)
-    packed = (PackedIntegers.encode(level - floor, (int(level.max(initial=0)) - floor).bit_length()) for level in quanta)
+    width = max(int(level.max(initial=0)) - floor for level in quanta).bit_length()
+    packed = (PackedIntegers.encode(level - floor, width) for level in quanta)
     header = np.array([floor, round(np.log10(unknown) / QUANTUM)], np.int64).view(np.uint64)
     top = EliasFano.encode(vocabulary), EliasFano.encode(np.cumsum(counts))
     return bundle(header, *top, bundle(*packed), bundle(*pointers), bundle(*children))
@@ -146,8 +155,15 @@ def write_trie(path: str, encoded: np.ndarray) -> None:
     files.move(draft, name)
 
 
+def _in_rising_order(keys: np.ndarray, query: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``query(keys)``, asked for the distinct keys in sorted order, so that it reads its data front to back."""
+    order, answers = rising_order(keys), np.empty(len(keys), np.int64)
+    answers[order] = _once_per_run(keys.take(order), query)
+    return answers
+
+
 def _once_per_run(keys: np.ndarray, query: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """``query(keys)``, asked once for each run of equal keys. Sorted keys also read the file front to back."""
+    """``query(keys)``, asked once for each run of equal keys."""
     runs = run_bounds(keys)
     return np.repeat(query(keys[runs[:-1]]), np.diff(runs))
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# So many words are hashed at a time, which keeps the intermediate arrays in the processor's cache.
+_CACHED_WORDS = 2**14
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,10 @@ class Words:
         """Split and hash texts, none of which is null."""
         data, offsets = utf8(texts)
         starts, ends = word_edges(data, offsets)
-        return cls(_hash_bytes(data, starts, ends - starts), np.searchsorted(starts, offsets))
+        eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+        blocks = (slice(first, first + _CACHED_WORDS) for first in range(0, len(starts) + 1, _CACHED_WORDS))
+        hashes = [_hash_bytes(eight_from, starts[block], ends[block] - starts[block]) for block in blocks]
+        return cls(np.concatenate(hashes), np.searchsorted(starts, offsets))
 
     def remaining(self) -> np.ndarray:
         """For each word, how many words its text has from that word on."""
@@ -144,15 +149,23 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def rising_order(values: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of 64-bit numbers from 0 up. Sorting their top bits above the index is much quicker."""
+    index_bits, spare_bits = len(values).bit_length(), 64 - int(values.max(initial=0)).bit_length()
+    keys = values.view(np.uint64) << spare_bits >> index_bits << index_bits | np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    order = keys.view(np.int64) & (2**index_bits - 1)
+    return order if spare_bits >= index_bits else order.take(np.argsort(values.take(order), kind="stable"))
+
+
 def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs ``(i, j)`` with ``j < counts[i]``, in order, as two arrays."""
     owners = np.repeat(np.arange(len(counts)), counts)
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
-def _hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash ranges of bytes, reading eight bytes at a time."""
-    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+def _hash_bytes(eight_from: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash ranges of bytes, given a view of the eight bytes from each offset on."""
 
     def piece(at: np.ndarray, left: np.ndarray) -> np.ndarray:
         return mix(eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64)
