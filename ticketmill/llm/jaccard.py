@@ -201,7 +201,8 @@ def _verify(tiles: DataFrame, members: DataFrame, similarity: Similarity, own_pa
         return pa.table({"leader": tile["leader"], "node": nodes, "other": roots, "links": links}).filter(links > 0)
 
     filled = tiles.join(members.select("node", "copies", "leaders", "text"), "node")
-    by_tile = filled.groupBy(*_TILE)
+    # Ranges are cut by rows, whereas a hash would put several full tiles into one task and none into most.
+    by_tile = filled.repartitionByRange(*_TILE).groupBy(*_TILE)
     return store(by_tile.applyInArrow(verify, "leader bigint, node bigint, other bigint, links bigint"), "verified")
 
 
