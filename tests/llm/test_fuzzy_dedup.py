@@ -84,6 +84,30 @@ def test_exact_passages_of_the_least_length_are_cut_from_the_later_document(spar
     assert collected(result, "doc_id", "repeated_words", "removed_words") == in_order(expected)
 
 
+def test_no_verbatim_repeat_is_missed_when_other_texts_have_its_seeds_first(spark):
+    draw, passages = random.Random(1), [prose(seed, 50 + 9 * seed) for seed in range(6)]
+    texts = [passage[start : start + 21] for passage in passages for start in range(len(passage) - 20)]
+    for _ in range(60):
+        pieces = (draw.choice(passages)[draw.choice([0, 0, 7]) : draw.choice([30, 60, 99])] for _ in range(3))
+        texts.append([word for piece in pieces for word in piece + prose(draw.random(), draw.randrange(3), 2)])
+    texts += [prose(9, 25) * 4, prose(10, 3) * 40]
+
+    seen, expected = set(), set()
+    for doc_id, words in enumerate(texts):
+        for start in range(len(words) - 49):
+            if (run := tuple(words[start : start + 50])) in seen:
+                expected.update((doc_id, place) for place in range(start, start + 50))
+            seen.add(run)
+
+    with as_on_a_cluster(spark):
+        found = find_fuzzy_passages(documents(spark, enumerate(map(text_of, texts)))).collect()
+    assert expected and expected <= {(row.doc_id, place) for row in found for place in range(row.start, row.end)}
+    for row in found:
+        passage, source = texts[row.doc_id][row.start : row.end], texts[row.source_doc_id]
+        assert (row.source_doc_id, row.source_start) < (row.doc_id, row.start)
+        assert edit_distance(passage, source[row.source_start : row.source_end]) <= row.edits
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     result = remove_fuzzy_passages(documents(spark, rows, clashing=True))

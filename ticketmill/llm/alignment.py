@@ -70,15 +70,16 @@ def align_chain(
     edit_cost: float,
     max_drop: float,
     head_start: float = math.inf,
+    seed_words: int = 1,
 ) -> Iterator[Alignment]:
-    """Align the texts outwards from the chain's first match, and anew from each match that this does not reach.
+    """Align the texts outwards from the chain's first match, and anew from each match that this does not cover.
 
-    If both are stretches of one document, ``head_start`` says how many words earlier the source begins. A word
-    is then aligned only with earlier ones, and not with itself.
+    A match is ``seed_words`` long. If both texts are stretches of one document, ``head_start`` says how many
+    words earlier the source begins. A word is then aligned only with earlier ones, and not with itself.
     """
     end = 0
     for at, source_at in chain:
-        if at >= end:
+        if at + seed_words > end:
             extend = partial(_extend, text, source, edit_cost, max_drop, head_start + at - source_at)
             back, source_back, edits = extend(at - 1, source_at - 1, -1)
             ahead, source_ahead, more_edits = extend(at, source_at, 1)

@@ -4,8 +4,10 @@ Seeds are the minimisers among a text's k-mers of words. Every occurrence of a s
 one in the corpus, so a passage in n documents makes n - 1 pairs, not n squared. The seeds of a pair are
 chained, and only the stretches of the two texts around a chain travel on to be aligned.
 
-Like all seeding this is a heuristic. It misses a passage in which fewer than two seeds survive the changes,
-and one whose seeds all have their first occurrences in documents that hold too little of it.
+The first occurrences of a passage's seeds may lie in documents that hold too little of it. What is left is
+therefore seeded again, with every run of words as long as a whole passage, and chained and aligned in the
+same way. So no verbatim repeat is missed. An edited one without such a run is found if two of its seeds
+survive the edits and have their first occurrences in one copy of it.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ticketmill.llm.alignment import Alignment, align_chain, best_chains
 from ticketmill.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, doc_id_of, keyed_texts, store
-from ticketmill.llm.passages import cut_passages
-from ticketmill.llm.words import Words, binaries, map_texts, struct_lists
+from ticketmill.llm.passages import covered, cut_passages
+from ticketmill.llm.words import Words, binaries, chunk_ranges, map_texts, mix, ragged, struct_lists, utf8
 from ticketmill.operators.ordering import first_per_key
 
 _SOURCE = ["source_doc", "source_hash"]
@@ -31,8 +33,10 @@ _PAIR = DOCUMENT + _SOURCE
 _PAIR_FIELDS = f"{DOCUMENT_FIELDS}, source_doc bigint, source_hash bigint"
 _SEEDS = "array<struct<seed: bigint, position: int>>"
 _MATCHES = "array<struct<position: int, source_position: int>>"
-# Alignment compares 16-bit codes of words, so it overlooks one changed word in 65,536.
+_SAME_TEXT = "doc = source_doc AND text_hash = source_hash"
+# Words are compared by 16-bit codes, which overlooks one changed word in 65,536.
 _CODE = np.dtype(np.uint16)
+_CHUNK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -83,32 +87,101 @@ def remove_fuzzy_passages(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -
 
 def _passages(docs: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     coded = store(first_per_key(_encode(keyed_texts(docs), fuzziness), DOCUMENT, [F.col("doc")]), "coded_texts")
-    chains = store(_chain(_shared_seeds(coded), fuzziness), "chains")
-    return store(_align(chains, coded, fuzziness), "passages")
+
+    def aligned(pairs: DataFrame, seed_words: int) -> DataFrame:
+        return store(_align(store(_chain(pairs, fuzziness), "chains"), coded, seed_words, fuzziness), "passages")
+
+    seeds = coded.select(*DOCUMENT, F.inline("seeds"))
+    shared = store(_match_to_firsts(seeds, seeds), "shared_seeds")
+    found = aligned(_with_earlier_sources(shared, at_least=2), fuzziness.seed_words)
+
+    runs = store(_whole_runs(coded, shared, found, fuzziness), "whole_runs")
+    missed = _with_earlier_sources(_match_to_firsts(runs.where("open"), runs), at_least=1)
+    return found.union(aligned(missed, fuzziness.min_words))
 
 
 def _encode(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(pc.utf8_lower(batch["text"]))
-        chosen = words.minimisers(fuzziness.seed_words, fuzziness.seed_window)
-        seeds = struct_lists(chosen.text, len(batch), seed=chosen.gram, position=np.int32(chosen.position))
         codes = binaries(words.hashes.astype(_CODE), words.bounds)
+        chosen = _coded_words(codes).minimisers(fuzziness.seed_words, fuzziness.seed_window)
+        seeds = struct_lists(chosen.text, len(batch), seed=chosen.gram, position=np.int32(chosen.position))
         return batch.select(DOCUMENT).append_column("codes", codes).append_column("seeds", seeds)
 
     return map_texts(texts, encode, f"{DOCUMENT_FIELDS}, codes binary, seeds {_SEEDS}")
 
 
-def _shared_seeds(coded: DataFrame) -> DataFrame:
-    """The sorted ``matches`` of each pair that shares two seeds or more. A text has at most one per seed."""
-    seeds = coded.select(*DOCUMENT, F.inline("seeds"))
+def _coded_words(codes: pa.Array) -> Words:
+    data, offsets = utf8(codes)
+    return Words(mix(data.view(_CODE).astype(np.uint64) + 1), offsets // _CODE.itemsize)
+
+
+def _match_to_firsts(wanted: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per pair of texts, the sorted ``matches`` of the ``wanted`` seeds that recur with their first occurrences."""
     place = F.struct(*DOCUMENT, "position")
     firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
     repeated = store(firsts.where("occurrences > 1").select("seed", "first"), "first_seeds")
 
-    later = seeds.join(repeated, "seed").where(place != F.col("first"))
-    matched = later.select(*DOCUMENT, "position", "first.*").toDF(*DOCUMENT, "position", *_SOURCE, "source_position")
-    matches = F.sort_array(F.collect_list(F.struct("position", "source_position")))
-    return matched.groupBy(*_PAIR).agg(matches.alias("matches")).where(F.size("matches") > 1)
+    matched = wanted.join(repeated, "seed").select(*DOCUMENT, "position", "first.*")
+    matches = F.sort_array(F.collect_list(F.struct("position", "source_position"))).alias("matches")
+    return matched.toDF(*DOCUMENT, "position", *_SOURCE, "source_position").groupBy(*_PAIR).agg(matches)
+
+
+def _with_earlier_sources(pairs: DataFrame, at_least: int) -> DataFrame:
+    """The pairs that have ``at_least`` matches besides those of a first occurrence with itself."""
+    earlier = F.expr(f"filter(matches, match -> NOT ({_SAME_TEXT} AND match.position = match.source_position))")
+    return pairs.withColumn("matches", earlier).where(F.size("matches") >= at_least)
+
+
+def _whole_runs(coded: DataFrame, shared: DataFrame, found: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """Runs of ``min_words`` as seeds, which are ``open`` if they have a word outside the passages ``found``.
+
+    Two kinds of run are left out, as they are neither a missed copy nor the first occurrence of one: those
+    with a minimiser that occurs only once in the corpus, and those inside a passage found without edits.
+    """
+    length = fuzziness.min_words
+    windows_per_run = length - (fuzziness.seed_words + fuzziness.seed_window - 1) + 1
+
+    def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = _coded_words(batch["codes"])
+        size = len(words.hashes)
+        recurs, window_recurs = np.zeros((2, size), bool)
+        recurs[_text_starts(words, batch["recurring"]) + batch["recurring"].flatten().to_numpy()] = True
+        chosen = words.minimisers(fuzziness.seed_words, fuzziness.seed_window)
+        seed, step = ragged(chosen.farthest - chosen.nearest + 1)
+        at = (words.bounds[chosen.text] + chosen.position)[seed]
+        window_recurs[at - chosen.nearest[seed] - step] = recurs[at]
+
+        start, end, edits = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+        start, end = _text_starts(words, batch["spans"]) + np.array([start, end])
+        copied = covered(start[edits == 0], end[edits == 0] - length + 1, size)
+        kept = np.flatnonzero(_all_ahead(window_recurs, windows_per_run) & (words.remaining() >= length) & ~copied)
+        text = np.searchsorted(words.bounds, kept, side="right") - 1
+        is_open = ~_all_ahead(covered(start, end, size), length)[kept]
+        columns = [words.grams(length)[kept].view(np.int64), np.int32(kept - words.bounds[text]), is_open]
+        keys = batch.select(DOCUMENT).take(text)
+        return pa.record_batch([*keys.columns, *columns], [*DOCUMENT, "seed", "position", "open"])
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (runs(batch[start:end]) for start, end in chunk_ranges(batch["codes"], _CHUNK_BYTES))
+
+    recurring = shared.groupBy(*DOCUMENT).agg(F.flatten(F.collect_list("matches.position")).alias("recurring"))
+    spans = found.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end", "edits")).alias("spans"))
+    texts = coded.select(*DOCUMENT, "codes").join(recurring.where(F.size("recurring") > 1), DOCUMENT)
+    schema = f"{DOCUMENT_FIELDS}, seed bigint, position int, open boolean"
+    return texts.join(spans, DOCUMENT, "left").mapInArrow(in_chunks, schema)
+
+
+def _text_starts(words: Words, lists: pa.Array) -> np.ndarray:
+    """For each element of one list per text, the index of that text's first word."""
+    return np.repeat(words.bounds[:-1], pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
+def _all_ahead(flags: np.ndarray, count: int) -> np.ndarray:
+    """For each place, whether ``count`` flags from there on exist and are set."""
+    before = np.cumsum(np.pad(flags, (1, count)))
+    return before[count:-1] - before[: len(flags)] == count
 
 
 def _chain(pairs: DataFrame, fuzziness: Fuzziness) -> DataFrame:
@@ -126,13 +199,13 @@ def _chain(pairs: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     return pairs.mapInArrow(chain, f"{_PAIR_FIELDS}, matches {_MATCHES}")
 
 
-def _align(chains: DataFrame, coded: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+def _align(chains: DataFrame, coded: DataFrame, seed_words: int, fuzziness: Fuzziness) -> DataFrame:
     edit_cost = 1 / (1 - fuzziness.min_identity)
     max_drop = edit_cost * fuzziness.max_edit_run
 
     def stretch(places: Column) -> Column:
         first = F.greatest(F.array_min(places) - fuzziness.max_gap, F.lit(0))
-        length = F.array_max(places) + fuzziness.seed_words + fuzziness.max_gap - first
+        length = F.array_max(places) + seed_words + fuzziness.max_gap - first
         codes = F.substring("codes", first * _CODE.itemsize + 1, length * _CODE.itemsize)
         return F.struct(first.alias("first"), codes.alias("codes"))
 
@@ -140,7 +213,7 @@ def _align(chains: DataFrame, coded: DataFrame, fuzziness: Fuzziness) -> DataFra
         text, source = (np.frombuffer(side["codes"], _CODE).tolist() for side in (own, other))
         first, source_first = own["first"], other["first"]
         chain, head_start = (matches - (first, source_first)).tolist(), first - source_first if same_text else math.inf
-        for found in align_chain(text, source, chain, edit_cost, max_drop, head_start):
+        for found in align_chain(text, source, chain, edit_cost, max_drop, head_start, seed_words):
             if found.end - found.start >= fuzziness.min_words:
                 yield np.add(found, (first, first, source_first, source_first, 0))
 
@@ -156,7 +229,7 @@ def _align(chains: DataFrame, coded: DataFrame, fuzziness: Fuzziness) -> DataFra
     sourced = chains.join(codes.toDF(*_SOURCE, "codes"), _SOURCE).select(
         *chains.columns,
         stretch(F.col("matches.source_position")).alias("other"),
-        F.expr("doc = source_doc AND text_hash = source_hash").alias("same_text"),
+        F.expr(_SAME_TEXT).alias("same_text"),
     )
     both = sourced.join(codes, DOCUMENT).select(*sourced.columns, stretch(F.col("matches.position")).alias("own"))
     return both.mapInArrow(align, ", ".join([_PAIR_FIELDS, *(f"{name} int" for name in Alignment._fields)]))

@@ -51,8 +51,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
     base = np.repeat(bounds[:-1], pc.list_value_length(spans).fill_null(0).to_numpy())
     start, end, later = (field.to_numpy(zero_copy_only=False) for field in spans.flatten().flatten())
-    repeated = _covered(base + start, base + end, len(word_starts))
-    removed = _covered((base + start)[later], (base + end)[later], len(word_starts))
+    repeated = covered(base + start, base + end, len(word_starts))
+    removed = covered((base + start)[later], (base + end)[later], len(word_starts))
 
     runs = run_bounds(2 * text_of + removed)
     is_cut = removed[runs[:-1]]
@@ -60,7 +60,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     text = text_of[first]
     begin, stop = word_starts[first], np.minimum(np.append(word_starts, len(data))[after], offsets[text + 1])
     lost = np.append(0, np.cumsum(np.bincount(text, stop - begin, len(texts)))).astype(np.int64)
-    clean = binaries(data[~_covered(begin, stop, len(data))], offsets - lost).view(pa.string())
+    clean = binaries(data[~covered(begin, stop, len(data))], offsets - lost).view(pa.string())
 
     columns = [
         pa.array(np.diff(bounds)),
@@ -72,7 +72,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, list(_OUTPUTS))
 
 
-def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` places lie in at least one of the ranges."""
     changes = np.zeros(size + 1, np.int32)
     np.add.at(changes, starts, 1)
