@@ -69,17 +69,40 @@ def test_every_link_is_counted_once_also_in_a_hot_group(spark, block_texts):
     assert collected(kept, "doc_id") == in_order({row[1:2] for row in expected})
 
 
-def test_dropping_a_flood_of_near_copies_takes_linear_work(spark, monkeypatch):
-    sent, verify = [], jaccard._verify
+def test_links_within_and_between_cliques_add_up(spark):
+    long, draw = prose(1, 700), random.Random(2)
+    texts = [text_of(long[start : start + 400]) for start in draw.choices(range(160), k=120)]
+    rows = list(enumerate([*texts, *variants(3, 80, 400, 7)]))
+    result = similarity_classes(documents(spark, rows), Similarity(block_texts=9))
+    assert collected(result, "*") == brute_force(rows)
 
-    def watched(tiles, *arguments, **keywords):
+
+@pytest.fixture
+def texts_sent(monkeypatch):
+    """How many texts each step sends to tiles."""
+    sent, by_tile = [], jaccard._by_tile
+
+    def watched(tiles, members):
         sent.append(tiles.count())
-        return verify(tiles, *arguments, **keywords)
+        return by_tile(tiles, members)
+
+    monkeypatch.setattr(jaccard, "_by_tile", watched)
+    return sent
+
+
+def flood(spark, count):
+    return documents(spark, [(number, text_of(prose(1, 200), [f"copy{number}"])) for number in range(count)])
+
+
+def test_dropping_a_flood_of_near_copies_takes_linear_work(spark, texts_sent):
+    assert collected(drop_near_duplicates(flood(spark, 1000), Similarity(block_texts=20)), "doc_id") == [(0,)]
+    assert sum(texts_sent) < 3 * 1000
+
 
-    monkeypatch.setattr(jaccard, "_verify", watched)
-    rows = [(number, text_of(prose(1, 200), [f"copy{number}"])) for number in range(1000)]
-    assert collected(drop_near_duplicates(documents(spark, rows), Similarity(block_texts=20)), "doc_id") == [(0,)]
-    assert sum(sent) < 3 * len(rows)
+def test_counting_the_links_of_a_flood_takes_linear_work(spark, texts_sent):
+    result = similarity_classes(flood(spark, 1000), Similarity(block_texts=20))
+    assert collected(result, "class_id", "class_size", "n_links") == [(0, 1000, 999)] * 1000
+    assert sum(texts_sent) < 3 * 1000
 
 
 def test_the_threshold_is_inclusive_and_case_does_not_matter(spark):

@@ -9,8 +9,10 @@
    forest, so pairs are never written out, and no partner is capped.
 5. The connected components of those edges are the classes.
 
-If only the classes are wanted, every block is first verified together with its leader. Nodes that this
-connects to the leader are *settled* and need not meet each other, so a flood of near copies takes linear work.
+Every block is first compared with its leader, so that a flood of near copies takes linear work: nodes that
+this *settles* need not meet each other. If only the classes are wanted, these are all that it connects to the
+leader. To count links, they are a *clique*: Jaccard distance is a metric, so nodes that are less than half the
+allowed distance from one leader are all linked with each other.
 """
 
 from __future__ import annotations
@@ -21,13 +23,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ticketmill.llm.arrays import positions
 from ticketmill.llm.corpus import annotate, doc_id_of, document_key, store, text_digest, whole_text
 from ticketmill.llm.words import Words, map_texts, mix, run_bounds
 from ticketmill.operators.components import component_labels
+from ticketmill.operators.joins import lookup
 from ticketmill.operators.ordering import first_per_key
 
 _TILE = ("leader", "low", "high")
@@ -70,7 +73,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     and wordless texts are copies of each other. Other columns are ignored, and an empty table gives no rows.
     """
     rows, nodes, members = _band(docs, similarity)
-    edges = _verify(_tiles(_seats(members), similarity), members, similarity)
+    cliques = _cliques(members, similarity)
+    across = _verify(_tiles(_settle_cliques(_seats(members), cliques), similarity), members, similarity)
+    edges = across.drop("leader").union(cliques)
     links = edges.groupBy("node").agg(F.sum("links").alias("links"))
     texts = store(_classes(nodes, edges).join(links, "node", "left"), "classified_texts")
     return rows.join(texts.drop("doc"), "digest").select(
@@ -150,9 +155,33 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seats(members: DataFrame) -> DataFrame:
-    """One row for each member and leader that it is under."""
+    """One row for each member and leader that it is under. None is settled, and each is a clique of its own."""
     leader = F.explode(F.array_distinct("leaders")).alias("leader")
-    return members.select("node", "shingles", leader, F.lit(False).alias("settled"))
+    return members.select("node", "shingles", leader, F.lit(False).alias("settled"), F.col("node").alias("clique"))
+
+
+def _cliques(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that is close to a leader, the least such leader as its ``clique``, and its ``links`` in that."""
+
+    def close_to_leader(block: pa.Table) -> pa.Table:
+        block, others = block.sort_by("node"), np.arange(1, len(block))
+        found = _jaccard(block["text"].combine_chunks(), np.zeros_like(others), others, similarity.shingle)
+        return block.select(["leader", "node", "copies"]).filter(np.append(True, 2 * found > 1 + similarity.threshold))
+
+    blocks = _by_tile(_blocks_with_leader(_seats(members), similarity), members)
+    close = blocks.applyInArrow(close_to_leader, "leader bigint, node bigint, copies bigint")
+    joined = store(close.groupBy("node", "copies").agg(F.min("leader").alias("clique")), "cliques")
+    sizes = store(joined.groupBy("clique").agg(F.sum("copies").alias("size")), "clique_sizes")
+    return lookup(joined, sizes, ["clique"], spread_by="node").selectExpr("node", "clique", "size - copies AS links")
+
+
+def _settle_cliques(seats: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Under each leader, settle the clique that has the most seats there."""
+    seated = store(seats.drop("clique").join(cliques.select("node", "clique"), "node", "left"), "seats")
+    counts = seated.dropna(subset="clique").groupBy("leader", "clique").count()
+    largest = counts.groupBy("leader").agg(F.max(F.struct("count", "clique"))["clique"].alias("largest"))
+    marks = {"settled": F.expr("(clique = largest) IS TRUE"), "clique": F.coalesce("clique", "node")}
+    return lookup(seated, store(largest, "largest_cliques"), ["leader"], spread_by="node").withColumns(marks)
 
 
 def _in_blocks(seats: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,14 +205,20 @@ def _tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
     partners = positions(F.expr("open_blocks + IF(settled, 0, settled_blocks)"))
     paired = _in_blocks(seats, similarity).withColumn("partner", F.explode(partners))
     corners = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return paired.select("leader", *corners, "block", "node")
+    return paired.select("leader", *corners, "block", "node", "clique")
 
 
 def _blocks_with_leader(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """For a leader with several blocks, one tile per block, in which the leader takes part."""
     blocks = F.when(F.col("node") == F.col("leader"), positions(F.col("open_blocks"))).otherwise(F.array("block"))
     spread = _in_blocks(seats, similarity).where("open_blocks > 1").withColumn("block", F.explode(blocks))
-    return spread.selectExpr("leader", "block AS low", "block AS high", "block", "node")
+    return spread.selectExpr("leader", "block AS low", "block AS high", "block", "node", "clique")
+
+
+def _by_tile(tiles: DataFrame, members: DataFrame) -> GroupedData:
+    filled = tiles.join(members.select("node", "copies", "leaders", "text"), "node")
+    # Ranges are cut by rows, whereas a hash would put several full tiles into one task and none into most.
+    return filled.repartitionByRange(*_TILE).groupBy(*_TILE)
 
 
 def _verify(tiles: DataFrame, members: DataFrame, similarity: Similarity, own_pairs_only: bool = True) -> DataFrame:
@@ -200,19 +235,18 @@ def _verify(tiles: DataFrame, members: DataFrame, similarity: Similarity, own_pa
         roots = nodes[_least_connected(one, other, len(tile))]
         return pa.table({"leader": tile["leader"], "node": nodes, "other": roots, "links": links}).filter(links > 0)
 
-    filled = tiles.join(members.select("node", "copies", "leaders", "text"), "node")
-    # Ranges are cut by rows, whereas a hash would put several full tiles into one task and none into most.
-    by_tile = filled.repartitionByRange(*_TILE).groupBy(*_TILE)
-    return store(by_tile.applyInArrow(verify, "leader bigint, node bigint, other bigint, links bigint"), "verified")
+    schema = "leader bigint, node bigint, other bigint, links bigint"
+    return store(_by_tile(tiles, members).applyInArrow(verify, schema), "verified")
 
 
 def _candidate_pairs(tile: pa.RecordBatch, own_pairs_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows, one of each block, that share a bucket. The leader of the first such bucket owns a pair."""
+    """Pairs of rows, one of each block, that share a bucket but no clique. The first bucket's leader owns a pair."""
     leader, low, high = (tile[name][0].as_py() for name in _TILE)
     leaders = tile["leaders"].flatten().to_numpy().reshape(len(tile), -1)
     rows, columns = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
     shared = leaders[rows, None] == leaders[None, columns]
-    chosen = shared.any(axis=2)
+    cliques = tile["clique"].to_numpy()
+    chosen = shared.any(axis=2) & (cliques[rows, None] != cliques[None, columns])
     if own_pairs_only:
         chosen &= leaders[rows[:, None], shared.argmax(axis=2)] == leader
     row, column = np.nonzero(np.triu(chosen, 1) if low == high else chosen)
