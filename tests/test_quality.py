@@ -3,6 +3,7 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import LOADED, at, bronze, closed_after, rows_of, table, tickets
 from ticketmill.operators.cleaning import clean_versions, flag_duration
@@ -72,6 +73,14 @@ def test_bad_lines_go_to_the_quarantine_and_good_ones_to_a_raw_table(spark, ware
     ]
 
 
+def test_the_quarantine_reads_each_line_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    landed = lines(spark, '{"unique_key": 5}', " ", "{").withColumn("line_text", counted("line_text"))
+    quarantine_lines(landed, warehouse.table("accepted"), warehouse.table("quarantine")).collect()
+    assert reads.value == 3
+
+
 def test_a_new_time_format_shows_as_drift_but_one_stray_null_does_not(spark):
     usual = {"agency": "HQB"}
     reformatted = usual | {"_ingested_at": LATER, "created_date": "02/03/2026 09:00:00 AM"}

@@ -17,44 +17,37 @@ from ticketmill.operators.ordering import first_per_key
 from ticketmill.quality.gates import report_rejects
 from ticketmill.schema import SERVICE_FIELDS
 from ticketmill.sources.landing import in_dated_folder, landed_records
+from ticketmill.storage.scratch import materialize
 from ticketmill.storage.tables import Table
 
 
-def classify_lines(lines: DataFrame, fields: Sequence[str] = SERVICE_FIELDS) -> DataFrame:
-    """The non-blank dated lines with their ``record`` and, if bad, the ``reason``: ``malformed`` or ``bad_key``."""
-    parsed = lines.where(in_dated_folder() & ~is_blank("line_text")).select(
-        "*", F.explode(F.array(parse_record("line_text", fields))).alias("record")
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """The dated lines with their ``record`` and, unless they are good, the ``reason``: blank, malformed or bad_key."""
+    record = F.explode(F.array(parse_record("line_text", SERVICE_FIELDS)))
+    reason = (
+        F.when(is_blank("line_text"), "blank")
+        .when(F.col("record").isNull(), "malformed")
+        .when(parse_id("record.unique_key").isNull(), "bad_key")
     )
-    reason = F.when(F.col("record").isNull(), "malformed").when(parse_id("record.unique_key").isNull(), "bad_key")
-    return parsed.withColumn("reason", reason)
+    return lines.where(in_dated_folder()).select("*", record.alias("record")).withColumn("reason", reason)
 
 
 def quarantine_lines(lines: DataFrame, accepted: Table, quarantine: Table) -> DataFrame:
-    """Store good lines as raw rows and set aside those that would trip the silver gate.
+    """Store good lines as raw rows and set aside those that would trip the silver gate. Each line is parsed once.
 
     Returns each file's tally of blank, malformed, badly keyed and good lines.
     """
-    accepted.overwrite(classify_lines(lines).where(F.col("reason").isNull()).select("record.*"))
-    keys_only = classify_lines(lines, ["unique_key"])
-    report_rejects(keys_only.dropna(subset="reason").select("file_path", "line_no", "line_text", "reason"), quarantine)
-
-    files = (
-        lines.where(in_dated_folder())
-        .groupBy("file_path")
-        .agg(F.count("*").alias("line_count"), F.count_if(is_blank("line_text")).alias("blank_count"))
-    )
-    bad = (
-        quarantine.read()
-        .groupBy("file_path")
-        .agg(
-            F.count_if(F.col("reason") == "malformed").alias("malformed_count"),
-            F.count_if(F.col("reason") == "bad_key").alias("bad_key_count"),
-            F.min("line_no").alias("first_bad_line"),
-        )
+    reason = F.col("reason")
+    is_good, is_bad = reason.isNull(), reason != "blank"
+    classified = materialize(classify_lines(lines).withColumn("line_text", F.when(is_bad, F.col("line_text"))), "lines")
+    accepted.overwrite(classified.where(is_good).select("record.*"))
+    report_rejects(classified.where(is_bad).select("file_path", "line_no", "line_text", "reason"), quarantine)
+    return classified.groupBy("file_path").agg(
+        F.count("*").alias("line_count"),
+        *(F.count_if(reason == name).alias(f"{name}_count") for name in ("blank", "malformed", "bad_key")),
+        F.count_if(is_good).alias("good_count"),
+        F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
     )
-    tally = files.join(bad, "file_path", "left").fillna({"malformed_count": 0, "bad_key_count": 0})
-    good = F.expr("line_count - blank_count - malformed_count - bad_key_count").alias("good_count")
-    return tally.select(*files.columns, "malformed_count", "bad_key_count", good, "first_bad_line")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
