@@ -155,3 +155,11 @@ def test_expiry_deletes_only_what_the_same_run_wrote_and_replaced(warehouse, row
     later_run.expire_superseded()
     assert warehouse.folder.entries("things") == ["release-000000001", "release-000000003"]
     assert rows_of(reopened(warehouse).table("things").read()) == [("a", 1, "current")]
+
+
+def test_a_folder_lists_its_entries_as_they_are_named(spark, tmp_path):
+    folder, names = Folder(spark, str(tmp_path)), ["a, b", "a=1%2F+", "line\nbreak", "[x]", "_hidden"]
+    assert folder.entries() == folder.entries("absent") == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert folder.entries() == sorted(names)

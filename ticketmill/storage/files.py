@@ -13,7 +13,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         given = self._hadoop_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(given).toString()
@@ -34,7 +35,10 @@ class Folder:
         """The sorted names in the folder, or in the folder ``name`` below it; none if it is absent."""
         if not self.exists(name):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._resolve(name)))
+        # The paths leave the JVM as one text. Asking for each would take four round trips per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._resolve(name)))
+        listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, refusing to replace an existing one."""
