@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.times import as_utc, instant
 from ticketmill.sources.landing import Landing, page_path
 from ticketmill.sources.restore import write_files
-from ticketmill.sources.retry import DEFAULT_RETRY, RetryPolicy, ServiceError, send_with_retries
+from ticketmill.sources.retry import DEFAULT_RETRY, Replies, RetryPolicy, ServiceError, send_with_retries
 from ticketmill.sources.tickets import Scan, TicketService
 
 
@@ -60,13 +60,16 @@ def read_pages(spark: SparkSession, service: TicketService, scan: Scan, retry: R
     A chunk whose last page was full asks for as many again, so even a day with a third of all records is
     spread over many tasks and few waves. Only one row per day and wave is collected.
     """
-    chunks, send, repeatable = service.pager(spark, scan)
+    chunks, send, reliable = service.pager(spark, scan)
     bounds, size = ("chunk_start", "chunk_end"), scan.page_size
     unfinished = chunks.selectExpr(*bounds, "0 AS first_page", f"int(expected_records DIV {size}) AS last_page")
     waves, tallies = [], []
     while True:
         requests = unfinished.selectExpr(*bounds, "last_page", "explode(sequence(first_page, last_page)) AS page_no")
-        replies = send_with_retries(requests, send, retry, stop_on_refusal=True, store=not repeatable)
+        if reliable:
+            replies = Replies(send(requests), failed=F.lit(False), failure=None)
+        else:
+            replies = send_with_retries(requests, send, retry, stop_on_refusal=True)
         waves.append(replies.rows.where("position IS NOT NULL"))
         tally = replies.rows.groupBy(*bounds, "last_page").agg(
             F.count("position").alias("records"),

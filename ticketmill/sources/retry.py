@@ -69,26 +69,18 @@ def is_transient() -> Column:
 
 
 def send_with_retries(
-    requests: DataFrame,
-    send: Send,
-    policy: RetryPolicy = DEFAULT_RETRY,
-    stop_on_refusal: bool = False,
-    store: bool = True,
+    requests: DataFrame, send: Send, policy: RetryPolicy = DEFAULT_RETRY, stop_on_refusal: bool = False
 ) -> Replies:
     """Send the requests, and those that meet with passing trouble again.
 
-    With ``stop_on_refusal``, one refusal ends all attempts without any wait. Turn ``store`` off only if
-    asking again costs nothing and gives the same replies, as with an exported table.
+    With ``stop_on_refusal``, one refusal ends all attempts without any wait.
     """
     refused = ~is_transient() & (F.col("http_status") != OK)
     measures = {"transient": F.count_if(is_transient()), "refusal": F.max(F.when(refused, F.col("http_status")))}
     pending, answered = requests, []
     for attempt, wait in enumerate((*policy.waits, None), start=1):
         replies = send(pending.withColumn("attempt", F.lit(attempt)))
-        if store:
-            replies, seen = materialize_measured(replies, "replies", **measures)
-        else:
-            seen = dict(zip(measures, replies.agg(*measures.values()).first()))
+        replies, seen = materialize_measured(replies, "replies", **measures)
         answered.append(replies)
         if not seen["transient"] or wait is None or (stop_on_refusal and seen["refusal"]):
             break

@@ -59,12 +59,12 @@ class Pager(NamedTuple):
     ``chunks`` has each chunk's bounds and its ``expected_records``, which is only a hint and may be 0.
     ``send`` answers requests (the bounds and a ``page_no``) with one row per record: its ``position``
     in the page, the service's ``row_id``, its ``cursor_time`` and the record as one JSON ``line``.
-    If it is ``repeatable``, asking again is free and gives the same replies, which therefore are not stored.
+    If it is ``reliable``, it never fails and always gives the same replies, which are neither checked nor stored.
     """
 
     chunks: DataFrame
     send: Send
-    repeatable: bool = False
+    reliable: bool = False
 
 
 class TicketService(Protocol):
@@ -156,7 +156,7 @@ class StoredTicketService:
             "cursor_time",
             F.to_json(F.expr(f"struct({fields})"), options).alias("line"),
         )
-        return Pager(chunks, lambda requests: pages.join(requests, ["chunk_start", "page_no"]), repeatable=True)
+        return Pager(chunks, lambda requests: pages.join(requests, ["chunk_start", "page_no"]), reliable=True)
 
 
 def _with_page_numbers(records: DataFrame, long_chunks: list[datetime], page_size: int) -> DataFrame:
