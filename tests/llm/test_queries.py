@@ -87,13 +87,13 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, medium_d
     assert base_score < score < 0
 
 
-def test_the_fuzzy_search_finds_nearly_all_exact_repeats_and_more(spark, medium_data):
+def test_the_fuzzy_search_finds_all_exact_repeats_and_more(spark, medium_data):
     def removed(query):
         rows = collected(query(spark, medium_data), "doc_id", "removed_spans")
         return {(doc_id, word) for doc_id, spans in rows for span in spans for word in range(*span)}
 
     exact, fuzzy = removed(queries.repeated_passages), removed(queries.fuzzy_passages)
-    assert len(fuzzy) > len(exact) and len(fuzzy & exact) > 0.95 * len(exact) > 0
+    assert set() < exact < fuzzy
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, medium_data):
