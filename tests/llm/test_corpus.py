@@ -1,7 +1,7 @@
 """What all operators share: robustness to broken text, and the shapes of plans that decide how they scale."""
 
 import re
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +78,16 @@ def test_offsets_are_running_totals_whatever_the_number_of_partitions(spark):
         assert list(offsets) == list(accumulate(weights[:-1], initial=0))
 
 
+def test_offsets_of_too_many_groups_to_broadcast_still_shuffle_the_rows_once(spark):
+    rows = spark.range(500).selectExpr("id", "id % 100 AS group")
+    with settings(spark, AS_IF_LARGE):
+        placed = corpus.with_offsets(rows, "group", ["id"], F.lit(1))
+        plan = plan_of(placed)
+        assert sorted(collected(placed, "group", "offset")) == list(product(range(100), range(5)))
+    assert "Broadcast" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_bytes_that_are_not_utf8_crash_nothing(spark):
     # Deliberately corrupted text, made up for the test.
     docs = documents(spark, [(number, text_of(prose(1, 60))) for number in (1, 2)])

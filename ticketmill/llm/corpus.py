@@ -76,18 +76,19 @@ def with_offsets(rows: DataFrame, group: str, order: list[str], weight: Column)
     """Add ``offset``: the weight of the rows that precede a row in its group, in a fixed pseudo-random order.
 
     ``rows`` is read twice and should be stored. A group of any size is cut into ranges of the hash of
-    ``order``, so only one total per group and shuffle partition is broadcast, and the groups must be few.
+    ``order``. Where each range starts is stored, so that Spark broadcasts it only if it is small. With many
+    groups it is not, and the join then shares the shuffle that numbers the rows.
     """
     bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     rank = F.xxhash64(*order)
     ranged = rows.withColumn("_range", F.shiftright(rank, 64 - bits))
     totals = ranged.groupBy(group, "_range").agg(F.sum(weight).alias("_total"))
     before = F.sum("_total").over(Window.partitionBy(group).orderBy("_range")) - F.col("_total")
-    starts = totals.select(group, "_range", before.alias("_start"))
+    starts = store(totals.select(group, "_range", before.alias("_start")), "range_starts")
 
     so_far = Window.partitionBy(group, "_range").orderBy(rank, *order).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.col("_start") + F.sum(weight).over(so_far) - weight
-    return ranged.join(F.broadcast(starts), [group, "_range"]).select(*rows.columns, offset.alias("offset"))
+    return ranged.join(starts, [group, "_range"]).select(*rows.columns, offset.alias("offset"))
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
