@@ -1,4 +1,5 @@
 import re
+import sys
 from itertools import groupby
 
 import pytest
@@ -79,3 +80,12 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_empty_tables(spark):
     assert found(find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")]))) == []
     assert found(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))) == [(1, 2, 0, [], [], False)]
+
+
+def test_every_code_point_either_joins_or_parts_words_as_in_the_brute_force(spark):
+    points = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    texts = [f"a{point}b" for point in points[:256]]
+    texts += ["a".join(["", *points[first : first + 4096], ""]) for first in range(256, len(points), 4096)]
+    rows, items = list(enumerate(texts)), [(1, "a b"), (2, "aZb"), (3, texts[-1])]
+    result = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert found(result) == in_order(brute_force(rows, items, 10))

@@ -19,7 +19,8 @@ from ticketmill.functions.lambdas import bind
 from ticketmill.llm.arrays import positions, run_of, sliding
 from ticketmill.llm.corpus import DOCUMENT, annotate, doc_id_of, document_key, keyed_texts, store, whole_text
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The JVM matches this class several times faster than the negated class of all other characters.
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 # A gram is one number, its hash above its position, so that the least is also the leftmost among equals.
 _POSITION_BITS = 30
 # The Bloom filter has at most 2 ** 20 cells of 64 bits, whatever the size of the benchmark.
