@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 
@@ -77,6 +78,26 @@ def test_edited_passages_are_found_with_their_true_edit_distance(spark):
         assert row.edits == edit_distance(passage, source[row.source_start : row.source_end]) <= len(passage) / 5
 
 
+def test_passages_are_found_down_to_the_least_length_and_identity(spark):
+    draw, texts = random.Random(3), []
+    for length, percent, evenly, _ in product([50, 60, 75, 100], [80, 85, 90, 95], [False, True], range(10)):
+        copy, count = prose(draw.random(), length), length * (100 - percent) // 100
+        spaced = [(n + 1) * length // (count + 1) for n in range(count)]
+        source = list(copy)
+        # The edits are made up for the test: words are replaced, dropped or added.
+        for place in reversed(spaced if evenly else sorted(draw.sample(range(1, length - 1), count))):
+            source[place : place + 1] = draw.choice([["new"], ["new"], [], [copy[place], "new"]])
+        assert edit_distance(copy, source) <= length / 5
+        texts += [prose(draw.random(), 20) + words + prose(draw.random(), 20) for words in (source, copy)]
+
+    found = find_fuzzy_passages(documents(spark, enumerate(map(text_of, texts)))).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == {(n + 1, n) for n in range(0, len(texts), 2)}
+    for row in found:
+        passage, source = texts[row.doc_id][row.start : row.end], texts[row.source_doc_id]
+        assert len(passage) >= 50
+        assert edit_distance(passage, source[row.source_start : row.source_end]) <= row.edits <= len(passage) / 5
+
+
 def test_exact_passages_of_the_least_length_are_cut_from_the_later_document(spark):
     rows = [(n, text_of(prose(1000 + n, n % 9), prose(n % 100, 50), prose(2000 + n, 3))) for n in range(200)]
     result = remove_fuzzy_passages(documents(spark, [(n, text.upper() if n % 7 else text) for n, text in rows]))

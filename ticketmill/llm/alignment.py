@@ -6,9 +6,12 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 Match = tuple[int, int]
+# Rounding must not decide about an alignment that has exactly as many edits as it may.
+TOLERANCE = 1e-6
 
 
 class Alignment(NamedTuple):
@@ -21,6 +24,13 @@ class Alignment(NamedTuple):
     edits: int
 
 
+class _Extension(NamedTuple):
+    score: float
+    words: int
+    source_words: int
+    edits: int
+
+
 def chain_scores(matches: Sequence[Match], gain: int) -> tuple[list[int], list[int]]:
     """For each of the sorted (position, source position) matches, the best chain that ends in it.
 
@@ -71,20 +81,28 @@ def align_chain(
     max_drop: float,
     head_start: float = math.inf,
     seed_words: int = 1,
+    min_words: int = 0,
 ) -> Iterator[Alignment]:
     """Align the texts outwards from the chain's first match, and anew from each match that this does not cover.
 
     A match is ``seed_words`` long. If both texts are stretches of one document, ``head_start`` says how many
     words earlier the source begins. A word is then aligned only with earlier ones, and not with itself.
+    Of the alignments through a match that have ``min_words``, and ``edit_cost`` words per edit, the best is given.
     """
     end = 0
     for at, source_at in chain:
         if at + seed_words > end:
             extend = partial(_extend, text, source, edit_cost, max_drop, head_start + at - source_at)
-            back, source_back, edits = extend(at - 1, source_at - 1, -1)
-            ahead, source_ahead, more_edits = extend(at, source_at, 1)
-            end = at + ahead
-            yield Alignment(at - back, end, source_at - source_back, source_at + source_ahead, edits + more_edits)
+            fitting = [
+                (back, ahead)
+                for back, ahead in product(extend(at - 1, source_at - 1, -1), extend(at, source_at, 1))
+                if back.words + ahead.words >= max(min_words, edit_cost * (back.edits + ahead.edits) - TOLERANCE)
+            ]
+            if fitting:
+                back, ahead = max(fitting, key=lambda sides: sides[0].score + sides[1].score)
+                end, source_end = at + ahead.words, source_at + ahead.source_words
+                start, source_start = at - back.words, source_at - back.source_words
+                yield Alignment(start, end, source_start, source_end, back.edits + ahead.edits)
 
 
 def _extend(
@@ -96,29 +114,34 @@ def _extend(
     at: int,
     source_at: int,
     step: int,
-) -> tuple[int, int, int]:
-    """The words of each text, and the edits, in the best alignment that sets out from a pair of places.
+) -> list[_Extension]:
+    """Per number of edits, the best and the longest alignment from a pair of places to a pair of equal words.
 
     An alignment scores the mean of its two lengths less ``edit_cost`` per edit. For each number of edits, the
     farthest point on every diagonal is kept, until it falls ``max_drop`` below the best score so far
     (the greedy X-drop extension of Zhang, Schwartz, Wagner and Miller, 2000). The source never gains ``lag``.
     """
     room, source_room = (len(text) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
-    best_score, best = 0.0, (0, 0, 0)
+    best_score, best, longest = 0.0, {0: _Extension(0.0, 0, 0, 0)}, {}
     front, edits = {0: 0}, 0
     while front:
         following: dict[int, int] = {}
         for shift, length in front.items():
             limit, shifted_at = min(room, source_room - shift), source_at + step * shift
+            after_edit = length
             while length < limit and text[at + step * length] == source[shifted_at + step * length]:
                 length += 1
             score = length + shift / 2 - edit_cost * edits
             if length > limit or score < best_score - max_drop:
                 continue
-            if score > best_score:
-                best_score, best = score, (length, length + shift, edits)
+            if length > after_edit:
+                reached, best_score = _Extension(score, length, length + shift, edits), max(score, best_score)
+                if edits not in best or score > best[edits].score:
+                    best[edits] = reached
+                if edits not in longest or length > longest[edits].words:
+                    longest[edits] = reached
             for next_shift, next_length in ((shift, length + 1), (shift - 1, length + 1), (shift + 1, length)):
                 if following.get(next_shift, -1) < next_length and step * next_shift < lag:
                     following[next_shift] = next_length
         front, edits = following, edits + 1
-    return best
+    return list(dict.fromkeys([*best.values(), *longest.values()]))

@@ -1,6 +1,6 @@
 """Removal of passages that repeat with small changes, by seeding, collinear chaining and alignment.
 
-Seeds are the minimisers among a text's k-mers of words. Every occurrence of a seed is joined to the first
+Seeds are all k-mers of words, so short that some survive a passage's edits. Every occurrence of a seed is joined to the first
 one in the corpus, so a passage in n documents makes n - 1 pairs, not n squared. The seeds of a pair are
 chained, and only the stretches of the two texts around a chain travel on to be aligned.
 
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.alignment import Alignment, align_chain, best_chains
+from ticketmill.llm.alignment import TOLERANCE, Alignment, align_chain, best_chains
 from ticketmill.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, doc_id_of, keyed_texts, store
 from ticketmill.llm.passages import covered, cut_passages
 from ticketmill.llm.words import Words, binaries, chunk_ranges, map_texts, mix, ragged, struct_lists, utf8
@@ -44,23 +44,31 @@ class Fuzziness:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has ``min_words`` or more words, compared in lower case, and at most ``1 - min_identity`` edits
-    per word. Seeds have ``seed_words`` words, and one is chosen among every ``seed_window``. A chain holds seeds
-    up to ``max_gap`` words apart and is aligned that far beyond its ends. An alignment bridges about
-    ``max_edit_run`` edits in a row.
+    per word. Its first and last words are unedited. A chain holds seeds up to ``max_gap`` words apart and is
+    aligned that far beyond its ends. An alignment bridges about ``max_edit_run`` edits in a row.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
-    seed_window: int = 16
     max_gap: int = 100
     max_edit_run: int = 8
 
     def __post_init__(self) -> None:
         if not 0 < self.min_identity < 1:
             raise ValueError("min_identity must be between 0 and 1")
-        if self.min_words < self.seed_words + 2 * self.seed_window - 1:
-            raise ValueError("a passage of min_words must have room for two windows of seeds")
+        if self.min_words < max(3 * self.max_edit_run, 1):
+            raise ValueError("a passage of min_words must have room for a run of edits and as many words on each side")
+
+    @property
+    def seed_words(self) -> int:
+        """The longest seeds of which every passage keeps one, wherever its edits lie."""
+        return math.ceil((self.min_words + 1) / (self.min_words * (1 - self.min_identity) + 1) - TOLERANCE) - 1
+
+    @property
+    def sure_seeds(self) -> int:
+        """How many seeds every passage shares with its source, as an edit spoils at most ``seed_words`` of them."""
+        spoiled = self.seed_words * self.min_words * (1 - self.min_identity)
+        return math.ceil(self.min_words - self.seed_words + 1 - spoiled - TOLERANCE)
 
 
 def find_fuzzy_passages(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFrame:
@@ -93,7 +101,7 @@ def _passages(docs: DataFrame, fuzziness: Fuzziness) -> DataFrame:
 
     seeds = coded.select(*DOCUMENT, F.inline("seeds"))
     shared = store(_match_to_firsts(seeds, seeds), "shared_seeds")
-    found = aligned(_with_earlier_sources(shared, at_least=2), fuzziness.seed_words)
+    found = aligned(_with_earlier_sources(shared, at_least=fuzziness.sure_seeds), fuzziness.seed_words)
 
     runs = store(_whole_runs(coded, shared, found, fuzziness), "whole_runs")
     missed = _with_earlier_sources(_match_to_firsts(runs.where("open"), runs), at_least=1)
@@ -104,7 +112,7 @@ def _encode(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(pc.utf8_lower(batch["text"]))
         codes = binaries(words.hashes.astype(_CODE), words.bounds)
-        chosen = _coded_words(codes).minimisers(fuzziness.seed_words, fuzziness.seed_window)
+        chosen = _coded_words(codes).minimisers(fuzziness.seed_words, 1)
         seeds = struct_lists(chosen.text, len(batch), seed=chosen.gram, position=np.int32(chosen.position))
         return batch.select(DOCUMENT).append_column("codes", codes).append_column("seeds", seeds)
 
@@ -140,14 +148,14 @@ def _whole_runs(coded: DataFrame, shared: DataFrame, found: DataFrame, fuzziness
     with a minimiser that occurs only once in the corpus, and those inside a passage found without edits.
     """
     length = fuzziness.min_words
-    windows_per_run = length - (fuzziness.seed_words + fuzziness.seed_window - 1) + 1
+    windows_per_run = length - fuzziness.seed_words + 1
 
     def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = _coded_words(batch["codes"])
         size = len(words.hashes)
         recurs, window_recurs = np.zeros((2, size), bool)
         recurs[_text_starts(words, batch["recurring"]) + batch["recurring"].flatten().to_numpy()] = True
-        chosen = words.minimisers(fuzziness.seed_words, fuzziness.seed_window)
+        chosen = words.minimisers(fuzziness.seed_words, 1)
         seed, step = ragged(chosen.farthest - chosen.nearest + 1)
         at = (words.bounds[chosen.text] + chosen.position)[seed]
         window_recurs[at - chosen.nearest[seed] - step] = recurs[at]
@@ -213,9 +221,8 @@ def _align(chains: DataFrame, coded: DataFrame, seed_words: int, fuzziness: Fuzz
         text, source = (np.frombuffer(side["codes"], _CODE).tolist() for side in (own, other))
         first, source_first = own["first"], other["first"]
         chain, head_start = (matches - (first, source_first)).tolist(), first - source_first if same_text else math.inf
-        for found in align_chain(text, source, chain, edit_cost, max_drop, head_start, seed_words):
-            if found.end - found.start >= fuzziness.min_words:
-                yield np.add(found, (first, first, source_first, source_first, 0))
+        for found in align_chain(text, source, chain, edit_cost, max_drop, head_start, seed_words, fuzziness.min_words):
+            yield np.add(found, (first, first, source_first, source_first, 0))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
