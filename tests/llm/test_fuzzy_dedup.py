@@ -120,6 +120,10 @@ def test_no_verbatim_repeat_is_missed_when_other_texts_have_its_seeds_first(spar
                 expected.update((doc_id, place) for place in range(start, start + 50))
             seen.add(run)
 
+    whole = prose(11, 60)
+    texts += [whole[:40], whole[20:], whole, [*whole[:30], "new", *whole[31:]]]
+    expected.update((len(texts) - 1, place) for place in range(60))
+
     with as_on_a_cluster(spark):
         found = find_fuzzy_passages(documents(spark, enumerate(map(text_of, texts)))).collect()
     assert expected and expected <= {(row.doc_id, place) for row in found for place in range(row.start, row.end)}
@@ -129,6 +133,16 @@ def test_no_verbatim_repeat_is_missed_when_other_texts_have_its_seeds_first(spar
         assert edit_distance(passage, source[row.source_start : row.source_end]) <= row.edits
 
 
+def test_edited_copies_find_their_one_source_among_many_texts_with_all_its_seeds(spark):
+    whole = prose(12, 60)
+    texts = [whole[:35] + prose(100 + n, 30) + whole[25:] for n in range(600)]
+    for one, other in product([whole[:28], whole[32:]], repeat=2):
+        texts += [[*one, "old", *other], [*one, "new", *other]]
+    result = remove_fuzzy_passages(documents(spark, enumerate(map(text_of, texts))))
+    removed = dict(collected(result, "doc_id", "removed_words"))
+    assert {doc_id: words for doc_id, words in removed.items() if words} == dict.fromkeys([601, 603, 605, 607], 57)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     result = remove_fuzzy_passages(documents(spark, rows, clashing=True))

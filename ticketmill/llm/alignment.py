@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import product
 from typing import NamedTuple
@@ -82,16 +82,18 @@ def align_chain(
     head_start: float = math.inf,
     seed_words: int = 1,
     min_words: int = 0,
+    may_align: Callable[[int, int], bool] = lambda at, source_at: True,
 ) -> Iterator[Alignment]:
     """Align the texts outwards from the chain's first match, and anew from each match that this does not cover.
 
     A match is ``seed_words`` long. If both texts are stretches of one document, ``head_start`` says how many
     words earlier the source begins. A word is then aligned only with earlier ones, and not with itself.
     Of the alignments through a match that have ``min_words``, and ``edit_cost`` words per edit, the best is given.
+    ``may_align`` is a quick test by which the caller can rule out a match.
     """
     end = 0
     for at, source_at in chain:
-        if at + seed_words > end:
+        if at + seed_words > end and may_align(at, source_at):
             extend = partial(_extend, text, source, edit_cost, max_drop, head_start + at - source_at)
             fitting = [
                 (back, ahead)

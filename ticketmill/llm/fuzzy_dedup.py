@@ -1,20 +1,22 @@
 """Removal of passages that repeat with small changes, by seeding, collinear chaining and alignment.
 
-Seeds are all k-mers of words, so short that some survive a passage's edits. Every occurrence of a seed is joined to the first
-one in the corpus, so a passage in n documents makes n - 1 pairs, not n squared. The seeds of a pair are
-chained, and only the stretches of the two texts around a chain travel on to be aligned.
-
-The first occurrences of a passage's seeds may lie in documents that hold too little of it. What is left is
-therefore seeded again, with every run of words as long as a whole passage, and chained and aligned in the
-same way. So no verbatim repeat is missed. An edited one without such a run is found if two of its seeds
-survive the edits and have their first occurrences in one copy of it.
+Seeds are all k-mers of words, so short that some survive a passage's edits. Every occurrence of a seed is joined
+to the first one in the corpus, so a passage in n documents makes n - 1 pairs, not n squared. The seeds of a pair
+are chained, and only the stretches of the two texts around a chain travel on to be aligned.
+
+The first occurrences of a passage's seeds may lie in documents that hold too little of it. A seed that is left
+uncovered therefore meets all its earlier occurrences, in tiles of bounded size, until one gives a passage.
+Two occurrences are aligned if the seeds that they share span a whole passage. That holds for every passage that
+begins and ends with an unedited seed, and so for every verbatim repeat, whatever other documents hold of it.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +25,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.llm.alignment import TOLERANCE, Alignment, align_chain, best_chains
-from ticketmill.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, doc_id_of, keyed_texts, store
+from ticketmill.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, doc_id_of, keyed_texts, store, store_measured
 from ticketmill.llm.passages import covered, cut_passages
-from ticketmill.llm.words import Words, binaries, chunk_ranges, map_texts, mix, ragged, struct_lists, utf8
-from ticketmill.operators.ordering import first_per_key
+from ticketmill.llm.seeds import CODE, LATER, ONLY, coded_words, in_dense_spans, mark_seeds
+from ticketmill.llm.words import Words, binaries, chunk_ranges, map_texts, ragged, run_bounds, struct_lists, utf8
+from ticketmill.operators.ordering import first_per_key, number_rows
 
 _SOURCE = ["source_doc", "source_hash"]
-_PAIR = DOCUMENT + _SOURCE
-_PAIR_FIELDS = f"{DOCUMENT_FIELDS}, source_doc bigint, source_hash bigint"
-_SEEDS = "array<struct<seed: bigint, position: int>>"
+_PAIR = ["number", "source"]
+_PAIR_FIELDS = "number bigint, source bigint"
+_PASSAGE_FIELDS = ", ".join([_PAIR_FIELDS, *(f"{name} int" for name in Alignment._fields)])
 _MATCHES = "array<struct<position: int, source_position: int>>"
-_SAME_TEXT = "doc = source_doc AND text_hash = source_hash"
-# Words are compared by 16-bit codes, which overlooks one changed word in 65,536.
-_CODE = np.dtype(np.uint16)
+_OCCURRENCE_FIELDS = "seed bigint, number bigint, position int, before bigint"
+# In place of the word before a seed: no earlier seed stands for this one, and the text begins here.
+_LEADS, _BEGINS = -1, -2
 _CHUNK_BYTES = 2**18
+_LEAST_SHARE_BYTES = 2**27
+_TILE_SIDE = 256
+_CELL_BITS = 20
+_ODD = np.uint16(0x9E37)
 
 
 @dataclass(frozen=True)
@@ -70,12 +77,23 @@ class Fuzziness:
         spoiled = self.seed_words * self.min_words * (1 - self.min_identity)
         return math.ceil(self.min_words - self.seed_words + 1 - spoiled - TOLERANCE)
 
+    @property
+    def reach(self) -> int:
+        """How far from its seeds an alignment may go, which must be enough for a whole passage."""
+        return max(self.max_gap, self.min_words + math.ceil(self.min_words * (1 - self.min_identity)))
+
+    @property
+    def step(self) -> int:
+        """For how many consecutive shared seeds the first may stand, as an alignment through it holds them all."""
+        return max(self.max_gap // 2, 1)
+
 
 def find_fuzzy_passages(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -> DataFrame:
     """One row per passage that resembles an earlier one, which may be in the same document.
 
     The passage is the words ``start`` up to ``end`` of ``doc_id``; ``edits`` turn it into the words ``source_start``
-    up to ``source_end`` of ``source_doc_id``. Odd rows are treated as in :func:`remove_fuzzy_passages`.
+    up to ``source_end`` of ``source_doc_id``. Passages may overlap. Odd rows are treated as in
+    :func:`remove_fuzzy_passages`.
     """
     ids = doc_id_of("doc").alias("doc_id"), doc_id_of("source_doc").alias("source_doc_id")
     return _passages(docs, fuzziness).select(*ids, *Alignment._fields)
@@ -94,102 +112,152 @@ def remove_fuzzy_passages(docs: DataFrame, fuzziness: Fuzziness = Fuzziness()) -
 
 
 def _passages(docs: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    coded = store(first_per_key(_encode(keyed_texts(docs), fuzziness), DOCUMENT, [F.col("doc")]), "coded_texts")
-
-    def aligned(pairs: DataFrame, seed_words: int) -> DataFrame:
-        return store(_align(store(_chain(pairs, fuzziness), "chains"), coded, seed_words, fuzziness), "passages")
-
-    seeds = coded.select(*DOCUMENT, F.inline("seeds"))
-    shared = store(_match_to_firsts(seeds, seeds), "shared_seeds")
-    found = aligned(_with_earlier_sources(shared, at_least=fuzziness.sure_seeds), fuzziness.seed_words)
+    sizes = keyed_texts(docs).select(*DOCUMENT, F.octet_length("text").alias("size")).distinct()
+    sizes, measured = store_measured(sizes, "documents", size=F.sum("size"))
+    text_bytes = measured["size"] or 0
+    numbers = store(number_rows(sizes.select(*DOCUMENT), [], DOCUMENT, "number"), "numbers")
+    # Coding the texts anew for each pass over them keeps a second copy of the codes off the disk.
+    coded = first_per_key(_encode(keyed_texts(docs)), DOCUMENT, [F.col("doc")]).join(numbers, DOCUMENT)
+    seeding = fuzziness.seed_words, fuzziness.sure_seeds, fuzziness.step
+    texts = store(mark_seeds(coded.select("number", "codes"), text_bytes, *seeding), "marked_texts")
 
-    runs = store(_whole_runs(coded, shared, found, fuzziness), "whole_runs")
-    missed = _with_earlier_sources(_match_to_firsts(runs.where("open"), runs), at_least=1)
-    return found.union(aligned(missed, fuzziness.min_words))
+    matches = F.sort_array(F.collect_list(F.struct("position", "source_position"))).alias("matches")
+    pairs = texts.select("number", F.inline("matches")).groupBy(*_PAIR).agg(matches)
+    chains = store(_chain(pairs, fuzziness), "chains")
+    found = store(_align(chains, texts.select("number", "codes"), fuzziness), "passages")
+    found = found.unionByName(_further_passages(texts.drop("matches"), found, text_bytes, fuzziness))
+    return found.join(numbers, "number").join(numbers.toDF(*_SOURCE, "source"), "source")
 
 
-def _encode(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+def _encode(texts: DataFrame) -> DataFrame:
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(pc.utf8_lower(batch["text"]))
-        codes = binaries(words.hashes.astype(_CODE), words.bounds)
-        chosen = _coded_words(codes).minimisers(fuzziness.seed_words, 1)
-        seeds = struct_lists(chosen.text, len(batch), seed=chosen.gram, position=np.int32(chosen.position))
-        return batch.select(DOCUMENT).append_column("codes", codes).append_column("seeds", seeds)
+        return batch.select(DOCUMENT).append_column("codes", binaries(words.hashes.astype(CODE), words.bounds))
 
-    return map_texts(texts, encode, f"{DOCUMENT_FIELDS}, codes binary, seeds {_SEEDS}")
+    return map_texts(texts, encode, f"{DOCUMENT_FIELDS}, codes binary")
 
 
-def _coded_words(codes: pa.Array) -> Words:
-    data, offsets = utf8(codes)
-    return Words(mix(data.view(_CODE).astype(np.uint64) + 1), offsets // _CODE.itemsize)
+def _further_passages(texts: DataFrame, found: DataFrame, text_bytes: int, fuzziness: Fuzziness) -> DataFrame:
+    """The passages through seeds that those ``found`` leave uncovered, with any earlier occurrence as the source.
 
+    Two occurrences with the same word ``before`` them are not paired, as those of the previous seed are.
+    Sources with equal stretches count as one. The first round tries one tile of each seed's sources, which
+    settles the copies of a hot passage in linear work, and the second tries all other tiles on what is still open.
+    """
+    codes, at = texts.select("number", "codes"), F.col("position")
+    usual = F.when(F.min("before") == F.max("before"), F.min("before")).alias("usual")
+    differs, place = ~F.col("before").eqNullSafe(F.col("usual")), F.struct("number", "position")
+
+    seekers, measured = store_measured(_open_seeds(texts, found, fuzziness), "open_seeds")
+    further = found.limit(0)
+    if not measured["row_count"]:
+        return further
+    rows, tiles = (F.ceil(F.count("*") / _TILE_SIDE).alias(name) for name in ("rows", "tiles"))
+    wanted = store(seekers.groupBy("seed").agg(usual, rows, F.max("number").alias("latest")), "wanted_seeds")
+    sources = _source_seeds(texts, fuzziness).join(wanted, "seed").where(differs).where("number <= latest")
+    sources = store(sources, "source_seeds").join(codes, "number")
+    context = F.xxhash64(_stretch(at, at, fuzziness)["codes"], F.least(at, F.lit(fuzziness.reach)))
+    sources = sources.groupBy("seed", "rows", "before", context).agg(F.min(place).alias("place"))
+    sources = store(sources.select("seed", "rows", "before", "place.*"), "sources")
+    offers = sources.groupBy("seed", "rows").agg(usual, tiles, F.min("number").alias("earliest"))
+    offers, measured = store_measured(offers, "offered_seeds", tiles=F.max("tiles"))
+
+    def dealt(occurrences: DataFrame, count: str, until: Column) -> DataFrame:
+        tile = F.pmod(F.xxhash64("number", F.floor(at / _TILE_SIDE)), count).alias("tile")
+        return occurrences.select("seed", "number", "position", "before", "tiles", tile, until.alias("until"))
+
+    seekers = dealt(seekers.join(offers, "seed").where(differs).where("earliest <= number"), "rows", F.col("until"))
+    sources = dealt(sources.join(offers.select("seed", "tiles"), "seed"), "tiles", F.lit(None))
+    for done, untried in enumerate(["tile = 0", "tile > 0"][: measured["tiles"] or 0]):
+        settled = F.expr("coalesce(exists(spans, span -> span.start <= position AND until <= span.end), false)")
+        still_open = seekers.where(F.col("tiles") > done).join(_spans(further), "number", "left").where(~settled)
+        members = still_open.drop("spans").unionByName(sources.where(untried))
+        further = further.union(_search_tiles(members, codes, text_bytes, fuzziness))
+    return first_per_key(further, ["number", "start", "end"], [F.col(name) for name in found.columns])
+
+
+def _search_tiles(members: DataFrame, codes: DataFrame, text_bytes: int, fuzziness: Fuzziness) -> DataFrame:
+    """Align the seekers, which have an ``until``, with the other members that have their seed.
+
+    Stretches overlap and can outweigh the corpus, so they are shuffled for one share of the seeds at a time.
+    """
+    members, measured = store_measured(members, "tile_members")
+    stretch_bytes = measured["row_count"] * (2 * fuzziness.reach + fuzziness.seed_words) * CODE.itemsize
+    shares = math.ceil((stretch_bytes + 1) / max(text_bytes / 3, _LEAST_SHARE_BYTES))
+    stretch = _stretch(F.col("position"), F.col("position"), fuzziness)
+    member = F.struct("number", "position", "before", "until", *(stretch[key].alias(key) for key in ("first", "codes")))
 
-def _match_to_firsts(wanted: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per pair of texts, the sorted ``matches`` of the ``wanted`` seeds that recur with their first occurrences."""
-    place = F.struct(*DOCUMENT, "position")
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    repeated = store(firsts.where("occurrences > 1").select("seed", "first"), "first_seeds")
+    def search(share: int) -> DataFrame:
+        its = members.where(F.pmod("seed", F.lit(shares)) == share).join(codes, "number")
+        seekers, sources = (
+            its.where(role).groupBy("seed", "tile").agg(F.collect_list(member).alias(name)).drop("tile")
+            for name, role in (("seekers", "until IS NOT NULL"), ("sources", "until IS NULL"))
+        )
+        return store(_align_tiles(seekers.join(sources, "seed"), fuzziness), "passages")
 
-    matched = wanted.join(repeated, "seed").select(*DOCUMENT, "position", "first.*")
-    matches = F.sort_array(F.collect_list(F.struct("position", "source_position"))).alias("matches")
-    return matched.toDF(*DOCUMENT, "position", *_SOURCE, "source_position").groupBy(*_PAIR).agg(matches)
+    return reduce(lambda one, other: one.union(other), map(search, range(shares)))
 
 
-def _with_earlier_sources(pairs: DataFrame, at_least: int) -> DataFrame:
-    """The pairs that have ``at_least`` matches besides those of a first occurrence with itself."""
-    earlier = F.expr(f"filter(matches, match -> NOT ({_SAME_TEXT} AND match.position = match.source_position))")
-    return pairs.withColumn("matches", earlier).where(F.size("matches") >= at_least)
+def _spans(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("number").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _whole_runs(coded: DataFrame, shared: DataFrame, found: DataFrame, fuzziness: Fuzziness) -> DataFrame:
-    """Runs of ``min_words`` as seeds, which are ``open`` if they have a word outside the passages ``found``.
+def _open_seeds(texts: DataFrame, found: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """The seeds that may lie in a later copy and have a word outside the passages ``found``.
 
-    Two kinds of run are left out, as they are neither a missed copy nor the first occurrence of one: those
-    with a minimiser that occurs only once in the corpus, and those inside a passage found without edits.
+    Each stands for those that follow it ``until`` a position, as far as a source has them too.
     """
-    length = fuzziness.min_words
-    windows_per_run = length - fuzziness.seed_words + 1
-
-    def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = _coded_words(batch["codes"])
-        size = len(words.hashes)
-        recurs, window_recurs = np.zeros((2, size), bool)
-        recurs[_text_starts(words, batch["recurring"]) + batch["recurring"].flatten().to_numpy()] = True
-        chosen = words.minimisers(fuzziness.seed_words, 1)
-        seed, step = ragged(chosen.farthest - chosen.nearest + 1)
-        at = (words.bounds[chosen.text] + chosen.position)[seed]
-        window_recurs[at - chosen.nearest[seed] - step] = recurs[at]
-
-        start, end, edits = (field.to_numpy() for field in batch["spans"].flatten().flatten())
-        start, end = _text_starts(words, batch["spans"]) + np.array([start, end])
-        copied = covered(start[edits == 0], end[edits == 0] - length + 1, size)
-        kept = np.flatnonzero(_all_ahead(window_recurs, windows_per_run) & (words.remaining() >= length) & ~copied)
-        text = np.searchsorted(words.bounds, kept, side="right") - 1
-        is_open = ~_all_ahead(covered(start, end, size), length)[kept]
-        columns = [words.grams(length)[kept].view(np.int64), np.int32(kept - words.bounds[text]), is_open]
-        keys = batch.select(DOCUMENT).take(text)
-        return pa.record_batch([*keys.columns, *columns], [*DOCUMENT, "seed", "position", "open"])
+
+    def seeds(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, length = coded_words(batch["codes"]), fuzziness.seed_words
+        at = _dense(words, utf8(batch["marks"])[0] == LATER, fuzziness.min_words, fuzziness)
+        base = np.repeat(words.bounds[:-1], pc.list_value_length(batch["spans"]).fill_null(0).to_numpy())
+        start, end = (base + field.to_numpy() for field in batch["spans"].flatten().flatten())
+        cut_before = np.append(0, np.cumsum(covered(start, end, len(words.hashes))))
+        at = at[cut_before[at + length] - cut_before[at] < length]
+        columns = _occurrences(batch, words, at, length)
+        run = np.cumsum((np.diff(at, prepend=-2) > 1) | (columns["position"] == 0))
+        leads = ragged(np.diff(run_bounds(run)))[1] % fuzziness.step == 0
+        following = np.append(np.flatnonzero(leads), len(at))[np.cumsum(leads)] - np.arange(len(at)) - 1
+        columns["before"][leads] = _LEADS
+        return pa.record_batch(columns | {"until": np.int32(columns["position"] + following + length)})
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (runs(batch[start:end]) for start, end in chunk_ranges(batch["codes"], _CHUNK_BYTES))
+        return map(seeds, _chunks(batches))
+
+    return texts.join(_spans(found), "number", "left").mapInArrow(in_chunks, f"{_OCCURRENCE_FIELDS}, until int")
+
+
+def _source_seeds(texts: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """The seeds that may lie in the source of a passage, which can be shorter than the passage by its edits."""
+    length = math.ceil(fuzziness.min_words * fuzziness.min_identity - TOLERANCE)
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _chunks(batches):
+            words = coded_words(batch["codes"])
+            at = _dense(words, utf8(batch["marks"])[0] != ONLY, length, fuzziness)
+            yield pa.record_batch(_occurrences(batch, words, at, fuzziness.seed_words))
 
-    recurring = shared.groupBy(*DOCUMENT).agg(F.flatten(F.collect_list("matches.position")).alias("recurring"))
-    spans = found.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end", "edits")).alias("spans"))
-    texts = coded.select(*DOCUMENT, "codes").join(recurring.where(F.size("recurring") > 1), DOCUMENT)
-    schema = f"{DOCUMENT_FIELDS}, seed bigint, position int, open boolean"
-    return texts.join(spans, DOCUMENT, "left").mapInArrow(in_chunks, schema)
+    return texts.mapInArrow(seeds, _OCCURRENCE_FIELDS)
 
 
-def _text_starts(words: Words, lists: pa.Array) -> np.ndarray:
-    """For each element of one list per text, the index of that text's first word."""
-    return np.repeat(words.bounds[:-1], pc.list_value_length(lists).fill_null(0).to_numpy())
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[start:end] for batch in batches for start, end in chunk_ranges(batch["codes"], _CHUNK_BYTES))
 
 
-def _all_ahead(flags: np.ndarray, count: int) -> np.ndarray:
-    """For each place, whether ``count`` flags from there on exist and are set."""
-    before = np.cumsum(np.pad(flags, (1, count)))
-    return before[count:-1] - before[: len(flags)] == count
+def _dense(words: Words, flags: np.ndarray, length: int, fuzziness: Fuzziness) -> np.ndarray:
+    return in_dense_spans(words, flags, length, fuzziness.seed_words, 1 - fuzziness.min_identity, fuzziness.max_gap)
+
+
+def _occurrences(texts: pa.RecordBatch, words: Words, at: np.ndarray, seed_words: int) -> dict[str, np.ndarray]:
+    text = np.searchsorted(words.bounds, at, side="right") - 1
+    position = np.int32(at - words.bounds[text])
+    return {
+        "seed": words.grams(seed_words)[at].view(np.int64),
+        "number": texts["number"].to_numpy()[text],
+        "position": position,
+        "before": np.where(position > 0, np.int64(utf8(texts["codes"])[0].view(CODE)[at - 1]), _BEGINS),
+    }
 
 
 def _chain(pairs: DataFrame, fuzziness: Fuzziness) -> DataFrame:
@@ -207,39 +275,134 @@ def _chain(pairs: DataFrame, fuzziness: Fuzziness) -> DataFrame:
     return pairs.mapInArrow(chain, f"{_PAIR_FIELDS}, matches {_MATCHES}")
 
 
-def _align(chains: DataFrame, coded: DataFrame, seed_words: int, fuzziness: Fuzziness) -> DataFrame:
-    edit_cost = 1 / (1 - fuzziness.min_identity)
-    max_drop = edit_cost * fuzziness.max_edit_run
+def _stretch(first_seed: Column, last_seed: Column, fuzziness: Fuzziness) -> Column:
+    first = F.greatest(first_seed - fuzziness.reach, F.lit(0))
+    length = last_seed + fuzziness.seed_words + fuzziness.reach - first
+    codes = F.substring("codes", first * CODE.itemsize + 1, length * CODE.itemsize)
+    return F.struct(first.alias("first"), codes.alias("codes"))
+
 
-    def stretch(places: Column) -> Column:
-        first = F.greatest(F.array_min(places) - fuzziness.max_gap, F.lit(0))
-        length = F.array_max(places) + seed_words + fuzziness.max_gap - first
-        codes = F.substring("codes", first * _CODE.itemsize + 1, length * _CODE.itemsize)
-        return F.struct(first.alias("first"), codes.alias("codes"))
+def _align(chains: DataFrame, coded: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    def stretch(places: str) -> Column:
+        return _stretch(F.array_min(places), F.array_max(places), fuzziness)
 
-    def passages(matches: np.ndarray, own: dict, other: dict, same_text: bool) -> Iterator[np.ndarray]:
-        text, source = (np.frombuffer(side["codes"], _CODE).tolist() for side in (own, other))
-        first, source_first = own["first"], other["first"]
-        chain, head_start = (matches - (first, source_first)).tolist(), first - source_first if same_text else math.inf
-        for found in align_chain(text, source, chain, edit_cost, max_drop, head_start, seed_words, fuzziness.min_words):
-            yield np.add(found, (first, first, source_first, source_first, 0))
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (batch[name].to_pylist() for name in (*_PAIR, "own", "other"))
+            each_chain = zip(*sides, _each_list_of_matches(batch["matches"]))
+            yield _passage_batch([passage for chain in each_chain for passage in _aligned(*chain, fuzziness)])
+
+    sourced = chains.join(coded.toDF("source", "codes"), "source")
+    sourced = sourced.select(*chains.columns, stretch("matches.source_position").alias("other"))
+    both = sourced.join(coded, "number").select(*sourced.columns, stretch("matches.position").alias("own"))
+    return both.mapInArrow(align, _PASSAGE_FIELDS)
+
+
+def _align_tiles(tiles: DataFrame, fuzziness: Fuzziness) -> DataFrame:
+    """For each of a tile's ``seekers``, a passage through its seed, if one of the earlier ``sources`` gives any."""
+    length = fuzziness.seed_words
+
+    def unpacked(members: pa.StructArray) -> tuple[list[dict], np.ndarray, np.ndarray]:
+        """The occurrences in order, and a row each with the table cells of their seeds and words, padded with 0."""
+        members = members.take(pc.sort_indices(members, [("number", "ascending"), ("position", "ascending")]))
+        words = coded_words(members.field("codes"))
+
+        def cells(size: int) -> np.ndarray:
+            counts, grams = np.diff(words.bounds) - size + 1, words.grams(size)[words.remaining() >= size]
+            rows = np.zeros((len(members), counts.max()), np.int64)
+            rows[np.arange(counts.max()) < counts[:, None]] = (grams >> 64 - _CELL_BITS) + 1
+            return rows
+
+        occurrences = [one | {"offset": one["position"] - one["first"]} for one in members.to_pylist()]
+        return occurrences, cells(length), cells(1)
+
+    def equal_words(seeker: dict, source: dict) -> int:
+        own, other = (np.frombuffer(side["codes"], CODE)[side["offset"] :] for side in (seeker, source))
+        return np.append(own[: len(other)] != other[: len(own)], True).argmax()
+
+    def passages(seekers: pa.StructArray, members: pa.StructArray, tables: np.ndarray) -> Iterator[tuple]:
+        sources, source_cells, source_words = unpacked(members)
+        before, offsets = (np.array([source[name] for source in sources]) for name in ("before", "offset"))
+        places, (from_start, from_end) = [(source["number"], source["position"]) for source in sources], tables
+        cut_until = (-1, 0)
+        for seeker, cells, words in zip(*unpacked(seekers)):
+            earlier = bisect_left(places, (seeker["number"], seeker["position"]))
+            rows, cells = np.flatnonzero(before[:earlier] != seeker["before"]), cells[cells > 0]
+            if not len(rows) or (seeker["number"], seeker["until"]) <= cut_until:
+                continue
+            from_start[cells] = from_end[cells[::-1].copy()] = np.arange(1, len(cells) + 1)
+            theirs = source_cells[rows]
+            span = from_start.take(theirs).max(1).astype(int) + from_end.take(theirs).max(1) - len(cells) - 1 + length
+            from_start[cells] = from_end[cells] = 0
+            if not len(rows := rows[span >= fuzziness.min_words]):
+                continue
+            from_start[words] = words > 0
+            rows = rows[_hold_enough(from_start.take(source_words[rows]) > 0, offsets[rows], fuzziness)]
+            from_start[words] = 0
+            # The source that goes on alike for longest covers all the following seeds that this one stands for.
+            for source in sorted((sources[row] for row in rows), key=partial(equal_words, seeker), reverse=True):
+                match = np.array([[seeker["position"], source["position"]]])
+                if found := _aligned(seeker["number"], source["number"], seeker, source, match, fuzziness):
+                    cut_until = max(cut_until, (seeker["number"], Alignment(*found[0][len(_PAIR) :]).end))
+                    yield from found
+                    break
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = np.zeros((2, 2**_CELL_BITS + 1), np.min_scalar_type(2 * fuzziness.reach + 1))
         for batch in batches:
-            sides = (batch[name].to_pylist() for name in ("own", "other", "same_text"))
-            each_chain = enumerate(zip(_each_list_of_matches(batch["matches"]), *sides))
-            found = [(row, *passage) for row, chain in each_chain for passage in passages(*chain)]
-            rows, *numbers = np.array(found, np.int32).reshape(-1, 1 + len(Alignment._fields)).T
-            yield pa.record_batch([*batch.select(_PAIR).take(rows).columns, *numbers], [*_PAIR, *Alignment._fields])
-
-    codes = coded.select(*DOCUMENT, "codes")
-    sourced = chains.join(codes.toDF(*_SOURCE, "codes"), _SOURCE).select(
-        *chains.columns,
-        stretch(F.col("matches.source_position")).alias("other"),
-        F.expr(_SAME_TEXT).alias("same_text"),
-    )
-    both = sourced.join(codes, DOCUMENT).select(*sourced.columns, stretch(F.col("matches.position")).alias("own"))
-    return both.mapInArrow(align, ", ".join([_PAIR_FIELDS, *(f"{name} int" for name in Alignment._fields)]))
+            each_tile = ((own.values, other.values) for own, other in zip(batch["seekers"], batch["sources"]))
+            yield _passage_batch([row for tile in each_tile for row in passages(*tile, tables)])
+
+    return tiles.mapInArrow(align, _PASSAGE_FIELDS)
+
+
+def _hold_enough(shared: np.ndarray, seeds: np.ndarray, fuzziness: Fuzziness) -> np.ndarray:
+    """Which sources, one per row, have a passage's unedited words ``shared`` densely enough around their seed."""
+    spare = np.cumulative_sum(shared - fuzziness.min_identity + TOLERANCE, axis=1, include_initial=True)
+    behind = np.arange(spare.shape[1]) <= seeds[:, None]
+    lowest = np.minimum.accumulate(np.where(behind, spare, np.inf), axis=1)
+    highest = np.maximum.accumulate(np.where(behind, -np.inf, spare)[:, ::-1], axis=1)[:, ::-1]
+    within = np.count_nonzero(shared & (lowest[:, :-1] <= highest[:, 1:]), axis=1)
+    return within >= fuzziness.min_words * fuzziness.min_identity - TOLERANCE
+
+
+def _may_align(fuzziness: Fuzziness, text: np.ndarray, source: np.ndarray, at: int, source_at: int) -> bool:
+    """Whether the words around a match share enough adjacent pairs for a passage. An edit spoils at most two."""
+
+    def pairs(codes: np.ndarray, place: int) -> np.ndarray:
+        near = np.uint16(codes[max(place - fuzziness.reach, 0) : place + fuzziness.seed_words + fuzziness.reach])
+        return near[:-1] * _ODD + near[1:]
+
+    def among(these: np.ndarray, those: np.ndarray) -> np.ndarray:
+        table = np.zeros(2**16, bool)
+        table[those] = True
+        return table.take(these)
+
+    own, other = pairs(text, at), pairs(source, source_at)
+    allowed, least = 2 * (1 - fuzziness.min_identity) + TOLERANCE, fuzziness.min_words - 1
+    if len(own) < least or np.count_nonzero(among(other, own)) < least - allowed * fuzziness.min_words:
+        return False
+    spare, seed = np.cumulative_sum(allowed - ~among(own, other), include_initial=True), min(at, fuzziness.reach)
+    best_from, starts = np.maximum.accumulate(spare[::-1])[::-1], np.arange(min(seed + 1, len(spare) - least))
+    return (best_from[np.maximum(starts + least, seed)] + allowed >= spare[starts]).any()
+
+
+def _aligned(
+    number: int, source: int, own: dict, other: dict, matches: np.ndarray, fuzziness: Fuzziness
+) -> list[tuple]:
+    """The passages along a chain of ``matches`` between two stretches."""
+    first, source_first = own["first"], other["first"]
+    codes = [np.frombuffer(side["codes"], CODE) for side in (own, other)]
+    chain, may_align = (matches - (first, source_first)).tolist(), partial(_may_align, fuzziness, *codes)
+    edit_cost, head_start = 1 / (1 - fuzziness.min_identity), first - source_first if number == source else math.inf
+    limits = edit_cost * fuzziness.max_edit_run, head_start, fuzziness.seed_words, fuzziness.min_words
+    alignments = align_chain(*(side.tolist() for side in codes), chain, edit_cost, *limits, may_align)
+    return [(number, source, *np.add(found, (first, first, source_first, source_first, 0))) for found in alignments]
+
+
+def _passage_batch(rows: list[tuple]) -> pa.RecordBatch:
+    number, source, *extent = np.array(rows, np.int64).reshape(-1, len(_PAIR) + len(Alignment._fields)).T
+    return pa.record_batch([number, source, *map(np.int32, extent)], [*_PAIR, *Alignment._fields])
 
 
 def _each_list_of_matches(lists: pa.Array) -> list[np.ndarray]:
