@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from tests.llm.support import (
 )
 from ticketmill.llm.language_model import NgramModel
 from ticketmill.llm.ngram_trie import QUANTUM
+from ticketmill.llm.queries import language_model_scores
 
 END = " "
 OUTPUTS = ["n_tokens", "n_known", "score", "base_score"]
@@ -73,6 +75,13 @@ def test_scores_agree_with_the_definition(spark, order, min_count, shard_size):
         assert_scores(model.score(documents(spark, rows)), PlainModel(TRAINING, order, min_count), rows)
 
 
+def test_the_query_scores_with_the_ngrams_that_were_seen_only_once(spark, tmp_path):
+    documents(spark, TRAINING).write.parquet(str(tmp_path / "documents.parquet"))
+    seen = [row for row in TRAINING if zlib.crc32(str(row[0]).encode()) % 5 != 1]
+    scored = language_model_scores(spark, str(tmp_path)).join(documents(spark, TRAINING), "doc_id")
+    assert_scores(scored, PlainModel(seen, order=3, min_count=1), TRAINING)
+
+
 def test_the_definition_is_a_distribution():
     plain = PlainModel(TRAINING, order=3, min_count=2)
     for history in [(END,), ("of", "the"), ("w1", "w2"), ("never", "w0"), ("never", "seen")]:

@@ -89,9 +89,9 @@ def fuzzy_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a trigram model that has not seen the held-out fifth."""
+    """Each document's log10 probability under an unpruned trigram model that has not seen the held-out fifth."""
     docs = _documents(spark, data_dir)
-    model = NgramModel.fit(docs.where(~_held_out(5)))
+    model = NgramModel.fit(docs.where(~_held_out(5)), min_count=1)
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
     return model.score(docs).select("doc_id", _held_out(5), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
