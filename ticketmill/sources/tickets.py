@@ -156,7 +156,12 @@ class StoredTicketService:
             "cursor_time",
             F.to_json(F.expr(f"struct({fields})"), options).alias("line"),
         )
-        return Pager(chunks, lambda requests: pages.join(requests, ["chunk_start", "page_no"]), reliable=True)
+
+        def send(requests: DataFrame) -> DataFrame:
+            # Spark takes any text for 20 bytes. Left to choose, it would send all the lines through the driver.
+            return pages.join(F.broadcast(requests), ["chunk_start", "page_no"])
+
+        return Pager(chunks, send, reliable=True)
 
 
 def _with_page_numbers(records: DataFrame, long_chunks: list[datetime], page_size: int) -> DataFrame:
