@@ -1,6 +1,7 @@
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import (
@@ -14,6 +15,7 @@ from tests.llm.support import (
     split,
     text_of,
 )
+from ticketmill.llm import fuzzy_dedup
 from ticketmill.llm.alignment import Alignment, align_chain, best_chains, chain_scores
 from ticketmill.llm.fuzzy_dedup import Fuzziness, find_fuzzy_passages, remove_fuzzy_passages
 
@@ -143,6 +145,24 @@ def test_edited_copies_find_their_one_source_among_many_texts_with_all_its_seeds
     assert {doc_id: words for doc_id, words in removed.items() if words} == dict.fromkeys([601, 603, 605, 607], 57)
 
 
+def test_stretches_reach_python_in_batches_of_a_few_megabytes(spark, monkeypatch):
+    frame, sizes = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def measured(rows, work, schema):
+        if schema == fuzzy_dedup._PASSAGE_FIELDS:
+            sizes.extend(size for (size,) in map_in_arrow(rows.coalesce(1), batch_sizes, "size bigint").collect())
+        return map_in_arrow(rows, work, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", measured)
+    found = find_fuzzy_passages(documents(spark, enumerate([text_of(prose(13, 10_000, vocabulary=99))] * 120)))
+    assert found.where("start = 0 AND end = 10000").count() == 119
+    assert sum(sizes) > 2**23 and max(sizes) < 5 * 2**20
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     result = remove_fuzzy_passages(documents(spark, rows, clashing=True))
