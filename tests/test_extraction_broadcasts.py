@@ -7,9 +7,11 @@ from contextlib import redirect_stdout
 import pytest
 
 from tests.support import at
-from tests.test_extraction import START, landed_keys, service_of
+from tests.test_extraction import CLOCK, START, landed_keys, service_of
 from ticketmill.plans.extract import extract
+from ticketmill.plans.repair import repair_gaps
 from ticketmill.sources import paging, retry
+from ticketmill.sources.tickets import Scan
 
 CREATED = ["2026-01-01T10:00:00", "2026-01-02T10:00:00", "2026-01-04T10:00:00"]
 LATER = at("2026-06-01")
@@ -48,3 +50,12 @@ def test_a_backfill_broadcasts_requests_but_no_records(export, landing, broadcas
     extract(export, landing, START, LATER)
     assert landed_keys(landing) == ["0", "1", "2"]
     assert "chunk_start" in broadcast and "line" not in broadcast
+
+
+def test_a_repair_broadcasts_neither_records_nor_their_keys(spark, export, landing, broadcast):
+    extract(service_of(spark, CREATED[0]), landing, START, CLOCK)
+    broadcast.clear()
+    scan = Scan(START, LATER, LATER)
+    repair_gaps(export, landing, scan, expected=export.matching(scan))
+    assert landed_keys(landing) == ["0", "1", "2"]
+    assert "chunk_start" in broadcast and not broadcast & {"line", "ticket_key"}

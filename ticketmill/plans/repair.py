@@ -30,7 +30,8 @@ def repair_gaps(
     """
     wanted = expected.select(F.expr(_KEY), chunk_day(F.col("cursor_time")).alias("day")).distinct()
     landed = landed_records(landing.lines(), ["unique_key"]).selectExpr(_KEY).distinct()
-    missing = wanted.join(landed, "ticket_key", "left_anti")
+    # Keys compress so well that the size of their files says little about whether they fit into a broadcast.
+    missing = wanted.join(landed.hint("merge"), "ticket_key", "left_anti")
     gaps, found = materialize_measured(missing, "gaps", days=F.collect_set("day"))
     log.info("%d tickets on %d days have never landed", found["row_count"], len(found["days"]))
     if not found["days"]:
@@ -38,5 +39,5 @@ def repair_gaps(
     fetched = read_pages(landing.spark, service, replace(scan, days=tuple(found["days"])), retry)
     if fetched.sizes:
         keyed = fetched.records.selectExpr("*", "json_tuple(line, 'unique_key') AS unique_key").selectExpr("*", _KEY)
-        replace(fetched, records=keyed.join(gaps, "ticket_key", "left_semi")).land(landing)
+        replace(fetched, records=keyed.join(gaps.hint("merge"), "ticket_key", "left_semi")).land(landing)
     fetched.or_raise()
