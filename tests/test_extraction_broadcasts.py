@@ -59,3 +59,10 @@ def test_a_repair_broadcasts_neither_records_nor_their_keys(spark, export, landi
     repair_gaps(export, landing, scan, expected=export.matching(scan))
     assert landed_keys(landing) == ["0", "1", "2"]
     assert "chunk_start" in broadcast and not broadcast & {"line", "ticket_key"}
+
+
+def test_a_resumed_run_broadcasts_no_records(export, landing, broadcast):
+    extract(export, landing, START, CLOCK, stop_at=at("2026-01-02"))
+    broadcast.clear()
+    assert extract(export, landing, START, LATER).record_count == 2
+    assert "chunk_start" in broadcast and "line" not in broadcast
