@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from tests.support import at
-from tests.test_extraction import CLOCK, START, landed_keys, service_of
+from tests.test_extraction import CLOCK, START, Unreliable, landed_keys, service_of
 from ticketmill.plans.extract import extract
 from ticketmill.plans.repair import repair_gaps
 from ticketmill.sources import paging, retry
@@ -66,3 +66,10 @@ def test_a_resumed_run_broadcasts_no_records(export, landing, broadcast):
     broadcast.clear()
     assert extract(export, landing, START, LATER).record_count == 2
     assert "chunk_start" in broadcast and "line" not in broadcast
+
+
+def test_a_refused_run_stores_its_replies_without_broadcasting_them(export, landing, broadcast):
+    with pytest.raises(retry.ServiceError, match="403"):
+        extract(Unreliable(export, [403], day=at("2026-01-03")), landing, START, LATER)
+    assert landed_keys(landing) == ["0", "1"]
+    assert "chunk_start" in broadcast and "line" not in broadcast
