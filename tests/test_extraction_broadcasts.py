@@ -10,6 +10,7 @@ from tests.support import at
 from tests.test_extraction import CLOCK, START, Unreliable, landed_keys, service_of
 from ticketmill.plans.extract import extract
 from ticketmill.plans.repair import repair_gaps
+from ticketmill.plans.weekly import JobSettings, WeeklyJob
 from ticketmill.sources import paging, retry
 from ticketmill.sources.tickets import Scan
 
@@ -73,3 +74,10 @@ def test_a_refused_run_stores_its_replies_without_broadcasting_them(export, land
         extract(Unreliable(export, [403], day=at("2026-01-03")), landing, START, LATER)
     assert landed_keys(landing) == ["0", "1"]
     assert "chunk_start" in broadcast and "line" not in broadcast
+
+
+def test_the_weekly_job_extracts_without_broadcasting_records(spark, export, landing, broadcast, tmp_path):
+    settings = JobSettings("unused", f"{tmp_path}/tables", landing.folder.path, START, LATER)
+    WeeklyJob(spark, settings, export, weather_archive=None).run(["extract"])
+    assert landed_keys(landing) == ["0", "1", "2"]
+    assert "chunk_start" in broadcast and "line" not in broadcast
