@@ -3,12 +3,13 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import timedelta
 
 import pytest
 
 from tests.support import at
 from tests.test_extraction import CLOCK, START, Unreliable, landed_keys, service_of
-from ticketmill.plans.extract import extract
+from ticketmill.plans.extract import ExtractOptions, extract
 from ticketmill.plans.repair import repair_gaps
 from ticketmill.plans.weekly import JobSettings, WeeklyJob
 from ticketmill.sources import paging, retry
@@ -81,3 +82,9 @@ def test_the_weekly_job_extracts_without_broadcasting_records(spark, export, lan
     WeeklyJob(spark, settings, export, weather_archive=None).run(["extract"])
     assert landed_keys(landing) == ["0", "1", "2"]
     assert "chunk_start" in broadcast and "line" not in broadcast
+
+
+def test_a_run_by_change_time_broadcasts_no_records(export, landing, broadcast):
+    options = ExtractOptions(cursor_column="modified_at", lookback=timedelta(hours=72))
+    assert extract(export, landing, at("2025-12-31"), LATER, options).record_count == 3
+    assert "chunk_start" in broadcast and "line" not in broadcast
