@@ -9,11 +9,14 @@ import pytest
 
 from tests.support import at
 from tests.test_extraction import CLOCK, START, Unreliable, landed_keys, service_of
+from ticketmill.dataset import recorded_archive
+from ticketmill.plans import weather
 from ticketmill.plans.extract import ExtractOptions, extract
 from ticketmill.plans.repair import repair_gaps
 from ticketmill.plans.weekly import JobSettings, WeeklyJob
 from ticketmill.sources import paging, retry
 from ticketmill.sources.tickets import Scan
+from ticketmill.sources.weather import CITY_SITE
 
 CREATED = ["2026-01-01T10:00:00", "2026-01-02T10:00:00", "2026-01-04T10:00:00"]
 LATER = at("2026-06-01")
@@ -29,7 +32,7 @@ def export(spark, tmp_path):
 
 @pytest.fixture
 def broadcast(monkeypatch):
-    """The names of the columns that are broadcast on the way to landed files and stored replies."""
+    """The names of the columns that are broadcast on the way to landed files, stored replies and weather days."""
     names = set()
 
     def watched(write):
@@ -45,6 +48,7 @@ def broadcast(monkeypatch):
 
     monkeypatch.setattr(paging, "write_files", watched(paging.write_files))
     monkeypatch.setattr(retry, "materialize_measured", watched(retry.materialize_measured))
+    monkeypatch.setattr(weather, "materialize_measured", watched(weather.materialize_measured))
     return names
 
 
@@ -88,3 +92,16 @@ def test_a_run_by_change_time_broadcasts_no_records(export, landing, broadcast):
     options = ExtractOptions(cursor_column="modified_at", lookback=timedelta(hours=72))
     assert extract(export, landing, at("2025-12-31"), LATER, options).record_count == 3
     assert "chunk_start" in broadcast and "line" not in broadcast
+
+
+def test_a_weather_refresh_broadcasts_no_reply_bodies(spark, warehouse, broadcast, tmp_path):
+    request = (1, LATER, *CITY_SITE, START.date(), LATER.date())
+    fields = ["request_id", "requested_at", "latitude", "longitude", "start_date", "end_date"]
+    spark.createDataFrame([request], fields).coalesce(1).write.parquet(f"{tmp_path}/weather_requests.parquet")
+    body = '{"daily": {"time": ["2026-01-02"], "temperature_2m_mean": [1.5]}}'
+    replies = spark.createDataFrame([(1, 1, 200, body)], ["request_id", "attempt", "http_status", "body"])
+    replies.coalesce(1).write.parquet(f"{tmp_path}/weather_replies.parquet")
+
+    days = weather.refresh_weather(warehouse, recorded_archive(spark, str(tmp_path)), START.date(), LATER).read()
+    assert [(str(day.date), day.temperature_2m_mean) for day in days.collect()] == [("2026-01-02", 1.5)]
+    assert "body" not in broadcast

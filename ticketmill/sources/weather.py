@@ -149,7 +149,9 @@ def failed_requests(requests: DataFrame, replies: DataFrame, attempts: int = DEF
 def _outcomes(requests: DataFrame, replies: DataFrame, attempts: int) -> DataFrame:
     """Each request with the payload of its deciding reply: the first that did not call for a retry."""
     final = replies.where(F.col("attempt").between(1, attempts) & ~is_transient())
-    decided = first_per_key(requests.join(final, "request_id", "left"), ["request_id"], [F.asc("attempt")])
+    # Spark judges the replies by their compressed files, and would collect all their bodies to broadcast them.
+    answered = requests.join(final.hint("merge"), "request_id", "left")
+    decided = first_per_key(answered, ["request_id"], [F.asc("attempt")])
     reason = (
         F.when(F.col("http_status").isNull(), "out_of_tries")
         .when(F.col("http_status") != OK, "refused")
