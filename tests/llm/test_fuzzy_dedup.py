@@ -1,6 +1,7 @@
 import random
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -163,6 +164,36 @@ def test_stretches_reach_python_in_batches_of_a_few_megabytes(spark, monkeypatch
     assert sum(sizes) > 2**23 and max(sizes) < 5 * 2**20
 
 
+def test_texts_are_not_joined_again_for_each_share_of_the_seeds(spark, monkeypatch):
+    align_tiles, joins = fuzzy_dedup._align_tiles, []
+
+    def counted(tiles, fuzziness):
+        joins.append(tiles._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return align_tiles(tiles, fuzziness)
+
+    monkeypatch.setattr(fuzzy_dedup, "_align_tiles", counted)
+    monkeypatch.setattr(fuzzy_dedup, "_LEAST_SHARE_BYTES", 2**12)
+    whole = prose(11, 60)
+    texts = [whole[:40], whole[20:], whole, [*whole[:30], "new", *whole[31:]]]
+    found = find_fuzzy_passages(documents(spark, enumerate(map(text_of, texts))))
+    assert [tuple(row) for row in found.collect()] == [(3, 2, 0, 60, 0, 60, 1)]
+    # The one join is that of the seekers with their sources.
+    assert len(joins) > 1 and set(joins) == {1}
+
+
+def test_only_seekers_whose_shared_seeds_span_a_passage_are_compared_singly():
+    def member(number, *kept):
+        codes = np.arange(80, dtype=np.uint32) + 100 * number
+        for start in kept:
+            codes[start : start + 4] = range(start, start + 4)
+        return {"number": number, "codes": codes.tobytes()}
+
+    seekers = [[member(1, 10, 56)], [member(2, 10), member(3, 10, 56), member(4, 10, 55)], [member(5, 10)]]
+    sources = [[member(6, 10)], [member(7, 10), member(8, 10, 55, 56)], [member(9, 10, 56)]]
+    tiles = fuzzy_dedup._promising_tiles(pa.record_batch({"seekers": seekers, "sources": sources}), Fuzziness())
+    assert [[side.field("number").to_pylist() for side in tile] for tile in tiles] == [[[3], [7, 8]]]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     result = remove_fuzzy_passages(documents(spark, rows, clashing=True))
