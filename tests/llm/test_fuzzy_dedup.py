@@ -19,6 +19,8 @@ from tests.llm.support import (
 from ticketmill.llm import fuzzy_dedup
 from ticketmill.llm.alignment import Alignment, align_chain, best_chains, chain_scores
 from ticketmill.llm.fuzzy_dedup import Fuzziness, find_fuzzy_passages, remove_fuzzy_passages
+from ticketmill.llm.seeds import in_possible_copies
+from ticketmill.llm.words import Words
 
 
 def edit_distance(one, other):
@@ -194,6 +196,44 @@ def test_only_seekers_whose_shared_seeds_span_a_passage_are_compared_singly():
     assert [[side.field("number").to_pylist() for side in tile] for tile in tiles] == [[[3], [7, 8]]]
 
 
+def test_a_run_of_one_word_travels_as_one_stretch(spark, monkeypatch):
+    align_tiles, members = fuzzy_dedup._align_tiles, []
+
+    def counted(tiles, fuzziness):
+        members.extend(len(tile.seekers) + len(tile.sources) for tile in tiles.collect())
+        return align_tiles(tiles, fuzziness)
+
+    monkeypatch.setattr(fuzzy_dedup, "_align_tiles", counted)
+    # The stuttering texts are made up for the test. Only the last two have a whole passage in common.
+    texts = [prose(n, 20) + ["so"] * 30 + prose(100 + n, 20) + ["on"] * 30 for n in range(20)]
+    texts += [prose(n, 20) + ["so"] * 30 + prose(300, 30) for n in (20, 21)]
+    result = remove_fuzzy_passages(documents(spark, enumerate(map(text_of, texts))))
+    assert collected(result.where("removed_words > 0"), "doc_id", "removed_words") == [(21, 60)]
+    assert 0 < sum(members) <= 8 * len(texts)
+
+
+def test_the_words_of_a_text_are_coded_once(spark, monkeypatch):
+    map_texts, coded = fuzzy_dedup.map_texts, spark.sparkContext.accumulator(0)
+
+    def counted(rows, work, schema):
+        return map_texts(rows, lambda batch: coded.add(len(batch)) or work(batch), schema)
+
+    monkeypatch.setattr(fuzzy_dedup, "map_texts", counted)
+    assert find_fuzzy_passages(documents(spark, enumerate([text_of(prose(14, 60))] * 5))).count() == 4
+    assert coded.value == 5
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_unedited_seed_of_a_passage_is_ruled_out_but_scattered_ones_are(seed):
+    draw, words = random.Random(seed), Words(np.zeros(400, np.uint64), np.array([0, 400]))
+    for length, start in product([50, 55, 60, 100], [0, 150, 300]):
+        edits = set(draw.sample(range(start + 1, start + length - 1), length // 5))
+        at = np.array([n for n in range(start, start + length - 3) if edits.isdisjoint(range(n, n + 4))])
+        assert in_possible_copies(words, np.isin(np.arange(400), at), at, Fuzziness()).all()
+    at = np.arange(0, 396, 7)
+    assert not in_possible_copies(words, np.isin(np.arange(400), at), at, Fuzziness()).any()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     result = remove_fuzzy_passages(documents(spark, rows, clashing=True))
